@@ -1,0 +1,92 @@
+"""Growing and applying one small forest inside a task.
+
+MLlib spends several Spark jobs on each model, which suits one large model but not thousands of
+small ones. Here all trees of a forest grow together, one level at a time, as array operations.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+
+# This module's code travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Trees(NamedTuple):
+    """All nodes of a forest. A node's children are `left` and `left + 1`; a leaf has `left` -1."""
+
+    roots: np.ndarray
+    predictor: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+
+def predict(trees: Trees, x: np.ndarray) -> np.ndarray:
+    """The mean over the trees of the leaf that each row of `x` falls into."""
+    node = np.tile(trees.roots, (len(x), 1))
+    while (inner := trees.left[node] >= 0).any():
+        right = np.take_along_axis(x, trees.predictor[node], axis=1) > trees.threshold[node]
+        node = np.where(inner, trees.left[node] + right, node)
+    return trees.value[node].mean(axis=1)
+
+
+def grow(
+    x: np.ndarray,
+    y: np.ndarray,
+    n_estimators: int,
+    max_depth: int,
+    min_samples_split: int,
+    min_samples_leaf: int,
+    random_state: int,
+    max_features: int,
+) -> Trees:
+    """Fit regression trees to bootstrap samples, trying `max_features` predictors per split."""
+    random = np.random.default_rng(random_state)
+    ranks = x.argsort(axis=0, kind="stable").argsort(axis=0)
+    row = random.integers(len(x), size=n_estimators * len(x))
+    node = np.repeat(np.arange(n_estimators), len(x))
+    width, first_id, levels = n_estimators, 0, []
+    while width:
+        size = np.bincount(node, minlength=width)
+        mean = np.bincount(node, y[row], width) / size
+        gain, predictor, threshold = np.zeros(width), np.zeros(width, int), np.zeros(width)
+        if len(levels) < max_depth:
+            residual = y[row] - mean[node]
+            for tried in random.random((width, x.shape[1])).argsort(axis=1).T[:max_features]:
+                order = np.argsort(node * len(x) + ranks[row, tried[node]])
+                values = x[row, tried[node]][order]
+                found, cut = _best_cuts(node[order], values, residual[order], size, min_samples_leaf)
+                better = found > gain
+                gain[better], predictor[better] = found[better], tried[better]
+                threshold[better] = cut[better]
+        splits = (gain > 1e-12) & (size >= min_samples_split)
+        child = 2 * (splits.cumsum() - 1)
+        first_id += width
+        levels.append((predictor, threshold, np.where(splits, first_id + child, -1), mean))
+        row, node = row[splits[node]], node[splits[node]]
+        node = child[node] + (x[row, predictor[node]] > threshold[node])
+        width = 2 * int(splits.sum())
+    return Trees(np.arange(n_estimators), *map(np.concatenate, zip(*levels)))
+
+
+def _best_cuts(
+    node: np.ndarray, values: np.ndarray, residual: np.ndarray, size: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the largest drop in squared error and its threshold; samples come sorted."""
+    start = size.cumsum() - size
+    below = np.arange(1, len(node) + 1) - start[node]
+    above = size[node] - below
+    # Residuals sum to zero within a node, so their running sum restarts at every node.
+    gain = residual.cumsum() ** 2 * size[node] / (below * np.maximum(above, 1))
+    following = np.roll(values, -1)
+    gain[(values == following) | (np.minimum(below, above) < min_leaf)] = 0
+    best = np.maximum.reduceat(gain, start)
+    at = np.minimum.reduceat(np.where(gain == best[node], np.arange(len(node)), len(node)), start)
+    middle = values[at] / 2 + following[at] / 2
+    # Between two neighbouring doubles the middle may be the upper one, which would split nothing.
+    return best, np.where(middle < following[at], middle, values[at])

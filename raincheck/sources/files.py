@@ -1,0 +1,41 @@
+"""Listings and small metadata files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Sorted names of the folders in `parent` that a Spark write has completed."""
+    system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
+    markers = system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new small file; an existing one is an error."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    system, path = _resolve(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

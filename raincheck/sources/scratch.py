@@ -1,0 +1,46 @@
+"""Intermediate results, kept where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from raincheck.errors import RaincheckError
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path under the shared folder that `spark.checkpoint.dir` names."""
+    return f"{_shared_root(spark).rstrip('/')}/raincheck/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RaincheckError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="raincheck-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and continue from those files."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a block. Lineage is kept, so lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
