@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from raincheck.weather import UTC_OFFSET_HOURS
 
-_HHMM = r"\A([01][0-9]|2[0-3])[0-5][0-9]\z"
+# HHMM below 2400, with or without its leading zeros.
+_TIME_OF_DAY = r"\A(?:(?:[01]?[0-9]|2[0-3])?[0-5])?[0-9]\z"
 _YYYYMMDD = r"\A(?!0000)[0-9]{8}\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
@@ -80,12 +81,13 @@ def pad_time(base_time: Column) -> Column:
 
 def valid_time(base_time: Column) -> Column:
     """The padded HHMM text if it is a real time of day, else null."""
-    return F.nullif(F.regexp_extract(pad_time(base_time), _HHMM, 0), F.lit(""))
+    return F.when(base_time.rlike(_TIME_OF_DAY), F.lpad(base_time, 4, "0"))
 
 
-def minute_of_day(hhmm: Column) -> Column:
-    """Minutes since midnight of a `valid_time`."""
-    return hhmm.substr(1, 2).cast("int") * 60 + hhmm.substr(3, 2).cast("int")
+def minute_of_day(base_time: Column) -> Column:
+    """Minutes since midnight if the text, padded or not, is a real time of day, else null."""
+    hhmm = base_time.try_cast("int")
+    return F.when(base_time.rlike(_TIME_OF_DAY), F.floor(hhmm / 100) * 60 + hhmm % 100)
 
 
 def at_minute(day: Column, minute: Column) -> Column:

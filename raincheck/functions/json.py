@@ -35,7 +35,7 @@ def with_json(rows: DataFrame, text: Column, fields: str) -> DataFrame:
     )
     values = F.col("_envelope.values")
     fits = F.col("_envelope.misfit").isNull() & F.get(values, 1)[_END].isNotNull()
-    checked = once(once(rows, _envelope=envelope), fits=fits, is_json=fits | is_json(text))
+    checked = once(rows.withColumn("_envelope", envelope), fits=fits, is_json=fits | is_json(text))
     document = F.when(F.col("is_json"), F.get(values, 0))
     return checked.withColumn("document", document).drop("_envelope")
 
@@ -46,5 +46,6 @@ def once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that it pushes down, which would
     parse the same text several times. It pushes no filter through a generator.
     """
-    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    others = (f"`{name}`" for name in rows.columns if name not in columns)
+    names = ", ".join(f"`{name}`" for name in columns)
+    return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({names})))")

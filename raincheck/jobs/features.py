@@ -65,8 +65,14 @@ def backfill(warehouse: Warehouse, options: FeatureOptions = FeatureOptions()) -
     """Build and store every city's features over all history, and list the cities omitted."""
     with cached(wide_readings(warehouse.star().readings())) as wide:
         omitted = omissions(wide, BACKFILL_OMISSIONS.key, options.required_codes)
-        warehouse.table(BACKFILL_OMISSIONS).replace(omitted)
-        return store_features(history_features(wide, options), warehouse.features)
+        stored, _ = run_together(
+            warehouse.spark,
+            [
+                lambda: store_features(history_features(wide, options), warehouse.features),
+                lambda: warehouse.table(BACKFILL_OMISSIONS).replace(omitted),
+            ],
+        )
+    return stored
 
 
 def hourly(
@@ -88,5 +94,12 @@ def run_hours(
     with cached(windows_between(warehouse.star(), first, last, options)) as windows:
         omitted = omissions(windows, HOURLY_OMISSIONS.key, options.required_codes)
         these = F.col("run_hour").between(wall_clock(first), wall_clock(last))
-        warehouse.table(HOURLY_OMISSIONS).insert_missing(omitted, these)
-        return store_features(window_features(windows, options), warehouse.features, allow_empty)
+        table = warehouse.features
+        stored, _ = run_together(
+            warehouse.spark,
+            [
+                lambda: store_features(window_features(windows, options), table, allow_empty),
+                lambda: warehouse.table(HOURLY_OMISSIONS).insert_missing(omitted, these),
+            ],
+        )
+    return stored

@@ -15,7 +15,8 @@ from raincheck.plans import dimensions
 from raincheck.plans.staging import USABLE, check_rows, first_writes, usable
 from raincheck.schemas import FACTS, TableSpec
 from raincheck.session import run_together
-from raincheck.sources.scratch import cached
+from raincheck.sources.dataset import empty_table
+from raincheck.sources.scratch import materialize
 from raincheck.sources.table import Table
 from raincheck.sources.warehouse import Warehouse
 from raincheck.weather import CELL, OBSERVATION
@@ -57,31 +58,31 @@ def load_rows(
     absent, so a repeat or a restart between two writes ends in the same tables.
     """
     items = staged.select("staging_id", "raw_json", "base_date", "base_time", *CELL)
-    with cached(check_rows(items)) as checked:
-        batch = checked.agg(
-            F.count("*").alias("rows"),
-            F.count_if(F.col("verdict") != USABLE).alias("rejected"),
-            F.min("staging_id").alias("first_id"),
-            F.max("staging_id").alias("last_id"),
-            F.collect_set(F.unix_date("base_date")).alias("days"),
-        ).first()
-        if not batch.rows:
-            return Loaded(warehouse.facts.read().limit(0), 0, 0, None)
-
-        before = warehouse.star()
-        additions = (
-            dimensions.new_dates(checked, before.dates, holidays),
-            dimensions.new_times(checked, before.times),
-            dimensions.new_locations(checked, before.locations, sites),
-            dimensions.new_categories(checked, before.categories),
-        )
-        these = F.col("staging_id").between(batch.first_id, batch.last_id)
-        writes = [partial(extend_dimension, *pair) for pair in zip(warehouse.dimensions, additions)]
-        run_together(warehouse.spark, [*writes, partial(store_rejects, checked, warehouse, these)])
-
-        stored = before.on_dates(F.unix_date("base_date").isin(batch.days)).readings()
-        fresh = new_rows(first_writes(usable(checked)), stored, OBSERVATION)
-        facts = warehouse.facts.append(warehouse.star().with_ids(fresh))
+    checked = materialize(check_rows(items))
+    batch = checked.agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("verdict") != USABLE).alias("rejected"),
+        F.min("staging_id").alias("first_id"),
+        F.max("staging_id").alias("last_id"),
+        F.collect_set(F.unix_date("base_date")).alias("days"),
+    ).first()
+    if not batch.rows:
+        return Loaded(empty_table(warehouse.spark, FACTS), 0, 0, None)
+
+    before = warehouse.star()
+    additions = (
+        dimensions.new_dates(checked, before.dates, holidays),
+        dimensions.new_times(checked, before.times),
+        dimensions.new_locations(checked, before.locations, sites),
+        dimensions.new_categories(checked, before.categories),
+    )
+    these = F.col("staging_id").between(batch.first_id, batch.last_id)
+    writes = [partial(extend_dimension, *pair) for pair in zip(warehouse.dimensions, additions)]
+    run_together(warehouse.spark, [*writes, partial(store_rejects, checked, warehouse, these)])
+
+    stored = before.on_dates(F.unix_date("base_date").isin(batch.days)).readings()
+    fresh = new_rows(first_writes(usable(checked)), stored, OBSERVATION)
+    facts = warehouse.facts.append(warehouse.star().with_ids(fresh))
     log.info("loaded %d staging rows, of which %d were rejected", batch.rows, batch.rejected)
     return Loaded(facts, batch.rows, batch.rejected, batch.last_id)
 

@@ -87,9 +87,20 @@ def count_incomplete(features: DataFrame) -> int:
 
 
 def prepare(features: DataFrame, test_share: Fraction = TEST_SHARE) -> TrainingData:
-    """Check the feature rows, split each city's by time, and store the result."""
-    dropped = count_incomplete(features)
-    split = materialize(training_set.split_by_time(features.select(*FEATURES.columns), test_share))
+    """Check the feature rows, split each city's by time, and store the result.
+
+    With a `test_share` of zero all complete rows are for training, and nothing is sorted.
+    """
+
+    def store_split() -> DataFrame:
+        rows = FEATURES.conform(features)
+        if test_share:
+            return materialize(training_set.split_by_time(rows, test_share))
+        return materialize(rows.where(is_complete()).withColumn("split", F.lit(TRAIN)))
+
+    dropped, split = run_together(
+        features.sparkSession, [partial(count_incomplete, features), store_split]
+    )
     content = F.bit_xor(F.xxhash64("split", *FEATURES.columns)).alias("fingerprint")
     summary = split.agg(*training_set.split_summary(), content).first().asDict()
     fingerprint = summary.pop("fingerprint")
@@ -130,8 +141,7 @@ def _train_and_save(data: TrainingData, params: ForestParams, registry: Registry
     forest.save(spark, f"{uri}/{MODEL_FOLDER}")
     files.write_text(spark, f"{uri}/feature_importances.json", json.dumps(forest.importances()))
 
-    reloaded = Forest.load(spark, f"{uri}/{MODEL_FOLDER}")
-    scored = reloaded.predict(forest.predict(data.holdout), "reloaded")
+    scored = registry.load_artifact(uri).predict(forest.predict(data.holdout), "reloaded")
     predictions = materialize(
         scored.select(*FEATURES.key, F.col(LABEL).alias("y_true"), "y_pred", "reloaded")
     )

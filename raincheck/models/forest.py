@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,26 @@ def write_manifest(spark: SparkSession, folder: str, kind: str, **details: objec
     files.write_text(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=2))
 
 
+class _Grove(RandomForestRegressionModel):
+    """An MLlib forest without Python objects for its trees.
+
+    PySpark makes those as soon as it wraps a forest, at some ninety calls into the JVM per tree.
+    """
+
+    trees = None
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> _Grove:
+        grove = cls(spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel.load(folder))
+        grove._transfer_params_from_java()
+        return grove
+
+
+class _GroveRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A trained forest, made of one or more MLlib forests whose trees all count equally."""
@@ -68,7 +88,7 @@ class Forest:
     KIND = "random_forest"
 
     params: ForestParams
-    groves: tuple[RandomForestRegressionModel, ...]
+    groves: tuple[_Grove, ...]
 
     @classmethod
     def fit(cls, rows: DataFrame, params: ForestParams) -> Forest:
@@ -80,8 +100,8 @@ class Forest:
         ordered = rows.sortWithinPartitions("city", "timestamp")
         examples = _assemble(ordered).select(_VECTOR, F.log1p(LABEL).alias(LOG_LABEL))
 
-        def grow(grove: int) -> RandomForestRegressionModel:
-            return RandomForestRegressor(
+        def grow(grove: int) -> _Grove:
+            return _GroveRegressor(
                 featuresCol=_VECTOR,
                 labelCol=LOG_LABEL,
                 predictionCol=f"_grove{grove}",
@@ -122,7 +142,7 @@ class Forest:
         if manifest["kind"] != cls.KIND:
             raise ModelError(f"the model in {folder} is not a regression forest")
         paths = (f"{folder}/grove{n}" for n in range(manifest["groves"]))
-        groves = run_together(spark, (partial(RandomForestRegressionModel.load, p) for p in paths))
+        groves = run_together(spark, (partial(_Grove.from_folder, spark, p) for p in paths))
         return cls(ForestParams(**manifest["params"]), tuple(groves))
 
     def _shares(self) -> list[float]:
@@ -130,5 +150,5 @@ class Forest:
 
 
 def _assemble(rows: DataFrame) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(PREDICTORS), outputCol=_VECTOR, handleInvalid="keep")
-    return assembler.transform(rows)
+    numbers = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in PREDICTORS)
+    return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({numbers})")))

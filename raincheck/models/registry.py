@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import asdict
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ class Registry:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = Table(spark, root, RUN_LOG, base)
+        # Saved models never change, so the one loaded last can serve again.
+        self.load_artifact = lru_cache(maxsize=1)(self._load_artifact)
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
@@ -85,7 +88,7 @@ class Registry:
     def load(self, name: str, alias: str = PROD) -> Forest | CityForests:
         return self.load_artifact(self.resolve(name, alias).artifact_uri)
 
-    def load_artifact(self, artifact_uri: str) -> Forest | CityForests:
+    def _load_artifact(self, artifact_uri: str) -> Forest | CityForests:
         folder = f"{artifact_uri}/{MODEL_FOLDER}"
         per_city = read_manifest(self.spark, folder)["kind"] == CityForests.KIND
         return (CityForests if per_city else Forest).load(self.spark, folder)

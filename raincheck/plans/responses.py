@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import compact_date, compact_hour, parse_compact_date, to_local
+from raincheck.functions.items import item_fields
 from raincheck.functions.json import STRICT, once, with_json
 from raincheck.functions.numeric import parse_number
 
@@ -13,9 +14,7 @@ from raincheck.functions.numeric import parse_number
 BODY_FIELDS = """response STRUCT<
     header: STRUCT<resultCode: STRING>,
     body: STRUCT<items: STRUCT<item: ARRAY<STRING>>, totalCount: STRING>>"""
-ITEM_FIELDS = (
-    "baseDate STRING, baseTime STRING, category STRING, nx STRING, ny STRING, obsrValue STRING"
-)
+ITEM_KEY_FIELDS = "baseDate STRING, baseTime STRING, nx STRING, ny STRING"
 
 HTTP_OK = 200
 
@@ -44,10 +43,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _item(text: Column) -> Column:
-    return F.from_json(text, ITEM_FIELDS, STRICT)
-
-
 def check_responses(responses: DataFrame) -> DataFrame:
     """Per response, its `items` ready for staging and the `reason` if it cannot be staged in full.
 
@@ -63,7 +58,8 @@ def check_responses(responses: DataFrame) -> DataFrame:
         )
 
     parsed = parse_responses(responses).withColumnRenamed("items", "texts")
-    typed = once(parsed, items=F.zip_with("texts", F.transform("texts", _item), dated))
+    fields = F.transform("texts", lambda text: item_fields(text, "baseDate", "baseTime"))
+    typed = once(parsed, items=F.zip_with("texts", fields, dated))
     undated = F.zeroifnull(F.array_size(F.filter("items", lambda item: item["base_date"].isNull())))
     reason = F.coalesce("reason", F.when(undated > 0, "bad_item"))
     return typed.select(
@@ -103,7 +99,7 @@ def response_consistency(parsed: DataFrame) -> DataFrame:
     asked, count = to_local(F.col("requested_at")), F.size("fields")
     good = once(
         parsed.where(F.col("reason").isNull()),
-        fields=F.transform("items", _item),
+        fields=F.transform("items", lambda text: F.from_json(text, ITEM_KEY_FIELDS, STRICT)),
         date=compact_date(asked),
         hour=compact_hour(asked),
     )

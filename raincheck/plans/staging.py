@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.functions import clock
-from raincheck.functions.json import once, with_json
+from raincheck.functions.items import item_fields
+from raincheck.functions.json import once
 from raincheck.functions.numeric import parse_measurement
 from raincheck.operators.keys import first_per_key
 from raincheck.operators.series import Series, previous, whole
@@ -17,16 +18,14 @@ USABLE = "usable"
 
 def observation_time() -> Column:
     """`base_date` plus `base_time`, null unless that is a real time of day."""
-    minute = clock.minute_of_day(clock.valid_time(F.col("base_time")))
-    return clock.at_minute(F.col("base_date"), minute)
+    return clock.at_minute(F.col("base_date"), clock.minute_of_day(F.col("base_time")))
 
 
 def with_item_fields(staging: DataFrame) -> DataFrame:
     """Add the item's `category` and `obsr_value` as text, null where `raw_json` has none."""
-    parsed = with_json(staging, F.col("raw_json"), "category STRING, obsrValue STRING")
-    return parsed.select(
-        *staging.columns, "document.category", F.col("document.obsrValue").alias("obsr_value")
-    )
+    parsed = staging.withColumn("_item", item_fields(F.col("raw_json"), "category", "obsrValue"))
+    fields = once(parsed, category=F.col("_item.category"), obsr_value=F.col("_item.obsrValue"))
+    return fields.drop("_item")
 
 
 def check_rows(staging: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class Star(NamedTuple):
 
     def readings(self) -> DataFrame:
         """The facts that have all four dimension rows and a valid observation time."""
-        minute = clock.minute_of_day(clock.valid_time(F.col("base_time")))
+        minute = clock.minute_of_day(F.col("base_time"))
         times = self.times.select("time_id", minute.alias("minute")).dropna()
         return (
             self._replace(times=times)
@@ -92,7 +92,7 @@ class Star(NamedTuple):
             return dimension.groupBy(*key).agg(F.max(id_column).alias(id_column))
 
         moment = F.col("observed_at")
-        minute = clock.minute_of_day(clock.valid_time(F.col("base_time")))
+        minute = clock.minute_of_day(F.col("base_time"))
         dates = lookup(self.dates, "date_id", F.col("base_date").alias("_date"))
         times = lookup(self.times, "time_id", minute.alias("_minute"))
         categories = lookup(current(self.categories), "category_id", "category_code")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,11 +53,10 @@ def stream_predictions(
     The `prod` alias is resolved for every batch, so a promotion takes effect without a restart.
     """
     predictions = Table(registry.spark, output, REQUEST_PREDICTIONS)
-    load = lru_cache(maxsize=1)(registry.load_artifact)
 
     def answer(rows: DataFrame) -> DataFrame:
         holder = registry.resolve(name)
-        scored = load(holder.artifact_uri).predict(rows)
+        scored = registry.load_artifact(holder.artifact_uri).predict(rows)
         scored = scored.withColumns({"y_true": F.col(LABEL), "version": F.lit(holder.version)})
         return predictions.insert_missing(scored, within_range_of(rows, "request_id"))
 
