@@ -10,17 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyInputError
-from raincheck.functions.clock import local_run_hour, wall_clock
+from raincheck.functions.clock import local_run_hour
 from raincheck.functions.numeric import nan_as_null
-from raincheck.operators.keys import within_range_of
 from raincheck.plans.features import FeatureOptions, history_features
 from raincheck.plans.hourly import window_features, windows_between
 from raincheck.plans.measures import wide_readings
 from raincheck.plans.quality import omissions
 from raincheck.schemas import FEATURES, TableSpec, require_columns
 from raincheck.session import run_together
-from raincheck.sources.scratch import cached, materialize
-from raincheck.sources.table import Table
+from raincheck.sources.scratch import cached, materialize_with
+from raincheck.sources.table import Span, Table
 from raincheck.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,11 +50,16 @@ def store_features(rows: DataFrame, table: Table, allow_empty: bool = False) ->
     Rows that lack a feature column are refused, and so is an empty batch unless allowed.
     """
     require_columns(rows, FEATURES.columns)
-    rows = materialize(nan_as_null(rows))
-    offered, span = run_together(table.spark, [rows.count, lambda: within_range_of(rows, "timestamp")])
+    rows, batch = materialize_with(
+        nan_as_null(rows).dropDuplicates(list(FEATURES.key)),
+        offered=F.count("*"),
+        first=F.min("timestamp"),
+        last=F.max("timestamp"),
+    )
+    offered = batch["offered"]
     if not offered and not allow_empty:
         raise EmptyInputError("there are no feature rows to store")
-    added = table.insert_missing(rows.dropDuplicates(list(FEATURES.key)), span)
+    added = table.insert_missing(rows, Span("timestamp", batch["first"], batch["last"]))
     inserted, total = run_together(table.spark, [added.count, table.read().count])
     log.info("feature rows: %d offered, %d inserted, %d in total", offered, inserted, total)
     return Stored(rows, added, offered, inserted, total)
@@ -93,7 +97,7 @@ def run_hours(
     """Do the hourly runs of the local hours from `first` to `last` in one pass."""
     with cached(windows_between(warehouse.star(), first, last, options)) as windows:
         omitted = omissions(windows, HOURLY_OMISSIONS.key, options.required_codes)
-        these = F.col("run_hour").between(wall_clock(first), wall_clock(last))
+        these = Span("run_hour", first, last)
         table = warehouse.features
         stored, _ = run_together(
             warehouse.spark,

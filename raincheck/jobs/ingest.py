@@ -17,6 +17,7 @@ from raincheck.schemas import RESPONSES, TableSpec
 from raincheck.session import run_together
 from raincheck.sources.dataset import spread
 from raincheck.sources.scratch import cached
+from raincheck.sources.table import Span
 from raincheck.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,7 +72,7 @@ def stage_responses(
             F.zeroifnull(F.sum(size - F.col("bad_items"))).alias("items"),
             F.count("reason").alias("faulty"),
         ).first()
-        these = F.col("response_id").between(F.lit(extent.first_id), F.lit(extent.last_id))
+        these = Span("response_id", extent.first_id, extent.last_id)
 
         items, dated = response_items(checked), F.col("base_date").isNotNull()
         undated = items.where(~dated).withColumn("reason", F.lit("bad_date"))

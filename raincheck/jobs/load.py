@@ -7,7 +7,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.operators.keys import highest_id, new_rows, with_serial_ids
@@ -16,8 +16,8 @@ from raincheck.plans.staging import USABLE, check_rows, first_writes, usable
 from raincheck.schemas import FACTS, TableSpec
 from raincheck.session import run_together
 from raincheck.sources.dataset import empty_table
-from raincheck.sources.scratch import materialize
-from raincheck.sources.table import Table
+from raincheck.sources.scratch import materialize_with
+from raincheck.sources.table import Span, Table
 from raincheck.sources.warehouse import Warehouse
 from raincheck.weather import CELL, OBSERVATION
 
@@ -58,15 +58,15 @@ def load_rows(
     absent, so a repeat or a restart between two writes ends in the same tables.
     """
     items = staged.select("staging_id", "raw_json", "base_date", "base_time", *CELL)
-    checked = materialize(check_rows(items))
-    batch = checked.agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("verdict") != USABLE).alias("rejected"),
-        F.min("staging_id").alias("first_id"),
-        F.max("staging_id").alias("last_id"),
-        F.collect_set(F.unix_date("base_date")).alias("days"),
-    ).first()
-    if not batch.rows:
+    checked, batch = materialize_with(
+        check_rows(items),
+        read=F.count("*"),
+        rejected=F.count_if(F.col("verdict") != USABLE),
+        first_id=F.min("staging_id"),
+        last_id=F.max("staging_id"),
+        days=F.collect_set(F.unix_date("base_date")),
+    )
+    if not batch["read"]:
         return Loaded(empty_table(warehouse.spark, FACTS), 0, 0, None)
 
     before = warehouse.star()
@@ -76,25 +76,31 @@ def load_rows(
         dimensions.new_locations(checked, before.locations, sites),
         dimensions.new_categories(checked, before.categories),
     )
-    these = F.col("staging_id").between(batch.first_id, batch.last_id)
-    writes = [partial(extend_dimension, *pair) for pair in zip(warehouse.dimensions, additions)]
-    run_together(warehouse.spark, [*writes, partial(store_rejects, checked, warehouse, these)])
+    these = Span("staging_id", batch["first_id"], batch["last_id"])
+    same_days, *_ = run_together(
+        warehouse.spark,
+        [
+            partial(before.on_dates, F.unix_date("base_date").isin(batch["days"])),
+            partial(store_rejects, checked, warehouse, these),
+            *(partial(extend_dimension, *pair) for pair in zip(warehouse.dimensions, additions)),
+        ],
+    )
 
-    stored = before.on_dates(F.unix_date("base_date").isin(batch.days)).readings()
-    fresh = new_rows(first_writes(usable(checked)), stored, OBSERVATION)
+    fresh = new_rows(first_writes(usable(checked)), same_days.readings(), OBSERVATION)
     facts = warehouse.facts.append(warehouse.star().with_ids(fresh))
-    log.info("loaded %d staging rows, of which %d were rejected", batch.rows, batch.rejected)
-    return Loaded(facts, batch.rows, batch.rejected, batch.last_id)
+    log.info("loaded %d staging rows, of which %d were rejected", batch["read"], batch["rejected"])
+    return Loaded(facts, batch["read"], batch["rejected"], batch["last_id"])
 
 
-def extend_dimension(table: Table, rows: DataFrame) -> DataFrame:
-    """Append `rows` under the next free ids, given in the order of their natural key."""
+def extend_dimension(table: Table, rows: DataFrame) -> None:
+    """Append `rows`, if there are any, under the next free ids in the order of their key."""
     id_column, *attributes = table.spec.columns
-    last_id = highest_id(table.read(), id_column)
-    return table.append(with_serial_ids(rows, id_column, attributes, last_id))
+    numbered = with_serial_ids(rows, id_column, attributes, highest_id(table.read(), id_column))
+    if not numbered.isEmpty():
+        table.append(numbered)
 
 
-def store_rejects(checked: DataFrame, warehouse: Warehouse, within: Column | None = None) -> None:
+def store_rejects(checked: DataFrame, warehouse: Warehouse, within: Span | None = None) -> None:
     """Keep the checked staging rows that are not usable, each with its verdict."""
     rejects = checked.where(F.col("verdict") != USABLE)
     warehouse.table(STAGING_REJECTS).insert_missing(rejects, within)

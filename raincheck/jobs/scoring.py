@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import ModelError
 from raincheck.models.registry import ALL_CITIES, Registry
-from raincheck.operators.keys import within_range_of
 from raincheck.plans import lifecycle, requests
 from raincheck.plans.lifecycle import PROD
 from raincheck.schemas import TableSpec
 from raincheck.session import run_together
 from raincheck.sources.dataset import spread
 from raincheck.sources.scratch import cached, materialize
-from raincheck.sources.table import Table
+from raincheck.sources.table import Span, Table
 
 REFUSED_REQUESTS = TableSpec(
     "refused_requests",
@@ -41,7 +40,7 @@ def handle_requests(
         cached(requests.parse_requests(spread(captures, "request_id"))) as parsed,
         cached(requests.request_rows(parsed)) as rows,
     ):
-        these = within_range_of(parsed, "request_id")
+        these = Span.of(parsed, "request_id")
         refused, unscorable = requests.refused_requests(parsed, rows), requests.unscorable(rows)
         answers, *_ = run_together(
             spark,

@@ -1,34 +1,30 @@
-"""Training jobs: one run from split to registration, weekly retraining, tuning, per-city models."""
+"""The training job: one run from the feature table to a registered model version."""
 
 from __future__ import annotations
 
 import hashlib
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyInputError, ModelError
 from raincheck.functions.clock import wall_clock
 from raincheck.functions.numeric import rmse
-from raincheck.models.city_forests import PER_CITY, CityForests, fit_city_forests
-from raincheck.models.forest import POOLED, Forest, ForestParams
-from raincheck.models.registry import ALL_CITIES, Registry, params_column
-from raincheck.operators.series import heavy_keys, split_by_keys
+from raincheck.models.forest import Forest, ForestParams
+from raincheck.models.registry import Registry, params_column
 from raincheck.plans import training_set
 from raincheck.plans.lifecycle import MAX_RMSE, MODEL_FOLDER
 from raincheck.plans.training_set import TEST, TEST_SHARE, TRAIN, in_split, is_complete
 from raincheck.schemas import FEATURES, TableSpec, require_columns
 from raincheck.session import run_together
 from raincheck.sources import files
-from raincheck.sources.scratch import materialize
+from raincheck.sources.scratch import materialize_with
 from raincheck.weather import LABEL
 
 log = logging.getLogger(__name__)
@@ -44,12 +40,25 @@ BASELINE_RUNS = TableSpec(
 # A reloaded model must agree with the trained one to within this many hours.
 RELOAD_TOLERANCE = 1e-9
 
+IMPORTANCES_FILE = "feature_importances.json"
+
+
+class Summary(NamedTuple):
+    """What a run's record says about its data."""
+
+    train_rows: int
+    test_rows: int
+    dropped_rows: int
+    data_timestamp_min: datetime | None
+    data_timestamp_max: datetime | None
+    baseline_rmse: float | None
+
 
 class TrainingData(NamedTuple):
-    """Split rows stored for repeated passes, their `split_summary` and a hash of their content."""
+    """Split rows stored for repeated passes, their summary and a hash of their content."""
 
     split: DataFrame
-    summary: dict[str, object]
+    summary: Summary
     fingerprint: int
 
     @property
@@ -59,13 +68,14 @@ class TrainingData(NamedTuple):
     @property
     def holdout(self) -> DataFrame:
         """The rows to measure a model on: the test rows or, if none were set aside, all."""
-        return self.split.where(in_split(TEST)) if self.summary["test_rows"] else self.split
+        return self.split.where(in_split(TEST)) if self.summary.test_rows else self.split
 
 
 class Run(NamedTuple):
     """A finished training run. `predictions` are the holdout rows with `y_true` and `y_pred`."""
 
     run_id: str
+    summary: Summary
     forest: Forest
     artifact_uri: str
     predictions: DataFrame
@@ -91,24 +101,25 @@ def prepare(features: DataFrame, test_share: Fraction = TEST_SHARE) -> TrainingD
 
     With a `test_share` of zero all complete rows are for training, and nothing is sorted.
     """
+    rows = FEATURES.conform(features)
 
-    def store_split() -> DataFrame:
-        rows = FEATURES.conform(features)
+    def store_split() -> tuple[DataFrame, dict]:
         if test_share:
-            return materialize(training_set.split_by_time(rows, test_share))
-        return materialize(rows.where(is_complete()).withColumn("split", F.lit(TRAIN)))
-
-    dropped, split = run_together(
-        features.sparkSession, [partial(count_incomplete, features), store_split]
+            split = training_set.split_by_time(rows, test_share)
+        else:
+            split = rows.where(is_complete()).withColumn("split", F.lit(TRAIN))
+        content = F.bit_xor(F.xxhash64("split", *FEATURES.columns))
+        return materialize_with(split, fingerprint=content, **training_set.split_summary())
+
+    dropped, (split, totals) = run_together(
+        features.sparkSession, [partial(count_incomplete, rows), store_split]
     )
-    content = F.bit_xor(F.xxhash64("split", *FEATURES.columns)).alias("fingerprint")
-    summary = split.agg(*training_set.split_summary(), content).first().asDict()
-    fingerprint = summary.pop("fingerprint")
-    return TrainingData(split, {**summary, "dropped_rows": dropped}, fingerprint)
+    fingerprint = totals.pop("fingerprint")
+    return TrainingData(split, Summary(dropped_rows=dropped, **totals), fingerprint)
 
 
 def fit(data: TrainingData, params: ForestParams) -> Forest:
-    if not data.summary["train_rows"]:
+    if not data.summary.train_rows:
         raise EmptyInputError("there are no complete rows to train on")
     return Forest.fit(data.train, params)
 
@@ -119,147 +130,67 @@ def train_and_register(
     registry: Registry,
     params: ForestParams = ForestParams(),
     promote: bool = False,
-    cutoff: datetime | None = None,
 ) -> Run:
     """Fit, save, reload and verify a model, then record the run under the model `name`.
 
     A run that passes the error gate thereby becomes the staging version, or with `promote` the
-    production one. A run is identified by its model, settings and data (or `cutoff`), so after
-    a restart it is recorded once.
+    production one. A run is identified by its model, settings and data, so one that has been
+    recorded is neither trained nor registered again.
     """
-    run_id = _run_id(name, params, cutoff or data.fingerprint)
-    run = _train_and_save(data, params, registry, run_id)
-    record = _record(registry.spark, name, params, run, **data.summary, cutoff=cutoff)
-    registry.record_runs(record, run_id, promote)
-    log.info("run %s of model %r has an error of %.4f hours", run_id, name, run.rmse)
+    run_id = derive_run_id(name, params, data.fingerprint)
+    if registry.has_recorded(run_id):
+        uri = registry.artifact_of(run_id)
+        return _verified_run(run_id, data, registry.load_artifact(uri), uri, registry)
+    run = train_and_save(run_id, data, params, registry)
+    record_run(run, name, registry, promote)
     return run
 
 
-def _train_and_save(data: TrainingData, params: ForestParams, registry: Registry, run_id: str) -> Run:
+def train_and_save(
+    run_id: str, data: TrainingData, params: ForestParams, registry: Registry
+) -> Run:
+    """Fit a model and save it with its importances. The log does not know of it yet."""
     spark, uri = registry.spark, registry.new_artifact_uri(run_id)
     forest = fit(data, params)
     forest.save(spark, f"{uri}/{MODEL_FOLDER}")
-    files.write_text(spark, f"{uri}/feature_importances.json", json.dumps(forest.importances()))
+    files.write_text(spark, f"{uri}/{IMPORTANCES_FILE}", json.dumps(forest.importances))
+    return _verified_run(run_id, data, forest, uri, registry)
+
 
+def _verified_run(
+    run_id: str, data: TrainingData, forest: Forest, uri: str, registry: Registry
+) -> Run:
+    """Measure `forest` on the holdout rows, on which the model saved in `uri` must agree."""
     scored = registry.load_artifact(uri).predict(forest.predict(data.holdout), "reloaded")
-    predictions = materialize(
-        scored.select(*FEATURES.key, F.col(LABEL).alias("y_true"), "y_pred", "reloaded")
-    )
     predicted = F.col("y_pred")
-    error, disagreement = predictions.agg(
-        rmse(predicted, F.col("y_true")), F.max(F.abs(predicted - F.col("reloaded")))
-    ).first()
-    if disagreement > RELOAD_TOLERANCE:
+    predictions, errors = materialize_with(
+        scored.select(*FEATURES.key, F.col(LABEL).alias("y_true"), predicted, "reloaded"),
+        rmse=rmse(predicted, F.col("y_true")),
+        disagreement=F.max(F.abs(predicted - F.col("reloaded"))),
+    )
+    if errors["disagreement"] > RELOAD_TOLERANCE:
         raise ModelError(f"the model saved in {uri} does not predict like the trained one")
-    return Run(run_id, forest, uri, predictions.drop("reloaded"), error)
-
-
-def registered_version(registry: Registry, name: str, run: Run) -> int | None:
-    """The version that a run became, if it passed."""
-    return registry.stages(name).where(F.col("run_id") == run.run_id).agg(F.max("version")).first()[0]
+    return Run(run_id, data.summary, forest, uri, predictions.drop("reloaded"), errors["rmse"])
 
 
-def retrain_weekly(
-    features: DataFrame, registry: Registry, params: ForestParams = POOLED
-) -> DataFrame:
-    """Train, gate and promote one model of all cities per week of history; return the trail.
-
-    A cutoff is the Monday midnight that ends a week with a complete row. Cutoffs that have been
-    recorded are skipped, and a run that fails the gate leaves production as it was.
-    """
-    week_end = F.next_day(F.col("timestamp").cast("date"), "Mon").cast("timestamp_ntz")
-    cutoffs = features.where(is_complete()).select(week_end).distinct().collect()
-    for (cutoff,) in sorted(cutoffs):
-        if registry.has_recorded(_run_id(ALL_CITIES, params, cutoff)):
-            continue
-        data = prepare(features.where(F.col("timestamp") < wall_clock(cutoff)))
-        if data.summary["train_rows"]:
-            train_and_register(data, ALL_CITIES, registry, params, promote=True, cutoff=cutoff)
-    runs = registry.log.read().where((F.col("city") == ALL_CITIES) & F.col("cutoff").isNotNull())
-    versions = registry.stages(ALL_CITIES).select("run_id", "version", "alias")
-    return runs.join(versions, "run_id", "left").withColumn("passed", _passed())
-
-
-def tune(
-    data: TrainingData,
-    registry: Registry,
-    depths: Sequence[int] = (3, 6, 9),
-    predictors_per_split: Sequence[int] = (3, 15),
-    base: ForestParams = replace(POOLED, n_estimators=10),
-) -> DataFrame:
-    """Compare forest settings on the latest training rows; the test rows are never read.
-
-    Every setting is recorded as a run without an artifact, so none of them becomes a version.
-    """
-    spark, inner = registry.spark, prepare(data.train)
-    settings = [
-        replace(base, max_depth=depth, max_features=width)
-        for depth in sorted(depths)
-        for width in sorted(predictors_per_split)
-    ]
-    scored = inner.holdout
-    for n, forest in enumerate(run_together(spark, (partial(fit, inner, s) for s in settings))):
-        scored = forest.predict(scored, f"setting{n}")
-    errors = scored.agg(
-        *(rmse(F.col(f"setting{n}"), F.col(LABEL)) for n in range(len(settings)))
-    ).first()
-
-    def trial(n: int, params: ForestParams) -> DataFrame:
-        return _one_row(
-            spark,
-            city=ALL_CITIES,
-            run_id=_run_id("tuning", params, inner.fingerprint),
-            params=params_column(params),
-            rmse=errors[n],
-            best=n == errors.index(min(errors)),
-            **inner.summary,
-        )
-
-    trials = reduce(DataFrame.union, (trial(n, params) for n, params in enumerate(settings)))
-    registry.record_runs(trials, _run_id("tuning", settings, inner.fingerprint))
-    return trials
-
-
-def train_per_city(
-    data: TrainingData, registry: Registry, params: ForestParams = PER_CITY, promote: bool = False
-) -> DataFrame:
-    """Train, gate and record a model for every city that has training rows; return the runs.
-
-    Cities are fitted side by side, each within a task. A city too large for a task is trained
-    by MLlib across the cluster instead. A city that fails gets a run with its `error`.
-    """
-    spark, batch_id = registry.spark, _run_id("cities", params, data.fingerprint)
-    trainable = data.split.where(F.col("train_until").isNotNull())
-    heavy = heavy_keys(trainable, ["city"])
-    light = trainable if heavy is None else split_by_keys(trainable, heavy)[0]
-
-    fitted, uri = materialize(fit_city_forests(light, params)), registry.new_artifact_uri(batch_id)
-    CityForests(fitted.where(_passed())).save(spark, f"{uri}/{MODEL_FOLDER}")
-    outcomes = fitted.select("city", "rmse", F.when(_passed(), uri).alias("artifact_uri"), "error")
-    if heavy is not None:
-        large = (partial(_train_large_city, data, c, registry, params) for (c,) in heavy.collect())
-        outcomes = outcomes.union(spark.createDataFrame(run_together(spark, large), outcomes.schema))
-
-    runs = materialize(
-        trainable.groupBy("city")
-        .agg(*training_set.split_summary())
-        .join(outcomes, "city")
-        .withColumns(
-            {"run_id": F.md5(F.concat(F.lit(batch_id), "city")), "params": params_column(params)}
-        )
+def record_run(
+    run: Run, name: str, registry: Registry, promote: bool = False, cutoff: datetime | None = None
+) -> None:
+    """Log a run of the model `name`, which registers it if it passed."""
+    names, shares = zip(*run.forest.importances.items())
+    record = one_row(
+        registry.spark,
+        city=name,
+        run_id=run.run_id,
+        params=params_column(run.forest.params),
+        rmse=run.rmse,
+        artifact_uri=run.artifact_uri,
+        importances=F.map_from_arrays(F.lit(list(names)), F.lit(list(shares))),
+        cutoff=cutoff,
+        **run.summary._asdict(),
     )
-    registry.record_runs(runs, batch_id, promote)
-    return runs.withColumn("passed", _passed())
-
-
-def _train_large_city(data: TrainingData, city: str, registry: Registry, params: ForestParams) -> Row:
-    own = data._replace(split=data.split.where(F.col("city") == city))
-    try:
-        run = _train_and_save(own, params, registry, _run_id(city, params, data.fingerprint))
-    except Exception as error:
-        log.exception("training failed for %r", city)
-        return Row(city, None, None, f"{type(error).__name__}: {error}")
-    return Row(city, run.rmse, run.artifact_uri if run.passed else None, None)
+    registry.record_runs(record, run.run_id, promote)
+    log.info("run %s of model %r has an error of %.4f hours", run.run_id, name, run.rmse)
 
 
 def record_baselines(features: DataFrame, registry: Registry) -> DataFrame:
@@ -268,31 +199,15 @@ def record_baselines(features: DataFrame, registry: Registry) -> DataFrame:
     return registry.table(BASELINE_RUNS).append(errors)
 
 
-def _passed() -> Column:
-    return F.coalesce(F.col("rmse") <= MAX_RMSE, F.lit(False))
-
-
-def _run_id(*identity: object) -> str:
+def derive_run_id(*identity: object) -> str:
+    """An id that is the same whenever the same run is attempted."""
     return hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
 
 
-def _record(spark: SparkSession, name: str, params: ForestParams, run: Run, **details) -> DataFrame:
-    names, shares = zip(*run.forest.importances().items())
-    return _one_row(
-        spark,
-        city=name,
-        run_id=run.run_id,
-        params=params_column(params),
-        rmse=run.rmse,
-        artifact_uri=run.artifact_uri,
-        importances=F.map_from_arrays(F.lit(list(names)), F.lit(list(shares))),
-        **details,
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A record of Python values or constant columns."""
+    columns = (
+        (wall_clock(value) if isinstance(value, datetime) else F.lit(value)).alias(name)
+        for name, value in values.items()
     )
-
-
-def _one_row(spark: SparkSession, **values: object) -> DataFrame:
-    def literal(value: object) -> Column:
-        return wall_clock(value) if isinstance(value, datetime) else F.lit(value)
-
-    columns = (literal(value).alias(name) for name, value in values.items())
     return spark.range(1, numPartitions=1).select(*columns)

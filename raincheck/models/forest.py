@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -22,7 +22,7 @@ from raincheck.weather import LABEL, LOG_LABEL, PREDICTORS
 
 # MLlib serializes all trees of a fit in one thread at every level, which dominates the time for
 # a large forest. Trees are independent, so such a forest is grown as concurrent fits of this size.
-TREES_PER_GROVE = 48
+TREES_PER_GROVE = 96
 
 _VECTOR = "_predictors"
 
@@ -71,7 +71,8 @@ class _Grove(RandomForestRegressionModel):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> _Grove:
-        grove = cls(spark._jvm.org.apache.spark.ml.regression.RandomForestRegressionModel.load(folder))
+        regression = spark._jvm.org.apache.spark.ml.regression
+        grove = cls(regression.RandomForestRegressionModel.load(folder))
         grove._transfer_params_from_java()
         return grove
 
@@ -126,6 +127,7 @@ class Forest:
         hours = F.when(all_finite(PREDICTORS), F.expm1(mean))
         return scored.withColumn(output, hours).drop(_VECTOR, *parts)
 
+    @cached_property
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the reduction in squared error, averaged over the trees."""
         vectors = [grove.featureImportances.toArray() for grove in self.groves]
@@ -134,7 +136,8 @@ class Forest:
     def save(self, spark: SparkSession, folder: str) -> None:
         saves = (partial(g.save, f"{folder}/grove{n}") for n, g in enumerate(self.groves))
         run_together(spark, saves)
-        write_manifest(spark, folder, self.KIND, groves=len(self.groves), params=asdict(self.params))
+        details = {"groves": len(self.groves), "params": asdict(self.params)}
+        write_manifest(spark, folder, self.KIND, **details)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:

@@ -78,6 +78,14 @@ class Registry:
         """The versions of one model, with their runs, stages and aliases."""
         return lifecycle.model_stages(self.log.read().where(F.col("city") == name))
 
+    def version_of(self, name: str, run_id: str) -> int | None:
+        """The version of the model `name` that a run became, if it passed."""
+        return self.stages(name).where(F.col("run_id") == run_id).agg(F.max("version")).first()[0]
+
+    def artifact_of(self, run_id: str) -> str:
+        """Where a recorded run's files are."""
+        return self.log.read().where(F.col("run_id") == run_id).first().artifact_uri
+
     def resolve(self, name: str, alias: str = PROD) -> Row:
         """The `version`, `run_id` and `artifact_uri` that hold an alias."""
         holder = self.stages(name).where(F.col("alias") == alias).first()

@@ -42,13 +42,6 @@ def rows_matching(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return rows.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A predicate that `column` lies in the range that `rows` span, for pushing into a scan."""
-    kind = rows.schema[column].dataType
-    low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-
-
 def highest_id(rows: DataFrame, column: str) -> int:
     """The greatest value of an id column, 0 if there are no rows."""
     return rows.agg(F.max(column)).first()[0] or 0

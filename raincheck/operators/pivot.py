@@ -32,8 +32,8 @@ def pivot(
     Each attribute takes its first non-null value in code order.
 
     Readings are combined before the first shuffle, which is keyed by entity and time, so an
-    entity with any number of readings is spread over all tasks. The result, now no larger than
-    the calendar for any entity, comes partitioned by entity for the steps that follow.
+    entity with any number of readings is spread over all tasks. What comes out is no larger than
+    the calendar for any entity.
     """
     columns = [name.lower() for name in codes]
     bit = F.col("_bit")
@@ -49,11 +49,16 @@ def pivot(
         F.count("*").alias("_readings"),
     )
 
+    if not attributes:
+        # The parts are already as few as the result, so the second aggregate can use the
+        # partitioning that the steps after a pivot need. With attributes they are not: an entity
+        # has a part for each of its places.
+        parts = parts.repartition(entity)
     present = (F.when(F.col(name.lower()).isNotNull(), name) for name in codes)
-    first_code = F.least("_unlisted", *present)
+    first_code = F.col("_first_code")
     unlisted = F.size(F.collect_set("_unlisted")) if attributes else F.count("_unlisted")
     return (
-        parts.repartition(entity)
+        parts.withColumn("_first_code", F.least("_unlisted", *present))
         .groupBy(entity, time)
         .agg(
             *(F.max(name).alias(name) for name in columns),

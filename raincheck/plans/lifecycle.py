@@ -27,6 +27,11 @@ MODEL_FOLDER = "random_forest_model"
 _ORDER = ("event_time", "event_id")
 
 
+def passes_gate() -> Column:
+    """True if `rmse` is a number within the limit."""
+    return F.coalesce(F.col("rmse") <= MAX_RMSE, F.lit(False))
+
+
 def gate_verdict(max_rmse: float = MAX_RMSE) -> Column:
     """`ready`, or the first reason why a run may not be registered."""
     error = F.col("rmse")
@@ -194,14 +199,17 @@ def retraining_due(log: DataFrame, features: DataFrame, max_age_hours: int = 168
     trained_until = F.col("trained_until")
     unknown = trained_until.isNull()
     stale = plus_hours(trained_until, max_age_hours) < F.col("newest_feature")
+    # Grouping by a struct unties the aggregate from the join's partitioning, which leaves Spark
+    # free to split a hot city's share of the join.
     return (
         features.select("city", "timestamp")
         .join(aliases(log), "city", "left")
-        .groupBy("city", "prod_version", "trained_until")
+        .groupBy(F.struct("city", "prod_version", "trained_until").alias("model"))
         .agg(
             F.max("timestamp").alias("newest_feature"),
             F.count_if(unknown | (F.col("timestamp") > trained_until)).alias("new_rows"),
         )
+        .select("model.*", "newest_feature", "new_rows")
         .withColumn("due", unknown | stale)
     )
 

@@ -26,6 +26,8 @@ FLAT_COLUMNS = (
     *PLACE_ATTRIBUTES,
 )
 
+MAX_LISTED_DATES = 2_000
+
 
 class Star(NamedTuple):
     """The fact table and its four dimensions."""
@@ -71,13 +73,17 @@ class Star(NamedTuple):
     def on_dates(self, wanted: Column) -> Star:
         """The star narrowed to the rows of the date dimension that are `wanted`.
 
-        The facts are also limited to the range of those rows' ids. That predicate reaches the
-        scan, which then skips other dates' partitions and row groups.
+        The facts are also limited to those rows' ids or, if a dimension full of repeats has too
+        many to list, to their range. That predicate reaches the scan, which then skips other
+        dates' partitions and row groups.
         """
-        dates = self.dates.where(wanted)
-        low, high = dates.agg(F.min("date_id"), F.max("date_id")).first()
-        facts = self.facts.where(F.col("date_id").between(F.lit(low), F.lit(high)))
-        return self._replace(facts=facts, dates=dates)
+        dates, date_id = self.dates.where(wanted), F.col("date_id")
+        ids = [row.date_id for row in dates.select(date_id).take(MAX_LISTED_DATES + 1)]
+        if len(ids) <= MAX_LISTED_DATES:
+            narrowed = date_id.isin(ids)
+        else:
+            narrowed = date_id.between(*dates.agg(F.min(date_id), F.max(date_id)).first())
+        return self._replace(facts=self.facts.where(narrowed), dates=dates)
 
     def readings_between(self, first: datetime, last: datetime) -> DataFrame:
         """The readings observed from `first` to `last`, both included."""

@@ -50,7 +50,7 @@ def split_by_time(features: DataFrame, test_share: Fraction = TEST_SHARE) -> Dat
     )
 
 
-def split_summary() -> list[Column]:
+def split_summary() -> dict[str, Column]:
     """Aggregates over split rows: both sizes, the training span, and `baseline_rmse`.
 
     The baseline predicts the mean training label. Its squared error is the test labels' variance
@@ -59,22 +59,26 @@ def split_summary() -> list[Column]:
     trained, tested = (F.when(in_split(name), F.col(LABEL)) for name in (TRAIN, TEST))
     trained_at = F.when(in_split(TRAIN), F.col("timestamp"))
     bias = F.avg(tested) - F.avg(trained)
-    return [
-        F.count(trained).alias("train_rows"),
-        F.count(tested).alias("test_rows"),
-        F.min(trained_at).alias("data_timestamp_min"),
-        F.max(trained_at).alias("data_timestamp_max"),
-        F.sqrt(F.var_pop(tested) + bias * bias).alias("baseline_rmse"),
-    ]
+    return {
+        "train_rows": F.count(trained),
+        "test_rows": F.count(tested),
+        "data_timestamp_min": F.min(trained_at),
+        "data_timestamp_max": F.max(trained_at),
+        "baseline_rmse": F.sqrt(F.var_pop(tested) + bias * bias),
+    }
+
+
+def city_summaries(split: DataFrame, **more: Column) -> DataFrame:
+    """`split_summary`, and `more` aggregates, per city."""
+    totals = {**split_summary(), **more}
+    return split.groupBy("city").agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def baseline_errors(split: DataFrame) -> DataFrame:
     """Per city, the test error of repeating the last hour's delay and of the training mean."""
     persistence = rmse(F.when(in_split(TEST), F.col(f"{LABEL}_lag1")), F.col(LABEL))
-    *sizes_and_span, baseline = split_summary()
-    return split.groupBy("city").agg(
-        *sizes_and_span, persistence.alias("persistence_rmse"), baseline.alias("mean_rmse")
-    )
+    cities = city_summaries(split, persistence_rmse=persistence)
+    return cities.withColumn("mean_rmse", F.col("baseline_rmse")).drop("baseline_rmse")
 
 
 def drift(features: DataFrame) -> DataFrame:

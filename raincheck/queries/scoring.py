@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.numeric import is_finite
 from raincheck.jobs import scoring, training
+from raincheck.jobs.city_training import train_per_city
 from raincheck.models.forest import POOLED
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans import requests
@@ -86,5 +87,5 @@ def score_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def score_city_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train and promote a model per city, then score every feature row with its city's own."""
     features, registry = stored_features(spark, folder), new_registry(spark)
-    training.train_per_city(training.prepare(features), registry, promote=True)
+    train_per_city(training.prepare(features), registry, promote=True)
     return registry.table(PREDICTIONS).append(scoring.score_by_city(_with_truth(features), registry))

@@ -77,7 +77,8 @@ def stream_dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hour_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per cell and hour, whether all measures have come through the staging stream."""
-    table = KeyedTable(spark, scratch_folder(spark, "stream"), observations.HOUR_COMPLETENESS)
+    root = scratch_folder(spark, "stream")
+    table = KeyedTable(spark, root, observations.HOUR_COMPLETENESS, compact_every=None)
     staged, progress = _in_place(spark, folder, STAGING)
     observations.stream_hour_completeness(staged, progress, table).awaitTermination()
     return table.read().drop("code_bits")

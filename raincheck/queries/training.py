@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.clock import wall_clock
 from raincheck.jobs import training
+from raincheck.jobs.city_training import train_per_city
+from raincheck.jobs.retraining import retrain_weekly
+from raincheck.jobs.tuning import tune
 from raincheck.models.forecast import recursive_forecast
 from raincheck.models.forest import POOLED
 from raincheck.models.registry import ALL_CITIES
@@ -59,11 +62,12 @@ def train_and_register_model(spark: SparkSession, folder: str, city: str = "Velm
     run = training.train_and_register(data, city, registry)
     return run.predictions.drop("city").withColumns(
         {
-            "train_rows": F.lit(data.summary["train_rows"]).cast("long"),
-            **{end: wall_clock(data.summary[end]) for end in _SPAN},
+            "train_rows": F.lit(run.summary.train_rows).cast("long"),
+            "data_timestamp_min": wall_clock(run.summary.data_timestamp_min),
+            "data_timestamp_max": wall_clock(run.summary.data_timestamp_max),
             "rmse": F.lit(run.rmse),
             "passed": F.lit(run.passed),
-            "version": F.lit(training.registered_version(registry, city, run)).cast("int"),
+            "version": F.lit(registry.version_of(city, run.run_id)).cast("int"),
         }
     )
 
@@ -93,13 +97,13 @@ def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
 def train_city_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train and gate a model for every city, and return the runs."""
     data = training.prepare(stored_features(spark, folder))
-    runs = training.train_per_city(data, new_registry(spark))
+    runs = train_per_city(data, new_registry(spark))
     return runs.select("city", *_SIZES, *_SPAN, *_ERRORS, "passed")
 
 
 def continuous_training(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain at the end of every week of history, and return the trail of versions."""
-    trail = training.retrain_weekly(stored_features(spark, folder), new_registry(spark))
+    trail = retrain_weekly(stored_features(spark, folder), new_registry(spark))
     return trail.select(
         "cutoff", *_SIZES, "data_timestamp_max", *_ERRORS, "passed", "version", "alias"
     )
@@ -107,7 +111,7 @@ def continuous_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The validation error of several forest settings, with the best marked."""
-    trials = training.tune(training.prepare(stored_features(spark, folder)), new_registry(spark))
+    trials = tune(training.prepare(stored_features(spark, folder)), new_registry(spark))
     return trials.select(
         "params.max_depth",
         F.col("params.max_features").alias("predictors_per_split"),

@@ -14,12 +14,17 @@ from raincheck.errors import SchemaError
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, its key and the column its files are laid out by."""
+    """A table's name, its columns as DDL and its key.
+
+    Its files can be partitioned by a column, `partition_by`, or by the date of a timestamp
+    column, `daily_by`.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     partition_by: str | None = None
+    daily_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -124,6 +129,7 @@ FEATURES = TableSpec(
        pty_lag1 DOUBLE, pty_lag2 DOUBLE, delay_hours_lag1 DOUBLE, delay_hours_lag2 DOUBLE,
        delay_hours DOUBLE""",
     key=("timestamp", "city"),
+    daily_by="timestamp",
 )
 
 SCORING_REQUESTS = TableSpec(

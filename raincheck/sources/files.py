@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The Hadoop file system that holds `location`, and the location as a path in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.exists(path)
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in `parent` that a Spark write has completed."""
-    system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")
+    system, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
     markers = system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new small file; an existing one is an error."""
-    system, path = _resolve(spark, location)
-    stream = system.create(path, False)
+    """Write a new small file, which appears whole or not at all. An existing one is an error."""
+    system, path = hadoop_path(spark, location)
+    if system.exists(path):
+        raise FileExistsError(location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(draft, path):
+        raise OSError(f"could not write {location}")
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    system, path = _resolve(spark, location)
+    system, path = hadoop_path(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from raincheck.errors import RaincheckError
+from raincheck.sources.files import hadoop_path
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+# Observed totals travel as JSON, in which timestamps and numbers such as NaN are text.
+_AS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_FROM_JSON = {"timestamp_ntz": datetime.fromisoformat, "double": float}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path under the shared folder that `spark.checkpoint.dir` names."""
-    return f"{_shared_root(spark).rstrip('/')}/raincheck/{purpose}-{uuid.uuid4().hex}"
+    parent = _scope_folder.get() or f"{_shared_root(spark).rstrip('/')}/raincheck"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,6 +41,23 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for the block's intermediate results, and remove it when the block ends.
+
+    Frames that were materialized in the block cannot be used after it.
+    """
+    folder = scratch_folder(spark, "run")
+    system, path = hadoop_path(spark, folder)
+    system.mkdirs(path)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from those files."""
     spark = rows.sparkSession
@@ -36,6 +66,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, plus aggregates that are taken during the write and so cost no pass."""
+    named = [total.alias(name) for name, total in totals.items()]
+    observation = Observation()
+    as_json = F.to_json(F.struct(*named), _AS_JSON).alias("totals")
+    stored = materialize(rows.observe(observation, as_json))
+    values = json.loads(observation.get["totals"])
+    for name, kind in rows.agg(*named).dtypes:
+        if kind in _FROM_JSON and values[name] is not None:
+            values[name] = _FROM_JSON[kind](values[name])
+    return stored, values
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost parts are recomputed."""

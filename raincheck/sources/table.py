@@ -1,8 +1,8 @@
 """Parquet tables that are safe to write from jobs that can stop at any moment.
 
-Every write goes to a new subfolder, which counts only once Spark has put its `_SUCCESS` marker
-there. A write is therefore seen whole or not at all, and no file is overwritten or removed.
-A table has one writer at a time.
+Every write is one ordinary Spark write into a new subfolder, which counts only once Spark has put
+its `_SUCCESS` marker there. A write is therefore seen whole or not at all, and no file is
+overwritten or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,12 +13,35 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from raincheck.operators.keys import last_per_key, new_rows
 from raincheck.schemas import TableSpec
 from raincheck.sources.dataset import empty_table, read_table
 from raincheck.sources.files import finished_folders
 
+# The partition column of a table that is laid out by the date of one of its timestamps.
+DAY = "partition_date"
+
+
+class Span(NamedTuple):
+    """The values of `column` from `low` to `high`, both included. Without ends it is empty."""
+
+    column: str
+    low: object
+    high: object
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Span:
+        ends = (end(column).cast("string") for end in (F.min, F.max))
+        return cls(column, *rows.agg(*ends).first())
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows within the span, by a comparison with literals that a scan can use."""
+        kind = rows.schema[self.column].dataType
+        ends = (None if end is None else str(end) for end in (self.low, self.high))
+        return rows.where(F.col(self.column).between(*(F.lit(end).cast(kind) for end in ends)))
+
 
 class _Batch(NamedTuple):
     number: int
@@ -49,16 +72,21 @@ class Table:
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self.base = base
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
+    @property
+    def batch_pattern(self) -> str:
+        """The path at which a file stream finds this table's appends."""
+        return f"{self.path}/batch=*-append-*"
+
+    def read(self, within: Span | None = None) -> DataFrame:
+        """The rows as of now, or those `within` a span. Later writes do not change the frame."""
         batches = self._batches()
         snapshots = [place for place, batch in enumerate(batches) if batch.kind == "snapshot"]
-        if snapshots:
-            return self._scan(batches[snapshots[-1] :])
-        if self.base is None:
-            return self._scan(batches)
-        inherited = read_table(self.spark, self.base, self.spec)
-        return inherited.unionByName(self._scan(batches)) if batches else inherited
+        if snapshots or self.base is None:
+            rows = self._scan(batches[max(snapshots, default=0) :], within)
+        else:
+            rows = read_table(self.spark, self.base, self.spec)
+            rows = rows.unionByName(self._scan(batches, within)) if batches else rows
+        return within.select(rows) if within else rows
 
     def version(self) -> int:
         """The number of completed writes."""
@@ -75,24 +103,33 @@ class Table:
         """Make `rows`, which may derive from the table itself, its whole content."""
         return self._write(rows, "snapshot", label)
 
-    def insert_missing(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
+    def insert_missing(self, rows: DataFrame, within: Span | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet, and return those.
 
-        `within` narrows the stored rows that can collide, so the scan can skip the others. If
-        that leaves none, as it does for fresh data, the rows are written without a join.
+        `within` is a span that holds all of `rows`, so the scan can skip the other stored rows.
+        If that leaves none, as it does for fresh data, the rows are written without a join.
         """
-        stored = self.read() if within is None else self.read().where(within)
+        stored = self.read(within)
         return self.append(rows if stored.isEmpty() else new_rows(rows, stored, self.spec.key))
 
+    def compact(self) -> None:
+        """Rewrite the rows into well-sized files, so that reads skip all earlier small writes."""
+        self.replace(self.read().hint("rebalance"))
+
     def _batches(self) -> list[_Batch]:
         return [_Batch.parse(folder) for folder in finished_folders(self.spark, self.path)]
 
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
+    def _scan(self, batches: Sequence[_Batch], within: Span | None = None) -> DataFrame:
         if not batches:
             return empty_table(self.spark, self.spec)
-        reader = self.spark.read.schema(self.spec.schema).option("basePath", self.path)
-        folders = (f"{self.path}/{batch.folder}" for batch in batches)
-        return reader.parquet(*folders).selectExpr(*self.spec.columns)
+        schema = self.spec.schema
+        if self.spec.daily_by:
+            schema = StructType([*schema]).add(DAY, "date")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
+        if within and within.column == self.spec.daily_by:
+            rows = within._replace(column=DAY).select(rows)
+        return rows.selectExpr(*self.spec.columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         batches = self._batches()
@@ -101,8 +138,9 @@ class Table:
             return self._scan(done)
         number = batches[-1].number + 1 if batches else 1
         batch = _Batch(number, kind, uuid.uuid4().hex[:8], label or "")
-        rows = self._refuse_nulls(self.spec.conform(rows))
-        layout = self.spec.partition_by
+        rows, layout = self._refuse_nulls(self.spec.conform(rows)), self.spec.partition_by
+        if self.spec.daily_by:
+            rows, layout = rows.withColumn(DAY, F.col(self.spec.daily_by).cast("date")), DAY
         if layout:
             # Rebalancing gives each partition few files, yet splits one that is very large.
             rows = rows.hint("rebalance", layout)
@@ -121,28 +159,29 @@ class KeyedTable:
     """A table whose rows can be replaced by key.
 
     An upsert writes only the changed rows, and a read takes each key's newest. Every
-    `compact_every` writes are merged into one snapshot, which keeps reads short.
+    `compact_every` writes are merged into one snapshot, which keeps reads short. That suits a
+    table whose rows keep changing; pass None for one that mostly grows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int = 24):
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int | None = 24
+    ):
         self.spec = spec
         self.compact_every = compact_every
         self._changes = Table(spark, root, spec.with_columns("revision BIGINT NOT NULL"))
 
-    def read(self) -> DataFrame:
-        return self._newest(self._changes.read()).drop("revision")
-
-    def has_batch(self, label: str) -> bool:
-        return self._changes.has_batch(label)
+    def read(self, within: Span | None = None) -> DataFrame:
+        """The present rows, or those `within` a span of one of the key's columns."""
+        return self._newest(self._changes.read(within)).drop("revision")
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace `rows`, one per key. A `label` that was written before is skipped."""
         revision = self._changes.version() + 1
         changed = self.spec.conform(rows).withColumn("revision", F.lit(revision))
-        if revision % self.compact_every:
-            self._changes.append(changed, label)
-        else:
+        if self.compact_every and revision % self.compact_every == 0:
             self._changes.replace(self._newest(self._changes.read().unionByName(changed)), label)
+        else:
+            self._changes.append(changed, label)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self.spec.key, "revision")

@@ -15,8 +15,8 @@ from raincheck.plans.hourly import run_windows, window_features
 from raincheck.plans.measures import wide_readings
 from raincheck.plans.star import Star
 from raincheck.schemas import TableSpec
-from raincheck.sources.scratch import cached
-from raincheck.sources.table import Table
+from raincheck.sources.scratch import materialize_with
+from raincheck.sources.table import Span, Table
 from raincheck.streaming.runner import Progress
 from raincheck.weather import LOOKBACK_HOURS
 
@@ -27,6 +27,7 @@ OPEN_READINGS = TableSpec(
 )
 
 _LOOKBACK = timedelta(hours=LOOKBACK_HOURS)
+_INSTANT = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
@@ -49,30 +50,28 @@ class HourlyFeatureStream:
         """Take in a batch of facts and run the hours that it completes."""
         if self.open_readings.has_batch(label):
             return
-        carried = self.open_readings.read()
+        moment = F.col("observed_at")
+        carried = self.open_readings.read().withColumn("carried_at", moment)
         arrived = self.star._replace(facts=facts).readings().select(*OPEN_READINGS.columns)
-        with cached(carried.union(arrived)) as readings:
-            frontier = _newest(readings)
-            if frontier is None:
-                return
-            self._run_hours(readings, since=_newest(carried), before=frontier)
-            still_needed = F.col("observed_at") >= wall_clock(frontier - _LOOKBACK)
-            self.open_readings.replace(readings.where(still_needed), label)
+        readings, reach = materialize_with(
+            carried.unionByName(arrived, allowMissingColumns=True),
+            before=F.coalesce(F.max("carried_at"), F.min(moment)),
+            now=F.max(moment),
+        )
+        now = reach["now"]
+        if now is None:
+            return
+        self._run_hours(readings, reach["before"], now - _INSTANT)
+        self.open_readings.replace(readings.where(moment >= wall_clock(now - _LOOKBACK)), label)
 
     def finish(self) -> None:
         """Run the remaining hours, for a stream that has ended."""
         carried = self.open_readings.read()
-        self._run_hours(carried, since=_newest(carried), before=None)
-
-    def _run_hours(self, readings: DataFrame, since: datetime | None, before: datetime | None):
-        windows, recent = run_windows(wide_readings(readings), self.options), None
-        if since:
-            windows = windows.where(F.col("run_hour") >= wall_clock(since))
-            recent = F.col("timestamp") >= wall_clock(since - _LOOKBACK)
-        if before:
-            windows = windows.where(F.col("run_hour") < wall_clock(before))
-        self.features.insert_missing(window_features(windows, self.options), recent)
-
-
-def _newest(readings: DataFrame) -> datetime | None:
-    return readings.agg(F.max("observed_at")).first()[0]
+        (newest,) = carried.agg(F.max("observed_at")).first()
+        if newest is not None:
+            self._run_hours(carried, newest, newest + _LOOKBACK)
+
+    def _run_hours(self, readings: DataFrame, first: datetime, last: datetime) -> None:
+        windows = run_windows(wide_readings(readings), self.options)
+        rows = window_features(Span("run_hour", first, last).select(windows), self.options)
+        self.features.insert_missing(rows, Span("timestamp", first - _LOOKBACK, last))

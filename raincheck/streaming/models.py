@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from raincheck.jobs.scoring import handle_requests
 from raincheck.models.registry import ALL_CITIES, Registry
-from raincheck.operators.keys import rows_matching, within_range_of
+from raincheck.operators.keys import rows_matching
 from raincheck.plans import lifecycle
 from raincheck.schemas import TableSpec
-from raincheck.sources.table import KeyedTable, Table
+from raincheck.sources.table import KeyedTable, Span, Table
 from raincheck.streaming.runner import Progress
 from raincheck.weather import LABEL
 
@@ -58,6 +58,6 @@ def stream_predictions(
         holder = registry.resolve(name)
         scored = registry.load_artifact(holder.artifact_uri).predict(rows)
         scored = scored.withColumns({"y_true": F.col(LABEL), "version": F.lit(holder.version)})
-        return predictions.insert_missing(scored, within_range_of(rows, "request_id"))
+        return predictions.insert_missing(scored, Span.of(rows, "request_id"))
 
     return progress.start(captures, lambda batch, _: handle_requests(batch, output, answer))

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from raincheck.functions.clock import hour_start
-from raincheck.operators.keys import last_per_key, rows_matching, within_range_of
+from raincheck.operators.keys import last_per_key, rows_matching
 from raincheck.operators.pivot import code_bit
 from raincheck.plans.staging import check_rows, first_writes, is_timely, usable
 from raincheck.schemas import TableSpec
 from raincheck.session import run_together
 from raincheck.sources.dataset import spread
 from raincheck.sources.scratch import cached
-from raincheck.sources.table import KeyedTable, Table
+from raincheck.sources.table import KeyedTable, Span, Table
 from raincheck.streaming.runner import Progress
 from raincheck.weather import CELL, KNOWN_CODES, OBSERVATION
 
@@ -25,17 +25,20 @@ TIMELY_OBSERVATIONS = TableSpec(
     """observed_at TIMESTAMP_NTZ, nx INT, ny INT, category_code STRING, staging_id BIGINT,
        measurement_value DECIMAL(10,2)""",
     key=OBSERVATION,
+    daily_by="observed_at",
 )
 UNTIMELY_ROWS = replace(
     TIMELY_OBSERVATIONS.with_columns("load_timestamp TIMESTAMP_NTZ"),
     name="untimely_rows",
     key=("staging_id",),
+    daily_by=None,
 )
 HOUR_COMPLETENESS = TableSpec(
     "hour_completeness",
     """nx INT, ny INT, hour_start TIMESTAMP_NTZ, row_count BIGINT, codes INT, complete BOOLEAN,
        code_bits INT""",
     key=(*CELL, "hour_start"),
+    daily_by="hour_start",
 )
 CURRENT_CONDITIONS = TableSpec(
     "current_conditions",
@@ -58,7 +61,7 @@ def stream_first_copies(
     def route(batch: DataFrame, label: str) -> None:
         with cached(usable(check_rows(spread(batch, "staging_id")), "load_timestamp")) as rows:
             in_time = rows.where(is_timely())
-            hours = within_range_of(in_time, "observed_at")
+            hours = Span.of(in_time, "observed_at")
             run_together(
                 timely.spark,
                 [
@@ -94,7 +97,7 @@ def stream_hour_completeness(
             }
         )
         with cached(totals(rows)) as arrived:
-            nearby = table.read().where(within_range_of(arrived, "hour_start"))
+            nearby = table.read(Span.of(arrived, "hour_start"))
             before = rows_matching(nearby, arrived, key).select(*arrived.columns)
             codes = F.bit_count("code_bits")
             merged = totals(arrived.union(before))

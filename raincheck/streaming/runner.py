@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from raincheck.schemas import TableSpec
+from raincheck.sources.scratch import scratch_scope
 
 # Takes a micro-batch and a label that is the same whenever that batch is delivered again.
 BatchHandler = Callable[[DataFrame, str], object]
@@ -26,11 +27,16 @@ class Progress:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
+        """Call `handle` for every micro-batch. Its intermediate files go when it returns."""
+
         def deliver(batch: DataFrame, number: int) -> None:
             # The query's id lives in its checkpoint, so two streams never share a label.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{number}")
+            with scratch_scope(batch.sparkSession):
+                handle(batch, f"{query_id}-{number}")
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
