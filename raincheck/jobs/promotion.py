@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from raincheck.models.registry import Registry
@@ -40,6 +40,15 @@ def publish_versions(log: DataFrame, registry: Registry) -> DataFrame:
     return registry.table(MODEL_VERSIONS).replace(lifecycle.model_versions(log))
 
 
+def promote(registry: Registry, name: str) -> Row:
+    """Promote the staging version of the model `name`, if any; return what is in production."""
+    registry.request_promotions(registry.spark.sql("SELECT ? AS city", [name]))
+    log = registry.log.read()
+    publish_versions(log, registry)
+    apply_promotions(log, registry)
+    return registry.resolve(name)
+
+
 def apply_promotions(log: DataFrame, registry: Registry) -> DataFrame:
     """Carry out the log's promotion requests and return the outcome of each.
 

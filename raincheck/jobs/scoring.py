@@ -15,9 +15,16 @@ from raincheck.plans.lifecycle import PROD
 from raincheck.schemas import TableSpec
 from raincheck.session import run_together
 from raincheck.sources.dataset import spread
-from raincheck.sources.scratch import cached, materialize
+from raincheck.sources.scratch import cached, materialize, materialize_with
 from raincheck.sources.table import Span, Table
 
+RESPONSES = TableSpec(
+    "responses",
+    """request_id BIGINT NOT NULL, city STRING, y_pred ARRAY<DOUBLE>, y_true ARRAY<DOUBLE>,
+       time STRING""",
+    key=("request_id",),
+    file_format="json",
+)
 REFUSED_REQUESTS = TableSpec(
     "refused_requests",
     """request_id BIGINT NOT NULL, city STRING, reason STRING NOT NULL, captures BIGINT,
@@ -56,18 +63,19 @@ def handle_requests(
 def answer_requests(
     captures: DataFrame, registry: Registry, output: str, name: str = ALL_CITIES
 ) -> DataFrame:
-    """Answer each request with the production model `name`, writing into a new folder `output`."""
+    """Answer each request with the production model `name`, into tables under `output`."""
     model = registry.load(name, PROD)
     return handle_requests(
-        captures, output, lambda rows: write_responses(model.predict(rows), f"{output}/responses")
+        captures, output, lambda rows: write_responses(model.predict(rows), output)
     )
 
 
-def write_responses(scored: DataFrame, folder: str) -> DataFrame:
-    """Write one JSON line per request, with its id beside the response; return the responses."""
-    answers = materialize(requests.responses(scored))
-    body = F.struct("y_pred", "y_true", "time").alias("response")
-    answers.select("request_id", "city", body).write.json(folder)
+def write_responses(scored: DataFrame, output: str) -> DataFrame:
+    """Return one response per request, and write those not answered before as JSON lines."""
+    answers, ids = materialize_with(
+        requests.responses(scored), low=F.min("request_id"), high=F.max("request_id")
+    )
+    Table(scored.sparkSession, output, RESPONSES).insert_missing(answers, Span("request_id", **ids))
     return answers
 
 

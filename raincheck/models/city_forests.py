@@ -18,6 +18,7 @@ from raincheck.models.forest import ForestParams, read_manifest, write_manifest
 from raincheck.models.trees import Trees, grow, predict
 from raincheck.operators.series import max_rows_per_key
 from raincheck.plans.training_set import TRAIN, in_split
+from raincheck.session import shuffle_partitions
 from raincheck.weather import LABEL, PREDICTORS
 
 PER_CITY = ForestParams(n_estimators=30, max_depth=12)
@@ -47,9 +48,8 @@ def fit_city_forests(split: DataFrame, params: ForestParams) -> DataFrame:
             outcome["error"] = f"{type(error).__name__}: {error}"
         return pa.Table.from_pylist([outcome], schema=layout)
 
-    spark = split.sparkSession
     # The count is explicit because fitting is slow for its bytes, which adaptive merging goes by.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(split.sparkSession)
     return (
         split.select("city", "timestamp", *PREDICTORS, LABEL, in_split(TRAIN).alias("trains"))
         .repartition(tasks, "city")

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from raincheck.session import shuffle_partitions
 from raincheck.sources.scratch import materialize
 
 MAX_ROWS_SETTING = "spark.raincheck.maxRowsPerKey"
@@ -31,7 +32,7 @@ def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than `max_rows_per_key`, or None if there are none."""
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     heavy = sizes.where(F.col("_rows") > max_rows_per_key(rows.sparkSession)).drop("_rows")
-    return materialize(heavy) if heavy.count() else None
+    return None if heavy.isEmpty() else materialize(heavy)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,9 +139,10 @@ class Series:
         if heavy is None:
             return cls(tuple(key), tuple(order), rows)
         light, rest = split_by_keys(rows, heavy)
+        ranges = rest.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
         # Range boundaries are sampled, so the blocks are stored before anything relies on them.
-        blocks = rest.repartitionByRange(*key, *order).withColumn(_BLOCK, F.spark_partition_id())
-        return cls(tuple(key), tuple(order), light, materialize(blocks))
+        blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(tuple(key), tuple(order), light, blocks)
 
     @property
     def rows(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """SQL definitions of the ingestion queries."""
 
+from raincheck.jobs.ingest import MAX_IDS_PER_ITEM
 from raincheck.queries.inputs_sql import strict_json
 
 ITEMS = f"""
@@ -22,14 +23,22 @@ ITEMS = f"""
 
 
 def staged_items(after: str) -> str:
-    """The staged items, with a block of ids above `after` reserved for every response id."""
+    """The staged items with ids above `after`.
+
+    Every response id has a block of ids, unless response ids are so sparse that items are counted.
+    """
     return f"""
         SELECT response_id, item_pos,
-               {after} + 1 + item_pos + (SELECT max(n) FROM good)
-                   * (response_id - (SELECT min(response_id) FROM api_responses)) AS staging_id,
+               {after} + if((high - low + 1) * widest > count(*) OVER () * {MAX_IDS_PER_ITEM},
+                            row_number() OVER (ORDER BY response_id, item_pos),
+                            (response_id - low) * widest + item_pos + 1) AS staging_id,
                item::TEXT AS raw_json, base_date, base_time, nx, ny,
                item ->> '$.category' AS category, item ->> '$.obsrValue' AS obsr_value
-        FROM items WHERE base_date IS NOT NULL"""
+        FROM (SELECT *, (SELECT min(response_id) FROM api_responses) AS low,
+                     (SELECT max(response_id) FROM api_responses) AS high,
+                     (SELECT max(n) FROM good) AS widest
+              FROM items)
+        WHERE base_date IS NOT NULL"""
 
 
 NEW_ITEMS = staged_items("(SELECT coalesce(max(staging_id), 0) FROM staging_weather)")

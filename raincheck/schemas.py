@@ -25,6 +25,7 @@ class TableSpec:
     key: tuple[str, ...]
     partition_by: str | None = None
     daily_by: str | None = None
+    file_format: str = "parquet"
 
     @cached_property
     def schema(self) -> StructType:

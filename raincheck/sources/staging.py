@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from raincheck.operators.keys import new_rows
 from raincheck.schemas import STAGING, TableSpec
 from raincheck.sources.dataset import spread
-from raincheck.sources.table import Table
+from raincheck.sources.table import Span, Table
 
 # Rows remember the item they came from, so that no response is staged twice.
 STAGED_ITEMS = replace(
@@ -53,7 +53,8 @@ class StagingTable:
 
     def acknowledge(self, rows: DataFrame) -> DataFrame:
         """Mark the `staging_id`s of `rows` as processed; return those not listed before."""
-        return self._ids.insert_missing(rows.select("staging_id").distinct())
+        ids = rows.select("staging_id")
+        return self._ids.insert_missing(ids.distinct(), Span.of(ids, "staging_id"))
 
     def acknowledge_through(self, staging_id: int) -> None:
         """Mark every pending row up to and including `staging_id` as processed."""

@@ -1,4 +1,4 @@
-"""Parquet tables that are safe to write from jobs that can stop at any moment.
+"""Tables of files that are safe to write from jobs that can stop at any moment.
 
 Every write is one ordinary Spark write into a new subfolder, which counts only once Spark has put
 its `_SUCCESS` marker there. A write is therefore seen whole or not at all, and no file is
@@ -72,11 +72,6 @@ class Table:
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self.base = base
 
-    @property
-    def batch_pattern(self) -> str:
-        """The path at which a file stream finds this table's appends."""
-        return f"{self.path}/batch=*-append-*"
-
     def read(self, within: Span | None = None) -> DataFrame:
         """The rows as of now, or those `within` a span. Later writes do not change the frame."""
         batches = self._batches()
@@ -126,7 +121,8 @@ class Table:
         if self.spec.daily_by:
             schema = StructType([*schema]).add(DAY, "date")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{batch.folder}" for batch in batches))
+        folders = [f"{self.path}/{batch.folder}" for batch in batches]
+        rows = reader.load(folders, self.spec.file_format)
         if within and within.column == self.spec.daily_by:
             rows = within._replace(column=DAY).select(rows)
         return rows.selectExpr(*self.spec.columns)
@@ -145,7 +141,7 @@ class Table:
             # Rebalancing gives each partition few files, yet splits one that is very large.
             rows = rows.hint("rebalance", layout)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch.folder}", partitionBy=layout)
+        writer.save(f"{self.path}/{batch.folder}", self.spec.file_format, partitionBy=layout)
         return self._scan([batch])
 
     def _refuse_nulls(self, rows: DataFrame) -> DataFrame:

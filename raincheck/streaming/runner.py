@@ -52,7 +52,7 @@ def file_stream(
     spark: SparkSession, path: str, spec: TableSpec, max_batch_bytes: int = 256 << 30
 ) -> DataFrame:
     """The Parquet files under a folder or pattern as a stream; a backlog is taken in portions."""
-    reader = spark.readStream.schema(spec.schema)
+    reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 

@@ -27,10 +27,16 @@ def stream_star_load(
     warehouse: Warehouse,
     sites: DataFrame,
     holidays: DataFrame,
+    acknowledge: bool = False,
 ) -> StreamingQuery:
-    """Load staging rows, which must arrive in id order for the first write to win."""
+    """Load staging rows, which must arrive in id order for the first write to win.
+
+    If they come from the warehouse's own staging table, `acknowledge` marks them as processed.
+    """
 
     def load(batch: DataFrame, _: str) -> None:
         load_rows(spread(batch, "staging_id"), warehouse, sites, holidays)
+        if acknowledge:
+            warehouse.staging.acknowledge(batch)
 
     return progress.start(staged, load)
