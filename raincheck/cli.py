@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,12 @@ from raincheck.models.city_forests import PER_CITY
 from raincheck.models.forest import POOLED, ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans.features import CONSISTENT, FeatureOptions
+from raincheck.runtime.scratch import scratch_scope
+from raincheck.runtime.session import build_session
 from raincheck.schemas import TableSpec
-from raincheck.session import build_session
+from raincheck.sources.database import Database
+from raincheck.sources.dataset import read_table
 from raincheck.sources.provider import HttpTransport
-from raincheck.sources.scratch import scratch_scope
 from raincheck.sources.table import Table
 from raincheck.sources.warehouse import Warehouse
 from raincheck.streaming.models import stream_predictions
@@ -47,13 +50,14 @@ OPTIONS = {
     "--warehouse": dict(required=True, help="folder of the warehouse"),
     "--registry": dict(required=True, help="folder of the model registry"),
     "--landing": dict(required=True, help="folder of the provider's responses"),
-    "--sites": dict(required=True, help="Parquet list of sites"),
-    "--holidays": dict(required=True, help="Parquet list of holidays"),
+    "--sites": dict(required=True, help="list of sites, as Parquet or a .csv file"),
+    "--holidays": dict(required=True, help="list of holidays, as Parquet or a .csv file"),
     "--requests": dict(required=True, help="Parquet folder of captured scoring requests"),
     "--output": dict(required=True, help="folder for the results"),
     "--progress": dict(required=True, help="folder in which the stream saves its progress"),
     "--every": dict(help='keep running at this interval, such as "1 hour"; else stop when done'),
     "--copy-from": dict(help="dataset folder whose tables to take over"),
+    "--jdbc-file": dict(required=True, type=Path, help="file that holds the database's JDBC URL"),
     "--url": dict(required=True, help="the provider's endpoint"),
     "--key-file": dict(required=True, type=Path, help="file that holds the provider's service key"),
     "--at": dict(type=datetime.fromisoformat, help="run time in UTC; now if absent"),
@@ -103,7 +107,10 @@ class Context:
         return Progress(self.args.progress, self.args.every)
 
     def read(self, path: str, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(path)
+        reader = self.spark.read.schema(spec.schema)
+        if path.endswith(".csv"):
+            return reader.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+        return reader.parquet(path)
 
     def forest(self, preset: ForestParams) -> ForestParams:
         trees, depth = self.args.trees or preset.n_estimators, self.args.depth or preset.max_depth
@@ -125,7 +132,15 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
 @command("setup", "--warehouse", "--copy-from")
 def _setup(job: Context) -> None:
     """Create the warehouse's tables, optionally with existing rows."""
-    create_warehouse(job.spark, job.args.warehouse, job.args.copy_from)
+    existing = job.args.copy_from and partial(read_table, job.spark, job.args.copy_from)
+    create_warehouse(job.spark, job.args.warehouse, existing)
+
+
+@command("migrate", "--warehouse", "--jdbc-file")
+def _migrate(job: Context) -> None:
+    """Create the warehouse's tables with the rows of a relational warehouse."""
+    database = Database(job.args.jdbc_file.read_text().strip())
+    create_warehouse(job.spark, job.args.warehouse, partial(database.read_foreign, job.spark))
 
 
 @command("fetch", "--sites", "--output", "--url", "--key-file", "--at")

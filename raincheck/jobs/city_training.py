@@ -15,8 +15,8 @@ from raincheck.models.registry import Registry, params_column
 from raincheck.operators.series import heavy_keys, split_by_keys
 from raincheck.plans.lifecycle import MODEL_FOLDER, passes_gate
 from raincheck.plans.training_set import city_summaries
-from raincheck.session import run_together
-from raincheck.sources.scratch import materialize
+from raincheck.runtime.scratch import materialize
+from raincheck.runtime.session import run_together
 
 log = logging.getLogger(__name__)
 

@@ -16,9 +16,9 @@ from raincheck.plans.features import FeatureOptions, history_features
 from raincheck.plans.hourly import window_features, windows_between
 from raincheck.plans.measures import wide_readings
 from raincheck.plans.quality import omissions
+from raincheck.runtime.scratch import cached, materialize_with
+from raincheck.runtime.session import run_together
 from raincheck.schemas import FEATURES, TableSpec, require_columns
-from raincheck.session import run_together
-from raincheck.sources.scratch import cached, materialize_with
 from raincheck.sources.table import Span, Table
 from raincheck.sources.warehouse import Warehouse
 

@@ -13,10 +13,10 @@ from raincheck.errors import EmptyInputError
 from raincheck.functions.clock import utc_now, wall_clock
 from raincheck.operators.keys import highest_id, with_serial_ids
 from raincheck.plans.responses import check_responses, faulty_responses, response_items
+from raincheck.runtime.scratch import cached
+from raincheck.runtime.session import run_together
 from raincheck.schemas import RESPONSES, TableSpec
-from raincheck.session import run_together
 from raincheck.sources.dataset import spread
-from raincheck.sources.scratch import cached
 from raincheck.sources.table import Span
 from raincheck.sources.warehouse import Warehouse
 

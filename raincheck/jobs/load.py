@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from raincheck.operators.keys import highest_id, new_rows, with_serial_ids
 from raincheck.plans import dimensions
 from raincheck.plans.staging import USABLE, check_rows, first_writes, usable
+from raincheck.runtime.scratch import materialize_with
+from raincheck.runtime.session import run_together
 from raincheck.schemas import FACTS, TableSpec
-from raincheck.session import run_together
 from raincheck.sources.dataset import empty_table
-from raincheck.sources.scratch import materialize_with
 from raincheck.sources.table import Span, Table
 from raincheck.sources.warehouse import Warehouse
 from raincheck.weather import CELL, OBSERVATION

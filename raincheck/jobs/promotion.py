@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from raincheck.models.registry import Registry
 from raincheck.plans import lifecycle
+from raincheck.runtime.scratch import materialize
+from raincheck.runtime.session import run_together
 from raincheck.schemas import TableSpec
-from raincheck.session import run_together
-from raincheck.sources.scratch import materialize
 
 MODEL_VERSIONS = TableSpec(
     "model_versions",

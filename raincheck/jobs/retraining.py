@@ -15,7 +15,7 @@ from raincheck.models.forest import POOLED, ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans.lifecycle import passes_gate
 from raincheck.plans.training_set import is_complete
-from raincheck.session import run_together
+from raincheck.runtime.session import run_together
 
 
 def weekly_cutoffs(features: DataFrame) -> list[datetime]:

@@ -12,10 +12,9 @@ from raincheck.errors import ModelError
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans import lifecycle, requests
 from raincheck.plans.lifecycle import PROD
+from raincheck.runtime.scratch import cached, materialize, materialize_with
+from raincheck.runtime.session import run_together
 from raincheck.schemas import TableSpec
-from raincheck.session import run_together
-from raincheck.sources.dataset import spread
-from raincheck.sources.scratch import cached, materialize, materialize_with
 from raincheck.sources.table import Span, Table
 
 RESPONSES = TableSpec(
@@ -44,11 +43,11 @@ def handle_requests(
     """Parse requests once, pass the scorable rows to `answer`, and quarantine the rest."""
     spark = captures.sparkSession
     with (
-        cached(requests.parse_requests(spread(captures, "request_id"))) as parsed,
+        cached(requests.parse_requests(captures)) as parsed,
         cached(requests.request_rows(parsed)) as rows,
     ):
         these = Span.of(parsed, "request_id")
-        refused, unscorable = requests.refused_requests(parsed, rows), requests.unscorable(rows)
+        refused, unscorable = requests.refused_requests(parsed), requests.unscorable(rows)
         answers, *_ = run_together(
             spark,
             [

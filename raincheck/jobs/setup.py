@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.errors import SchemaError
+from raincheck.runtime import files
+from raincheck.runtime.session import run_together
 from raincheck.schemas import WAREHOUSE_TABLES, TableSpec
-from raincheck.session import run_together
-from raincheck.sources import files
-from raincheck.sources.dataset import read_table
 from raincheck.sources.table import Table
 
 
 def create_warehouse(
-    spark: SparkSession, root: str, copy_from: str | None = None
+    spark: SparkSession, root: str, existing: Callable[[TableSpec], DataFrame] | None = None
 ) -> dict[str, DataFrame]:
     """Create the seven tables that are absent under `root`, and return all seven by name.
 
-    With `copy_from`, a dataset folder, a table that has never been written gets that dataset's
-    rows. A null in a required column fails that table's copy as a whole. Running this again
-    neither empties a table nor fills one twice.
+    `existing` reads a table from wherever it has been kept so far; a table that has never been
+    written gets those rows. A null in a required column fails that table's copy as a whole.
+    Running this again neither empties a table nor fills one twice.
     """
 
     def create(spec: TableSpec) -> DataFrame:
@@ -31,8 +31,8 @@ def create_warehouse(
             files.write_text(spark, declaration, spec.schema.json())
         elif files.read_text(spark, declaration) != spec.schema.json():
             raise SchemaError(f"{table.path} was declared with other columns")
-        if copy_from and not table.version():
-            table.append(read_table(spark, copy_from, spec))
+        if existing and not table.version():
+            table.append(existing(spec))
         return table.read()
 
     tables = run_together(spark, (partial(create, spec) for spec in WAREHOUSE_TABLES))

@@ -21,10 +21,10 @@ from raincheck.models.registry import Registry, params_column
 from raincheck.plans import training_set
 from raincheck.plans.lifecycle import MAX_RMSE, MODEL_FOLDER
 from raincheck.plans.training_set import TEST, TEST_SHARE, TRAIN, in_split, is_complete
+from raincheck.runtime import files
+from raincheck.runtime.scratch import materialize_with
+from raincheck.runtime.session import run_together
 from raincheck.schemas import FEATURES, TableSpec, require_columns
-from raincheck.session import run_together
-from raincheck.sources import files
-from raincheck.sources.scratch import materialize_with
 from raincheck.weather import LABEL
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from raincheck.functions.numeric import rmse
 from raincheck.jobs.training import TrainingData, derive_run_id, fit, one_row, prepare
 from raincheck.models.forest import POOLED, ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry, params_column
-from raincheck.session import run_together
+from raincheck.runtime.session import run_together
 from raincheck.weather import LABEL
 
 TRIAL = replace(POOLED, n_estimators=10)

@@ -18,7 +18,7 @@ from raincheck.models.forest import ForestParams, read_manifest, write_manifest
 from raincheck.models.trees import Trees, grow, predict
 from raincheck.operators.series import max_rows_per_key
 from raincheck.plans.training_set import TRAIN, in_split
-from raincheck.session import shuffle_partitions
+from raincheck.runtime.session import shuffle_partitions
 from raincheck.weather import LABEL, PREDICTORS
 
 PER_CITY = ForestParams(n_estimators=30, max_depth=12)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import ModelError
 from raincheck.functions.numeric import all_finite
-from raincheck.session import run_together
-from raincheck.sources import files
+from raincheck.runtime import files
+from raincheck.runtime.session import run_together
 from raincheck.sources.dataset import spread
 from raincheck.weather import LABEL, LOG_LABEL, PREDICTORS
 

@@ -7,14 +7,15 @@ from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from raincheck.operators.keys import new_rows
-from raincheck.operators.series import Series, max_rows_per_key, running_sum
-from raincheck.sources.scratch import materialize
+from raincheck.operators.series import Series, max_rows_per_key, overall, running_sum, split_by_keys
+from raincheck.runtime.scratch import materialize
+from raincheck.runtime.session import shuffle_partitions
 
 
 class Applied(NamedTuple):
@@ -41,48 +42,48 @@ def apply_per_entity(
     too long for one task is handed over in pieces, each preceded by that many rows whose results
     are discarded; the results must then include `time`. Without it every series comes whole.
     """
-    output = StructType.fromDDL(schema)
-    tagged = StructType(
-        [
-            *(StructField(field.name, field.dataType) for field in output),
-            StructField("_entity", rows.schema[entity].dataType),
-            StructField("_error", StringType()),
-        ]
-    )
-    layout = to_arrow_schema(tagged)
+    output = StructType.fromDDL(schema).toNullable()
+    tags = StructType().add("_entity", rows.schema[entity].dataType).add("_error", "string")
+    tagged = StructType([*output, *tags])
+    output_layout, tagged_layout = to_arrow_schema(output), to_arrow_schema(tagged)
     columns = rows.columns
 
     def call(piece: pa.Table) -> pa.Table:
-        name = piece[entity][0].as_py()
+        piece, name = piece.sort_by(time), piece[entity][0]
+        lead_in = pc.sum(piece["_lead_in"]).as_py()
         try:
-            frame = piece.sort_by(time).to_pandas()
-            result = function(frame[columns].copy())
-            if frame["_lead_in"].any():
-                result = result[result[time] > frame.loc[frame["_lead_in"], time].max()]
-            result = result.assign(_entity=name, _error=None)
-            return pa.Table.from_pandas(result, schema=layout, preserve_index=False)
+            frame = function(piece.select(columns).to_pandas(use_threads=False))
+            result = pa.table({c: frame[c] for c in output_layout.names}, output_layout)
         except Exception as error:
-            failure = {"_entity": name, "_error": f"{type(error).__name__}: {error}"}
-            return pa.Table.from_pylist([failure], schema=layout)
+            failure = {"_entity": name.as_py(), "_error": f"{type(error).__name__}: {error}"}
+            return pa.Table.from_pylist([failure], tagged_layout)
+        if lead_in:
+            result = result.filter(pc.greater(result[time], piece[time][lead_in - 1]))
+        marks = pa.repeat(name, len(result)), pa.nulls(len(result), pa.string())
+        return pa.table([*result.columns, *marks], schema=tagged_layout)
 
-    pieces = _in_pieces(rows, entity, time, memory)
-    outcome = materialize(pieces.groupBy(entity, "_piece").applyInArrow(call, tagged))
+    # The count is explicit because Python is slow for its bytes, which adaptive merging goes by.
+    tasks, piece_key = shuffle_partitions(rows.sparkSession), (entity, "_piece")
+    pieces = _in_pieces(rows, entity, time, memory).repartition(tasks, *piece_key)
+    outcome = materialize(pieces.groupBy(*piece_key).applyInArrow(call, tagged))
     failed = F.col("_error").isNotNull()
     failures = outcome.where(failed).groupBy("_entity").agg(F.min("_error").alias("error"))
-    results = new_rows(outcome.where(~failed), failures, ["_entity"]).select(*output.fieldNames())
-    return Applied(results, failures.withColumnRenamed("_entity", entity))
+    results, _ = split_by_keys(outcome, failures.select("_entity"))
+    return Applied(results.select(*output.names), failures.withColumnRenamed("_entity", entity))
 
 
 def _in_pieces(rows: DataFrame, entity: str, time: str, memory: int | None) -> DataFrame:
+    """The rows with their `_piece`, and again as `_lead_in` of the next piece if it needs them."""
     series = None if memory is None else Series.of(rows, [entity], [time])
     if series is None or series.blocks is None:
         return rows.withColumns({"_piece": F.lit(0), "_lead_in": F.lit(False)})
     size = max(max_rows_per_key(rows.sparkSession), memory)
     place = F.col("_number") - 1
-    own, reached = F.floor(place / size), F.floor((place + memory) / size)
+    own = F.floor(place / size)
+    reached = F.floor(F.least(place + memory, F.col("_length") - 1) / size)
     return (
-        series.scan(_number=running_sum(F.lit(1)))
+        series.scan(_number=running_sum(F.lit(1)), _length=overall(F.sum, F.lit(1)))
         .rows.withColumn("_piece", F.explode(F.sequence(own, reached)))
         .withColumn("_lead_in", F.col("_piece") != own)
-        .drop("_number")
+        .drop("_number", "_length")
     )

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.sources.scratch import materialize
+from raincheck.runtime.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _POSITION_BITS = 33

@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from raincheck.session import shuffle_partitions
-from raincheck.sources.scratch import materialize
+from raincheck.runtime.scratch import materialize
+from raincheck.runtime.session import shuffle_partitions
 
 MAX_ROWS_SETTING = "spark.raincheck.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 100_000
@@ -139,10 +139,11 @@ class Series:
         if heavy is None:
             return cls(tuple(key), tuple(order), rows)
         light, rest = split_by_keys(rows, heavy)
-        ranges = rest.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+        count = shuffle_partitions(rows.sparkSession)
+        ranges = rest.repartitionByRange(count, *key, *order)
         # Range boundaries are sampled, so the blocks are stored before anything relies on them.
         blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(tuple(key), tuple(order), light, blocks)
+        return cls(tuple(key), tuple(order), light, blocks.repartitionById(count, _BLOCK))
 
     @property
     def rows(self) -> DataFrame:

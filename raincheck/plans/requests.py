@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import parse_timestamp, timestamp_text
 from raincheck.functions.json import once, with_json
-from raincheck.functions.numeric import all_finite, parse_number
+from raincheck.functions.numeric import is_finite, parse_number, rmse
+from raincheck.plans.lifecycle import passes_gate
 from raincheck.weather import FEATURE_VALUES, LABEL, LOG_LABEL
 
 JSON = "application/json"
@@ -17,7 +18,8 @@ NEEDED_COLUMNS = ("timestamp", "city", *FEATURE_VALUES)
 def parse_requests(captures: DataFrame) -> DataFrame:
     """One row per request, with its `captures`, its `data` rows and where each column is in them.
 
-    `reason` is null for an accepted request; for any other, `data` is null.
+    `reason` is null for an accepted request; for any other, `data` is null. Copies of a request
+    are merged before the shuffle and before any parsing.
     """
     requests = captures.groupBy("request_id").agg(
         *(F.first(name).alias(name) for name in ("city", "content_type", "body")),
@@ -45,24 +47,43 @@ def parse_requests(captures: DataFrame) -> DataFrame:
     )
 
 
+def _typed(sent: Column) -> dict[str, Column]:
+    """One data row's city, timestamp and numbers, the latter in the feature table's order."""
+    timestamp, city, *numbers = (sent[F.col("places")[n]] for n in range(len(NEEDED_COLUMNS)))
+    return {
+        "row_city": city,
+        "timestamp": parse_timestamp(timestamp),
+        "numbers": F.array(*map(parse_number, numbers)),
+    }
+
+
+def _row_fault(row_city: Column, timestamp: Column, numbers: Column) -> Column:
+    """Why a data row cannot be scored; null if it can."""
+    return (
+        F.when(~(row_city == F.col("city")).eqNullSafe(True), "other_city")
+        .when(timestamp.isNull(), "bad_timestamp")
+        .when(~F.forall(numbers, is_finite), "bad_value")
+    )
+
+
 def request_rows(parsed: DataFrame) -> DataFrame:
-    """Every data row of the accepted requests, typed. `reason` is null if it can be scored."""
+    """Every data row of the accepted requests, typed.
+
+    `reason` is null if the row can be scored; otherwise `sent` has its values as they came.
+    """
     listed = parsed.select(
         "request_id", "city", "places", F.posexplode("data").alias("row_pos", "sent")
     )
-    sent = {name: F.expr(f"sent[places[{n}]]") for n, name in enumerate(NEEDED_COLUMNS)}
-    typed = once(
-        listed,
-        timestamp=parse_timestamp(sent["timestamp"]),
-        **{name: parse_number(sent[name]) for name in FEATURE_VALUES},
-    )
-    reason = (
-        F.when(~(sent["city"] == F.col("city")).eqNullSafe(True), "other_city")
-        .when(F.col("timestamp").isNull(), "bad_timestamp")
-        .when(~all_finite(FEATURE_VALUES), "bad_value")
-    )
-    return typed.select(
-        "request_id", "row_pos", *NEEDED_COLUMNS, reason.alias("reason"), "sent"
+    typed = _typed(F.col("sent"))
+    judged = once(listed, **typed).withColumn("reason", _row_fault(*map(F.col, typed)))
+    return judged.selectExpr(
+        "request_id",
+        "row_pos",
+        "timestamp",
+        "city",
+        *(f"numbers[{n}] AS {name}" for n, name in enumerate(FEATURE_VALUES)),
+        "reason",
+        "if(reason IS NULL, NULL, sent) AS sent",
     )
 
 
@@ -77,14 +98,14 @@ def unscorable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNotNull()).select("request_id", "row_pos", "reason", "sent")
 
 
-def refused_requests(parsed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The requests that get no answer: those not accepted, and those with no scorable row."""
-    answered = scorable(rows).select("request_id").distinct()
-    return (
-        parsed.drop("places", "data")
-        .join(answered, "request_id", "left_anti")
-        .fillna({"reason": "no_rows"})
-    )
+def refused_requests(parsed: DataFrame) -> DataFrame:
+    """The requests that get no answer: those not accepted, and those with no scorable row.
+
+    The search for such a row ends at the first, so this reads little of most requests.
+    """
+    answerable = F.exists("data", lambda sent: _row_fault(**_typed(sent)).isNull())
+    judged = once(parsed, reason=F.coalesce("reason", F.when(~answerable, "no_rows")))
+    return judged.where(F.col("reason").isNotNull()).drop("places", "data")
 
 
 def responses(scored: DataFrame) -> DataFrame:
@@ -101,3 +122,22 @@ def responses(scored: DataFrame) -> DataFrame:
     return grouped.select(
         "request_id", "city", time.alias("time"), "rows.y_pred", "rows.y_true"
     ).withColumn("response", F.to_json(F.struct("y_pred", "y_true", "time")))
+
+
+def serving_errors(scored: DataFrame) -> DataFrame:
+    """Per city and date of the scored rows: how far the answers were from the true delays.
+
+    `persistence_rmse` is the error of repeating the previous hour's delay, which a model in
+    service should beat, and `passed` tells whether the day would pass the error gate.
+    """
+    predicted, actual = F.col("y_pred"), F.col(LABEL)
+    return (
+        scored.groupBy("city", F.col("timestamp").cast("date").alias("base_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(predicted - actual).alias("bias"),
+            rmse(predicted, actual).alias("rmse"),
+            rmse(F.col(f"{LABEL}_lag1"), actual).alias("persistence_rmse"),
+        )
+        .withColumn("passed", passes_gate())
+    )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from raincheck import schemas
 from raincheck.models.registry import Registry
+from raincheck.runtime.scratch import scratch_folder
 from raincheck.schemas import TableSpec
 from raincheck.sources.dataset import read_table, spread
-from raincheck.sources.scratch import scratch_folder
 from raincheck.sources.warehouse import Warehouse, read_star
 
 

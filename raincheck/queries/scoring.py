@@ -13,10 +13,10 @@ from raincheck.jobs.city_training import train_per_city
 from raincheck.models.forest import POOLED
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans import requests
-from raincheck.queries.inputs import new_registry, stored_features, to_parse
+from raincheck.queries.inputs import new_registry, stored_features
+from raincheck.runtime.scratch import scratch_folder
 from raincheck.schemas import SCORING_REQUESTS, TableSpec
 from raincheck.sources.dataset import read_table
-from raincheck.sources.scratch import scratch_folder
 from raincheck.sources.table import Table
 from raincheck.weather import LABEL
 
@@ -37,7 +37,7 @@ def serving_registry(spark: SparkSession, folder: str) -> Registry:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.parse_requests(to_parse(spark, folder, SCORING_REQUESTS))
+    return requests.parse_requests(read_table(spark, folder, SCORING_REQUESTS))
 
 
 def parse_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +47,8 @@ def parse_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def scoring_request_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the requests that get no answer, and return each with its reason."""
-    parsed = _parsed(spark, folder)
     quarantine = Table(spark, scratch_folder(spark, "scoring"), scoring.REFUSED_REQUESTS)
-    refused = requests.refused_requests(parsed, requests.request_rows(parsed))
+    refused = requests.refused_requests(_parsed(spark, folder))
     return quarantine.insert_missing(refused).drop("content_type", "body")
 
 
@@ -66,6 +65,12 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return answers.select("request_id", "city", "time", "y_true", "y_pred")
 
 
+def serving_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and date, the error of the production model's answers to the captured requests."""
+    rows = parse_scoring_requests(spark, folder)
+    return requests.serving_errors(scoring.score_with_alias(rows, serving_registry(spark, folder)))
+
+
 def _with_truth(features: DataFrame) -> DataFrame:
     return features.withColumn("y_true", F.when(is_finite(F.col(LABEL)), F.col(LABEL)))
 

@@ -57,3 +57,9 @@ RESPONSE_VALUES = f"""
            list(delay_hours_lag1 ORDER BY row_pos) AS y_pred,
            list(delay_hours ORDER BY row_pos) AS y_true
     FROM scorable GROUP BY request_id"""
+
+PERSISTENCE_ERRORS = f"""
+    WITH {_SCORABLE}
+    SELECT city, timestamp::DATE AS base_date, count(*) AS row_count,
+           sqrt(avg(pow(delay_hours_lag1 - delay_hours, 2))) AS persistence_rmse
+    FROM scorable GROUP BY city, base_date"""

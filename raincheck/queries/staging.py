@@ -11,10 +11,10 @@ from raincheck.functions.clock import wall_clock
 from raincheck.jobs.load import store_rejects
 from raincheck.plans import staging
 from raincheck.queries.inputs import new_warehouse, to_parse
+from raincheck.runtime.scratch import materialize, scratch_folder
 from raincheck.schemas import STAGING
 from raincheck.sources.dataset import read_table
 from raincheck.sources.delimited import read_delimited, write_delimited
-from raincheck.sources.scratch import materialize, scratch_folder
 
 
 def staging_backlog(spark: SparkSession, folder: str) -> DataFrame:

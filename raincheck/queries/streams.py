@@ -17,9 +17,9 @@ from raincheck.queries.ingestion import STAGED_ITEM_COLUMNS
 from raincheck.queries.inputs import lookups, new_warehouse, tracking_log
 from raincheck.queries.scoring import serving_registry
 from raincheck.queries.warehouse import LOADED_FACT_COLUMNS
+from raincheck.runtime.scratch import scratch_folder
 from raincheck.schemas import STAGING, TableSpec
 from raincheck.sources.dataset import read_table
-from raincheck.sources.scratch import scratch_folder
 from raincheck.sources.table import KeyedTable, Table
 from raincheck.sources.warehouse import read_star
 from raincheck.streaming import models, observations

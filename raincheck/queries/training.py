@@ -15,9 +15,9 @@ from raincheck.models.forest import POOLED
 from raincheck.models.registry import ALL_CITIES
 from raincheck.plans import training_set
 from raincheck.queries.inputs import new_registry, stored_features
+from raincheck.runtime.scratch import scratch_folder
 from raincheck.schemas import FEATURES
 from raincheck.sources.dataset import read_checked
-from raincheck.sources.scratch import scratch_folder
 from raincheck.sources.training_json import read_training_json, write_training_json
 
 _SIZES = ("train_rows", "test_rows")

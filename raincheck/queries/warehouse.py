@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from raincheck.jobs.setup import create_warehouse
 from raincheck.plans import dimensions, quality, reports
 from raincheck.plans.staging import check_rows, usable, with_item_fields
 from raincheck.queries.inputs import lookups, new_warehouse, readings, stored_features, to_parse
+from raincheck.runtime.scratch import scratch_folder
 from raincheck.schemas import FACTS, HOLIDAYS, SITES, STAGING
 from raincheck.sources.dataset import read_table
-from raincheck.sources.scratch import scratch_folder
 from raincheck.sources.table import Table
 from raincheck.sources.warehouse import read_star
 from raincheck.weather import OBSERVATION
@@ -24,9 +25,9 @@ LOADED_FACT_COLUMNS = (*OBSERVATION, "measurement_value", "city", "is_holiday")
 
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a warehouse from the dataset, repeat the setup, and profile the stored tables."""
-    root = scratch_folder(spark, "warehouse")
-    create_warehouse(spark, root, copy_from=folder)
-    return quality.column_profile(create_warehouse(spark, root, copy_from=folder))
+    root, existing = scratch_folder(spark, "warehouse"), partial(read_table, spark, folder)
+    create_warehouse(spark, root, existing)
+    return quality.column_profile(create_warehouse(spark, root, existing))
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:

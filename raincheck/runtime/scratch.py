@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.errors import RaincheckError
-from raincheck.sources.files import hadoop_path
+from raincheck.runtime.files import hadoop_path
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from raincheck.operators.keys import last_per_key, new_rows
+from raincheck.runtime.files import finished_folders
 from raincheck.schemas import TableSpec
 from raincheck.sources.dataset import empty_table, read_table
-from raincheck.sources.files import finished_folders
 
 # The partition column of a table that is laid out by the date of one of its timestamps.
 DAY = "partition_date"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from raincheck.plans.training_set import TEST, TRAIN, in_split
+from raincheck.runtime.scratch import materialize
+from raincheck.runtime.session import run_together
 from raincheck.schemas import FEATURES
-from raincheck.session import run_together
-from raincheck.sources.scratch import materialize
 from raincheck.weather import LABEL, LOG_LABEL, PREDICTORS
 
 

@@ -14,8 +14,8 @@ from raincheck.plans.features import FeatureOptions
 from raincheck.plans.hourly import run_windows, window_features
 from raincheck.plans.measures import wide_readings
 from raincheck.plans.star import Star
+from raincheck.runtime.scratch import materialize_with
 from raincheck.schemas import TableSpec
-from raincheck.sources.scratch import materialize_with
 from raincheck.sources.table import Span, Table
 from raincheck.streaming.runner import Progress
 from raincheck.weather import LOOKBACK_HOURS

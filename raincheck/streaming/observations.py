@@ -12,10 +12,10 @@ from raincheck.functions.clock import hour_start
 from raincheck.operators.keys import last_per_key, rows_matching
 from raincheck.operators.pivot import code_bit
 from raincheck.plans.staging import check_rows, first_writes, is_timely, usable
+from raincheck.runtime.scratch import cached
+from raincheck.runtime.session import run_together
 from raincheck.schemas import TableSpec
-from raincheck.session import run_together
 from raincheck.sources.dataset import spread
-from raincheck.sources.scratch import cached
 from raincheck.sources.table import KeyedTable, Span, Table
 from raincheck.streaming.runner import Progress
 from raincheck.weather import CELL, KNOWN_CODES, OBSERVATION

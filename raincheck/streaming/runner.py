@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from raincheck.runtime.scratch import scratch_scope
 from raincheck.schemas import TableSpec
-from raincheck.sources.scratch import scratch_scope
 
 # Takes a micro-batch and a label that is the same whenever that batch is delivered again.
 BatchHandler = Callable[[DataFrame, str], object]

@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from raincheck.operators.series import MAX_ROWS_SETTING
-from raincheck.session import build_session
+from raincheck.runtime.session import build_session
 from raincheck.sources.table import Table
 from raincheck.sources.warehouse import Warehouse
 from tests.odd_rows import write_odd_dataset

@@ -9,6 +9,9 @@ import pytest
 from raincheck import cli, schemas
 from raincheck.jobs.reports import REPORTS
 from raincheck.models.registry import ALL_CITIES, Registry
+from raincheck.plans.training_set import is_complete
+from raincheck.sources.database import embedded_database
+from raincheck.sources.dataset import read_table
 from raincheck.sources.warehouse import Warehouse
 from raincheck.weather import KNOWN_CODES
 from tests import builders as make
@@ -30,7 +33,7 @@ def run(spark, tmp_path):
 
 
 def test_from_the_provider_to_feature_rows(spark, warehouse, tmp_path, run, monkeypatch):
-    for name, rows in zip(("sites", "holidays"), make.lookups(spark)):
+    for name, rows in zip(("sites", "holidays"), make.lookups(spark), strict=True):
         rows.write.parquet(str(tmp_path / name))
     answers = {t: make.body([make.item(c, time=t) for c in KNOWN_CODES]) for t in ("0900", "1000")}
     monkeypatch.setattr(cli, "HttpTransport", lambda *_: lambda p, _: (200, answers[p["base_time"]]))
@@ -72,6 +75,25 @@ def test_from_feature_rows_to_answers(spark, warehouse, tmp_path, run):
     assert Registry(spark, str(tmp_path / "registry")).stages(ALL_CITIES).isEmpty()
 
 
+def test_a_relational_warehouse_is_taken_over_and_updated(spark, dataset, warehouse, tmp_path, run):
+    tables = {s: read_table(spark, dataset, s) for s in schemas.WAREHOUSE_TABLES}
+    tables[schemas.FEATURES] = tables[schemas.FEATURES].where(is_complete())
+    with embedded_database(spark) as database:
+        for spec, rows in tables.items():
+            # Derby folds the unquoted names of a hand-made table to upper case.
+            rows.toDF(*map(str.upper, rows.columns)).write.jdbc(database.url, spec.name)
+        (tmp_path / "jdbc-file").write_text(database.url)
+        assert run("migrate") == 0
+    for spec, rows in tables.items():
+        assert tuples(warehouse.table(spec).read()) == tuples(rows)
+
+    sites = tmp_path / "sites.csv"
+    sites.write_text(f'{",".join(schemas.SITES.columns)}\n1,007,"Dusk, ""New""",,903,1\n')
+    assert run("update-locations", sites=sites, on="2025-03-10") == 0
+    versions = tuples(warehouse.locations.read().where("nx = 903"), "is_current", "city")
+    assert versions == [(False, "Dawn"), (True, 'Dusk, "New"')]
+
+
 def test_every_report_can_be_planned(spark, dataset, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), base=dataset)
     assert all(report(warehouse).columns for report in REPORTS.values())

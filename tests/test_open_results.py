@@ -12,13 +12,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from raincheck.queries import scoring, series, staging, streams, training, warehouse
-from raincheck.queries.scoring_sql import PARSE_SCORING_REQUESTS, RESPONSE_VALUES
+from raincheck.functions.calendar import WEEKDAYS
+from raincheck.queries import features, scoring, series, staging, streams, training, warehouse
+from raincheck.queries.features_sql import BACKFILL_FEATURES
+from raincheck.queries.scoring_sql import (
+    PARSE_SCORING_REQUESTS,
+    PERSISTENCE_ERRORS,
+    RESPONSE_VALUES,
+)
 from raincheck.queries.series_sql import DELAY_LABELS
 from raincheck.queries.staging_sql import EXACT_DISTINCT_OBSERVATIONS
 from raincheck.queries.training_sql import BASELINE_RUN_SUMMARY, SPLIT_ROWS
 from raincheck.queries.warehouse_sql import SORTED_DAILY_VALUES
-from raincheck.weather import CALENDAR_FEATURES, PREDICTORS
+from raincheck.weather import CALENDAR_FEATURES, MODEL_MEASURES, PREDICTORS
 from tests.comparison import assert_matches_sql, run_sql
 
 HUB = "Velmoru"
@@ -74,6 +80,17 @@ def test_noisy_labels_stay_near_the_rule(spark, dataset):
     assert 0.15 < noise.max() <= 0.2 and -0.2 <= noise.min() < -0.15
 
 
+def test_consistent_features_keep_the_weather_and_correct_the_calendar(spark, dataset):
+    built = features.backfill_consistent_features(spark, dataset)
+    weather = ("timestamp", "city", *MODEL_MEASURES)
+    usual = f"SELECT {', '.join(weather)} FROM ({BACKFILL_FEATURES})"
+    assert_matches_sql(built.select(*weather), usual, dataset)
+    rows = built.toPandas()
+    moments = rows["timestamp"].dt
+    assert (rows["day"] == moments.day).all() and (rows["hour"] == moments.hour).all()
+    assert (rows["day_of_week_encoded"] == moments.day_name().map(sorted(WEEKDAYS).index)).all()
+
+
 def test_responses_hold_their_rows_in_request_order(spark, dataset):
     answers = scoring.format_scoring_responses(spark, dataset)
     assert_matches_sql(answers.drop("response"), RESPONSE_VALUES, dataset)
@@ -166,6 +183,15 @@ def test_cities_own_models_score_their_test_rows(spark, dataset, split):
     assert rmse(served["y_pred"], served["y_true"]) < baseline(split)
 
 
+def test_serving_errors_cover_every_scored_row_and_beat_persistence(spark, dataset):
+    days = scoring.serving_errors(spark, dataset)
+    assert_matches_sql(days.drop("bias", "rmse", "passed"), PERSISTENCE_ERRORS, dataset)
+    rows = days.toPandas()
+    assert (rows["bias"].abs() <= rows["rmse"] + 1e-9).all()
+    assert (rows["passed"] == (rows["rmse"] <= 0.5)).all()
+    assert rows.eval("row_count * (rmse ** 2 - persistence_rmse ** 2)").sum() < 0
+
+
 def test_batch_and_stream_give_requests_the_same_good_answers(spark, dataset, split):
     answers = scoring.score_requests(spark, dataset)
     sent = f"SELECT request_id, time, y_true FROM ({RESPONSE_VALUES})"

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.errors import EmptyInputError, SchemaError
 from raincheck.jobs.setup import create_warehouse
+from raincheck.runtime import files
+from raincheck.runtime.scratch import materialize, materialize_with, scratch_scope
+from raincheck.runtime.session import run_together
 from raincheck.schemas import TableSpec
-from raincheck.session import run_together
-from raincheck.sources import files
 from raincheck.sources.database import embedded_database
 from raincheck.sources.dataset import read_checked, table_path
 from raincheck.sources.delimited import read_delimited, write_delimited
-from raincheck.sources.scratch import materialize, materialize_with, scratch_scope
 from raincheck.sources.table import KeyedTable, Span, Table
 from tests.builders import at, frame, staged, tuples
 

@@ -19,8 +19,8 @@ from raincheck.models.forest import Forest, ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans.lifecycle import STAGING
 from raincheck.plans.training_set import split_by_time
+from raincheck.runtime import files
 from raincheck.schemas import FEATURES, TRACKING_LOG
-from raincheck.sources import files
 from raincheck.weather import PREDICTORS
 from tests.builders import at, feature_rows, frame, tuples
 
