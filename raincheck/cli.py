@@ -254,7 +254,8 @@ def _stream_load(job: Context) -> None:
     warehouse = job.warehouse
     staged = file_stream(job.spark, warehouse.staging.rows.path, schemas.STAGING)
     pending, lookups = staged.where("NOT processed"), (job.sites, job.holidays)
-    stream_star_load(pending, job.progress, warehouse, *lookups, acknowledge=True).awaitTermination()
+    query = stream_star_load(pending, job.progress, warehouse, *lookups, acknowledge=True)
+    query.awaitTermination()
 
 
 @command("stream-score", "--requests", "--registry", "--model", "--output", "--progress", "--every")

@@ -60,7 +60,8 @@ def grow(
             for tried in random.random((width, x.shape[1])).argsort(axis=1).T[:max_features]:
                 order = np.argsort(node * len(x) + ranks[row, tried[node]])
                 values = x[row, tried[node]][order]
-                found, cut = _best_cuts(node[order], values, residual[order], size, min_samples_leaf)
+                samples = node[order], values, residual[order]
+                found, cut = _best_cuts(*samples, size, min_samples_leaf)
                 better = found > gain
                 gain[better], predictor[better] = found[better], tried[better]
                 threshold[better] = cut[better]

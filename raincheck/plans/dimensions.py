@@ -76,7 +76,7 @@ def new_categories(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _new_versions(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """An open version, effective from its first date in the batch, per key without a current row."""
+    """Per key without a current row, an open version that starts on its first date in the batch."""
     seen = (
         batch.dropna(subset=[*key, "base_date"])
         .groupBy(*key)
@@ -86,7 +86,8 @@ def _new_versions(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFr
 
 
 def _opened(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"expiration_date": F.lit(None).cast("date"), "is_current": F.lit(True)})
+    no_end = F.lit(None).cast("date")
+    return rows.withColumns({"expiration_date": no_end, "is_current": F.lit(True)})
 
 
 def merge_location_versions(stored: DataFrame, sites: DataFrame, on: date) -> DataFrame:

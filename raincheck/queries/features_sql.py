@@ -1,7 +1,14 @@
 """SQL definitions of the feature queries."""
 
 from raincheck.queries.ingestion_sql import ITEMS, NEW_ITEMS, REQUESTED_HOURS
-from raincheck.queries.inputs_sql import CHECKED, DELAY, IS_COMPLETE, READINGS, STORED_READINGS, each
+from raincheck.queries.inputs_sql import (
+    CHECKED,
+    DELAY,
+    IS_COMPLETE,
+    READINGS,
+    STORED_READINGS,
+    each,
+)
 from raincheck.queries.series_sql import HAS_ALL_CODES, MEASURE_VALUES, RESAMPLED, UNREPEATED
 from raincheck.queries.warehouse_sql import INSERTED
 from raincheck.weather import FEATURE_VALUES, LAG_FEATURES, MODEL_MEASURES
@@ -13,7 +20,8 @@ _LINEAR = """coalesce({0},
            - lag(if({0} IS NULL, NULL, n) IGNORE NULLS) OVER s),
     lag({0} IGNORE NULLS) OVER s) AS {0}"""
 _NEXT = "coalesce({0}, lead({0} IGNORE NULLS) OVER s) AS {0}"
-_LAGS = each("lag({0}, 1) OVER s AS {0}_lag1, lag({0}, 2) OVER s AS {0}_lag2", ("pty", "delay_hours"))
+_TWO_LAGS = "lag({0}, 1) OVER s AS {0}_lag1, lag({0}, 2) OVER s AS {0}_lag2"
+_LAGS = each(_TWO_LAGS, ("pty", "delay_hours"))
 _SERIES = "WINDOW s AS (PARTITION BY city, run_hour ORDER BY timestamp)"
 
 # The full feature grid of every series in `seen`, which holds readings and their `run_hour`.
@@ -171,7 +179,8 @@ _EARLIER = """LEFT JOIN feature_delays p{0}
 FEATURE_TABLE_AUDIT = f"""
     SELECT f.city, count(*) AS row_count, min(f.timestamp) AS first_timestamp,
            max(f.timestamp) AS last_timestamp,
-           date_diff('hour', date_trunc('hour', first_timestamp), date_trunc('hour', last_timestamp))
+           date_diff('hour', date_trunc('hour', first_timestamp),
+                     date_trunc('hour', last_timestamp))
                + 1 - count(DISTINCT date_trunc('hour', f.timestamp)) AS skipped_hours,
            count(*) FILTER (NOT complete) AS incomplete_rows, {each(_MISMATCHES, (1, 2))}
     FROM (SELECT *, {IS_COMPLETE} AS complete FROM feature_delays) f {each(_EARLIER, (1, 2), " ")}

@@ -80,7 +80,8 @@ def score_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     features, registry = stored_features(spark, folder), new_registry(spark)
     data = training.prepare(features)
     run = training.train_and_register(data, ALL_CITIES, registry, POOLED, promote=True)
-    scored = run.forest.predict(scoring.score_with_alias(_with_truth(features), registry), "unsaved")
+    by_alias = scoring.score_with_alias(_with_truth(features), registry)
+    scored = run.forest.predict(by_alias, "unsaved")
     served, unsaved = F.col("y_pred"), F.col("unsaved")
     same = F.coalesce(
         F.abs(served - unsaved) <= training.RELOAD_TOLERANCE, served.eqNullSafe(unsaved)
@@ -93,4 +94,5 @@ def score_city_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train and promote a model per city, then score every feature row with its city's own."""
     features, registry = stored_features(spark, folder), new_registry(spark)
     train_per_city(training.prepare(features), registry, promote=True)
-    return registry.table(PREDICTIONS).append(scoring.score_by_city(_with_truth(features), registry))
+    scored = scoring.score_by_city(_with_truth(features), registry)
+    return registry.table(PREDICTIONS).append(scored)

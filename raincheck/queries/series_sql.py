@@ -4,6 +4,7 @@ from raincheck.queries.inputs_sql import DELAY, KNOWN, READINGS, each
 from raincheck.weather import KNOWN_CODES, MEASURE_COLUMNS
 
 _VALUE_OF = "max(measurement_value::DOUBLE) FILTER (category_code = upper('{0}')) AS {0}"
+_IF_MISSING = "if(bool_or(category_code = '{0}'), NULL, '{0}')"
 _ATTRIBUTES = ("nx", "ny", "admin_district_code", "sub_address", "is_holiday")
 
 MEASURE_VALUES = each(_VALUE_OF, MEASURE_COLUMNS)
@@ -37,7 +38,7 @@ REJECTED_CITIES = f"""
     cities AS (
         SELECT city, count(DISTINCT (observed_at, category_code)) FILTER (copies > 1)
                    AS repeated_pairs,
-               concat_ws(',', {each("if(bool_or(category_code = '{0}'), NULL, '{0}')", KNOWN_CODES)})
+               concat_ws(',', {each(_IF_MISSING, KNOWN_CODES)})
                    AS missing_codes,
                count(*) AS readings, count(DISTINCT (nx, ny)) AS cells
         FROM (SELECT *, count(*) OVER (PARTITION BY city, observed_at, category_code) AS copies

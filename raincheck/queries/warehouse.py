@@ -120,7 +120,8 @@ def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the warehouse's keys and required columns, per table and rule."""
     staging = read_table(spark, folder, STAGING)
-    return quality.constraint_audit(staging, read_star(spark, folder), stored_features(spark, folder))
+    star, features = read_star(spark, folder), stored_features(spark, folder)
+    return quality.constraint_audit(staging, star, features)
 
 
 def staging_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,8 @@ class StagingTable:
         covered = F.col("_listed") | (F.col("staging_id") <= F.lit(self._through_id()))
         acknowledged = (covered & ~F.col("processed")).eqNullSafe(True)
         flags = {"processed": F.col("processed") | acknowledged, "acknowledged": acknowledged}
-        return self.rows.read().join(listed, "staging_id", "left").withColumns(flags).drop("_listed")
+        rows = self.rows.read().join(listed, "staging_id", "left")
+        return rows.withColumns(flags).drop("_listed")
 
     def pending(self) -> DataFrame:
         """The rows that wait for a load, spread over the cores for parsing."""

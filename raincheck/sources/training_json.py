@@ -27,7 +27,9 @@ def _schemas() -> dict[str, StructType]:
 def write_training_json(split: DataFrame, folder: str) -> None:
     """Write `<split>_predictors` and `<split>_labels` for both splits into a new `folder`."""
     records = materialize(
-        split.withColumns({"timestamp": F.col("timestamp").cast("string"), LOG_LABEL: F.log1p(LABEL)})
+        split.withColumns(
+            {"timestamp": F.col("timestamp").cast("string"), LOG_LABEL: F.log1p(LABEL)}
+        )
     )
 
     def write(name: str, part: str, schema: StructType) -> None:

@@ -38,7 +38,9 @@ def arrow_table(shape: TableSpec | str, rows: Iterable[Mapping | tuple]) -> pa.T
     return pa.Table.from_pylist(records, schema)
 
 
-def frame(spark: SparkSession, shape: TableSpec | str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def frame(
+    spark: SparkSession, shape: TableSpec | str, rows: Iterable[Mapping | tuple]
+) -> DataFrame:
     ddl = shape if isinstance(shape, str) else shape.ddl
     schema = StructType.fromDDL(ddl.replace(" NOT NULL", ""))
     return spark.createDataFrame(arrow_table(shape, rows), schema)

@@ -29,6 +29,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests' many short jobs end before the optimizing compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -40,7 +43,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

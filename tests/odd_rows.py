@@ -81,7 +81,8 @@ def _star() -> dict[schemas.TableSpec, list[tuple]]:
     dates = [(n, date(2025, 3, n - 900), 2025, 3, n - 900, None, None) for n in (908, 909)]
     clock = ("2200", "100", "0200", "0230", "0300", "2460", "0100")
     times = [(n, text, None) for n, text in enumerate(clock, 900)]
-    categories = [(n, code, None, None, since, None, False) for n, code in enumerate(KNOWN_CODES, 900)]
+    retired = (None, None, since, None, False)
+    categories = [(n, code, *retired) for n, code in enumerate(KNOWN_CODES, 900)]
     categories += [(908, "AAA", None, None, since, None, True)]
     cities = ("Dawn", "dawn", "Dawn ", None, "Twice", "Shared", "Shared")
     places = [
@@ -126,8 +127,8 @@ def _requests() -> list[dict]:
     ]
     texts = [
         *(good, None, "", "[]", good[:-2], good + ",", good.replace("]]", "],]")),
-        *(good.replace("]]", "], 5]"), good.replace("]]", "], null]"), good.replace("]]", "], []]")),
-        *(make.request_body(rows, columns) for columns in (names[::-1], [*names, "extra", "extra"])),
+        *(good.replace("]]", f"], {last_row}]") for last_row in ("5", "null", "[]")),
+        *(make.request_body(rows, columns) for columns in (names[::-1], [*names, "more", "more"])),
         *(make.request_body(rows, columns) for columns in (names[1:], [*names, "pty"])),
         *(make.request_body([]), make.request_body([*({**rows[2], **f} for f in faults), *rows])),
     ]

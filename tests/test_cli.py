@@ -36,7 +36,11 @@ def test_from_the_provider_to_feature_rows(spark, warehouse, tmp_path, run, monk
     for name, rows in zip(("sites", "holidays"), make.lookups(spark), strict=True):
         rows.write.parquet(str(tmp_path / name))
     answers = {t: make.body([make.item(c, time=t) for c in KNOWN_CODES]) for t in ("0900", "1000")}
-    monkeypatch.setattr(cli, "HttpTransport", lambda *_: lambda p, _: (200, answers[p["base_time"]]))
+
+    def provider(parameters, timeout):
+        return 200, answers[parameters["base_time"]]
+
+    monkeypatch.setattr(cli, "HttpTransport", lambda url, key: provider)
     (tmp_path / "key-file").write_text("a key made up for the test")
     landing = tmp_path / "output" / schemas.RESPONSES.name
 

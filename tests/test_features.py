@@ -13,7 +13,12 @@ from raincheck.errors import EmptyInputError, SchemaError
 from raincheck.jobs import features as jobs
 from raincheck.operators.keys import last_per_key
 from raincheck.plans import quality
-from raincheck.plans.features import CONSISTENT, FeatureOptions, backfill_features, past_only_features
+from raincheck.plans.features import (
+    CONSISTENT,
+    FeatureOptions,
+    backfill_features,
+    past_only_features,
+)
 from raincheck.plans.hourly import replay_features, run_windows, window_features
 from raincheck.plans.measures import wide_readings
 from raincheck.schemas import FEATURES
@@ -107,10 +112,12 @@ def test_faulty_cities_are_omitted_whole_and_named(spark):
 def test_later_readings_never_change_a_past_only_row(spark):
     earlier = [row for row in ACROSS_MIDNIGHT if row["observed_at"] <= at(15, 1)]
     short, full = (
-        tuples(past_only_features(frame(spark, READINGS, rows))) for rows in (earlier, ACROSS_MIDNIGHT)
+        tuples(past_only_features(frame(spark, READINGS, rows)))
+        for rows in (earlier, ACROSS_MIDNIGHT)
     )
     assert short == full[:4]
-    assert [row[2:5] for row in short] == [(True, 0, 60), (False, 0, 60), (False, 0, 60), (True, 1, 90)]
+    carried = [(True, 0, 60), (False, 0, 60), (False, 0, 60), (True, 1, 90)]
+    assert [row[2:5] for row in short] == carried
 
 
 def test_storing_reports_counts_and_replaces_nothing(spark, warehouse):

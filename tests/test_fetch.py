@@ -62,7 +62,8 @@ def test_the_http_transport_sends_the_key_and_returns_refusals(monkeypatch):
     # The address and the key are made up.
     transport = HttpTransport("https://provider.invalid/now", "made-up key+1")
     assert transport({"nx": 3}, 30) == (503, "later")
-    assert sent == {"serviceKey": ["made-up key+1"], "dataType": ["JSON"], "nx": ["3"], "timeout": 30}
+    assert sent.pop("timeout") == 30
+    assert sent == {"serviceKey": ["made-up key+1"], "dataType": ["JSON"], "nx": ["3"]}
     assert "made-up key" not in repr(transport)
 
 

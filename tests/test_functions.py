@@ -83,7 +83,8 @@ def test_measurements_round_half_away_from_zero(spark, numbers):
 
 
 def test_only_plain_decimal_numbers_are_numbers(spark):
-    wrong = dict.fromkeys(["NaN", "Infinity", "3,5", "1.5mm", "1.5d", "0x1p3", ".", "", "\t1", None])
+    texts = ["NaN", "Infinity", "3,5", "1.5mm", "1.5d", "0x1p3", ".", "", "\t1", None]
+    wrong = dict.fromkeys(texts)
     assert_maps(spark, numeric.parse_number, {"-.5E1": -5.0, "7.": 7.0, **wrong})
     extremes = {"1e-999999999": Decimal(0), "1e999999999": None, "-998.9": Decimal("-998.9")}
     assert_maps(spark, numeric.parse_measurement, {**extremes, **wrong})

@@ -16,7 +16,7 @@ from tests.builders import HOUR, at, event, frame, tuples
 
 
 def replay(events: list[dict]) -> tuple[list[tuple], list[tuple]]:
-    """Move the aliases one event at a time; return each version's state and each request's effect."""
+    """Each version's state and each request's effect, from moving aliases event by event."""
     stages, aliases, effects = defaultdict(list), defaultdict(dict), []
     for entry in sorted(events, key=lambda entry: (entry["event_time"], entry["event_id"])):
         versions, holders = stages[entry["city"]], aliases[entry["city"]]
@@ -61,7 +61,8 @@ def test_stages_and_promotions_equal_a_replay(spark, rows_per_key, limit):
 
 def test_the_gate_includes_its_limit(spark):
     runs = [event(n, rmse=error) for n, error in enumerate([0.5, 0.5001, None, float("nan")])]
-    verdicts = tuples(lifecycle.validate_runs(frame(spark, TRACKING_LOG, runs)), "event_id", "verdict")
+    judged = lifecycle.validate_runs(frame(spark, TRACKING_LOG, runs))
+    verdicts = tuples(judged, "event_id", "verdict")
     assert [verdict for _, verdict in verdicts] == ["ready", "too_high", "no_metric", "no_metric"]
 
 

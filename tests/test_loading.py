@@ -17,7 +17,17 @@ from raincheck.plans import star
 from raincheck.plans.quality import constraint_audit
 from raincheck.sources.staging import LOAD_MARK
 from raincheck.sources.warehouse import Warehouse, read_star
-from tests.builders import at, body, frame, hourly_responses, item, lookups, response, staged, tuples
+from tests.builders import (
+    at,
+    body,
+    frame,
+    hourly_responses,
+    item,
+    lookups,
+    response,
+    staged,
+    tuples,
+)
 
 QUARANTINES = (ingest.RESPONSE_QUARANTINE, ingest.ITEM_QUARANTINE, load.STAGING_REJECTS)
 
@@ -49,9 +59,11 @@ def test_ingest_stages_each_item_once_and_quarantines_the_rest(spark, warehouse,
     assert tuples(ingest.ingest(landing, warehouse).staged, "response_id") == [(4,)]
 
     rows = warehouse.staging.pending().orderBy("staging_id").collect()
-    assert [(r.response_id, r.nx, json.loads(r.raw_json)) for r in rows] == [(5, 1, noted), (4, 1, noted)]
+    assert [(row.response_id, row.nx) for row in rows] == [(5, 1), (4, 1)]
+    assert [json.loads(row.raw_json) for row in rows] == [noted, noted]
     assert rows[0].load_timestamp == at(13, 0, 11)
-    faulty = tuples(warehouse.table(ingest.RESPONSE_QUARANTINE).read(), "response_id", "reason", "body")
+    quarantine = warehouse.table(ingest.RESPONSE_QUARANTINE).read()
+    faulty = tuples(quarantine, "response_id", "reason", "body")
     assert faulty == [(5, "bad_item", first[0]["body"]), (6, "not_json", "{"), (7, "timeout", None)]
     undated = warehouse.table(ingest.ITEM_QUARANTINE).read()
     assert tuples(undated, "response_id", "item_pos", "reason") == [(5, 1, "bad_date")]
@@ -98,7 +110,7 @@ def test_a_load_succeeds_with_nothing_pending_or_nothing_usable(spark, warehouse
     assert warehouse.facts.read().isEmpty() and warehouse.staging.pending().isEmpty()
 
 
-def test_a_stop_before_any_write_ends_in_the_same_tables(spark, warehouse, tmp_path, stopped_before):
+def test_a_stop_in_any_stage_ends_in_the_same_tables(spark, warehouse, tmp_path, stopped_before):
     spoiled = response(9, body([item(value="x"), item("REH"), item(day="0")]), nx=2)
     responses = [*hourly_responses(1, (at(13, hour) for hour in (8, 9, 11))), spoiled]
     landing = land(spark, tmp_path / "landing", responses)

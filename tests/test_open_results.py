@@ -54,22 +54,26 @@ def held_out(predictions: pd.DataFrame, split: pd.DataFrame) -> pd.DataFrame:
 
 
 def test_distinct_estimates_are_within_five_percent(spark, dataset):
-    exact = {row["period"]: row for row in run_sql(EXACT_DISTINCT_OBSERVATIONS, dataset).to_pylist()}
+    periods = run_sql(EXACT_DISTINCT_OBSERVATIONS, dataset).to_pylist()
+    exact = {row["period"]: row for row in periods}
     found = staging.approx_distinct_observations(spark, dataset).collect()
-    assert {row.period: row.row_count for row in found} == {p: e["row_count"] for p, e in exact.items()}
+    counts = {row["period"]: row["row_count"] for row in periods}
+    assert {row.period: row.row_count for row in found} == counts
     for row in found:
         for name in ("cells", "observations"):
             assert row[name] == pytest.approx(exact[row.period][name], rel=0.05, abs=2)
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, dataset):
-    days = {row[:2]: row[2] for row in zip(*run_sql(SORTED_DAILY_VALUES, dataset).to_pydict().values())}
+    columns = run_sql(SORTED_DAILY_VALUES, dataset).to_pydict().values()
+    days = {(code, day): values for code, day, values in zip(*columns)}
     found = warehouse.approx_measure_quantiles(spark, dataset).collect()
     assert len(found) == 5 * len(days)
     for code, day, percent, count, value in found:
         values, wanted, slack = days[code, day], count * percent / 100, count / 1000 + 1
         assert count == len(values) and value in values
-        assert bisect_left(values, value) + 1 - slack <= wanted <= bisect_right(values, value) + slack
+        lowest, highest = bisect_left(values, value) + 1, bisect_right(values, value)
+        assert lowest - slack <= wanted <= highest + slack
 
 
 def test_noisy_labels_stay_near_the_rule(spark, dataset):
@@ -170,7 +174,8 @@ def test_forecasts_stay_within_the_error_limit(spark, datasets):
 def test_the_reloaded_model_scores_every_row_with_finite_predictors(spark, dataset, split):
     scored = scoring.score_feature_table(spark, dataset).toPandas()
     rows = scored.merge(run_sql("FROM feature_delays", dataset).to_pandas(), how="outer")
-    assert len(rows) == len(scored) and rows["same_as_trained"].all() and (rows["version"] == 1).all()
+    assert len(rows) == len(scored)
+    assert rows["same_as_trained"].all() and (rows["version"] == 1).all()
     assert (rows["y_pred"].notna() == np.isfinite(rows[list(PREDICTORS)]).all(axis=1)).all()
     tests = held_out(scored, split)
     assert rmse(tests["y_pred"], tests["y_true"]) < baseline(split)

@@ -32,7 +32,8 @@ def _first_known(values):
 def test_scans_equal_a_walk_through_each_key(spark, rows_per_key, limit):
     rows_per_key(limit)
     chance = random.Random(1)
-    rows = [(chance.choice(SKEWED_KEYS), n, n if chance.random() < 0.03 else None) for n in range(400)]
+    sparse = [n if chance.random() < 0.03 else None for n in range(400)]
+    rows = [(chance.choice(SKEWED_KEYS), n, value) for n, value in enumerate(sparse)]
     rows += [("lone", 0, 5), ("empty", 0, None)]
     value = F.col("value")
     scanned = Series.of(frame(spark, "key STRING, n INT, value INT", rows), ["key"], ["n"]).scan(
@@ -68,7 +69,8 @@ def test_asof_join_equals_a_search_through_all_changes(spark, rows_per_key, limi
     chance = random.Random(2)
 
     def side(count: int) -> list[tuple]:
-        return [(chance.choice(SKEWED_KEYS), chance.choice([None, *range(9)]), n) for n in range(count)]
+        times = [None, *range(9)]
+        return [(chance.choice(SKEWED_KEYS), chance.choice(times), n) for n in range(count)]
 
     rows, changes = side(150), side(40)
     joined = asof_join(
@@ -80,7 +82,8 @@ def test_asof_join_equals_a_search_through_all_changes(spark, rows_per_key, limi
     )
 
     def latest(key, asked) -> tuple:
-        known = (c[1:] for c in changes if None not in (*c, asked) and c[0] == key and c[1] <= asked)
+        comparable = (change for change in changes if None not in (*change, asked))
+        known = ((time, n) for own, time, n in comparable if own == key and time <= asked)
         return max(known, default=(None, None))
 
     assert tuples(joined, "id", "changed", "change") == [(n, *latest(k, t)) for k, t, n in rows]
@@ -126,7 +129,8 @@ def test_grid_operators_equal_pandas(spark, many):
     start, grid = at(8, 20), HourlyGrid("key")
     many = [{start + timedelta(minutes=m): v for m, v in series.items()} for series in many]
     rows = [(key, *point) for key, series in enumerate(many) for point in series.items()]
-    hours = grid.first_per_hour(frame(spark, "key INT, t TIMESTAMP_NTZ, v DOUBLE", rows), "t", ["v"])
+    points = frame(spark, "key INT, t TIMESTAMP_NTZ, v DOUBLE", rows)
+    hours = grid.first_per_hour(points, "t", ["v"])
     dense = grid.with_lags(grid.densify(hours), ["v"]).withColumns(
         {"past": grid.carried("v"), "next": grid.upcoming("v"), "usual": grid.mode("v")}
     )

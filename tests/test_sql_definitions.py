@@ -19,7 +19,8 @@ def _defined_queries() -> dict:
         code = importlib.import_module(f"raincheck.queries.{name}")
         definitions = vars(importlib.import_module(f"raincheck.queries.{name}_sql"))
         for member, query in vars(code).items():
-            if getattr(query, "__module__", None) == code.__name__ and member.upper() in definitions:
+            is_own = getattr(query, "__module__", None) == code.__name__
+            if is_own and member.upper() in definitions:
                 found[member] = query, definitions[member.upper()]
     return found
 

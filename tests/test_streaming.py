@@ -56,7 +56,8 @@ def test_the_star_keeps_first_writes_and_its_ids(spark, warehouse, deliver):
     deliver(start, schemas.STAGING, [staged(1, value="1", nx=2)], stop=schemas.FACTS)
     late = staged(3, value="3", base_date=date(2024, 1, 1))
     deliver(start, schemas.STAGING, [staged(2, value="2", nx=2), late])
-    found = tuples(warehouse.star().readings(), "date_id", "location_id", "city", "measurement_value")
+    readings = warehouse.star().readings()
+    found = tuples(readings, "date_id", "location_id", "city", "measurement_value")
     assert found == [(1, 1, "Birch", Decimal(1)), (2, 2, "Aster", Decimal(3))]
 
 
@@ -101,10 +102,12 @@ def test_an_hour_becomes_complete_across_batches(spark, tmp_path, deliver):
 def test_a_late_row_never_replaces_newer_conditions(spark, tmp_path, deliver):
     table = KeyedTable(spark, str(tmp_path), observations.CURRENT_CONDITIONS)
     start = partial(observations.stream_current_conditions, table=table)
-    deliver(start, schemas.STAGING, [staged(5), staged(6, "REH"), staged(7, "WSD")], stop=table.spec)
+    first = [staged(5), staged(6, "REH"), staged(7, "WSD")]
+    deliver(start, schemas.STAGING, first, stop=table.spec)
     later = [staged(1, base_time="0800"), staged(2, "REH"), staged(8, "WSD", base_time="1000")]
     deliver(start, schemas.STAGING, later)
-    assert tuples(table.read(), "category_code", "staging_id") == [("REH", 2), ("T1H", 5), ("WSD", 8)]
+    holders = tuples(table.read(), "category_code", "staging_id")
+    assert holders == [("REH", 2), ("T1H", 5), ("WSD", 8)]
 
 
 def test_a_late_event_changes_the_aliases_as_if_it_had_come_in_time(spark, tmp_path, deliver):

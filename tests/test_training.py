@@ -40,7 +40,8 @@ def test_the_latest_fifth_rounded_up_is_for_testing(spark):
     rows = [row for n in (1, 5, 6, 11, 15) for row in feature_rows(f"{n:02d}", n)]
     split = split_by_time(frame(spark, FEATURES, rows[::-1]))
     tested = tuples(split.where("split = 'test'"), "city_rows", "row_no")
-    assert tested == [(1, 1), (5, 5), (6, 5), (6, 6), *((n, n - k) for n in (11, 15) for k in (2, 1, 0))]
+    last_three = [(n, n - back) for n in (11, 15) for back in (2, 1, 0)]
+    assert tested == [(1, 1), (5, 5), (6, 5), (6, 6), *last_three]
 
 
 def test_training_refuses_input_that_it_cannot_use(spark):
@@ -70,7 +71,8 @@ def test_a_run_is_recorded_and_registered_once(spark, registry, stopped_before):
     assert record.rmse == run.rmse < record.baseline_rmse / 2
     saved = files.read_text(spark, f"{run.artifact_uri}/{training.IMPORTANCES_FILE}")
     assert json.loads(saved) == record.importances
-    assert registry.resolve("Aster", STAGING).version == registry.version_of("Aster", run.run_id) == 1
+    assert registry.resolve("Aster", STAGING).version == 1
+    assert registry.version_of("Aster", run.run_id) == 1
 
 
 def test_a_run_above_the_error_limit_is_recorded_but_not_registered(spark, registry):
@@ -140,7 +142,8 @@ def test_each_city_is_scored_by_its_own_model_however_large(spark, registry, row
 
 def test_a_city_whose_fit_fails_is_recorded_with_its_error(spark, registry):
     unusable_seed = replace(SMALL, random_state=-1)
-    (run,) = train_per_city(prepared(spark, feature_rows("Aster", 9)), registry, unusable_seed).collect()
+    data = prepared(spark, feature_rows("Aster", 9))
+    (run,) = train_per_city(data, registry, unusable_seed).collect()
     assert run.error.startswith("ValueError") and not run.passed and run.artifact_uri is None
 
 
