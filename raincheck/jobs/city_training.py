@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-from functools import partial
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.jobs.training import TrainingData, derive_run_id, train_and_save
-from raincheck.models.city_forests import PER_CITY, CityForests, fit_city_forests
+from raincheck.functions.numeric import rmse
+from raincheck.jobs.training import TrainingData, derive_run_id
+from raincheck.models.city_forests import PER_CITY, CityForests, grow_trees
 from raincheck.models.forest import ForestParams
 from raincheck.models.registry import Registry, params_column
-from raincheck.operators.series import heavy_keys, split_by_keys
 from raincheck.plans.lifecycle import MODEL_FOLDER, passes_gate
 from raincheck.plans.training_set import city_summaries
-from raincheck.runtime.scratch import materialize
-from raincheck.runtime.session import run_together
-
-log = logging.getLogger(__name__)
-
-_OUTCOME = "city STRING, rmse DOUBLE, artifact_uri STRING, error STRING"
+from raincheck.weather import LABEL, PREDICTORS
 
 
 def train_per_city(
@@ -28,44 +20,34 @@ def train_per_city(
 ) -> DataFrame:
     """Train, gate and record a model for every city that has training rows; return the runs.
 
-    Cities are fitted side by side, each within a task. A city too large for a task is trained
-    by MLlib across the cluster instead. A city that fails gets a run with its `error`.
+    All forests are saved as one artifact, in which each is found by city, and are tested as read
+    back from it. A city that fails gets a run with its `error` and does not stop the others.
     """
-    spark, batch_id = registry.spark, derive_run_id("cities", params, data.fingerprint)
-    trainable = data.split.where(F.col("train_until").isNotNull())
-    heavy = heavy_keys(trainable, ["city"])
-    if heavy is None:
-        outcomes = _train_small_cities(trainable, batch_id, registry, params)
-    else:
-        light, _ = split_by_keys(trainable, heavy)
-        fits = [partial(_train_large_city, data, c.city, registry, params) for c in heavy.collect()]
-        small, *large = run_together(
-            spark, [partial(_train_small_cities, light, batch_id, registry, params), *fits]
+    batch_id = derive_run_id("cities", params, data.fingerprint)
+    run_id = F.md5(F.concat(F.lit(batch_id), "city"))
+    if not registry.has_recorded(batch_id):
+        uri = registry.new_artifact_uri(batch_id)
+        forests = CityForests(params, grow_trees(data.train, params))
+        forests.save(registry.spark, f"{uri}/{MODEL_FOLDER}")
+        runs = _tested(data, registry.load_artifact(uri)).withColumns(
+            {
+                "run_id": run_id,
+                "params": params_column(params),
+                "artifact_uri": F.when(passes_gate(), uri),
+            }
         )
-        outcomes = small.union(spark.createDataFrame(large, _OUTCOME))
-
-    identity = {"run_id": F.md5(F.concat(F.lit(batch_id), "city")), "params": params_column(params)}
-    runs = materialize(city_summaries(trainable).join(outcomes, "city").withColumns(identity))
-    registry.record_runs(runs, batch_id, promote)
-    return runs.withColumn("passed", passes_gate())
-
-
-def _train_small_cities(
-    split: DataFrame, batch_id: str, registry: Registry, params: ForestParams
-) -> DataFrame:
-    """The passing forests are saved as one artifact, a table in which each is found by city."""
-    fitted, uri = materialize(fit_city_forests(split, params)), registry.new_artifact_uri(batch_id)
-    CityForests(fitted.where(passes_gate())).save(registry.spark, f"{uri}/{MODEL_FOLDER}")
-    return fitted.select("city", "rmse", F.when(passes_gate(), uri).alias("artifact_uri"), "error")
-
-
-def _train_large_city(
-    data: TrainingData, city: str, registry: Registry, params: ForestParams
-) -> Row:
-    own = data._replace(split=data.split.where(F.col("city") == city))
-    try:
-        run = train_and_save(derive_run_id(city, params, data.fingerprint), own, params, registry)
-    except Exception as error:
-        log.exception("training failed for %r", city)
-        return Row(city, None, None, f"{type(error).__name__}: {error}")
-    return Row(city, run.rmse, run.artifact_uri if run.passed else None, None)
+        registry.record_runs(runs, batch_id, promote)
+    return registry.log.read().where(F.col("run_id") == run_id).withColumn("passed", passes_gate())
+
+
+def _tested(data: TrainingData, forests: CityForests) -> DataFrame:
+    """Per city with a forest: the summary of its rows, and either its `rmse` or an `error`."""
+    outcomes = forests.trees.groupBy("city").agg(F.min("error").alias("error"))
+    scored = forests.predict(data.holdout.select("city", "timestamp", *PREDICTORS, LABEL))
+    errors = scored.groupBy("city").agg(rmse(F.col("y_pred"), F.col(LABEL)).alias("rmse"))
+    return (
+        city_summaries(data.split)
+        .join(outcomes, "city")
+        .join(errors, "city")
+        .withColumn("rmse", F.when(F.col("error").isNull(), F.col("rmse")))
+    )

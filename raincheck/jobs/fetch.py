@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import local_run_hour
-from raincheck.operators.keys import highest_id, with_serial_ids
+from raincheck.operators.keys import with_serial_ids
 from raincheck.plans.fetching import HourSpan, request_grid
 from raincheck.sources.provider import RetryPolicy, Transport, fetch
 from raincheck.sources.table import Table
@@ -39,13 +39,12 @@ def fetch_requests(
     label: str | None = None,
 ) -> DataFrame:
     """Send rows of a request grid, and land every attempt under ids above those landed before."""
-    landed = landing.read()
     numbered = with_serial_ids(requests, "fetch_id", ["base_date", "base_time", *CELL])
     place = (F.col("fetch_id") - 1) * (policy.retries + 1) + F.col("attempt")
     attempts = fetch(numbered, transport, policy).withColumns(
         {
-            "response_id": place + highest_id(landed, "response_id"),
-            "fetch_id": F.col("fetch_id") + highest_id(landed, "fetch_id"),
+            "response_id": place + landing.last_id("response_id"),
+            "fetch_id": F.col("fetch_id") + landing.last_id("fetch_id"),
         }
     )
     return landing.append(attempts, label)

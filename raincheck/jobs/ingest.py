@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyInputError
 from raincheck.functions.clock import utc_now, wall_clock
-from raincheck.operators.keys import highest_id, with_serial_ids
+from raincheck.operators.keys import with_serial_ids
 from raincheck.plans.responses import check_responses, faulty_responses, response_items
 from raincheck.runtime.scratch import cached
 from raincheck.runtime.session import run_together
@@ -77,9 +77,8 @@ def stage_responses(
         items, dated = response_items(checked), F.col("base_date").isNotNull()
         undated = items.where(~dated).withColumn("reason", F.lit("bad_date"))
         staging = warehouse.staging.rows
-        rows = _with_staging_ids(
-            items.where(dated), extent, highest_id(staging.read(), "staging_id")
-        ).withColumns(
+        numbered = _with_staging_ids(items.where(dated), extent, staging.last_id("staging_id"))
+        rows = numbered.withColumns(
             {"load_timestamp": wall_clock(loaded_at or utc_now()), "processed": F.lit(False)}
         )
         faulty = faulty_responses(checked)

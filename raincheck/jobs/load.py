@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.operators.keys import highest_id, new_rows, with_serial_ids
+from raincheck.operators.keys import new_rows, with_serial_ids
 from raincheck.plans import dimensions
 from raincheck.plans.staging import USABLE, check_rows, first_writes, usable
+from raincheck.plans.star import Star
 from raincheck.runtime.scratch import materialize_with
 from raincheck.runtime.session import run_together
 from raincheck.schemas import FACTS, TableSpec
@@ -31,6 +32,10 @@ STAGING_REJECTS = TableSpec(
 )
 COMPACTED_FACTS = FACTS.with_columns("merged BIGINT")
 
+# The most keys, of at most 16 bytes each, that a load broadcasts to narrow the stored facts.
+MAX_BROADCAST_KEYS = 2_000_000
+_MINUTES_PER_DAY = 24 * 60
+
 
 class Loaded(NamedTuple):
     """The facts that a run inserted, and the staging rows that it read."""
@@ -77,25 +82,41 @@ def load_rows(
         dimensions.new_categories(checked, before.categories),
     )
     these = Span("staging_id", batch["first_id"], batch["last_id"])
-    same_days, *_ = run_together(
+    stored, *_ = run_together(
         warehouse.spark,
         [
-            partial(before.on_dates, F.unix_date("base_date").isin(batch["days"])),
+            partial(_stored_nearby, before, checked, batch["read"], batch["days"]),
             partial(store_rejects, checked, warehouse, these),
             *(partial(extend_dimension, *pair) for pair in zip(warehouse.dimensions, additions)),
         ],
     )
 
-    fresh = new_rows(first_writes(usable(checked)), same_days.readings(), OBSERVATION)
+    fresh = new_rows(first_writes(usable(checked)), stored, OBSERVATION)
     facts = warehouse.facts.append(warehouse.star().with_ids(fresh))
     log.info("loaded %d staging rows, of which %d were rejected", batch["read"], batch["rejected"])
     return Loaded(facts, batch["read"], batch["rejected"], batch["last_id"])
 
 
+def _stored_nearby(star: Star, checked: DataFrame, rows: int, days: list[int]) -> DataFrame:
+    """The stored readings that a batch of `rows` rows on the given epoch `days` could repeat.
+
+    A few late rows must not make a load shuffle whole days of facts. So those are narrowed in the
+    scan to the batch's cells and times or, for a batch too large for that, to its times.
+    """
+    readings = star.on_dates(F.unix_date("base_date").isin(days)).readings()
+    if rows <= MAX_BROADCAST_KEYS:
+        key = ["observed_at", *CELL]
+    elif len(days) * _MINUTES_PER_DAY <= MAX_BROADCAST_KEYS:
+        key = ["observed_at"]
+    else:
+        return readings
+    return readings.join(F.broadcast(checked.select(*key).distinct()), key, "left_semi")
+
+
 def extend_dimension(table: Table, rows: DataFrame) -> None:
     """Append `rows`, if there are any, under the next free ids in the order of their key."""
     id_column, *attributes = table.spec.columns
-    numbered = with_serial_ids(rows, id_column, attributes, highest_id(table.read(), id_column))
+    numbered = with_serial_ids(rows, id_column, attributes, table.last_id(id_column))
     if not numbered.isEmpty():
         table.append(numbered)
 

@@ -46,7 +46,7 @@ def retrain_weekly(
         data = prepare(features.where(F.col("timestamp") < wall_clock(cutoff)))
         if not data.summary.train_rows:
             return None
-        return train_and_save(run_id(cutoff), data, params, registry)
+        return train_and_save(run_id(cutoff), data, params, registry, ALL_CITIES)
 
     due = [
         cutoff

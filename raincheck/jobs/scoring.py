@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.errors import ModelError
+from raincheck.models.city_forests import apply_trees
 from raincheck.models.registry import ALL_CITIES, Registry
+from raincheck.operators.keys import rows_matching
 from raincheck.plans import lifecycle, requests
 from raincheck.plans.lifecycle import PROD
 from raincheck.runtime.scratch import cached, materialize, materialize_with
@@ -90,20 +92,20 @@ def score_with_alias(
 def score_by_city(features: DataFrame, registry: Registry, alias: str = PROD) -> DataFrame:
     """Add `y_pred` and `version` from each row's own city's model; nulls for a city without one.
 
-    Cities that were trained together share an artifact, so only the few artifacts are listed.
+    Cities that were trained together share an artifact, so there is one artifact per training
+    job, not per city. The trees in service are gathered from them and applied in one pass.
     """
     stages = lifecycle.model_stages(registry.log.read().where(F.col("city") != ALL_CITIES))
     holders = materialize(
         stages.where(F.col("alias") == alias).select("city", "version", "artifact_uri")
     )
-    uris = sorted(uri for (uri,) in holders.select("artifact_uri").distinct().collect())
+    uris = [uri for (uri,) in holders.select("artifact_uri").distinct().collect()]
     if not uris:
         raise ModelError(f"no city has a model with the alias {alias!r}")
 
-    def served_by(uri: str) -> DataFrame:
-        cities = holders.where(F.col("artifact_uri") == uri).drop("artifact_uri")
-        return registry.load_artifact(uri).predict(features.join(cities, "city"))
+    def in_service(uri: str) -> DataFrame:
+        cities = holders.where(F.col("artifact_uri") == uri)
+        return rows_matching(registry.load_artifact(uri).trees, cities, ["city"])
 
-    unserved = features.join(holders, "city", "left_anti")
-    scored = reduce(DataFrame.unionByName, map(served_by, uris))
-    return scored.unionByName(unserved, allowMissingColumns=True)
+    scored = apply_trees(features, reduce(DataFrame.union, map(in_service, uris)))
+    return scored.join(holders.drop("artifact_uri"), "city", "left")

@@ -7,7 +7,6 @@ import json
 import logging
 from datetime import datetime
 from fractions import Fraction
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from raincheck.errors import EmptyInputError, ModelError
 from raincheck.functions.clock import wall_clock
 from raincheck.functions.numeric import rmse
+from raincheck.models.city_forests import CityForests
 from raincheck.models.forest import Forest, ForestParams
-from raincheck.models.registry import Registry, params_column
+from raincheck.models.registry import ALL_CITIES, Model, Registry, params_column
 from raincheck.plans import training_set
 from raincheck.plans.lifecycle import MAX_RMSE, MODEL_FOLDER
 from raincheck.plans.training_set import TEST, TEST_SHARE, TRAIN, in_split, is_complete
@@ -76,7 +76,7 @@ class Run(NamedTuple):
 
     run_id: str
     summary: Summary
-    forest: Forest
+    forest: Model
     artifact_uri: str
     predictions: DataFrame
     rmse: float
@@ -90,10 +90,14 @@ def count_incomplete(features: DataFrame) -> int:
     """The rows that training has to drop. Empty input or a missing column is an error."""
     require_columns(features, FEATURES.columns)
     total, incomplete = features.agg(F.count("*"), F.count_if(~is_complete())).first()
+    _report_incomplete(incomplete, total)
+    return incomplete
+
+
+def _report_incomplete(incomplete: int, total: int) -> None:
     if not total:
         raise EmptyInputError("there are no feature rows")
     log.info("%d of %d feature rows are incomplete", incomplete, total)
-    return incomplete
 
 
 def prepare(features: DataFrame, test_share: Fraction = TEST_SHARE) -> TrainingData:
@@ -111,17 +115,18 @@ def prepare(features: DataFrame, test_share: Fraction = TEST_SHARE) -> TrainingD
         content = F.bit_xor(F.xxhash64("split", *FEATURES.columns))
         return materialize_with(split, fingerprint=content, **training_set.split_summary())
 
-    dropped, (split, totals) = run_together(
-        features.sparkSession, [partial(count_incomplete, rows), store_split]
-    )
+    total, (split, totals) = run_together(features.sparkSession, [rows.count, store_split])
+    dropped = total - totals["train_rows"] - totals["test_rows"]
+    _report_incomplete(dropped, total)
     fingerprint = totals.pop("fingerprint")
     return TrainingData(split, Summary(dropped_rows=dropped, **totals), fingerprint)
 
 
-def fit(data: TrainingData, params: ForestParams) -> Forest:
+def fit(data: TrainingData, params: ForestParams, name: str = ALL_CITIES) -> Model:
+    """Fit the model of all cities, or the own model of the city `name`, to the training rows."""
     if not data.summary.train_rows:
         raise EmptyInputError("there are no complete rows to train on")
-    return Forest.fit(data.train, params)
+    return (Forest if name == ALL_CITIES else CityForests).fit(data.train, params)
 
 
 def train_and_register(
@@ -141,24 +146,24 @@ def train_and_register(
     if registry.has_recorded(run_id):
         uri = registry.artifact_of(run_id)
         return _verified_run(run_id, data, registry.load_artifact(uri), uri, registry)
-    run = train_and_save(run_id, data, params, registry)
+    run = train_and_save(run_id, data, params, registry, name)
     record_run(run, name, registry, promote)
     return run
 
 
 def train_and_save(
-    run_id: str, data: TrainingData, params: ForestParams, registry: Registry
+    run_id: str, data: TrainingData, params: ForestParams, registry: Registry, name: str
 ) -> Run:
     """Fit a model and save it with its importances. The log does not know of it yet."""
     spark, uri = registry.spark, registry.new_artifact_uri(run_id)
-    forest = fit(data, params)
+    forest = fit(data, params, name)
     forest.save(spark, f"{uri}/{MODEL_FOLDER}")
     files.write_text(spark, f"{uri}/{IMPORTANCES_FILE}", json.dumps(forest.importances))
     return _verified_run(run_id, data, forest, uri, registry)
 
 
 def _verified_run(
-    run_id: str, data: TrainingData, forest: Forest, uri: str, registry: Registry
+    run_id: str, data: TrainingData, forest: Model, uri: str, registry: Registry
 ) -> Run:
     """Measure `forest` on the holdout rows, on which the model saved in `uri` must agree."""
     scored = registry.load_artifact(uri).predict(forest.predict(data.holdout), "reloaded")

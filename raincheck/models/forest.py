@@ -1,13 +1,11 @@
-"""The delay model: a random regression forest on the log-scaled delay, trained by MLlib."""
+"""The model of all cities: a random regression forest on the log-scaled delay, trained by MLlib."""
 
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +14,17 @@ from pyspark.sql import functions as F
 from raincheck.errors import ModelError
 from raincheck.functions.numeric import all_finite
 from raincheck.runtime import files
-from raincheck.runtime.session import run_together
 from raincheck.sources.dataset import spread
 from raincheck.weather import LABEL, LOG_LABEL, PREDICTORS
 
-# MLlib serializes all trees of a fit in one thread at every level, which dominates the time for
-# a large forest. Trees are independent, so such a forest is grown as concurrent fits of this size.
-TREES_PER_GROVE = 96
-
-_VECTOR = "_predictors"
+_VECTOR, _PREDICTION = "_predictors", "_log_delay"
 
 
 @dataclass(frozen=True)
 class ForestParams:
     """Forest settings. The defaults are the tuned ones for a single city's model.
 
-    MLlib has no `min_samples_split`; only the per-city forests grown within tasks apply it.
+    MLlib has no `min_samples_split`; only trees that are grown within tasks apply it.
     """
 
     n_estimators: int = 339
@@ -56,100 +49,66 @@ def read_manifest(spark: SparkSession, folder: str) -> dict:
     return manifest
 
 
-def write_manifest(spark: SparkSession, folder: str, kind: str, **details: object) -> None:
-    manifest = {"kind": kind, "predictors": PREDICTORS, **details}
-    files.write_text(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=2))
-
-
-class _Grove(RandomForestRegressionModel):
-    """An MLlib forest without Python objects for its trees.
-
-    PySpark makes those as soon as it wraps a forest, at some ninety calls into the JVM per tree.
-    """
+def saved_params(spark: SparkSession, folder: str, kind: str) -> ForestParams:
+    """The settings of the model in `folder`, which must be of the given `kind`."""
+    manifest = read_manifest(spark, folder)
+    if manifest["kind"] != kind:
+        raise ModelError(f"the model in {folder} is of the kind {manifest['kind']}, not {kind}")
+    return ForestParams(**manifest["params"])
 
-    trees = None
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> _Grove:
-        regression = spark._jvm.org.apache.spark.ml.regression
-        grove = cls(regression.RandomForestRegressionModel.load(folder))
-        grove._transfer_params_from_java()
-        return grove
-
-
-class _GroveRegressor(RandomForestRegressor):
-    def _create_model(self, java_model) -> _Grove:
-        return _Grove(java_model)
+def write_manifest(spark: SparkSession, folder: str, kind: str, params: ForestParams) -> None:
+    manifest = {"kind": kind, "predictors": PREDICTORS, "params": asdict(params)}
+    files.write_text(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=2))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest, made of one or more MLlib forests whose trees all count equally."""
+    """One forest for rows of any city. It is sent to every task, so scoring needs no shuffle."""
 
     KIND = "random_forest"
 
     params: ForestParams
-    groves: tuple[_Grove, ...]
+    model: RandomForestRegressionModel
 
     @classmethod
     def fit(cls, rows: DataFrame, params: ForestParams) -> Forest:
-        """Train on complete feature rows, which should be read from files."""
-        count = math.ceil(params.n_estimators / TREES_PER_GROVE)
-        if count == 1:
-            rows = spread(rows, "timestamp")
+        """Train on any number of complete feature rows, which should be read from files."""
         # Bootstrap samples go by position, so a recomputed partition must come in the same order.
-        ordered = rows.sortWithinPartitions("city", "timestamp")
+        ordered = spread(rows, "timestamp").sortWithinPartitions("city", "timestamp")
         examples = _assemble(ordered).select(_VECTOR, F.log1p(LABEL).alias(LOG_LABEL))
-
-        def grow(grove: int) -> _Grove:
-            return _GroveRegressor(
-                featuresCol=_VECTOR,
-                labelCol=LOG_LABEL,
-                predictionCol=f"_grove{grove}",
-                numTrees=len(range(grove, params.n_estimators, count)),
-                maxDepth=params.max_depth,
-                minInstancesPerNode=params.min_samples_leaf,
-                featureSubsetStrategy=str(params.max_features),
-                seed=params.random_state + (grove << 32),
-                cacheNodeIds=True,
-            ).fit(examples)
-
-        groves = run_together(rows.sparkSession, (partial(grow, n) for n in range(count)))
-        return cls(params, tuple(groves))
+        regressor = RandomForestRegressor(
+            featuresCol=_VECTOR,
+            labelCol=LOG_LABEL,
+            predictionCol=_PREDICTION,
+            numTrees=params.n_estimators,
+            maxDepth=params.max_depth,
+            minInstancesPerNode=params.min_samples_leaf,
+            featureSubsetStrategy=str(params.max_features),
+            seed=params.random_state,
+            cacheNodeIds=True,
+        )
+        return cls(params, regressor.fit(examples))
 
     def predict(self, rows: DataFrame, output: str = "y_pred") -> DataFrame:
         """Add the predicted delay in hours; null where a predictor is not finite."""
-        scored = _assemble(rows)
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        parts = [grove.getPredictionCol() for grove in self.groves]
-        mean = sum(F.col(part) * share for part, share in zip(parts, self._shares()))
-        hours = F.when(all_finite(PREDICTORS), F.expm1(mean))
-        return scored.withColumn(output, hours).drop(_VECTOR, *parts)
+        hours = F.when(all_finite(PREDICTORS), F.expm1(_PREDICTION))
+        scored = self.model.transform(_assemble(rows))
+        return scored.withColumn(output, hours).drop(_VECTOR, _PREDICTION)
 
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the reduction in squared error, averaged over the trees."""
-        vectors = [grove.featureImportances.toArray() for grove in self.groves]
-        return dict(zip(PREDICTORS, np.average(vectors, axis=0, weights=self._shares()).tolist()))
+        return dict(zip(PREDICTORS, self.model.featureImportances.toArray().tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        saves = (partial(g.save, f"{folder}/grove{n}") for n, g in enumerate(self.groves))
-        run_together(spark, saves)
-        details = {"groves": len(self.groves), "params": asdict(self.params)}
-        write_manifest(spark, folder, self.KIND, **details)
+        self.model.save(f"{folder}/forest")
+        write_manifest(spark, folder, self.KIND, self.params)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
-        manifest = read_manifest(spark, folder)
-        if manifest["kind"] != cls.KIND:
-            raise ModelError(f"the model in {folder} is not a regression forest")
-        paths = (f"{folder}/grove{n}" for n in range(manifest["groves"]))
-        groves = run_together(spark, (partial(_Grove.from_folder, spark, p) for p in paths))
-        return cls(ForestParams(**manifest["params"]), tuple(groves))
-
-    def _shares(self) -> list[float]:
-        return [grove.getNumTrees / self.params.n_estimators for grove in self.groves]
+        params = saved_params(spark, folder, cls.KIND)
+        return cls(params, RandomForestRegressionModel.load(f"{folder}/forest"))
 
 
 def _assemble(rows: DataFrame) -> DataFrame:

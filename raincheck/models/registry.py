@@ -26,6 +26,8 @@ from raincheck.sources.table import Table
 # The name of the model that is trained on, and serves, every city.
 ALL_CITIES = "*"
 
+Model = Forest | CityForests
+
 RUN_LOG = TRACKING_LOG.with_columns(
     """train_rows BIGINT, test_rows BIGINT, dropped_rows BIGINT, baseline_rmse DOUBLE,
        cutoff TIMESTAMP_NTZ, importances MAP<STRING, DOUBLE>, error STRING"""
@@ -93,10 +95,10 @@ class Registry:
             raise ModelError(f"no version of the model {name!r} has the alias {alias!r}")
         return holder
 
-    def load(self, name: str, alias: str = PROD) -> Forest | CityForests:
+    def load(self, name: str, alias: str = PROD) -> Model:
         return self.load_artifact(self.resolve(name, alias).artifact_uri)
 
-    def _load_artifact(self, artifact_uri: str) -> Forest | CityForests:
+    def _load_artifact(self, artifact_uri: str) -> Model:
         folder = f"{artifact_uri}/{MODEL_FOLDER}"
         per_city = read_manifest(self.spark, folder)["kind"] == CityForests.KIND
         return (CityForests if per_city else Forest).load(self.spark, folder)

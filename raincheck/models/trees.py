@@ -1,12 +1,12 @@
-"""Growing and applying one small forest inside a task.
+"""Growing and applying a few regression trees inside a task.
 
-MLlib spends several Spark jobs on each model, which suits one large model but not thousands of
-small ones. Here all trees of a forest grow together, one level at a time, as array operations.
+The trees grow together, one level at a time, as array operations.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,24 +15,32 @@ from pyspark import cloudpickle
 # This module's code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A smaller drop in squared error than this is rounding noise.
+_MIN_GAIN = 1e-12
+
 
 class Trees(NamedTuple):
-    """All nodes of a forest. A node's children are `left` and `left + 1`; a leaf has `left` -1."""
+    """The nodes of several trees. A row goes `right` if above the threshold; a leaf's `left` is -1.
+
+    `gain` is the drop in squared error that a node's split brings, as a share of its tree's.
+    """
 
     roots: np.ndarray
     predictor: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
+    right: np.ndarray
     value: np.ndarray
+    gain: np.ndarray
 
 
-def predict(trees: Trees, x: np.ndarray) -> np.ndarray:
-    """The mean over the trees of the leaf that each row of `x` falls into."""
+def leaf_sums(trees: Trees, x: np.ndarray) -> np.ndarray:
+    """For each row of `x`, the sum over the trees of the leaf that it falls into."""
     node = np.tile(trees.roots, (len(x), 1))
     while (inner := trees.left[node] >= 0).any():
-        right = np.take_along_axis(x, trees.predictor[node], axis=1) > trees.threshold[node]
-        node = np.where(inner, trees.left[node] + right, node)
-    return trees.value[node].mean(axis=1)
+        above = np.take_along_axis(x, trees.predictor[node], axis=1) > trees.threshold[node]
+        node = np.where(inner, np.where(above, trees.right[node], trees.left[node]), node)
+    return trees.value[node].sum(axis=1)
 
 
 def grow(
@@ -42,16 +50,18 @@ def grow(
     max_depth: int,
     min_samples_split: int,
     min_samples_leaf: int,
-    random_state: int,
+    random_state: int | Sequence[int],
     max_features: int,
 ) -> Trees:
     """Fit regression trees to bootstrap samples, trying `max_features` predictors per split."""
     random = np.random.default_rng(random_state)
     ranks = x.argsort(axis=0, kind="stable").argsort(axis=0)
+    # Each sample is a `row` of x in a `node` of the present level; each node belongs to a `tree`.
     row = random.integers(len(x), size=n_estimators * len(x))
-    node = np.repeat(np.arange(n_estimators), len(x))
-    width, first_id, levels = n_estimators, 0, []
-    while width:
+    tree = np.arange(n_estimators)
+    node = np.repeat(tree, len(x))
+    next_id, levels = 0, []
+    while width := len(tree):
         size = np.bincount(node, minlength=width)
         mean = np.bincount(node, y[row], width) / size
         gain, predictor, threshold = np.zeros(width), np.zeros(width, int), np.zeros(width)
@@ -59,20 +69,22 @@ def grow(
             residual = y[row] - mean[node]
             for tried in random.random((width, x.shape[1])).argsort(axis=1).T[:max_features]:
                 order = np.argsort(node * len(x) + ranks[row, tried[node]])
-                values = x[row, tried[node]][order]
-                samples = node[order], values, residual[order]
+                samples = node[order], x[row, tried[node]][order], residual[order]
                 found, cut = _best_cuts(*samples, size, min_samples_leaf)
                 better = found > gain
                 gain[better], predictor[better] = found[better], tried[better]
                 threshold[better] = cut[better]
-        splits = (gain > 1e-12) & (size >= min_samples_split)
+        splits = (gain > _MIN_GAIN) & (size >= min_samples_split)
         child = 2 * (splits.cumsum() - 1)
-        first_id += width
-        levels.append((predictor, threshold, np.where(splits, first_id + child, -1), mean))
+        next_id += width
+        left = np.where(splits, next_id + child, -1)
+        levels.append((predictor, threshold, left, left + 1, mean, gain * splits, tree))
         row, node = row[splits[node]], node[splits[node]]
         node = child[node] + (x[row, predictor[node]] > threshold[node])
-        width = 2 * int(splits.sum())
-    return Trees(np.arange(n_estimators), *map(np.concatenate, zip(*levels)))
+        tree = np.repeat(tree[splits], 2)
+    *nodes, gain, tree = map(np.concatenate, zip(*levels))
+    share = gain / np.maximum(np.bincount(tree, gain), _MIN_GAIN)[tree]
+    return Trees(np.arange(n_estimators), *nodes, share)
 
 
 def _best_cuts(

@@ -14,11 +14,33 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.clock import hour_start, hours_between, plus_hours
 from raincheck.operators.series import value_after, value_before, whole
+from raincheck.runtime.session import shuffle_partitions
 
 # Gaps are expanded this many hours at a time, so a stray date never builds one huge array.
 _CHUNK_HOURS = 10_000
 
 
+def count_off(rows: DataFrame, column: str, last: Column) -> DataFrame:
+    """Repeat each row with `column` running from 0 to the row's `last`."""
+    start = F.col("_start")
+    return (
+        rows.withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(_CHUNK_HOURS))))
+        .withColumn(column, F.explode(F.sequence(start, F.least(start + _CHUNK_HOURS - 1, last))))
+        .drop("_start")
+    )
+
+
+def every_hour(spans: DataFrame, first: Column, last: Column, time: str) -> DataFrame:
+    """Repeat each row for every hour from its `first` to its `last`, as the column `time`.
+
+    Spans are few and small, so Spark would put them in one task. They are dealt out over all
+    tasks before they grow.
+    """
+    dealt = spans.repartition(shuffle_partitions(spans.sparkSession))
+    hours = count_off(dealt, time, hours_between(first, last))
+    return hours.withColumn(time, plus_hours(first, F.col(time)))
+
+
 class HourlyGrid:
     """Operators for series that are told apart by `key` and have their hour in `time`."""
 
@@ -40,21 +62,13 @@ class HourlyGrid:
 
     def densify(self, hours: DataFrame) -> DataFrame:
         """Add a row of nulls for every hour that a series skips, however long the gap."""
-        time, gap, step = F.col(self.time), F.col("_gap"), F.col("_step")
-        skipped = hours_between(time, F.lead(time).over(self.ordered)) - 1
-        chunk = F.col("_chunk")
+        time, step = F.col(self.time), F.col("_step")
+        skipped = F.zeroifnull(hours_between(time, F.lead(time).over(self.ordered)) - 1)
         values = [c for c in hours.columns if c not in (*self.key, self.time)]
-        return (
-            hours.withColumn("_gap", F.coalesce(skipped, F.lit(0)))
-            .withColumn("_chunk", F.explode(F.sequence(F.lit(0), gap, F.lit(_CHUNK_HOURS))))
-            .withColumn(
-                "_step", F.explode(F.sequence(chunk, F.least(chunk + _CHUNK_HOURS - 1, gap)))
-            )
-            .select(
-                *self.key,
-                plus_hours(time, step).alias(self.time),
-                *(F.when(step == 0, F.col(c)).alias(c) for c in values),
-            )
+        return count_off(hours.withColumn("_skipped", skipped), "_step", F.col("_skipped")).select(
+            *self.key,
+            plus_hours(time, step).alias(self.time),
+            *(F.when(step == 0, F.col(c)).alias(c) for c in values),
         )
 
     def carried(self, column: str) -> Column:

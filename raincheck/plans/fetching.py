@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions import clock
+from raincheck.operators.grid import every_hour
 from raincheck.plans.responses import HTTP_OK, parse_responses
 from raincheck.sources.provider import RetryPolicy
 from raincheck.weather import CELL, SCHEDULE_MINUTE
@@ -28,16 +29,9 @@ def requested_hours(responses: DataFrame) -> HourSpan:
 
 
 def cell_hours(sites: DataFrame, span: HourSpan) -> DataFrame:
-    """Every listed cell once for each `local_hour` of the span, generated where the cell lies."""
-    first, last = clock.wall_clock(span.first), clock.wall_clock(span.last)
-    steps = F.sequence(F.lit(0), clock.hours_between(first, last))
-    return (
-        sites.select(*CELL)
-        .dropna()
-        .distinct()
-        .withColumn("step", F.explode(steps))
-        .select(*CELL, clock.plus_hours(first, F.col("step")).alias("local_hour"))
-    )
+    """Every listed cell once for each `local_hour` of the span."""
+    cells = sites.select(*CELL).dropna().distinct()
+    return every_hour(cells, *map(clock.wall_clock, span), "local_hour")
 
 
 def request_grid(sites: DataFrame, span: HourSpan) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.calendar import calendar_columns, flag_number
 from raincheck.functions.clock import hour_start
 from raincheck.functions.labels import DelayLabel
-from raincheck.operators.grid import HourlyGrid
+from raincheck.operators.grid import HourlyGrid, every_hour
 from raincheck.operators.pivot import pivot
 from raincheck.plans.dimensions import with_holiday_flag
 from raincheck.weather import CELL, KNOWN_CODES, LABEL, MEASURE_COLUMNS
@@ -120,13 +120,13 @@ def label_readings(readings: DataFrame, label: DelayLabel = DelayLabel()) -> Dat
 
 def calendar_grid(readings: DataFrame, holidays: DataFrame) -> DataFrame:
     """Calendar features for every hour of each city's span, from the hour itself."""
-    ends = F.array(hour_start(F.min("observed_at")), hour_start(F.max("observed_at")))
     spans = (
         readings.where(F.col("city").isNotNull())
         .groupBy("city")
-        .agg(F.explode(F.array_distinct(ends)).alias("timestamp"))
+        .agg(hour_start(F.min("observed_at")).alias("first"), F.max("observed_at").alias("last"))
     )
-    grid = with_holiday_flag(CITY_GRID.densify(spans), holidays, "timestamp")
+    hours = every_hour(spans, F.col("first"), F.col("last"), "timestamp")
+    grid = with_holiday_flag(hours, holidays, "timestamp")
     calendar = calendar_columns(F.col("timestamp"))
     weekday = calendar.pop("day_of_week_encoded")
     return grid.select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from raincheck.operators.keys import last_per_key, new_rows
+from raincheck.operators.keys import highest_id, last_per_key, new_rows
 from raincheck.runtime.files import finished_folders
 from raincheck.schemas import TableSpec
 from raincheck.sources.dataset import empty_table, read_table
@@ -83,6 +83,15 @@ class Table:
             rows = rows.unionByName(self._scan(batches, within)) if batches else rows
         return within.select(rows) if within else rows
 
+    def last_id(self, column: str) -> int:
+        """The greatest value of an id that grows from write to write, or 0 without rows.
+
+        Only the newest write is read, unless that was empty.
+        """
+        newest = self._batches()[-1:]
+        found = highest_id(self._scan(newest), column) if newest else 0
+        return found or highest_id(self.read(), column)
+
     def version(self) -> int:
         """The number of completed writes."""
         return max((batch.number for batch in self._batches()), default=0)

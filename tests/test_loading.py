@@ -102,6 +102,15 @@ def test_the_first_write_wins_within_and_across_loads(spark, warehouse):
     assert warehouse.staging.pending().isEmpty()
 
 
+@pytest.mark.parametrize("limit", [0, 1440], ids=["whole days", "by time"])
+def test_a_large_batch_still_finds_the_stored_facts(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(load, "MAX_BROADCAST_KEYS", limit)
+    cells = [staged(n, nx=n) for n in range(1, 1501)]
+    for batch, inserted in ((cells[:1000], 1000), (cells, 500)):
+        outcome = load.load_rows(frame(spark, schemas.STAGING, batch), warehouse, *lookups(spark))
+        assert outcome.facts.count() == inserted
+
+
 def test_a_load_succeeds_with_nothing_pending_or_nothing_usable(spark, warehouse):
     assert load.load_pending(warehouse, *lookups(spark)).rows == 0
     stage(warehouse, [staged(1, base_date=None, base_time=None)])

@@ -17,7 +17,7 @@ from tests.builders import at
 SHUFFLES = {
     star_queries.star_join_measurements: 0,
     star_queries.approx_measure_quantiles: 1,
-    ingestion.request_grid: 1,
+    ingestion.request_grid: 2,
     ingestion.fetch_outcomes: 1,
     staging.staging_backlog: 1,
     series.pivot_measures: 3,

@@ -13,9 +13,9 @@ from raincheck.jobs import training
 from raincheck.jobs.city_training import train_per_city
 from raincheck.jobs.retraining import retrain_weekly
 from raincheck.jobs.scoring import score_by_city
-from raincheck.models import forest, trees
+from raincheck.models import city_forests, trees
 from raincheck.models.forecast import recursive_forecast
-from raincheck.models.forest import Forest, ForestParams
+from raincheck.models.forest import Forest, ForestParams, write_manifest
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans.lifecycle import STAGING
 from raincheck.plans.training_set import split_by_time
@@ -23,6 +23,7 @@ from raincheck.runtime import files
 from raincheck.schemas import FEATURES, TRACKING_LOG
 from raincheck.weather import PREDICTORS
 from tests.builders import at, feature_rows, frame, tuples
+from tests.comparison import assert_same_rows
 
 SMALL = ForestParams(n_estimators=6, max_depth=4, max_features=8)
 
@@ -89,22 +90,33 @@ def test_test_rows_do_not_influence_the_model(spark):
     assert one.importances == pytest.approx(other.importances)
 
 
-def test_a_forest_of_several_groves_is_the_mean_of_its_trees(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(forest, "TREES_PER_GROVE", 2)
+def test_a_city_gets_all_its_trees_however_they_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(city_forests, "TREES_PER_TASK", 5)
+    monkeypatch.setattr(city_forests, "SAMPLES_AT_ONCE", 80)
     data = prepared(spark, feature_rows("Aster", 50))
-    training.fit(data, replace(SMALL, n_estimators=5)).save(spark, str(tmp_path / "model"))
-    model = Forest.load(spark, str(tmp_path / "model"))
-    sizes = [grove.getNumTrees for grove in model.groves]
-    assert sizes == [2, 2, 1]
+    model = training.fit(data, replace(SMALL, n_estimators=11), "Aster")
+    parts = tuples(model.trees, "first_tree", "roots", "value")
+    sizes = {first: len(roots) for first, roots, _ in parts}
+    assert sizes == {0: 2, 2: 2, 4: 1, 5: 2, 7: 2, 9: 1, 10: 1}
+    assert len({values[root] for _, roots, values in parts for root in roots}) == 11
+    shares = model.importances
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["pty"] + shares["rn1"] + shares["t1h"] > 0.7
 
-    def log_predictions(part: Forest) -> np.ndarray:
-        return np.log1p([y for _, y in tuples(part.predict(data.holdout), "timestamp", "y_pred")])
 
-    parts = [Forest(replace(SMALL, n_estimators=n), (g,)) for n, g in zip(sizes, model.groves)]
-    mean = np.average([log_predictions(part) for part in parts], axis=0, weights=sizes)
-    assert log_predictions(model) == pytest.approx(mean)
-    with pytest.raises(ModelError):
-        Forest.load(spark, str(tmp_path / "nothing"))
+def test_a_large_citys_trees_predict_as_mllib_does(spark, rows_per_key):
+    data = prepared(spark, feature_rows("Hub", 200))
+    rows_per_key(15)
+    as_table, as_object = (training.fit(data, SMALL, name) for name in ("Hub", ALL_CITIES))
+    assert_same_rows(as_table.predict(data.holdout), as_object.predict(data.holdout))
+    assert as_table.importances == pytest.approx(as_object.importances, abs=1e-6)
+
+
+def test_a_missing_model_or_one_of_another_kind_is_refused(spark, tmp_path):
+    write_manifest(spark, str(tmp_path / "cities"), city_forests.CityForests.KIND, SMALL)
+    for folder in ("cities", "nothing"):
+        with pytest.raises(ModelError):
+            Forest.load(spark, str(tmp_path / folder))
 
 
 def test_weekly_retraining_resumes_and_keeps_production_when_a_run_fails(spark, registry):
@@ -121,8 +133,11 @@ def test_weekly_retraining_resumes_and_keeps_production_when_a_run_fails(spark,
     assert registry.resolve(ALL_CITIES, "archived").artifact_uri == early.artifact_uri
 
 
-def test_each_city_is_scored_by_its_own_model_however_large(spark, registry, rows_per_key):
+def test_each_city_is_scored_by_its_own_model_however_large(
+    spark, registry, rows_per_key, monkeypatch
+):
     rows_per_key(100)
+    monkeypatch.setattr(city_forests, "NODES_AT_ONCE", 128)
     delays = {"Calm": 0.0, "Slow": 2.0}
     rows = [{**r, "delay_hours": delay} for c, delay in delays.items() for r in feature_rows(c, 30)]
     rows += feature_rows("Hub", 200) + feature_rows("Wild", 40, noise=9) + feature_rows("Lone", 1)
@@ -181,4 +196,4 @@ def test_a_tree_grown_in_a_task_equals_an_exhaustive_search(seed):
     params = ForestParams(n_estimators=1, max_depth=4, max_features=x.shape[1], random_state=seed)
     drawn = np.random.default_rng(seed).integers(60, size=60)
     expected = _best_tree(x[drawn], y[drawn], params.max_depth, params.min_samples_split)
-    assert trees.predict(trees.grow(x, y, **asdict(params)), x[drawn]) == pytest.approx(expected)
+    assert trees.leaf_sums(trees.grow(x, y, **asdict(params)), x[drawn]) == pytest.approx(expected)
