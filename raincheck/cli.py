@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-Every command can be run again after a failure. Exit status 1 means that the job refused its
-input or that a model failed the error gate.
+Every job can be run again after a failure; `report` and `predict` need a new output folder. Exit
+status 1 means that the job refused its input or that a model failed the error gate.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from raincheck.jobs.retraining import retrain_weekly
 from raincheck.jobs.setup import create_warehouse
 from raincheck.models.city_forests import PER_CITY
 from raincheck.models.forest import POOLED, ForestParams
-from raincheck.models.registry import ALL_CITIES, Registry
+from raincheck.models.registry import ALL_CITIES, Registry, rows_for
 from raincheck.plans.features import CONSISTENT, FeatureOptions
 from raincheck.runtime.scratch import scratch_scope
 from raincheck.runtime.session import build_session
@@ -64,6 +64,7 @@ OPTIONS = {
     "--on": dict(required=True, type=date.fromisoformat, help="date on which changes take effect"),
     "--consistent": dict(action="store_true", help="true calendar, fixed weekdays, noisy label"),
     "--model": dict(default=ALL_CITIES, help="a city; the model of all cities if absent"),
+    "--by-city": dict(action="store_true", help="use each city's own model instead of --model"),
     "--trees": dict(type=int, help="number of trees, instead of the preset"),
     "--depth": dict(type=int, help="greatest depth of a tree, instead of the preset"),
     "--promote": dict(action="store_true", help="move passing models to production at once"),
@@ -203,12 +204,10 @@ def _report(job: Context) -> None:
 @command("train", "--warehouse", "--registry", "--model", "--trees", "--depth", "--promote")
 def _train(job: Context) -> None:
     """Train, gate and register one model."""
-    rows, name, preset = job.warehouse.features.read(), job.args.model, POOLED
-    if name != ALL_CITIES:
-        rows, preset = rows.where(rows.city == name), ForestParams()
-    run = training.train_and_register(
-        training.prepare(rows), name, job.registry, job.forest(preset), job.args.promote
-    )
+    name = job.args.model
+    data = training.prepare(rows_for(job.warehouse.features.read(), name))
+    params = job.forest(POOLED if name == ALL_CITIES else ForestParams())
+    run = training.train_and_register(data, name, job.registry, params, job.args.promote)
     if not run.passed:
         raise ModelError(f"run {run.run_id} was not registered: its error is {run.rmse:.3f} hours")
 
@@ -234,11 +233,25 @@ def _promote(job: Context) -> None:
     log.info("version %d is in production: %s", holder.version, holder.artifact_uri)
 
 
-@command("score", "--requests", "--registry", "--model", "--output")
+@command("score", "--requests", "--registry", "--model", "--by-city", "--output")
 def _score(job: Context) -> None:
     """Answer captured requests with the production model."""
     captures = job.read(job.args.requests, schemas.SCORING_REQUESTS)
-    scoring.answer_requests(captures, job.registry, job.args.output, job.args.model)
+    if job.args.by_city:
+        scoring.answer_requests_by_city(captures, job.registry, job.args.output)
+    else:
+        scoring.answer_requests(captures, job.registry, job.args.output, job.args.model)
+
+
+@command("predict", "--warehouse", "--registry", "--model", "--by-city", "--output")
+def _predict(job: Context) -> None:
+    """Write the feature rows with the production model's predictions as Parquet."""
+    rows, name = job.warehouse.features.read(), job.args.model
+    if job.args.by_city:
+        scored = scoring.score_by_city(rows, job.registry)
+    else:
+        scored = scoring.score_with_alias(rows_for(rows, name), job.registry, name)
+    scored.write.parquet(job.args.output)
 
 
 @command("stream-ingest", "--landing", "--warehouse", "--progress", "--every")

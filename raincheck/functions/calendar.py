@@ -34,7 +34,7 @@ def cyclical(value: Column, period: int) -> tuple[Column, Column]:
 
 def flag_text(flag: Column) -> Column:
     """A boolean as the text TRUE or FALSE, as the date dimension stores it."""
-    return F.upper(flag.cast("string"))
+    return F.when(flag, "TRUE").when(~flag, "FALSE")
 
 
 def flag_number(text: Column) -> Column:

@@ -19,7 +19,8 @@ def parse_number(text: Column) -> Column:
 def parse_measurement(text: Column) -> Column:
     """A decimal number rounded half away from zero to decimal(10,2); null if none or too large."""
     # Rescaling 1e-999999999 as a decimal would stall a task, so tiny magnitudes are settled first.
-    vanishes = F.lower(text).contains("e") & (F.abs(text.try_cast("double")) < 0.001)
+    has_exponent = text.contains("e") | text.contains("E")
+    vanishes = has_exponent & (F.abs(text.try_cast("double")) < 0.001)
     digits = F.when(vanishes, "0").otherwise(text)
     return F.when(text.rlike(_DECIMAL_NUMBER), digits.try_cast("decimal(10,2)"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import ModelError
 from raincheck.models.city_forests import apply_trees
-from raincheck.models.registry import ALL_CITIES, Registry
+from raincheck.models.registry import ALL_CITIES, Registry, rows_for
 from raincheck.operators.keys import rows_matching
 from raincheck.plans import lifecycle, requests
 from raincheck.plans.lifecycle import PROD
@@ -32,6 +32,9 @@ REFUSED_REQUESTS = TableSpec(
        content_type STRING, body STRING""",
     key=("request_id",),
 )
+UNSERVED_REQUESTS = TableSpec(
+    "unserved_requests", "request_id BIGINT NOT NULL, city STRING", key=("request_id",)
+)
 UNSCORABLE_ROWS = TableSpec(
     "unscorable_rows",
     "request_id BIGINT NOT NULL, row_pos INT NOT NULL, reason STRING NOT NULL, sent ARRAY<STRING>",
@@ -64,11 +67,25 @@ def handle_requests(
 def answer_requests(
     captures: DataFrame, registry: Registry, output: str, name: str = ALL_CITIES
 ) -> DataFrame:
-    """Answer each request with the production model `name`, into tables under `output`."""
+    """Answer the requests to the production model `name`, into tables under `output`."""
     model = registry.load(name, PROD)
-    return handle_requests(
-        captures, output, lambda rows: write_responses(model.predict(rows), output)
-    )
+
+    def answer(rows: DataFrame) -> DataFrame:
+        return write_responses(model.predict(rows), output)
+
+    return handle_requests(rows_for(captures, name), output, answer)
+
+
+def answer_requests_by_city(captures: DataFrame, registry: Registry, output: str) -> DataFrame:
+    """Answer each request with its own city's production model, and list those that have none."""
+
+    def answer(rows: DataFrame) -> DataFrame:
+        scored, served = materialize(score_by_city(rows, registry)), F.col("version").isNotNull()
+        unserved = scored.where(~served).select(*UNSERVED_REQUESTS.columns).distinct()
+        Table(registry.spark, output, UNSERVED_REQUESTS).insert_missing(unserved)
+        return write_responses(scored.where(served), output)
+
+    return handle_requests(captures, output, answer)
 
 
 def write_responses(scored: DataFrame, output: str) -> DataFrame:

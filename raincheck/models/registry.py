@@ -34,6 +34,11 @@ RUN_LOG = TRACKING_LOG.with_columns(
 )
 
 
+def rows_for(rows: DataFrame, name: str) -> DataFrame:
+    """The feature rows or requests that concern the model `name`."""
+    return rows if name == ALL_CITIES else rows.where(F.col("city") == name)
+
+
 def params_column(params: ForestParams) -> Column:
     """Forest settings as the log's `params`."""
     return F.struct(*(F.lit(value).alias(name) for name, value in asdict(params).items()))
@@ -78,11 +83,13 @@ class Registry:
 
     def stages(self, name: str) -> DataFrame:
         """The versions of one model, with their runs, stages and aliases."""
-        return lifecycle.model_stages(self.log.read().where(F.col("city") == name))
+        return lifecycle.model_stages(self._events_of(name))
 
     def version_of(self, name: str, run_id: str) -> int | None:
         """The version of the model `name` that a run became, if it passed."""
-        return self.stages(name).where(F.col("run_id") == run_id).agg(F.max("version")).first()[0]
+        versions = lifecycle.model_versions(self._events_of(name))
+        found = versions.where(F.col("run_id") == run_id).select("version").first()
+        return found and found.version
 
     def artifact_of(self, run_id: str) -> str:
         """Where a recorded run's files are."""
@@ -98,6 +105,9 @@ class Registry:
     def load(self, name: str, alias: str = PROD) -> Model:
         return self.load_artifact(self.resolve(name, alias).artifact_uri)
 
+    def _events_of(self, name: str) -> DataFrame:
+        return self.log.read().where(F.col("city") == name)
+
     def _load_artifact(self, artifact_uri: str) -> Model:
         folder = f"{artifact_uri}/{MODEL_FOLDER}"
         per_city = read_manifest(self.spark, folder)["kind"] == CityForests.KIND

@@ -27,6 +27,8 @@ PREDICTIONS = TableSpec(
     key=("timestamp", "city"),
 )
 
+_ANSWER = ("request_id", "city", "time", "y_true", "y_pred")
+
 
 def serving_registry(spark: SparkSession, folder: str) -> Registry:
     """A new registry whose production model was fitted on all complete feature rows."""
@@ -62,7 +64,7 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request with the production model."""
     captures, output = read_table(spark, folder, SCORING_REQUESTS), scratch_folder(spark, "scoring")
     answers = scoring.answer_requests(captures, serving_registry(spark, folder), output)
-    return answers.select("request_id", "city", "time", "y_true", "y_pred")
+    return answers.select(*_ANSWER)
 
 
 def serving_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +92,22 @@ def score_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.append(scored.withColumn("same_as_trained", same))
 
 
+def _city_registry(spark: SparkSession, folder: str) -> Registry:
+    """A new registry in which every city that passes the gate has its own production model."""
+    registry = new_registry(spark)
+    train_per_city(training.prepare(stored_features(spark, folder)), registry, promote=True)
+    return registry
+
+
 def score_city_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and promote a model per city, then score every feature row with its city's own."""
-    features, registry = stored_features(spark, folder), new_registry(spark)
-    train_per_city(training.prepare(features), registry, promote=True)
-    scored = scoring.score_by_city(_with_truth(features), registry)
+    """Score every feature row with its own city's model; `y_pred` is null where there is none."""
+    registry = _city_registry(spark, folder)
+    scored = scoring.score_by_city(_with_truth(stored_features(spark, folder)), registry)
     return registry.table(PREDICTIONS).append(scored)
+
+
+def score_requests_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every request with the model of the city that it calls, if that city has one."""
+    captures, output = read_table(spark, folder, SCORING_REQUESTS), scratch_folder(spark, "scoring")
+    answers = scoring.answer_requests_by_city(captures, _city_registry(spark, folder), output)
+    return answers.select(*_ANSWER)

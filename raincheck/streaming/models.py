@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from raincheck.jobs.scoring import handle_requests
-from raincheck.models.registry import ALL_CITIES, Registry
+from raincheck.models.registry import ALL_CITIES, Registry, rows_for
 from raincheck.operators.keys import rows_matching
 from raincheck.plans import lifecycle
 from raincheck.schemas import TableSpec
@@ -60,4 +60,5 @@ def stream_predictions(
         scored = scored.withColumns({"y_true": F.col(LABEL), "version": F.lit(holder.version)})
         return predictions.insert_missing(scored, Span.of(rows, "request_id"))
 
-    return progress.start(captures, lambda batch, _: handle_requests(batch, output, answer))
+    calls = rows_for(captures, name)
+    return progress.start(calls, lambda batch, _: handle_requests(batch, output, answer))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.operators.series import MAX_ROWS_SETTING
 from raincheck.runtime.session import build_session
@@ -65,6 +66,24 @@ def dataset(spark, datasets, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, dataset) -> Iterator[Callable[[Callable], DataFrame]]:
+    """The result on `dataset` of a query that a test names in its `runs` mark.
+
+    Small queries spend their time planning, so those of a module's tests are run side by side.
+    """
+
+    def run(query: Callable) -> DataFrame:
+        return query(spark, dataset).checkpoint()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    marks = (mark for test in tests for mark in test.iter_markers("runs"))
+    queries = dict.fromkeys(query for mark in marks for query in mark.args[0])
+    with ThreadPoolExecutor(5) as pool:
+        futures = {query: pool.submit(run, query) for query in queries}
+        yield lambda query: futures[query].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

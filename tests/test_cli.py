@@ -75,6 +75,10 @@ def test_from_feature_rows_to_answers(spark, warehouse, tmp_path, run):
     assert answer["y_pred"] == pytest.approx(answer["y_true"], abs=0.5)
     assert answer["time"] == "2025-03-03 00:00:00"
 
+    assert run("predict", by_city=True, output=tmp_path / "predicted") == 0
+    predicted = spark.read.parquet(str(tmp_path / "predicted"))
+    assert tuples(predicted, "city", "version") == [("Aster", 1)] * 120 + [("Wild", None)] * 5
+
     assert run("retrain", at=at(9, 14, 59)) == 0
     assert Registry(spark, str(tmp_path / "registry")).stages(ALL_CITIES).isEmpty()
 

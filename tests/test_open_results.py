@@ -53,10 +53,11 @@ def held_out(predictions: pd.DataFrame, split: pd.DataFrame) -> pd.DataFrame:
     return paired
 
 
-def test_distinct_estimates_are_within_five_percent(spark, dataset):
+@pytest.mark.runs([staging.approx_distinct_observations])
+def test_distinct_estimates_are_within_five_percent(result_of, dataset):
     periods = run_sql(EXACT_DISTINCT_OBSERVATIONS, dataset).to_pylist()
     exact = {row["period"]: row for row in periods}
-    found = staging.approx_distinct_observations(spark, dataset).collect()
+    found = result_of(staging.approx_distinct_observations).collect()
     counts = {row["period"]: row["row_count"] for row in periods}
     assert {row.period: row.row_count for row in found} == counts
     for row in found:
@@ -64,10 +65,11 @@ def test_distinct_estimates_are_within_five_percent(spark, dataset):
             assert row[name] == pytest.approx(exact[row.period][name], rel=0.05, abs=2)
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, dataset):
+@pytest.mark.runs([warehouse.approx_measure_quantiles])
+def test_quantiles_are_values_of_nearly_the_right_rank(result_of, dataset):
     columns = run_sql(SORTED_DAILY_VALUES, dataset).to_pydict().values()
     days = {(code, day): values for code, day, values in zip(*columns)}
-    found = warehouse.approx_measure_quantiles(spark, dataset).collect()
+    found = result_of(warehouse.approx_measure_quantiles).collect()
     assert len(found) == 5 * len(days)
     for code, day, percent, count, value in found:
         values, wanted, slack = days[code, day], count * percent / 100, count / 1000 + 1
@@ -76,16 +78,18 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, dataset):
         assert lowest - slack <= wanted <= highest + slack
 
 
-def test_noisy_labels_stay_near_the_rule(spark, dataset):
-    labels = series.noisy_delay_labels(spark, dataset)
+@pytest.mark.runs([series.noisy_delay_labels])
+def test_noisy_labels_stay_near_the_rule(result_of, dataset):
+    labels = result_of(series.noisy_delay_labels)
     rule = f"SELECT city, observed_at, delay_hours AS base_delay FROM ({DELAY_LABELS})"
     assert_matches_sql(labels.drop("delay_hours"), rule, dataset)
     noise = labels.toPandas().eval("delay_hours - base_delay")
     assert 0.15 < noise.max() <= 0.2 and -0.2 <= noise.min() < -0.15
 
 
-def test_consistent_features_keep_the_weather_and_correct_the_calendar(spark, dataset):
-    built = features.backfill_consistent_features(spark, dataset)
+@pytest.mark.runs([features.backfill_consistent_features])
+def test_consistent_features_keep_the_weather_and_correct_the_calendar(result_of, dataset):
+    built = result_of(features.backfill_consistent_features)
     weather = ("timestamp", "city", *MODEL_MEASURES)
     usual = f"SELECT {', '.join(weather)} FROM ({BACKFILL_FEATURES})"
     assert_matches_sql(built.select(*weather), usual, dataset)
@@ -95,16 +99,18 @@ def test_consistent_features_keep_the_weather_and_correct_the_calendar(spark, da
     assert (rows["day_of_week_encoded"] == moments.day_name().map(sorted(WEEKDAYS).index)).all()
 
 
-def test_responses_hold_their_rows_in_request_order(spark, dataset):
-    answers = scoring.format_scoring_responses(spark, dataset)
+@pytest.mark.runs([scoring.format_scoring_responses])
+def test_responses_hold_their_rows_in_request_order(result_of, dataset):
+    answers = result_of(scoring.format_scoring_responses)
     assert_matches_sql(answers.drop("response"), RESPONSE_VALUES, dataset)
     for row in answers.collect():
         assert json.loads(row.response) == {key: row[key] for key in ("y_pred", "y_true", "time")}
 
 
-def test_the_hub_model_beats_the_mean_and_gets_the_next_version(spark, dataset, split):
+@pytest.mark.runs([training.train_and_register_model])
+def test_the_hub_model_beats_the_mean_and_gets_the_next_version(result_of, dataset, split):
     own = split[split["city"] == HUB]
-    rows = held_out(training.train_and_register_model(spark, dataset).toPandas(), own)
+    rows = held_out(result_of(training.train_and_register_model).toPandas(), own)
     run, trained = rows.iloc[0], own.loc[own["split"] == "train", "timestamp"]
     assert run["rmse"] == pytest.approx(rmse(rows["y_pred"], rows["y_true"]))
     assert run["passed"] and run["rmse"] < baseline(own)
@@ -115,14 +121,16 @@ def test_the_hub_model_beats_the_mean_and_gets_the_next_version(spark, dataset,
     assert run["version"] == len(run_sql(earlier, dataset)) + 1
 
 
-def test_the_pooled_model_clearly_beats_the_mean(spark, dataset, split):
-    rows = held_out(training.train_pooled_model(spark, dataset).toPandas(), split)
+@pytest.mark.runs([training.train_pooled_model])
+def test_the_pooled_model_clearly_beats_the_mean(result_of, dataset, split):
+    rows = held_out(result_of(training.train_pooled_model).toPandas(), split)
     assert rows["rmse"].unique() == pytest.approx([rmse(rows["y_pred"], rows["y_true"])])
     assert rows["rmse"][0] <= 0.8 * baseline(split) and (rows["y_pred"] >= 0).all()
 
 
-def test_the_weather_matters_more_than_the_calendar(spark, dataset):
-    ranked = training.feature_importances(spark, dataset).orderBy("place").collect()
+@pytest.mark.runs([training.feature_importances])
+def test_the_weather_matters_more_than_the_calendar(result_of, dataset):
+    ranked = result_of(training.feature_importances).orderBy("place").collect()
     assert [row.place for row in ranked] == list(range(1, 16))
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
     shares = pd.Series({row.feature: row.importance for row in ranked})
@@ -130,8 +138,9 @@ def test_the_weather_matters_more_than_the_calendar(spark, dataset):
     assert shares[["pty", "rn1", "t1h", "wsd"]].sum() > shares[list(CALENDAR_FEATURES)].sum()
 
 
-def test_city_models_beat_their_means_on_average(spark, dataset):
-    runs = training.train_city_models(spark, dataset)
+@pytest.mark.runs([training.train_city_models])
+def test_city_models_beat_their_means_on_average(result_of, dataset):
+    runs = result_of(training.train_city_models)
     sizes = f"""SELECT * EXCLUDE (persistence_rmse, mean_rmse), mean_rmse AS baseline_rmse
                 FROM ({BASELINE_RUN_SUMMARY}) WHERE train_rows > 0"""
     assert_matches_sql(runs.drop("rmse", "passed"), sizes, dataset)
@@ -140,8 +149,9 @@ def test_city_models_beat_their_means_on_average(spark, dataset):
     assert (errors["passed"] == (errors["rmse"] <= 0.5)).all()
 
 
-def test_weekly_runs_see_only_their_past(spark, dataset, split):
-    trail = training.continuous_training(spark, dataset).toPandas().sort_values("cutoff")
+@pytest.mark.runs([training.continuous_training])
+def test_weekly_runs_see_only_their_past(result_of, dataset, split):
+    trail = result_of(training.continuous_training).toPandas().sort_values("cutoff")
     weeks = sorted(split["timestamp"].dt.to_period("W").unique())
     assert list(trail["cutoff"]) == [(week + 1).start_time for week in weeks]
     for run in trail.itertuples():
@@ -154,8 +164,9 @@ def test_weekly_runs_see_only_their_past(spark, dataset, split):
     assert list(passing["alias"].dropna()) == list(passing["alias"][-2:]) == ["archived", "prod"]
 
 
-def test_tuning_validates_on_training_rows_and_marks_the_best(spark, dataset, split):
-    trials = training.tune_forest(spark, dataset).toPandas()
+@pytest.mark.runs([training.tune_forest])
+def test_tuning_validates_on_training_rows_and_marks_the_best(result_of, dataset, split):
+    trials = result_of(training.tune_forest).toPandas()
     sizes = split[split["split"] == "train"].groupby("city").size()
     validating = np.ceil(sizes / 5).sum()
     (best,) = trials[trials["best"]].itertuples()
@@ -171,8 +182,9 @@ def test_forecasts_stay_within_the_error_limit(spark, datasets):
     assert len(rows) > 100 and error < min(0.5, rmse(train["delay_hours"].mean(), rows["y_true"]))
 
 
-def test_the_reloaded_model_scores_every_row_with_finite_predictors(spark, dataset, split):
-    scored = scoring.score_feature_table(spark, dataset).toPandas()
+@pytest.mark.runs([scoring.score_feature_table])
+def test_the_reloaded_model_scores_every_row_with_finite_predictors(result_of, dataset, split):
+    scored = result_of(scoring.score_feature_table).toPandas()
     rows = scored.merge(run_sql("FROM feature_delays", dataset).to_pandas(), how="outer")
     assert len(rows) == len(scored)
     assert rows["same_as_trained"].all() and (rows["version"] == 1).all()
@@ -181,15 +193,30 @@ def test_the_reloaded_model_scores_every_row_with_finite_predictors(spark, datas
     assert rmse(tests["y_pred"], tests["y_true"]) < baseline(split)
 
 
-def test_cities_own_models_score_their_test_rows(spark, dataset, split):
-    tests = held_out(scoring.score_city_models(spark, dataset).toPandas(), split)
+@pytest.mark.runs([scoring.score_city_models])
+def test_cities_own_models_score_their_test_rows(result_of, dataset, split):
+    tests = held_out(result_of(scoring.score_city_models).toPandas(), split)
     served = tests[tests["version"] == 1]
     assert len(served) > 0.9 * len(tests)
     assert rmse(served["y_pred"], served["y_true"]) < baseline(split)
 
 
-def test_serving_errors_cover_every_scored_row_and_beat_persistence(spark, dataset):
-    days = scoring.serving_errors(spark, dataset)
+@pytest.mark.runs([scoring.score_requests_by_city])
+def test_cities_own_models_answer_their_requests(result_of, dataset, split):
+    answers = result_of(scoring.score_requests_by_city)
+    sent = run_sql(RESPONSE_VALUES, dataset).to_pandas()
+    rows = answers.toPandas().merge(sent, on=["request_id", "time"], suffixes=("", "_sent"))
+    assert len(rows) == answers.count() > 0.7 * len(sent)
+    predicted, actual, expected = (
+        np.concatenate(list(rows[name])) for name in ("y_pred", "y_true", "y_true_sent")
+    )
+    assert list(actual) == list(expected)
+    assert rmse(predicted, actual) < rmse(split["delay_hours"].mean(), actual)
+
+
+@pytest.mark.runs([scoring.serving_errors])
+def test_serving_errors_cover_every_scored_row_and_beat_persistence(result_of, dataset):
+    days = result_of(scoring.serving_errors)
     assert_matches_sql(days.drop("bias", "rmse", "passed"), PERSISTENCE_ERRORS, dataset)
     rows = days.toPandas()
     assert (rows["bias"].abs() <= rows["rmse"] + 1e-9).all()
@@ -197,11 +224,12 @@ def test_serving_errors_cover_every_scored_row_and_beat_persistence(spark, datas
     assert rows.eval("row_count * (rmse ** 2 - persistence_rmse ** 2)").sum() < 0
 
 
-def test_batch_and_stream_give_requests_the_same_good_answers(spark, dataset, split):
-    answers = scoring.score_requests(spark, dataset)
+@pytest.mark.runs([scoring.score_requests, streams.stream_score_requests])
+def test_batch_and_stream_give_requests_the_same_good_answers(result_of, dataset, split):
+    answers = result_of(scoring.score_requests)
     sent = f"SELECT request_id, time, y_true FROM ({RESPONSE_VALUES})"
     assert_matches_sql(answers.drop("city", "y_pred"), sent, dataset)
-    streamed = streams.stream_score_requests(spark, dataset)
+    streamed = result_of(streams.stream_score_requests)
     scorable = f"""SELECT request_id, row_pos, city, timestamp, delay_hours AS y_true
                    FROM ({PARSE_SCORING_REQUESTS})"""
     assert_matches_sql(streamed.drop("y_pred"), scorable, dataset)

@@ -27,29 +27,17 @@ def _defined_queries() -> dict:
 
 DEFINED = _defined_queries()
 
-# The queries that scan a key's rows in order, and so have a second path for heavy keys.
-ORDERED = (
-    "apply_per_city",
-    "conflicting_replays",
-    "feature_drift",
-    "fill_stored_features",
-    "serving_version_per_request",
-    "time_ordered_split",
-)
-
 
 def test_definitions_are_found():
     assert len(DEFINED) >= 68
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, dataset, name):
-    query, sql = DEFINED[name]
-    assert assert_matches_sql(query(spark, dataset), sql, dataset) > 0
-
-
-@pytest.mark.parametrize("name", ORDERED)
-def test_heavy_keys_do_not_change_the_result(spark, dataset, rows_per_key, name):
-    rows_per_key(5)
-    query, sql = DEFINED[name]
-    assert_matches_sql(query(spark, dataset), sql, dataset)
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(query, sql, id=name, marks=pytest.mark.runs([query]))
+        for name, (query, sql) in DEFINED.items()
+    ],
+)
+def test_query_matches_its_definition(result_of, dataset, query, sql):
+    assert assert_matches_sql(result_of(query), sql, dataset) > 0
