@@ -47,7 +47,7 @@ LATE_ARRIVALS = f"""
     WITH {USABLE},
     firsts AS (
         SELECT *, load_timestamp + INTERVAL 9 HOUR AS arrival,
-               floor((epoch_us(arrival) - epoch_us(observed_at)) / 60000000)::BIGINT AS late
+               date_diff('minute', observed_at, date_trunc('minute', arrival)) AS late
         FROM usable QUALIFY row_number() OVER (PARTITION BY {OBSERVATION} ORDER BY staging_id) = 1
     )
     SELECT nx, ny, count(*) AS observations,

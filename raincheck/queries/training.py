@@ -12,7 +12,7 @@ from raincheck.jobs.retraining import retrain_weekly
 from raincheck.jobs.tuning import tune
 from raincheck.models.forecast import recursive_forecast
 from raincheck.models.forest import POOLED
-from raincheck.models.registry import ALL_CITIES
+from raincheck.models.registry import ALL_CITIES, rows_for
 from raincheck.plans import training_set
 from raincheck.queries.inputs import new_registry, stored_features
 from raincheck.runtime.scratch import scratch_folder
@@ -58,7 +58,7 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 def train_and_register_model(spark: SparkSession, folder: str, city: str = "Velmoru") -> DataFrame:
     """Train and register one city's full-size model; return its test rows and the run's result."""
     registry = new_registry(spark, folder)
-    data = training.prepare(stored_features(spark, folder).where(F.col("city") == city))
+    data = training.prepare(rows_for(stored_features(spark, folder), city))
     run = training.train_and_register(data, city, registry)
     return run.predictions.drop("city").withColumns(
         {
