@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.functions.evaluation import once
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END = "__end_of_document"
@@ -38,14 +40,3 @@ def with_json(rows: DataFrame, text: Column, fields: str) -> DataFrame:
     checked = once(rows.withColumn("_envelope", envelope), fits=fits, is_json=fits | is_json(text))
     document = F.when(F.col("is_json"), F.get(values, 0))
     return checked.withColumn("document", document).drop("_envelope")
-
-
-def once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
-
-    Catalyst copies a projected expression into every filter that it pushes down, which would
-    parse the same text several times. It pushes no filter through a generator.
-    """
-    others = (f"`{name}`" for name in rows.columns if name not in columns)
-    names = ", ".join(f"`{name}`" for name in columns)
-    return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({names})))")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
-from itertools import batched
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ def retrain_weekly(
 ) -> DataFrame:
     """Train, gate and promote a model on the rows before each weekly cutoff; return the trail.
 
-    Cutoffs that have been recorded are skipped, and so are those after the local time `until`,
-    whose week is still filling. A run that fails the gate leaves production as it was. No fit
-    depends on another, so `at_once` of them run side by side; they are recorded in date order.
+    It goes on after the latest recorded cutoff, so history that is filled in later never puts an
+    older model in production. Cutoffs after the local time `until` wait, as their week is still
+    filling. A run that fails the gate leaves production as it was. No fit depends on another, so
+    `at_once` of them run side by side; they are recorded in date order.
     """
 
     def run_id(cutoff: datetime) -> str:
@@ -48,12 +49,9 @@ def retrain_weekly(
             return None
         return train_and_save(run_id(cutoff), data, params, registry, ALL_CITIES)
 
-    due = [
-        cutoff
-        for cutoff in weekly_cutoffs(features)
-        if (until is None or cutoff <= until) and not registry.has_recorded(run_id(cutoff))
-    ]
-    for cutoffs in batched(due, at_once):
+    reached = [cutoff for cutoff in weekly_cutoffs(features) if until is None or cutoff <= until]
+    due = takewhile(lambda cutoff: not registry.has_recorded(run_id(cutoff)), reversed(reached))
+    for cutoffs in batched(sorted(due), at_once):
         runs = run_together(registry.spark, (partial(train, cutoff) for cutoff in cutoffs))
         for cutoff, run in zip(cutoffs, runs):
             if run is not None:

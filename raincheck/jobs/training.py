@@ -144,6 +144,7 @@ def train_and_register(
     """
     run_id = derive_run_id(name, params, data.fingerprint)
     if registry.has_recorded(run_id):
+        log.info("run %s has been recorded before; the registry stays as it is", run_id)
         uri = registry.artifact_of(run_id)
         return _verified_run(run_id, data, registry.load_artifact(uri), uri, registry)
     run = train_and_save(run_id, data, params, registry, name)

@@ -114,12 +114,17 @@ def overall(aggregate: Callable[[Column], Column], value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in `order` within each `key`. The order must be unique within a key."""
+    """Rows in `order` within each `key`. The order must be unique within a key.
+
+    `light` has the rows of the small keys and `blocks` those of the heavy ones. `gathered` tells
+    that a scan has already brought each block into a task of its own.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     light: DataFrame
     blocks: DataFrame | None = None
+    gathered: bool = False
 
     @classmethod
     def of(
@@ -139,11 +144,10 @@ class Series:
         if heavy is None:
             return cls(tuple(key), tuple(order), rows)
         light, rest = split_by_keys(rows, heavy)
-        count = shuffle_partitions(rows.sparkSession)
-        ranges = rest.repartitionByRange(count, *key, *order)
+        ranges = rest.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
         # Range boundaries are sampled, so the blocks are stored before anything relies on them.
         blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(tuple(key), tuple(order), light, blocks.repartitionById(count, _BLOCK))
+        return cls(tuple(key), tuple(order), light, blocks)
 
     @property
     def rows(self) -> DataFrame:
@@ -162,7 +166,7 @@ class Series:
         ordered = Window.partitionBy(*self.key).orderBy(*self.order)
         light = self.light.withColumns({name: s.within(ordered) for name, s in scans.items()})
         blocks = None if self.blocks is None else self._scan_blocks(scans)
-        return replace(self, light=light, blocks=blocks)
+        return replace(self, light=light, blocks=blocks, gathered=True)
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         blocks = None if self.blocks is None else change(self.blocks)
@@ -177,7 +181,9 @@ class Series:
         )
         carried = (s.across(F.col(name), over_blocks).alias(name) for name, s in scans.items())
         carries = summaries.select(F.struct(*block).alias("_into"), F.struct(*carried).alias("_in"))
-        scanned = self.blocks.withColumns({name: s.within(in_block) for name, s in scans.items()})
+        tasks = shuffle_partitions(self.blocks.sparkSession)
+        rows = self.blocks if self.gathered else self.blocks.repartitionById(tasks, _BLOCK)
+        scanned = rows.withColumns({name: s.within(in_block) for name, s in scans.items()})
         merged = {name: s.merge(F.col(name), F.col("_in")[name]) for name, s in scans.items()}
         return (
             scanned.join(materialize(carries), F.struct(*block) == F.col("_into"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.calendar import flag_text, weekday_name
 from raincheck.functions.clock import valid_time
+from raincheck.functions.evaluation import once
 from raincheck.operators.keys import first_per_key, highest_id, new_rows, with_serial_ids
 from raincheck.plans.star import current
 from raincheck.weather import CELL, MEASURES, PLACE_ATTRIBUTES, UNKNOWN
@@ -51,7 +52,8 @@ def new_dates(batch: DataFrame, stored: DataFrame, holidays: DataFrame) -> DataF
 def new_times(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Times are compared and stored padded, so 900 and 0900 are one time."""
     padded = valid_time(F.col("base_time")).alias("base_time")
-    times = new_rows(batch.select(padded).distinct().dropna(), stored.select(padded), ["base_time"])
+    seen = once(batch.select("base_time").distinct(), base_time=padded).dropna().distinct()
+    times = new_rows(seen, stored.select(padded), ["base_time"])
     return times.withColumn("hour", F.col("base_time").substr(1, 2).cast("smallint"))
 
 

@@ -43,23 +43,23 @@ def omissions(rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> D
 
 def rejected_cities(readings: DataFrame, required: Sequence[str] = KNOWN_CODES) -> DataFrame:
     """The cities that a backfill omits, with the counts that help to find the cause."""
-    named = readings.where(F.col("city").isNotNull())
-    cities = (
-        named.groupBy("city", "observed_at", "category_code")
+    pair, count = ("observed_at", "category_code"), F.col("count")
+    # One pass counts the readings both per time and code and per cell.
+    groups = (
+        readings.where(F.col("city").isNotNull())
+        .groupingSets([("city", *pair), ("city", *CELL)], "city", *pair, *CELL)
         .count()
-        .groupBy("city")
-        .agg(
-            F.count_if(F.col("count") > 1).alias("repeated_pairs"),
-            F.bit_or(code_bit(F.col("category_code"), KNOWN_CODES)).alias("codes"),
-            F.sum("count").alias("readings"),
-        )
-        .withColumn("repeated", F.col("repeated_pairs") > 0)
     )
-    cells = named.groupBy("city").agg(F.count_distinct(*CELL).alias("cells"))
-    return (
-        _with_omission_reason(cities, required)
-        .join(cells, "city")
-        .select("city", "reason", "repeated_pairs", "missing_codes", "readings", "cells")
+    is_pair = F.col("observed_at").isNotNull()
+    cities = groups.groupBy("city").agg(
+        F.count_if(is_pair & (count > 1)).alias("repeated_pairs"),
+        F.bit_or(code_bit(F.col("category_code"), KNOWN_CODES)).alias("codes"),
+        F.sum(F.when(is_pair, count)).alias("readings"),
+        F.count_if(~is_pair).alias("cells"),
+    )
+    judged = cities.withColumn("repeated", F.col("repeated_pairs") > 0)
+    return _with_omission_reason(judged, required).select(
+        "city", "reason", "repeated_pairs", "missing_codes", "readings", "cells"
     )
 
 

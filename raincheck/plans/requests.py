@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import parse_timestamp, timestamp_text
-from raincheck.functions.json import once, with_json
+from raincheck.functions.evaluation import once
+from raincheck.functions.json import with_json
 from raincheck.functions.numeric import is_finite, parse_number, rmse
 from raincheck.plans.lifecycle import passes_gate
 from raincheck.weather import FEATURE_VALUES, LABEL, LOG_LABEL

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import compact_date, compact_hour, parse_compact_date, to_local
+from raincheck.functions.evaluation import once
 from raincheck.functions.items import item_fields
-from raincheck.functions.json import STRICT, once, with_json
+from raincheck.functions.json import STRICT, with_json
 from raincheck.functions.numeric import parse_number
 
 # Items are read as text first, so that fields we do not know survive in `raw_json`.

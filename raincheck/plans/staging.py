@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.functions import clock
+from raincheck.functions.evaluation import once
 from raincheck.functions.items import item_fields
-from raincheck.functions.json import once
 from raincheck.functions.numeric import parse_measurement
 from raincheck.operators.keys import first_per_key
 from raincheck.operators.series import Series, previous, whole

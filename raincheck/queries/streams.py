@@ -54,7 +54,7 @@ def stream_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table after streaming all facts, oldest first, through the hourly job."""
     star, root = read_star(spark, folder), scratch_folder(spark, "stream")
     features = Table(spark, root, RUN_FEATURES)
-    job = HourlyFeatureStream(star, features, Table(spark, root, OPEN_READINGS))
+    job = HourlyFeatureStream(lambda: star, features, Table(spark, root, OPEN_READINGS))
     facts = (
         star.facts.join(star.dates, "date_id", "left")
         .join(star.times, "time_id", "left")

@@ -18,11 +18,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sorted names of the folders in `parent` that a Spark write has completed."""
-    system, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
-    markers = system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def matching_names(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """Sorted names of the entries in `parent` that match a glob; none if there is no `parent`."""
+    system, glob = hadoop_path(spark, f"{parent}/{pattern}")
+    return sorted(entry.getPath().getName() for entry in system.globStatus(glob) or [])
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

@@ -8,6 +8,7 @@ overwritten or removed. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from raincheck.operators.keys import highest_id, last_per_key, new_rows
-from raincheck.runtime.files import finished_folders
+from raincheck.runtime import files
 from raincheck.schemas import TableSpec
 from raincheck.sources.dataset import empty_table, read_table
 
@@ -121,7 +122,19 @@ class Table:
         self.replace(self.read().hint("rebalance"))
 
     def _batches(self) -> list[_Batch]:
-        return [_Batch.parse(folder) for folder in finished_folders(self.spark, self.path)]
+        """The completed writes in order, found without looking into most of their folders.
+
+        A number is only used once the one before it is complete. So a write that was attempted
+        once and has a successor needs no check of its marker.
+        """
+        started = list(map(_Batch.parse, files.matching_names(self.spark, self.path, "batch=*")))
+        attempts = Counter(batch.number for batch in started)
+        return [
+            batch
+            for batch in started
+            if (attempts[batch.number] == 1 and batch.number + 1 in attempts)
+            or files.exists(self.spark, f"{self.path}/{batch.folder}/_SUCCESS")
+        ]
 
     def _scan(self, batches: Sequence[_Batch], within: Span | None = None) -> DataFrame:
         if not batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -34,11 +35,12 @@ _INSTANT = timedelta(microseconds=1)
 class HourlyFeatureStream:
     """Runs each hour once its facts are in, which it knows when a later fact arrives.
 
-    Facts must come in the order of their observation times; `star` gives the dimensions. The
-    only state is `open_readings`: the last two hours, which the hours yet to run will need.
+    Facts must come in the order of their observation times. `star` is asked for the dimensions
+    at every batch, since loads extend them. The only state is `open_readings`: the last two
+    hours, which the hours yet to run will need.
     """
 
-    star: Star
+    star: Callable[[], Star]
     features: Table
     open_readings: Table
     options: FeatureOptions = FeatureOptions()
@@ -52,7 +54,7 @@ class HourlyFeatureStream:
             return
         moment = F.col("observed_at")
         carried = self.open_readings.read().withColumn("carried_at", moment)
-        arrived = self.star._replace(facts=facts).readings().select(*OPEN_READINGS.columns)
+        arrived = self.star()._replace(facts=facts).readings().select(*OPEN_READINGS.columns)
         readings, reach = materialize_with(
             carried.unionByName(arrived, allowMissingColumns=True),
             before=F.coalesce(F.max("carried_at"), F.min(moment)),

@@ -66,7 +66,7 @@ def test_hourly_features_do_not_depend_on_where_batches_are_cut(spark, dataset,
     readings = star.readings_between(at(8), at(10))
     facts = [row[1:] for row in tuples(readings, "observed_at", *schemas.FACTS.columns)]
     table = Table(spark, root, RUN_FEATURES)
-    job = HourlyFeatureStream(star, table, Table(spark, root, OPEN_READINGS))
+    job = HourlyFeatureStream(lambda: star, table, Table(spark, root, OPEN_READINGS))
     # The cuts fall inside an observation time, so its hour must wait for the next batch.
     deliver(job.start, schemas.FACTS, facts[:20])
     deliver(job.start, schemas.FACTS, facts[20:55], stop=OPEN_READINGS)

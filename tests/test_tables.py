@@ -65,8 +65,10 @@ def test_files_of_an_unfinished_write_are_not_read(spark, notes):
     unmarked = frame(spark, NOTES, [(1, "half")]).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{notes.path}/batch=00000001-append-0badf00d-")
-    notes.append(frame(spark, NOTES, [(2, "whole")]))
-    assert tuples(notes.read()) == [(2, "whole")]
+    assert notes.read().isEmpty()
+    for number in (2, 3):
+        notes.append(frame(spark, NOTES, [(number, "whole")]))
+    assert tuples(notes.read()) == [(2, "whole"), (3, "whole")]
 
 
 def test_a_table_can_start_from_a_dataset_without_changing_it(spark, tmp_path):

@@ -124,7 +124,9 @@ def test_weekly_retraining_resumes_and_keeps_production_when_a_run_fails(spark,
     weeks += [feature_rows("Cedar", 90, at(17), noise=9), feature_rows("Lone", 1, at(1))]
     features = frame(spark, FEATURES, [row for week in weeks for row in week])
     (early,) = retrain_weekly(features, registry, SMALL, until=at(16)).collect()
-    trail = retrain_weekly(features, registry, SMALL)
+    filled_in_later = frame(spark, FEATURES, feature_rows("Elder", 24, at(1)))
+    retrain_weekly(features, registry, SMALL)
+    trail = retrain_weekly(features.union(filled_in_later), registry, SMALL)
     assert tuples(trail, "cutoff", "train_rows", "passed", "version", "alias") == [
         (at(10), 48, True, 1, "archived"),
         (at(17), 96, True, 2, "prod"),
