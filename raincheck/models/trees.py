@@ -53,23 +53,27 @@ def grow(
     random_state: int | Sequence[int],
     max_features: int,
 ) -> Trees:
-    """Fit regression trees to bootstrap samples, trying `max_features` predictors per split."""
+    """Fit regression trees to bootstrap samples, trying `max_features` predictors per split.
+
+    A row that is drawn several times is one sample with that weight.
+    """
     random = np.random.default_rng(random_state)
     ranks = x.argsort(axis=0, kind="stable").argsort(axis=0)
     # Each sample is a `row` of x in a `node` of the present level; each node belongs to a `tree`.
-    row = random.integers(len(x), size=n_estimators * len(x))
     tree = np.arange(n_estimators)
-    node = np.repeat(tree, len(x))
+    draws = tree[:, None] * len(x) + random.integers(len(x), size=(n_estimators, len(x)))
+    drawn, weight = np.unique(draws, return_counts=True)
+    node, row = np.divmod(drawn, len(x))
     next_id, levels = 0, []
     while width := len(tree):
-        size = np.bincount(node, minlength=width)
-        mean = np.bincount(node, y[row], width) / size
+        size = np.bincount(node)
+        mean = np.bincount(node, weight * y[row]) / np.bincount(node, weight)
         gain, predictor, threshold = np.zeros(width), np.zeros(width, int), np.zeros(width)
         if len(levels) < max_depth:
-            residual = y[row] - mean[node]
+            residual = weight * (y[row] - mean[node])
             for tried in random.random((width, x.shape[1])).argsort(axis=1).T[:max_features]:
                 order = np.argsort(node * len(x) + ranks[row, tried[node]])
-                samples = node[order], x[row, tried[node]][order], residual[order]
+                samples = x[row, tried[node]][order], weight[order], residual[order]
                 found, cut = _best_cuts(*samples, size, min_samples_leaf)
                 better = found > gain
                 gain[better], predictor[better] = found[better], tried[better]
@@ -79,7 +83,8 @@ def grow(
         next_id += width
         left = np.where(splits, next_id + child, -1)
         levels.append((predictor, threshold, left, left + 1, mean, gain * splits, tree))
-        row, node = row[splits[node]], node[splits[node]]
+        going_on = splits[node]
+        row, weight, node = row[going_on], weight[going_on], node[going_on]
         node = child[node] + (x[row, predictor[node]] > threshold[node])
         tree = np.repeat(tree[splits], 2)
     *nodes, gain, tree = map(np.concatenate, zip(*levels))
@@ -88,16 +93,21 @@ def grow(
 
 
 def _best_cuts(
-    node: np.ndarray, values: np.ndarray, residual: np.ndarray, size: np.ndarray, min_leaf: int
+    values: np.ndarray, weight: np.ndarray, residual: np.ndarray, size: np.ndarray, min_leaf: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the largest drop in squared error and its threshold; samples come sorted."""
-    start = size.cumsum() - size
-    below = np.arange(1, len(node) + 1) - start[node]
-    above = size[node] - below
+    """Per node, the largest drop in squared error and its threshold.
+
+    The samples come sorted by node and then by value; `size` is each node's number of them.
+    """
+    node, start = np.repeat(np.arange(len(size)), size), size.cumsum() - size
+    count_below = np.arange(1, len(node) + 1) - start[node]
+    total = np.add.reduceat(weight, start)
+    below = weight.cumsum() - (total.cumsum() - total)[node]
     # Residuals sum to zero within a node, so their running sum restarts at every node.
-    gain = residual.cumsum() ** 2 * size[node] / (below * np.maximum(above, 1))
+    gain = residual.cumsum() ** 2 * total[node] / (below * np.maximum(total[node] - below, 1))
     following = np.roll(values, -1)
-    gain[(values == following) | (np.minimum(below, above) < min_leaf)] = 0
+    too_small = np.minimum(count_below, size[node] - count_below) < min_leaf
+    gain[(values == following) | too_small] = 0
     best = np.maximum.reduceat(gain, start)
     at = np.minimum.reduceat(np.where(gain == best[node], np.arange(len(node)), len(node)), start)
     middle = values[at] / 2 + following[at] / 2

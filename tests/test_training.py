@@ -184,7 +184,7 @@ def _best_tree(x: np.ndarray, y: np.ndarray, depth: int, min_split: int) -> np.n
     """Each sample's fitted value under a tree that tries every cut of every predictor."""
     sides = [column <= cut for column in x.T for cut in np.unique(column)[:-1]]
     fitted = np.full(len(y), y.mean())
-    if depth and len(y) >= min_split and sides:
+    if depth and len(np.unique(x, axis=0)) >= min_split and sides:
         left = min(sides, key=lambda s: y[s].var() * s.sum() + y[~s].var() * (~s).sum())
         for side in (left, ~left):
             fitted[side] = _best_tree(x[side], y[side], depth - 1, min_split)
