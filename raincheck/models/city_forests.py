@@ -42,6 +42,7 @@ TREES = TableSpec(
     key=("city", "first_tree"),
 )
 
+# A city's rows are copied to one task for every this many of its trees.
 TREES_PER_TASK = 43
 
 # A task grows as many trees together as have this many samples, which bounds its memory.
@@ -113,8 +114,13 @@ def _grown_by_mllib(rows: DataFrame, city: str, params: ForestParams) -> DataFra
         log.exception("training failed for %r", city)
         failure = {"city": city, "error": f"{type(error).__name__}: {error}"}
         return spark.createDataFrame([failure], TREES.schema)
+    return _as_trees(nodes, city)
 
-    gain = F.when(F.col("leftChild") >= 0, F.col("gain") * F.col("impurityStats")[0]).otherwise(0)
+
+def _as_trees(nodes: DataFrame, city: str) -> DataFrame:
+    """MLlib's saved nodes as one row per tree. A tree's depth bounds the size of its group."""
+    samples = F.col("impurityStats")[0]
+    gain = F.when(F.col("leftChild") >= 0, F.col("gain") * samples).otherwise(0)
     node = F.struct(
         "id",
         F.col("split.featureIndex").alias("predictor"),
