@@ -7,13 +7,12 @@ from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from raincheck.operators.series import Series, max_rows_per_key, overall, running_sum, split_by_keys
+from raincheck.operators.series import split_by_keys
 from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import shuffle_partitions
 
@@ -31,59 +30,36 @@ def apply_per_entity(
     time: str,
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
-    memory: int | None = None,
 ) -> Applied:
     """Hand each entity's rows to `function` in time order; its result must fit `schema` (DDL).
 
     An entity for which the function raises, or returns something that does not fit, yields no
     rows and is reported. The others are not affected.
 
-    `memory` is the number of earlier rows that can influence a result row. Given that, a series
-    too long for one task is handed over in pieces, each preceded by that many rows whose results
-    are discarded; the results must then include `time`. Without it every series comes whole.
+    Every series comes whole, however long, since nothing less is exact for an arbitrary function.
+    One task must therefore hold it. For running sums and neighbouring values over series of any
+    length, use `raincheck.operators.series`.
     """
     output = StructType.fromDDL(schema).toNullable()
     tags = StructType().add("_entity", rows.schema[entity].dataType).add("_error", "string")
     tagged = StructType([*output, *tags])
     output_layout, tagged_layout = to_arrow_schema(output), to_arrow_schema(tagged)
-    columns = rows.columns
 
-    def call(piece: pa.Table) -> pa.Table:
-        piece, name = piece.sort_by(time), piece[entity][0]
-        lead_in = pc.sum(piece["_lead_in"]).as_py()
+    def call(series: pa.Table) -> pa.Table:
+        name = series[entity][0]
         try:
-            frame = function(piece.select(columns).to_pandas(use_threads=False))
+            frame = function(series.sort_by(time).to_pandas(use_threads=False))
             result = pa.table({c: frame[c] for c in output_layout.names}, output_layout)
         except Exception as error:
             failure = {"_entity": name.as_py(), "_error": f"{type(error).__name__}: {error}"}
             return pa.Table.from_pylist([failure], tagged_layout)
-        if lead_in:
-            result = result.filter(pc.greater(result[time], piece[time][lead_in - 1]))
         marks = pa.repeat(name, len(result)), pa.nulls(len(result), pa.string())
         return pa.table([*result.columns, *marks], schema=tagged_layout)
 
     # The count is explicit because Python is slow for its bytes, which adaptive merging goes by.
-    tasks, piece_key = shuffle_partitions(rows.sparkSession), (entity, "_piece")
-    pieces = _in_pieces(rows, entity, time, memory).repartition(tasks, *piece_key)
-    outcome = materialize(pieces.groupBy(*piece_key).applyInArrow(call, tagged))
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), entity)
+    outcome = materialize(dealt.groupBy(entity).applyInArrow(call, tagged))
     failed = F.col("_error").isNotNull()
     failures = outcome.where(failed).groupBy("_entity").agg(F.min("_error").alias("error"))
     results, _ = split_by_keys(outcome, failures.select("_entity"))
     return Applied(results.select(*output.names), failures.withColumnRenamed("_entity", entity))
-
-
-def _in_pieces(rows: DataFrame, entity: str, time: str, memory: int | None) -> DataFrame:
-    """The rows with their `_piece`, and again as `_lead_in` of the next piece if it needs them."""
-    series = None if memory is None else Series.of(rows, [entity], [time])
-    if series is None or series.blocks is None:
-        return rows.withColumns({"_piece": F.lit(0), "_lead_in": F.lit(False)})
-    size = max(max_rows_per_key(rows.sparkSession), memory)
-    place = F.col("_number") - 1
-    own = F.floor(place / size)
-    reached = F.floor(F.least(place + memory, F.col("_length") - 1) / size)
-    return (
-        series.scan(_number=running_sum(F.lit(1)), _length=overall(F.sum, F.lit(1)))
-        .rows.withColumn("_piece", F.explode(F.sequence(own, reached)))
-        .withColumn("_lead_in", F.col("_piece") != own)
-        .drop("_number", "_length")
-    )
