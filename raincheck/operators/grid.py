@@ -1,46 +1,77 @@
 """Series on an hourly grid: resampling, gap filling and lags.
 
 After `first_per_hour` a series has at most 8,784 rows per year however many readings it had, so
-the windows here are bounded by the calendar. They all share one partitioning and one ascending
-order. For rows without such a bound, use `raincheck.operators.series`.
+the windows here are bounded by the calendar. They run on those observed hours alone, and note each
+hour's known neighbours. The gaps are then dealt out over all tasks and filled by arithmetic, so
+even a stray date centuries away burdens no single task. For rows without such a bound, use
+`raincheck.operators.series`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import hour_start, hours_between, plus_hours
-from raincheck.operators.series import value_after, value_before, whole
+from raincheck.operators.series import value_after, whole
 from raincheck.runtime.session import shuffle_partitions
 
-# Gaps are expanded this many hours at a time, so a stray date never builds one huge array.
+# Spans are dealt out, and then expanded, this many hours at a time.
 _CHUNK_HOURS = 10_000
+LAGS = (1, 2)
 
 
-def count_off(rows: DataFrame, column: str, last: Column) -> DataFrame:
-    """Repeat each row with `column` running from 0 to the row's `last`."""
+def count_off(rows: DataFrame, key: Sequence[str], column: str, last: Column) -> DataFrame:
+    """Repeat each row, which `key` identifies, with `column` running from 0 to the row's `last`."""
     start = F.col("_start")
     return (
         rows.withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(_CHUNK_HOURS))))
+        .repartition(shuffle_partitions(rows.sparkSession), *key, "_start")
         .withColumn(column, F.explode(F.sequence(start, F.least(start + _CHUNK_HOURS - 1, last))))
         .drop("_start")
     )
 
 
 def every_hour(spans: DataFrame, first: Column, last: Column, time: str) -> DataFrame:
-    """Repeat each row for every hour from its `first` to its `last`, as the column `time`.
-
-    Spans are few and small, so Spark would put them in one task. They are dealt out over all
-    tasks before they grow.
-    """
-    dealt = spans.repartition(shuffle_partitions(spans.sparkSession))
-    hours = count_off(dealt, time, hours_between(first, last))
+    """Repeat each row for every hour from its `first` to its `last`, as the column `time`."""
+    hours = count_off(spans, spans.columns, time, hours_between(first, last))
     return hours.withColumn(time, plus_hours(first, F.col(time)))
 
 
+class Surroundings(NamedTuple):
+    """An `hour` of a dense grid, and a column's nearest known points at or around it."""
+
+    hour: Column
+    before: Column
+    after: Column
+
+    @property
+    def observed(self) -> Column:
+        """The value at that very hour, if any."""
+        return F.when(self.before["hour"] == self.hour, self.carried)
+
+    @property
+    def carried(self) -> Column:
+        """The value, or else the nearest earlier one."""
+        return self.before["value"]
+
+    @property
+    def upcoming(self) -> Column:
+        """The value, or else the nearest later one."""
+        return self.after["value"]
+
+    @property
+    def interpolated(self) -> Column:
+        """Linear in time between known values; before the first and after the last, those."""
+        start, end, since = self.carried, self.upcoming, self.before["hour"]
+        span = self.after["hour"] - since
+        line = F.when(span > 0, start + (end - start) * (self.hour - since) / span)
+        return F.coalesce(line, start, end)
+
+
 class HourlyGrid:
     """Operators for series that are told apart by `key` and have their hour in `time`."""
 
@@ -60,67 +91,70 @@ class HourlyGrid:
         earliest = (F.min_by(c, F.when(F.col(c).isNotNull(), moment)).alias(c) for c in columns)
         return rows.groupBy(*self.key, hour_start(moment).alias(self.time)).agg(*earliest, *extras)
 
-    def densify(self, hours: DataFrame) -> DataFrame:
-        """Add a row of nulls for every hour that a series skips, however long the gap."""
-        time, step = F.col(self.time), F.col("_step")
-        skipped = F.zeroifnull(hours_between(time, F.lead(time).over(self.ordered)) - 1)
+    def densify(
+        self,
+        hours: DataFrame,
+        filled: Sequence[str] = (),
+        lagged: Sequence[str] = (),
+        **constants: Column,
+    ) -> DataFrame:
+        """Add a row of nulls for every hour that a series skips, however long the gap.
+
+        Every row gets its `hour_no` from 0, the series' `last_hour_no`, and the `constants`, such
+        as a `mode`, which are computed on the observed hours. It also gets the working columns
+        that `around` needs for the `filled` columns, and `earlier` for the `lagged` ones.
+        """
+        time, step, ordered = F.col(self.time), F.col("_step"), self.ordered
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+        number = hours_between(F.first(time).over(so_far), time)
+        notes = {**constants, "last_hour_no": F.max("hour_no").over(whole(ordered))}
+        for column in (*filled, *lagged):
+            point = F.struct(F.col("hour_no").alias("hour"), F.col(column).alias("value"))
+            point = F.when(F.col(column).isNotNull(), point)
+            notes[f"_{column}_next"] = value_after(point, ordered)
+            for back in (0, *LAGS) if column in lagged else (0,):
+                frame = ordered.rowsBetween(Window.unboundedPreceding, -back)
+                notes[f"_{column}_{back}"] = F.last(point, ignorenulls=True).over(frame)
+        skipped = F.zeroifnull(F.lead("hour_no").over(ordered) - F.col("hour_no") - 1)
+        noted = hours.withColumn("hour_no", number).withColumns({**notes, "_skipped": skipped})
         values = [c for c in hours.columns if c not in (*self.key, self.time)]
-        return count_off(hours.withColumn("_skipped", skipped), "_step", F.col("_skipped")).select(
+        return count_off(noted, (*self.key, self.time), "_step", F.col("_skipped")).select(
             *self.key,
             plus_hours(time, step).alias(self.time),
             *(F.when(step == 0, F.col(c)).alias(c) for c in values),
+            (F.col("hour_no") + step).alias("hour_no"),
+            *notes,
         )
 
-    def carried(self, column: str) -> Column:
-        """The value, or else the nearest earlier one."""
-        return F.coalesce(column, value_before(F.col(column), self.ordered))
-
-    def upcoming(self, column: str) -> Column:
-        """The value, or else the nearest later one."""
-        return F.coalesce(column, value_after(F.col(column), self.ordered))
+    @staticmethod
+    def around(column: str) -> Surroundings:
+        """What is known of a `filled` or `lagged` column around each hour of a dense grid."""
+        hour, latest = F.col("hour_no"), F.col(f"_{column}_0")
+        after = F.when(latest["hour"] == hour, latest).otherwise(F.col(f"_{column}_next"))
+        return Surroundings(hour, latest, after)
+
+    @staticmethod
+    def earlier(column: str, hours: Column | int) -> Surroundings:
+        """The same for a `lagged` column, `hours` before; at most the largest of `LAGS`."""
+        hour = F.col("hour_no") - hours
+        points = [F.col(f"_{column}_{which}") for which in (*LAGS[::-1], 0, "next")]
+        before = F.coalesce(*(F.when(point["hour"] <= hour, point) for point in points[::-1]))
+        after = F.coalesce(*(F.when(point["hour"] >= hour, point) for point in points))
+        return Surroundings(hour, before, after)
 
     def mode(self, column: str) -> Column:
         """The series' most frequent value; the smallest if several are as frequent."""
         return F.mode(column, deterministic=True).over(whole(self.ordered))
 
-    def ordinal(self, code: Column) -> Column:
-        """The zero-based rank of a code from 0 to 30 among those that the series holds."""
-        bit = F.call_function("shiftleft", F.lit(1), code.cast("int"))
-        return F.bit_count(F.bit_or(bit).over(whole(self.ordered)).bitwiseAND(bit - 1))
-
-    def fill_forward(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.withColumns({column: self.carried(column) for column in columns})
-
-    def fill_backward(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.withColumns({column: self.upcoming(column) for column in columns})
-
-    def interpolate(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Fill nulls linearly in time; before the first value and after the last, repeat it."""
-        ordered, now = self.ordered, F.col("_hour")
-
-        def filled(column: str) -> Column:
-            value = F.col(column)
-            known_at = F.when(value.isNotNull(), now)
-            start, end = value_before(value, ordered), value_after(value, ordered)
-            since, until = value_before(known_at, ordered), value_after(known_at, ordered)
-            line = start + (end - start) * (now - since) / (until - since)
-            return F.coalesce(value, line, start, end)
-
-        origin = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-        return (
-            rows.withColumn("_hour", hours_between(origin, F.col(self.time)))
-            .withColumns({column: filled(column) for column in columns})
-            .drop("_hour")
-        )
+    def codes_held(self, *codes: Column) -> Column:
+        """The set, as bits, of the series' codes from 0 to 30. A row gives each at most once."""
+        bits = sum((F.zeroifnull(_bit(code)) for code in codes), F.lit(0))
+        return F.bit_or(bits).over(whole(self.ordered))
 
-    def with_lags(
-        self, grid: DataFrame, columns: Sequence[str], offsets: Sequence[int] = (1, 2)
-    ) -> DataFrame:
-        """Add `<column>_lag<n>`, the value n rows back, to a grid without gaps."""
-        ordered = self.ordered
-        return grid.withColumns(
-            {f"{c}_lag{n}": F.lag(c, n).over(ordered) for c in columns for n in offsets}
-        )
+    @staticmethod
+    def ordinal(code: Column, held: Column) -> Column:
+        """The zero-based rank of a code among the `codes_held`."""
+        return F.bit_count(held.bitwiseAND(_bit(code) - 1))
 
     def hours_ago(self, column: str, hours: int) -> Column:
         """The value exactly `hours` earlier in a series that may have gaps, else null."""
@@ -131,3 +165,7 @@ class HourlyGrid:
                 for n in range(1, hours + 1)
             )
         )
+
+
+def _bit(code: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), code.cast("int"))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.functions.calendar import calendar_columns, cyclical
+from raincheck.functions.calendar import calendar_columns, cyclical, weekday_code
+from raincheck.functions.clock import plus_hours
 from raincheck.functions.labels import TRAINING_NOISE, DelayLabel
-from raincheck.plans.measures import CITY_GRID, faults, resample_hourly, sound_cities, wide_readings
+from raincheck.operators.grid import LAGS, Surroundings
+from raincheck.plans.measures import CITY_GRID, faults, observed_hours, sound_cities, wide_readings
 from raincheck.schemas import FEATURES
 from raincheck.weather import KNOWN_CODES, LABEL, LAG_FEATURES, MODEL_MEASURES
 
@@ -51,9 +54,8 @@ def labelled(wide: DataFrame, label: DelayLabel) -> DataFrame:
 def history_features(wide: DataFrame, options: FeatureOptions = FeatureOptions()) -> DataFrame:
     """Feature rows for every hour from each sound city's first reading to its last.
 
-    `wide` comes from `wide_readings`. All steps run in its partitioning, with no further shuffle.
-    Filling looks ahead, and the first rows' lags repeat their own values; `past_only_features`
-    is the variant without either.
+    `wide` comes from `wide_readings`. Filling looks ahead, and the first rows' lags repeat their
+    own values; `past_only_features` is the variant without either.
     """
     hours = CITY_GRID.first_per_hour(
         labelled(wide, options.label), "observed_at", (*MODEL_MEASURES, LABEL), *faults()
@@ -62,20 +64,40 @@ def history_features(wide: DataFrame, options: FeatureOptions = FeatureOptions()
         {"hour": F.hour("timestamp").cast("double"), "date": F.col("timestamp").cast("date")}
     )
 
-    grid = CITY_GRID.densify(hours).withColumn("pty", F.coalesce("pty", CITY_GRID.mode("pty")))
+    dates = [F.col("date")]
     if options.grid_calendar:
-        grid = grid.withColumns({"hour": F.hour("timestamp"), "date": F.to_date("timestamp")})
-    linear, stepwise = (CONTINUOUS, ()) if options.interpolate else ((), CONTINUOUS)
-    grid = CITY_GRID.interpolate(grid, (*linear, LABEL, "hour"))
-    grid = CITY_GRID.with_lags(grid, LAGGED)
-    grid = CITY_GRID.fill_backward(grid, (*stepwise, *LAG_FEATURES, "date"))
+        resumed = F.lead("date").over(CITY_GRID.ordered)
+        dates += [F.when(day <= resumed, day) for day in (F.col("date") + n for n in range(1, 7))]
+    grid = CITY_GRID.densify(
+        hours,
+        (*CONTINUOUS, "hour", "date"),
+        LAGGED,
+        usual_pty=CITY_GRID.mode("pty"),
+        weekdays=CITY_GRID.codes_held(*map(weekday_code, dates)),
+    )
+
+    def filled(name: str, around: Surroundings) -> Column:
+        if name == "pty":
+            return F.coalesce(around.observed, "usual_pty")
+        return around.interpolated if options.interpolate or name == LABEL else around.upcoming
+
+    values = {name: filled(name, CITY_GRID.around(name)) for name in (*CONTINUOUS, *LAGGED)}
+    for name, lag in product(LAGGED, LAGS):
+        around = CITY_GRID.earlier(name, F.least(F.lit(lag), "hour_no"))
+        values[f"{name}_lag{lag}"] = F.when(F.col("last_hour_no") >= lag, filled(name, around))
+    if options.grid_calendar:
+        values.update(hour=F.hour("timestamp"), date=F.to_date("timestamp"))
+    else:
+        hour, date = map(CITY_GRID.around, ("hour", "date"))
+        values.update(hour=hour.interpolated, date=date.upcoming)
 
     calendar = calendar_columns(F.col("date"))
     calendar["sin_hour"], calendar["cos_hour"] = cyclical(F.col("hour"), 24)
     calendar["hour"] = F.floor(F.col("hour") + 0.5)
     if not options.fixed_weekdays:
-        calendar["day_of_week_encoded"] = CITY_GRID.ordinal(calendar["day_of_week_encoded"])
-    return FEATURES.conform(grid.withColumns(calendar))
+        weekday = calendar["day_of_week_encoded"]
+        calendar["day_of_week_encoded"] = CITY_GRID.ordinal(weekday, F.col("weekdays"))
+    return FEATURES.conform(grid.withColumns(values).withColumns(calendar))
 
 
 def backfill_features(readings: DataFrame, options: FeatureOptions = FeatureOptions()) -> DataFrame:
@@ -89,7 +111,13 @@ def past_only_features(readings: DataFrame, label: DelayLabel = DelayLabel()) ->
     Gaps repeat the last known value and the first rows' lags stay null, so an error measured on
     these rows is one that a live forecast could reach.
     """
-    carried = CITY_GRID.fill_forward(resample_hourly(readings), MODEL_MEASURES)
-    rows = CITY_GRID.with_lags(carried.withColumn(LABEL, label.hours("city", "timestamp")), LAGGED)
-    observed = (F.col("times") > 0).alias("observed")
+    rows = CITY_GRID.densify(observed_hours(readings), lagged=MODEL_MEASURES)
+    # The label's rules name the measures, so those take each earlier hour's values in turn.
+    for lag in (*LAGS, 0):
+        then = {name: CITY_GRID.earlier(name, lag).carried for name in MODEL_MEASURES}
+        rows = rows.withColumns({**then, "then": plus_hours(F.col("timestamp"), -lag)})
+        delay = F.when(F.col("hour_no") >= lag, label.hours("city", "then"))
+        suffix = f"_lag{lag}" if lag else ""
+        rows = rows.withColumns({f"pty{suffix}": F.col("pty"), f"{LABEL}{suffix}": delay})
+    observed = F.col("times").isNotNull().alias("observed")
     return rows.select("city", "timestamp", observed, *MODEL_MEASURES, *LAG_FEATURES, LABEL)

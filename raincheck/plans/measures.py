@@ -53,49 +53,50 @@ def pivot_measures(readings: DataFrame) -> DataFrame:
     return sound_cities(wide_readings(readings, attributes))
 
 
-def resample_hourly(readings: DataFrame) -> DataFrame:
-    """Every hour of each city's span with its first value per measure; `times` is 0 in gaps."""
+def observed_hours(readings: DataFrame) -> DataFrame:
+    """Each city's hours that have readings, with the first value per measure and their `times`."""
     times = F.count("*").cast("int").alias("times")
     hours = CITY_GRID.first_per_hour(
         wide_readings(readings), "observed_at", MEASURE_COLUMNS, times, *faults()
     )
-    return CITY_GRID.densify(sound_cities(hours)).fillna({"times": 0})
+    return sound_cities(hours)
+
 
+def resample_hourly(readings: DataFrame) -> DataFrame:
+    """Every hour of each city's span with its first value per measure; `times` is 0 in gaps."""
+    hours = observed_hours(readings)
+    return CITY_GRID.densify(hours).select(hours.columns).fillna({"times": 0})
 
-def interpolate_measures(grid: DataFrame) -> DataFrame:
-    """Each continuous measure of a resampled grid filled both linearly and by its next value."""
-    surroundings = {}
-    for name in CONTINUOUS_MEASURES:
-        upcoming = CITY_GRID.upcoming(name)
-        surroundings[f"{name}_next"] = upcoming
-        surroundings[f"{name}_fill"] = (
+
+def interpolate_measures(readings: DataFrame) -> DataFrame:
+    """Each continuous measure on the hourly grid, filled both linearly and by its next value."""
+
+    def filled(name: str) -> Column:
+        around = CITY_GRID.around(name)
+        fill = (
             F.when(F.col(name).isNotNull(), "observed")
-            .when(upcoming.isNull(), "carried")
-            .when(CITY_GRID.carried(name).isNull(), "backfilled")
+            .when(around.upcoming.isNull(), "carried")
+            .when(around.carried.isNull(), "backfilled")
             .otherwise("interpolated")
         )
-    long = F.array(
-        *(
-            F.struct(
-                F.lit(name.upper()).alias("category_code"),
-                F.col(name).alias("linear_value"),
-                F.col(f"{name}_fill").alias("fill"),
-                F.col(f"{name}_next").alias("next_value"),
-            )
-            for name in CONTINUOUS_MEASURES
+        return F.struct(
+            F.lit(name.upper()).alias("category_code"),
+            around.interpolated.alias("linear_value"),
+            fill.alias("fill"),
+            around.upcoming.alias("next_value"),
         )
-    )
+
     return (
-        CITY_GRID.interpolate(grid.withColumns(surroundings), CONTINUOUS_MEASURES)
-        .select("city", "timestamp", F.inline(long))
+        CITY_GRID.densify(observed_hours(readings), CONTINUOUS_MEASURES)
+        .select("city", "timestamp", F.inline(F.array(*map(filled, CONTINUOUS_MEASURES))))
         .where(F.col("linear_value").isNotNull())
     )
 
 
-def impute_rain_type(grid: DataFrame) -> DataFrame:
-    """The rain type of a resampled grid, with the city's most frequent one where it is missing."""
+def impute_rain_type(readings: DataFrame) -> DataFrame:
+    """The rain type on the hourly grid, with the city's most frequent one where it is missing."""
     return (
-        grid.withColumn("city_mode", CITY_GRID.mode("pty"))
+        CITY_GRID.densify(observed_hours(readings), city_mode=CITY_GRID.mode("pty"))
         .where(F.col("city_mode").isNotNull())
         .select(
             "city",

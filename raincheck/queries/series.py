@@ -34,12 +34,12 @@ def resample_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def interpolate_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The continuous measures on the hourly grid with their gaps filled."""
-    return measures.interpolate_measures(resample_hourly(spark, folder))
+    return measures.interpolate_measures(readings(spark, folder))
 
 
 def impute_rain_type(spark: SparkSession, folder: str) -> DataFrame:
     """The rain type on the hourly grid, filled with each city's most frequent one."""
-    return measures.impute_rain_type(resample_hourly(spark, folder))
+    return measures.impute_rain_type(readings(spark, folder))
 
 
 def delay_labels(spark: SparkSession, folder: str, label: DelayLabel = DelayLabel()) -> DataFrame:

@@ -131,27 +131,34 @@ def test_grid_operators_equal_pandas(spark, many):
     rows = [(key, *point) for key, series in enumerate(many) for point in series.items()]
     points = frame(spark, "key INT, t TIMESTAMP_NTZ, v DOUBLE", rows)
     hours = grid.first_per_hour(points, "t", ["v"])
-    dense = grid.with_lags(grid.densify(hours), ["v"]).withColumns(
-        {"past": grid.carried("v"), "next": grid.upcoming("v"), "usual": grid.mode("v")}
-    )
-    found = grid.interpolate(dense.withColumn("line", F.col("v")), ["line"]).toPandas()
+    around, dense = grid.around("v"), grid.densify(hours, lagged=["v"], usual=grid.mode("v"))
+    columns = {"past": around.carried, "next": around.upcoming, "line": around.interpolated}
+    for lag in (1, 2):
+        columns[f"v_lag{lag}"] = grid.earlier("v", lag).observed
+    columns["line_lag2"] = F.when(F.col("hour_no") >= 2, grid.earlier("v", 2).interpolated)
+    found = dense.withColumns(columns).select(*hours.columns, "usual", *columns).toPandas()
 
     for key, series in enumerate(many):
         v = pd.Series(series, dtype=float).sort_index().resample("1h").first()
         fills = {"past": v.ffill(), "next": v.bfill(), "usual": v.mode().min()}
         expected = pd.DataFrame({"v": v, "v_lag1": v.shift(1), "v_lag2": v.shift(2), **fills})
         expected["line"] = v.interpolate("time").bfill()
+        expected["line_lag2"] = expected["line"].shift(2)
         own = found[found["key"] == key].sort_values("timestamp")
         assert list(own["timestamp"]) == list(expected.index)
         assert own[list(expected)].to_numpy() == pytest.approx(expected.to_numpy(), nan_ok=True)
 
 
-def test_a_gap_of_years_is_filled_whole(spark):
-    ends = [("a", at(1) - 25_000 * HOUR, 1.0), ("a", at(1), 2.0)]
+def test_a_gap_of_decades_is_filled_whole_by_several_tasks(spark):
+    grid, ends = HourlyGrid("key"), [("a", at(1) - 400_000 * HOUR, 0.0), ("a", at(1), 400_000.0)]
     rows = frame(spark, "key STRING, timestamp TIMESTAMP_NTZ, v DOUBLE", ends)
-    dense = HourlyGrid("key").densify(rows)
-    counts = dense.agg(F.count("*"), F.count_distinct("timestamp"), F.count("v")).first()
-    assert tuple(counts) == (25_001, 25_001, 2)
+    dense = grid.densify(rows, ["v"]).select(
+        "timestamp", "v", grid.around("v").interpolated.alias("line"), F.spark_partition_id()
+    )
+    found = dense.toDF("timestamp", "v", "line", "task").toPandas().sort_values("timestamp")
+    assert found["timestamp"].nunique() == 400_001 and found["v"].count() == 2
+    assert list(found["line"]) == list(range(400_001))
+    assert found["task"].value_counts().max() < len(found) / 3
 
 
 def test_lags_in_time_do_not_reach_across_a_gap(spark):
@@ -165,19 +172,19 @@ def test_lags_in_time_do_not_reach_across_a_gap(spark):
 def test_a_function_per_entity_reports_failures_and_goes_on(spark, rows_per_key, limit):
     rows_per_key(limit)
 
-    def moving_sum(series: pd.DataFrame) -> pd.DataFrame:
+    def running_total(series: pd.DataFrame) -> pd.DataFrame:
         if series["v"].isna().any():
             raise ValueError("a hole")
         if series["key"].iloc[0] == "misfit":
             return series
-        return series.assign(total=series["v"].rolling(4, min_periods=1).sum())
+        return series.assign(total=series["v"].cumsum())
 
     rows = [(key, n, float(n * n)) for key in ("long", "holed") for n in reversed(range(45))]
     rows += [("holed", 45, None), ("misfit", 0, 1.0), ("short", 0, 3.0)]
     series = frame(spark, "key STRING, n INT, v DOUBLE", rows)
-    applied = apply_per_entity(series, "key", "n", moving_sum, "key STRING, n INT, total DOUBLE", 3)
+    applied = apply_per_entity(series, "key", "n", running_total, "key STRING, n INT, total DOUBLE")
 
-    sums = [("long", n, sum(k * k for k in range(max(n - 3, 0), n + 1))) for n in range(45)]
+    sums = [("long", n, sum(k * k for k in range(n + 1))) for n in range(45)]
     assert tuples(applied.results) == [*sums, ("short", 0, 3.0)]
     failures = dict(tuples(applied.failures))
     assert failures.keys() == {"holed", "misfit"} and failures["holed"] == "ValueError: a hole"

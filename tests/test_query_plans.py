@@ -13,7 +13,7 @@ from raincheck.queries import warehouse as star_queries
 from raincheck.sources.warehouse import read_star
 from tests.builders import at
 
-# Queries with the most shuffles that each may take.
+# Queries with the most shuffles that each may take. On a dense grid, one deals out the gaps.
 SHUFFLES = {
     star_queries.star_join_measurements: 0,
     star_queries.approx_measure_quantiles: 1,
@@ -21,10 +21,10 @@ SHUFFLES = {
     ingestion.fetch_outcomes: 1,
     staging.staging_backlog: 1,
     series.pivot_measures: 3,
-    series.interpolate_measures: 2,
+    series.interpolate_measures: 3,
     series.lag_measures: 2,
     features.replay_hourly_features: 2,
-    features.past_only_features: 2,
+    features.past_only_features: 3,
     features.feature_preview: 1,
     training.time_ordered_split: 1,
     lifecycle.validation_gate: 0,
@@ -51,8 +51,7 @@ def test_few_shuffles_and_no_python_pairing_or_single_task(spark, dataset, plan_
 
 @pytest.mark.parametrize("query", [series.pivot_measures, series.resample_hourly])
 def test_a_city_meets_in_one_task_only_after_its_cells_are_merged(spark, dataset, plan_of, query):
-    below_city = plan_of(query(spark, dataset)).split("hashpartitioning(city#", 1)[1]
-    assert re.match(r"\d+, \d+\)", below_city)
+    _, below_city = re.split(r"hashpartitioning\(city#\d+, \d+\)", plan_of(query(spark, dataset)))
     grouping = re.search(r"Aggregate\(keys?=\[(.*?)\]", below_city)[1]
     assert "observed_at" in grouping and "nx" not in grouping
 
