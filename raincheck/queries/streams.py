@@ -24,7 +24,7 @@ from raincheck.sources.table import KeyedTable, Table
 from raincheck.sources.warehouse import read_star
 from raincheck.streaming import models, observations
 from raincheck.streaming import warehouse as loading
-from raincheck.streaming.features import OPEN_READINGS, HourlyFeatureStream
+from raincheck.streaming.features import LATE_READINGS, OPEN_READINGS, HourlyFeatureStream
 from raincheck.streaming.runner import Progress, file_stream, replay
 
 
@@ -53,8 +53,8 @@ def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table after streaming all facts, oldest first, through the hourly job."""
     star, root = read_star(spark, folder), scratch_folder(spark, "stream")
-    features = Table(spark, root, RUN_FEATURES)
-    job = HourlyFeatureStream(lambda: star, features, Table(spark, root, OPEN_READINGS))
+    tables = (Table(spark, root, spec) for spec in (RUN_FEATURES, OPEN_READINGS, LATE_READINGS))
+    job = HourlyFeatureStream(lambda: star, *tables)
     facts = (
         star.facts.join(star.dates, "date_id", "left")
         .join(star.times, "time_id", "left")
@@ -62,7 +62,7 @@ def stream_hourly_features(spark: SparkSession, folder: str) -> DataFrame:
     )
     replay(facts, schemas.FACTS, "observed_at", root, job.start)
     job.finish()
-    return features.read()
+    return job.features.read()
 
 
 def stream_dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hour_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Per cell and hour, whether all measures have come through the staging stream."""
     root = scratch_folder(spark, "stream")
-    table = KeyedTable(spark, root, observations.HOUR_COMPLETENESS, compact_every=None)
+    table = KeyedTable(spark, root, observations.HOUR_COMPLETENESS, compact_every=7 * 24)
     staged, progress = _in_place(spark, folder, STAGING)
     observations.stream_hour_completeness(staged, progress, table).awaitTermination()
     return table.read().drop("code_bits")
@@ -94,10 +94,11 @@ def stream_latest_conditions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_model_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's aliases after streaming the tracking log in the order it was written."""
-    root, spec = scratch_folder(spark, "stream"), schemas.TRACKING_LOG
+    root = scratch_folder(spark, "stream")
+    history = Table(spark, root, models.ALIAS_HISTORY)
     aliases = KeyedTable(spark, root, models.MODEL_ALIASES)
-    start = partial(models.stream_aliases, history=Table(spark, root, spec), aliases=aliases)
-    replay(tracking_log(spark, folder), spec, "event_id", root, start)
+    start = partial(models.stream_aliases, history=history, aliases=aliases)
+    replay(tracking_log(spark, folder), schemas.TRACKING_LOG, "event_id", root, start)
     return aliases.read()
 
 

@@ -21,7 +21,13 @@ def exists(spark: SparkSession, location: str) -> bool:
 def matching_names(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """Sorted names of the entries in `parent` that match a glob; none if there is no `parent`."""
     system, glob = hadoop_path(spark, f"{parent}/{pattern}")
-    return sorted(entry.getPath().getName() for entry in system.globStatus(glob) or [])
+    entries = system.globStatus(glob)
+    if not entries:
+        return []
+    # Joined in the JVM, since fetching entries one by one costs a round trip for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
@@ -29,14 +35,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     system, path = hadoop_path(spark, location)
     if system.exists(path):
         raise FileExistsError(location)
-    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    _, draft = hadoop_path(spark, f"{path.getParent()}/.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if not system.rename(draft, path):
-        raise OSError(f"could not write {location}")
+        raise (FileExistsError if system.exists(path) else OSError)(f"could not write {location}")
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -2,7 +2,8 @@
 
 Every write is one ordinary Spark write into a new subfolder, which counts only once Spark has put
 its `_SUCCESS` marker there. A write is therefore seen whole or not at all, and no file is
-overwritten or removed. A table has one writer at a time.
+overwritten or removed. A table has one writer at a time. Streams cannot see that marker, so each
+completed write is also announced by a small file that holds its number.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,14 +47,16 @@ class Span(NamedTuple):
         return rows.where(F.col(self.column).between(*(F.lit(end).cast(kind) for end in ends)))
 
 
-class _Batch(NamedTuple):
+class Batch(NamedTuple):
+    """One write: an `append` of new rows, or a `snapshot` of the whole table."""
+
     number: int
     kind: str
     attempt: str
     label: str
 
     @classmethod
-    def parse(cls, folder: str) -> _Batch:
+    def parse(cls, folder: str) -> Batch:
         number, kind, attempt, label = folder.removeprefix("batch=").split("-", 3)
         return cls(int(number), kind, attempt, label)
 
@@ -71,17 +76,27 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
+        self.notices = f"{self.path}/_notices"
         self.base = base
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, spec: TableSpec) -> Table | None:
+        """The table that is, or will be, kept at `path`; None if that holds plain files instead."""
+        own_entries = files.matching_names(spark, path, "{batch=*,_notices}")
+        if not own_entries and files.exists(spark, path):
+            return None
+        root, _, name = path.rstrip("/").rpartition("/")
+        return cls(spark, root if "/" in path.rstrip("/") else ".", replace(spec, name=name))
+
     def read(self, within: Span | None = None) -> DataFrame:
         """The rows as of now, or those `within` a span. Later writes do not change the frame."""
-        batches = self._batches()
+        batches = self.batches()
         snapshots = [place for place, batch in enumerate(batches) if batch.kind == "snapshot"]
         if snapshots or self.base is None:
-            rows = self._scan(batches[max(snapshots, default=0) :], within)
+            rows = self.scan(batches[max(snapshots, default=0) :], within)
         else:
             rows = read_table(self.spark, self.base, self.spec)
-            rows = rows.unionByName(self._scan(batches, within)) if batches else rows
+            rows = rows.unionByName(self.scan(batches, within)) if batches else rows
         return within.select(rows) if within else rows
 
     def last_id(self, column: str) -> int:
@@ -89,16 +104,16 @@ class Table:
 
         Only the newest write is read, unless that was empty.
         """
-        newest = self._batches()[-1:]
-        found = highest_id(self._scan(newest), column) if newest else 0
+        newest = self.batches()[-1:]
+        found = highest_id(self.scan(newest), column) if newest else 0
         return found or highest_id(self.read(), column)
 
     def version(self) -> int:
         """The number of completed writes."""
-        return max((batch.number for batch in self._batches()), default=0)
+        return max((batch.number for batch in self.batches()), default=0)
 
     def has_batch(self, label: str) -> bool:
-        return any(batch.label == label for batch in self._batches())
+        return any(batch.label == label for batch in self.batches())
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A `label` that was written before is skipped."""
@@ -108,26 +123,38 @@ class Table:
         """Make `rows`, which may derive from the table itself, its whole content."""
         return self._write(rows, "snapshot", label)
 
-    def insert_missing(self, rows: DataFrame, within: Span | None = None) -> DataFrame:
+    def insert_missing(
+        self, rows: DataFrame, within: Span | None = None, label: str | None = None
+    ) -> DataFrame:
         """Append the rows whose key is not stored yet, and return those.
 
         `within` is a span that holds all of `rows`, so the scan can skip the other stored rows.
         If that leaves none, as it does for fresh data, the rows are written without a join.
         """
         stored = self.read(within)
-        return self.append(rows if stored.isEmpty() else new_rows(rows, stored, self.spec.key))
+        missing = rows if stored.isEmpty() else new_rows(rows, stored, self.spec.key)
+        return self.append(missing, label)
+
+    def compact(self, min_appends: int = 1) -> None:
+        """Rewrite the rows into well-sized files, so that reads skip all earlier small writes.
 
-    def compact(self) -> None:
-        """Rewrite the rows into well-sized files, so that reads skip all earlier small writes."""
-        self.replace(self.read().hint("rebalance"))
+        Nothing is done unless the last `min_appends` writes were appends.
+        """
+        if [batch.kind for batch in self.batches()[-min_appends:]] == ["append"] * min_appends:
+            self.replace(self.read().hint("rebalance"))
+
+    def announce(self, version: int) -> None:
+        """Tell streams that the writes up to number `version` are complete."""
+        with suppress(FileExistsError):
+            files.write_text(self.spark, f"{self.notices}/{version:08d}", str(version))
 
-    def _batches(self) -> list[_Batch]:
+    def batches(self) -> list[Batch]:
         """The completed writes in order, found without looking into most of their folders.
 
         A number is only used once the one before it is complete. So a write that was attempted
         once and has a successor needs no check of its marker.
         """
-        started = list(map(_Batch.parse, files.matching_names(self.spark, self.path, "batch=*")))
+        started = list(map(Batch.parse, files.matching_names(self.spark, self.path, "batch=*")))
         attempts = Counter(batch.number for batch in started)
         return [
             batch
@@ -136,7 +163,8 @@ class Table:
             or files.exists(self.spark, f"{self.path}/{batch.folder}/_SUCCESS")
         ]
 
-    def _scan(self, batches: Sequence[_Batch], within: Span | None = None) -> DataFrame:
+    def scan(self, batches: Sequence[Batch], within: Span | None = None) -> DataFrame:
+        """The rows that the given writes stored."""
         if not batches:
             return empty_table(self.spark, self.spec)
         schema = self.spec.schema
@@ -150,12 +178,12 @@ class Table:
         return rows.selectExpr(*self.spec.columns)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        batches = self._batches()
+        batches = self.batches()
         done = [batch for batch in batches if batch.label == label]
         if done:
-            return self._scan(done)
+            return self.scan(done)
         number = batches[-1].number + 1 if batches else 1
-        batch = _Batch(number, kind, uuid.uuid4().hex[:8], label or "")
+        batch = Batch(number, kind, uuid.uuid4().hex[:8], label or "")
         rows, layout = self._refuse_nulls(self.spec.conform(rows)), self.spec.partition_by
         if self.spec.daily_by:
             rows, layout = rows.withColumn(DAY, F.col(self.spec.daily_by).cast("date")), DAY
@@ -164,7 +192,8 @@ class Table:
             rows = rows.hint("rebalance", layout)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{batch.folder}", self.spec.file_format, partitionBy=layout)
-        return self._scan([batch])
+        self.announce(number)
+        return self.scan([batch])
 
     def _refuse_nulls(self, rows: DataFrame) -> DataFrame:
         def filled(name: str) -> Column:
@@ -173,17 +202,21 @@ class Table:
         return rows.withColumns({name: filled(name) for name in self.spec.required})
 
 
+def read_committed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The rows at `path`: those of a table's completed writes, or else of plain Parquet files."""
+    table = Table.at(spark, path, spec)
+    return table.read() if table else spark.read.schema(spec.schema).parquet(path)
+
+
 class KeyedTable:
     """A table whose rows can be replaced by key.
 
     An upsert writes only the changed rows, and a read takes each key's newest. Every
-    `compact_every` writes are merged into one snapshot, which keeps reads short. That suits a
-    table whose rows keep changing; pass None for one that mostly grows.
+    `compact_every` writes are merged into one snapshot, which keeps reads short. The default suits
+    a table whose rows keep changing; one that mostly grows should be rewritten less often.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int | None = 24
-    ):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, compact_every: int = 24):
         self.spec = spec
         self.compact_every = compact_every
         self._changes = Table(spark, root, spec.with_columns("revision BIGINT NOT NULL"))
@@ -196,7 +229,7 @@ class KeyedTable:
         """Insert or replace `rows`, one per key. A `label` that was written before is skipped."""
         revision = self._changes.version() + 1
         changed = self.spec.conform(rows).withColumn("revision", F.lit(revision))
-        if self.compact_every and revision % self.compact_every == 0:
+        if revision % self.compact_every == 0:
             self._changes.replace(self._newest(self._changes.read().unionByName(changed)), label)
         else:
             self._changes.append(changed, label)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,14 @@ from raincheck.sources.table import Span, Table
 from raincheck.streaming.runner import Progress
 from raincheck.weather import LOOKBACK_HOURS
 
+log = logging.getLogger(__name__)
+
 OPEN_READINGS = TableSpec(
     "open_readings",
     "city STRING, observed_at TIMESTAMP_NTZ, category_code STRING, measurement_value DECIMAL(10,2)",
     key=("city", "observed_at", "category_code"),
 )
+LATE_READINGS = replace(OPEN_READINGS, name="late_readings")
 
 _LOOKBACK = timedelta(hours=LOOKBACK_HOURS)
 _INSTANT = timedelta(microseconds=1)
@@ -35,34 +39,42 @@ _INSTANT = timedelta(microseconds=1)
 class HourlyFeatureStream:
     """Runs each hour once its facts are in, which it knows when a later fact arrives.
 
-    Facts must come in the order of their observation times. `star` is asked for the dimensions
-    at every batch, since loads extend them. The only state is `open_readings`: the last two
-    hours, which the hours yet to run will need.
+    Writes of facts should come in the order of their observation times. A written feature row is
+    never revised, so readings that missed a run are kept in `late_readings`, with a warning.
+    `star` is asked for the dimensions at every batch, since loads extend them. The only state is
+    `open_readings`: the last two hours, which the hours yet to run will need.
     """
 
     star: Callable[[], Star]
     features: Table
     open_readings: Table
+    late_readings: Table
     options: FeatureOptions = FeatureOptions()
 
-    def start(self, facts: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(facts, self.advance)
+    def start(self, facts: Table, progress: Progress) -> StreamingQuery:
+        return progress.follow(facts, self.advance)
 
     def advance(self, facts: DataFrame, label: str) -> None:
         """Take in a batch of facts and run the hours that it completes."""
         if self.open_readings.has_batch(label):
             return
-        moment = F.col("observed_at")
+        moment, is_new = F.col("observed_at"), F.col("carried_at").isNull()
         carried = self.open_readings.read().withColumn("carried_at", moment)
         arrived = self.star()._replace(facts=facts).readings().select(*OPEN_READINGS.columns)
         readings, reach = materialize_with(
             carried.unionByName(arrived, allowMissingColumns=True),
             before=F.coalesce(F.max("carried_at"), F.min(moment)),
             now=F.max(moment),
+            oldest_new=F.min(F.when(is_new, moment)),
         )
         now = reach["now"]
         if now is None:
             return
+        last_run = (reach["before"] - _INSTANT).replace(minute=0, second=0, microsecond=0)
+        if reach["oldest_new"] and reach["oldest_new"] <= last_run:
+            late = readings.where(is_new & (moment <= wall_clock(last_run)))
+            count = self.late_readings.append(late, label).count()
+            log.warning("%d readings missed their hour; see %s", count, self.late_readings.path)
         self._run_hours(readings, reach["before"], now - _INSTANT)
         self.open_readings.replace(readings.where(moment >= wall_clock(now - _LOOKBACK)), label)
 

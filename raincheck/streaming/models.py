@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +12,15 @@ from raincheck.jobs.scoring import handle_requests
 from raincheck.models.registry import ALL_CITIES, Registry, rows_for
 from raincheck.operators.keys import rows_matching
 from raincheck.plans import lifecycle
-from raincheck.schemas import TableSpec
+from raincheck.schemas import TRACKING_LOG, TableSpec
 from raincheck.sources.table import KeyedTable, Span, Table
 from raincheck.streaming.runner import Progress
 from raincheck.weather import LABEL
 
+HISTORY_BUCKETS = 64
+ALIAS_HISTORY = replace(
+    TRACKING_LOG.with_columns("bucket INT"), name="alias_history", partition_by="bucket"
+)
 MODEL_ALIASES = TableSpec(
     "model_aliases",
     """city STRING NOT NULL, versions INT, promotions INT, staging_version INT, prod_version INT,
@@ -30,19 +36,24 @@ REQUEST_PREDICTIONS = TableSpec(
 
 
 def stream_aliases(
-    events: DataFrame, progress: Progress, history: Table, aliases: KeyedTable
+    events: Table, progress: Progress, history: Table, aliases: KeyedTable
 ) -> StreamingQuery:
     """Keep each city's aliases current.
 
     A late event can renumber versions and undo a promotion, so events are kept in `history` and
-    the aliases of the cities in a batch are derived again from all of theirs.
+    the aliases of the cities in a batch are derived again from all of theirs. The history is
+    partitioned by a hash of the city, and only the partitions that a batch touches are read.
     """
 
     def update(batch: DataFrame, label: str) -> None:
-        arrived = history.append(batch, label)
-        aliases.upsert(lifecycle.aliases(rows_matching(history.read(), arrived, ["city"])), label)
+        bucket = F.pmod(F.xxhash64("city"), F.lit(HISTORY_BUCKETS))
+        arrived = history.append(batch.withColumn("bucket", bucket), label)
+        touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+        nearby = history.read().where(F.col("bucket").isin(touched))
+        aliases.upsert(lifecycle.aliases(rows_matching(nearby, arrived, ["city"])), label)
+        history.compact(min_appends=aliases.compact_every)
 
-    return progress.start(events, update)
+    return progress.follow(events, update)
 
 
 def stream_predictions(

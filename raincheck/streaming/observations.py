@@ -49,7 +49,7 @@ CURRENT_CONDITIONS = TableSpec(
 
 
 def stream_first_copies(
-    staged: DataFrame, progress: Progress, timely: Table, untimely: Table
+    staged: Table, progress: Progress, timely: Table, untimely: Table
 ) -> StreamingQuery:
     """Pass each observation on once, if it came in time for the hourly feature job.
 
@@ -70,7 +70,7 @@ def stream_first_copies(
                 ],
             )
 
-    return progress.start(staged, route)
+    return progress.follow(staged, route, rising_id="staging_id")
 
 
 def stream_hour_completeness(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from raincheck.runtime import files
 from raincheck.runtime.scratch import scratch_scope
 from raincheck.schemas import TableSpec
+from raincheck.sources.table import Table
+
+log = logging.getLogger(__name__)
 
 # Takes a micro-batch and a label that is the same whenever that batch is delivered again.
 BatchHandler = Callable[[DataFrame, str], object]
 
+# A backlog of files is taken in portions of about this many bytes.
+MAX_BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -47,13 +55,51 @@ class Progress:
             .start()
         )
 
-
-def file_stream(
-    spark: SparkSession, path: str, spec: TableSpec, max_batch_bytes: int = 256 << 30
-) -> DataFrame:
-    """The Parquet files under a folder or pattern as a stream; a backlog is taken in portions."""
+    def follow(
+        self, source: Table, handle: BatchHandler, rising_id: str | None = None
+    ) -> StreamingQuery:
+        """Call `handle` with each completed append to `source`: whole, and in the order written.
+
+        Only the table's notices are streamed, so no backlog is ever cut inside a write, and an
+        unfinished write is never seen. If `rising_id` falls from one write to the next, the rows
+        are still handled, with a warning.
+        """
+        spark, receipts = source.spark, f"{self.checkpoint}/receipts"
+        # A writer may have stopped between completing a write and announcing it.
+        source.announce(source.version())
+
+        def catch_up(notices: DataFrame, label: str) -> None:
+            (reached,) = notices.agg(F.max(F.col("value").cast("long"))).first()
+            done = max(map(int, files.matching_names(spark, receipts, "[0-9]*")), default=0)
+            highest = files.read_text(spark, f"{receipts}/{done}") if done else ""
+            for batch in source.batches():
+                if done < batch.number <= (reached or 0) and batch.kind == "append":
+                    rows = source.scan([batch])
+                    if rising_id:
+                        highest = _highest_after(rows, rising_id, highest)
+                    with scratch_scope(spark):
+                        handle(rows, f"{label}-{batch.number}")
+                    files.write_text(spark, f"{receipts}/{batch.number}", highest)
+
+        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return self.start(reader.text(source.notices), catch_up)
+
+
+def _highest_after(rows: DataFrame, column: str, before: str) -> str:
+    """The highest id so far, as text; warns of the rows that do not exceed the one `before`."""
+    earlier = F.lit(before).try_cast("long")
+    behind, highest = rows.agg(
+        F.count_if(F.col(column) <= earlier), F.greatest(F.max(column), earlier).cast("string")
+    ).first()
+    if behind:
+        log.warning("%d rows came out of order, after %s %s", behind, column, before)
+    return highest or ""
+
+
+def file_stream(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The Parquet files under a folder or pattern, for a job that takes rows in any order."""
     reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
 
 
 def replay(
@@ -61,20 +107,21 @@ def replay(
     spec: TableSpec,
     order: str,
     folder: str,
-    start: Callable[[DataFrame, Progress], StreamingQuery],
+    start: Callable[[Table, Progress], StreamingQuery],
     deliveries: int = 2,
 ) -> None:
     """Feed stored rows to a stream job in ascending `order`, nulls first.
 
-    The rows land in the new `folder` in about equal deliveries. After each, the job is started
-    from its saved progress and runs until it has caught up.
+    The rows are appended to a new table in `folder` in about equal deliveries, each a complete
+    range of `order`. After each, the job is started from its saved progress and catches up.
     """
     position, kind = F.col(order), rows.schema[order].dataType
     shares = [n / deliveries for n in range(1, deliveries + 1)]
     quantiles = rows.agg(F.percentile_approx(order, shares).cast("array<string>")).first()[0]
     passed = ((position > F.lit(cut).cast(kind)).cast("int") for cut in (quantiles or [])[:-1])
     delivery = F.zeroifnull(sum(passed, F.lit(0)))
-    landing, progress = f"{folder}/landing", Progress(f"{folder}/progress")
+    unchecked = TableSpec("landing", spec.ddl.replace(" NOT NULL", ""), spec.key)
+    landing, progress = Table(rows.sparkSession, folder, unchecked), Progress(f"{folder}/progress")
     for number in range(deliveries):
-        rows.where(delivery == number).select(*spec.columns).write.parquet(landing, mode="append")
-        start(file_stream(rows.sparkSession, landing, spec), progress).awaitTermination()
+        landing.append(rows.where(delivery == number))
+        start(landing, progress).awaitTermination()

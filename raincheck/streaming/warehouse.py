@@ -12,31 +12,37 @@ from pyspark.sql.streaming import StreamingQuery
 from raincheck.jobs.ingest import stage_responses
 from raincheck.jobs.load import load_rows
 from raincheck.sources.dataset import spread
+from raincheck.sources.table import Table
 from raincheck.sources.warehouse import Warehouse
 from raincheck.streaming.runner import Progress
 
 
-def stream_ingest(responses: DataFrame, progress: Progress, warehouse: Warehouse) -> StreamingQuery:
-    """Stage responses as they land."""
-    return progress.start(responses, lambda batch, _: stage_responses(batch, warehouse))
+def stream_ingest(
+    responses: DataFrame | Table, progress: Progress, warehouse: Warehouse
+) -> StreamingQuery:
+    """Stage responses as they come from a stream, or as writes to a table are completed."""
+    start = progress.follow if isinstance(responses, Table) else progress.start
+    return start(responses, lambda batch, _: stage_responses(batch, warehouse))
 
 
 def stream_star_load(
-    staged: DataFrame,
+    staged: Table,
     progress: Progress,
     warehouse: Warehouse,
     sites: DataFrame,
     holidays: DataFrame,
     acknowledge: bool = False,
 ) -> StreamingQuery:
-    """Load staging rows, which must arrive in id order for the first write to win.
+    """Load staging rows, whose ids must rise from write to write for the first write to win.
 
-    If they come from the warehouse's own staging table, `acknowledge` marks them as processed.
+    With `acknowledge`, for the warehouse's own staging table, only pending rows are loaded, and
+    they are marked as processed.
     """
 
     def load(batch: DataFrame, _: str) -> None:
+        batch = batch.where("NOT processed") if acknowledge else batch
         load_rows(spread(batch, "staging_id"), warehouse, sites, holidays)
         if acknowledge:
             warehouse.staging.acknowledge(batch)
 
-    return progress.start(staged, load)
+    return progress.follow(staged, load, rising_id="staging_id")

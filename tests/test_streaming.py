@@ -13,15 +13,17 @@ from raincheck.jobs import ingest, scoring, training
 from raincheck.models.forest import ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans.hourly import RUN_FEATURES, replay_features
+from raincheck.queries import streams, streams_sql
+from raincheck.runtime.session import run_together
 from raincheck.sources.table import KeyedTable, Table
 from raincheck.sources.warehouse import read_star
-from raincheck.streaming import models, observations
-from raincheck.streaming.features import OPEN_READINGS, HourlyFeatureStream
+from raincheck.streaming import models, observations, runner
+from raincheck.streaming.features import LATE_READINGS, OPEN_READINGS, HourlyFeatureStream
 from raincheck.streaming.runner import Progress, file_stream
 from raincheck.streaming.warehouse import stream_ingest, stream_star_load
 from tests import builders as make
 from tests.builders import at, event, frame, staged, tuples
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -39,6 +41,52 @@ def deliver(spark, tmp_path, stopped_before):
     return run
 
 
+@pytest.fixture
+def append(spark, tmp_path, stopped_before):
+    """Like `deliver`, for a job that follows the writes to a table."""
+    progress = Progress(str(tmp_path / "progress"))
+
+    def run(start, spec, *writes, stop=None):
+        source = Table(spark, str(tmp_path / "source"), spec)
+        for rows in writes:
+            source.append(frame(spark, spec, rows))
+        if stop:
+            with stopped_before(stop.name):
+                start(source, progress).awaitTermination()
+        start(source, progress).awaitTermination()
+
+    return run
+
+
+def test_the_smallest_batch_size_changes_no_ordered_stream(spark, dataset, monkeypatch):
+    def check(query) -> None:
+        sql = getattr(streams_sql, query.__name__.upper())
+        assert_matches_sql(query(spark, dataset), sql, dataset)
+
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    ordered = streams.stream_hourly_features, streams.stream_star_load
+    run_together(spark, (partial(check, q) for q in (*ordered, streams.stream_dedup_observations)))
+
+
+def test_a_backlog_is_handled_write_by_write_whole_and_in_order(append, monkeypatch, caplog):
+    monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
+    seen = []
+
+    def start(source, progress):
+        def note(rows, label):
+            assert len(rows.inputFiles()) > 1
+            seen.append([n for (n,) in tuples(rows, "staging_id")])
+
+        return progress.follow(source, note, rising_id="staging_id")
+
+    writes = [[3, 1, 2], [6, 5, 4], [9, 7, 8], [0, 10]]
+    append(start, schemas.STAGING, *([staged(n) for n in ids] for ids in writes[:3]))
+    assert "out of order" not in caplog.text
+    append(start, schemas.STAGING, [staged(n) for n in writes[3]])
+    assert seen == list(map(sorted, writes))
+    assert "1 rows came out of order, after staging_id 9" in caplog.text
+
+
 def test_responses_are_staged_once_however_late(warehouse, deliver):
     run = partial(deliver, partial(stream_ingest, warehouse=warehouse), schemas.RESPONSES)
     first = [*make.hourly_responses(5, [at(13, 9)]), make.response(6, "")]
@@ -50,40 +98,43 @@ def test_responses_are_staged_once_however_late(warehouse, deliver):
     assert tuples(warehouse.table(ingest.RESPONSE_QUARANTINE).read(), "response_id") == [(6,)]
 
 
-def test_the_star_keeps_first_writes_and_its_ids(spark, warehouse, deliver):
+def test_the_star_keeps_first_writes_and_its_ids(spark, warehouse, append):
     sites, holidays = make.lookups(spark)
     start = partial(stream_star_load, warehouse=warehouse, sites=sites, holidays=holidays)
-    deliver(start, schemas.STAGING, [staged(1, value="1", nx=2)], stop=schemas.FACTS)
+    append(start, schemas.STAGING, [staged(1, value="1", nx=2)], stop=schemas.FACTS)
     late = staged(3, value="3", base_date=date(2024, 1, 1))
-    deliver(start, schemas.STAGING, [staged(2, value="2", nx=2), late])
+    append(start, schemas.STAGING, [staged(2, value="2", nx=2), late])
     readings = warehouse.star().readings()
     found = tuples(readings, "date_id", "location_id", "city", "measurement_value")
     assert found == [(1, 1, "Birch", Decimal(1)), (2, 2, "Aster", Decimal(3))]
 
 
-def test_hourly_features_do_not_depend_on_where_batches_are_cut(spark, dataset, tmp_path, deliver):
+def test_hourly_features_do_not_depend_on_where_batches_are_cut(spark, dataset, tmp_path, append):
     star, root = read_star(spark, dataset), str(tmp_path)
     readings = star.readings_between(at(8), at(10))
     facts = [row[1:] for row in tuples(readings, "observed_at", *schemas.FACTS.columns)]
-    table = Table(spark, root, RUN_FEATURES)
-    job = HourlyFeatureStream(lambda: star, table, Table(spark, root, OPEN_READINGS))
+    table, late = Table(spark, root, RUN_FEATURES), Table(spark, root, LATE_READINGS)
+    job = HourlyFeatureStream(lambda: star, table, Table(spark, root, OPEN_READINGS), late)
     # The cuts fall inside an observation time, so its hour must wait for the next batch.
-    deliver(job.start, schemas.FACTS, facts[:20])
-    deliver(job.start, schemas.FACTS, facts[20:55], stop=OPEN_READINGS)
+    append(job.start, schemas.FACTS, facts[:20])
+    append(job.start, schemas.FACTS, facts[20:55], stop=OPEN_READINGS)
     assert {hour for (hour,) in tuples(table.read(), "run_hour")} == {at(8, 22), at(9, 1)}
-    deliver(job.start, schemas.FACTS, facts[55:])
+    append(job.start, schemas.FACTS, facts[55:])
+    assert late.read().isEmpty()
+    append(job.start, schemas.FACTS, facts[:3])
+    assert late.read().count() == 3
     job.finish()
     assert_same_rows(table.read(), replay_features(readings))
 
 
-def test_only_the_first_timely_copy_goes_on(spark, tmp_path, deliver):
+def test_only_the_first_timely_copy_goes_on(spark, tmp_path, append):
     timely = Table(spark, str(tmp_path), observations.TIMELY_OBSERVATIONS)
     untimely = Table(spark, str(tmp_path), observations.UNTIMELY_ROWS)
     start = partial(observations.stream_first_copies, timely=timely, untimely=untimely)
     arrivals = [at(13, 3), None, at(13, 2, 59), at(13, 0)]
     rows = [staged(n, load_timestamp=arrival) for n, arrival in enumerate(arrivals, 1)]
-    deliver(start, schemas.STAGING, rows[:3], stop=timely.spec)
-    deliver(start, schemas.STAGING, rows[3:])
+    append(start, schemas.STAGING, rows[:3], stop=timely.spec)
+    append(start, schemas.STAGING, rows[3:])
     assert tuples(timely.read(), "staging_id") == [(3,)]
     assert tuples(untimely.read(), "staging_id") == [(1,), (2,)]
 
@@ -110,13 +161,14 @@ def test_a_late_row_never_replaces_newer_conditions(spark, tmp_path, deliver):
     assert holders == [("REH", 2), ("T1H", 5), ("WSD", 8)]
 
 
-def test_a_late_event_changes_the_aliases_as_if_it_had_come_in_time(spark, tmp_path, deliver):
+def test_a_late_event_changes_the_aliases_as_if_it_had_come_in_time(spark, tmp_path, append):
     aliases = KeyedTable(spark, str(tmp_path), models.MODEL_ALIASES)
-    history = Table(spark, str(tmp_path), schemas.TRACKING_LOG)
-    run = partial(deliver, partial(models.stream_aliases, history=history, aliases=aliases))
-    run(history.spec, [event(1, "promote"), event(2)], stop=aliases.spec)
+    history = Table(spark, str(tmp_path), models.ALIAS_HISTORY)
+    start = partial(models.stream_aliases, history=history, aliases=aliases)
+    run = partial(append, start, schemas.TRACKING_LOG)
+    run([event(1, "promote"), event(2)], stop=aliases.spec)
     assert tuples(aliases.read()) == [("Aster", 1, 0, 1, None, None)]
-    run(history.spec, [event(3, event_time=at(1))])
+    run([event(3, event_time=at(1))])
     assert tuples(aliases.read()) == [("Aster", 2, 1, 2, 1, None)]
 
 
