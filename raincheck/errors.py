@@ -9,6 +9,10 @@ class EmptyInputError(RaincheckError):
     """A step that needs rows got none."""
 
 
+class FetchError(RaincheckError):
+    """The provider gave no good response for some cells."""
+
+
 class SchemaError(RaincheckError):
     """Rows lack a declared column, or a stored table was declared differently."""
 

@@ -3,32 +3,50 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import local_run_hour
-from raincheck.operators.keys import with_serial_ids
+from raincheck.operators.keys import new_rows, with_serial_ids
 from raincheck.plans.fetching import HourSpan, request_grid
+from raincheck.plans.responses import parse_responses
 from raincheck.sources.provider import RetryPolicy, Transport, fetch
 from raincheck.sources.table import Table
 from raincheck.weather import CELL
 
 
+class Fetched(NamedTuple):
+    """All attempts that have landed for an hour, and the requests still without a good response."""
+
+    attempts: DataFrame
+    missing: DataFrame
+
+
 def fetch_hour(
     sites: DataFrame,
     landing: Table,
     transport: Transport,
     run_time: datetime,
     policy: RetryPolicy = RetryPolicy(),
-) -> DataFrame:
-    """Fetch the local hour of `run_time` (UTC) and return the attempts as landed.
+) -> Fetched:
+    """Fetch the local hour of `run_time` (UTC), landing every attempt, good or not.
 
-    An hour that has been landed is not fetched again.
+    Running it again asks only for the cells that have no good response for that hour yet.
     """
     hour = local_run_hour(run_time)
-    requests = request_grid(sites, HourSpan(hour, hour))
-    return fetch_requests(requests, landing, transport, policy, label=f"{hour:%Y%m%d%H}")
+    requests, prefix = request_grid(sites, HourSpan(hour, hour)), f"{hour:%Y%m%d%H}-"
+
+    def so_far() -> Fetched:
+        attempts = landing.scan([b for b in landing.batches() if b.label.startswith(prefix)])
+        good = parse_responses(attempts).where(F.col("reason").isNull())
+        return Fetched(attempts, new_rows(requests, good, CELL))
+
+    wanted = so_far().missing
+    if not wanted.isEmpty():
+        fetch_requests(wanted, landing, transport, policy, label=f"{prefix}{landing.version()}")
+    return so_far()
 
 
 def fetch_requests(

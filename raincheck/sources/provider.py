@@ -69,7 +69,8 @@ def fetch(
 ) -> DataFrame:
     """Send each request (`fetch_id` and the request parameters); return one row per attempt.
 
-    A failure is recorded, with a null status if no answer came, and never stops other requests.
+    A failure is recorded and never stops other requests. If no answer came, the status is null;
+    the body then names the kind of error, unless it was a timeout.
     At most `tasks` times `connections_per_task` requests are open at a time. Every action on the
     result sends the requests again, so write it once and continue from what was written.
     """
@@ -85,8 +86,8 @@ def fetch(
             sent = datetime.now(timezone.utc).replace(tzinfo=None)
             try:
                 status, body = transport(parameters, policy.timeout_seconds)
-            except (OSError, HTTPException):
-                status, body = None, None
+            except (OSError, HTTPException) as error:
+                status, body = None, _failure_kind(error)
             made.append(
                 dict(request, attempt=retry + 1, requested_at=sent, http_status=status, body=body)
             )
@@ -103,3 +104,10 @@ def fetch(
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     shares = requests.select("fetch_id", *REQUEST_PARAMETERS).repartition(tasks, "fetch_id")
     return shares.mapInArrow(send, schema)
+
+
+def _failure_kind(error: Exception) -> str | None:
+    """Only the type is kept, since a message could hold the address with the service key."""
+    reason = getattr(error, "reason", None)
+    cause = reason if isinstance(reason, Exception) else error
+    return None if isinstance(cause, TimeoutError) else type(cause).__name__

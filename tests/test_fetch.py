@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import socket
 import urllib.error
 import urllib.request
 from collections import Counter
@@ -13,7 +14,7 @@ from raincheck.jobs.fetch import fetch_hour
 from raincheck.plans.fetching import fetch_outcomes, request_grid, requested_hours
 from raincheck.sources.provider import HttpTransport, RetryPolicy
 from raincheck.sources.table import Table
-from tests.builders import at, frame, lookups, tuples
+from tests.builders import at, body, frame, item, lookups, tuples
 
 NO_PAUSE = RetryPolicy(backoff_seconds=0)
 
@@ -45,10 +46,27 @@ def test_only_server_errors_are_retried_and_no_cell_stops_another(spark, tmp_pat
 
 def test_an_hour_is_landed_once_and_ids_go_on(spark, tmp_path):
     (sites, _), landing = lookups(spark), Table(spark, str(tmp_path), schemas.RESPONSES)
+    nine, ten = (answers := {time: body([item(time=time)]) for time in ("0900", "1000")}).values()
     for run_time in (at(1, 0, 10), at(1, 0, 50), at(1, 1, 10)):
-        fetch_hour(sites, landing, lambda asked, _: (200, asked["base_time"]), run_time, NO_PAUSE)
+        fetch_hour(sites, landing, lambda asked, _: (200, answers[asked["base_time"]]), run_time)
     landed = tuples(landing.read(), "response_id", "fetch_id", "body")
-    assert [row[1:] for row in landed] == [(1, "0900"), (2, "0900"), (3, "1000"), (4, "1000")]
+    assert [row[1:] for row in landed] == [(1, nine), (2, nine), (3, ten), (4, ten)]
+
+
+def test_a_rerun_asks_only_for_the_cells_without_a_good_response(spark, tmp_path):
+    (sites, _), landing = lookups(spark), Table(spark, str(tmp_path), schemas.RESPONSES)
+    good = body([item()])
+
+    def half_down(parameters, timeout):
+        if parameters["nx"] == 2:
+            raise urllib.error.URLError(socket.gaierror("no such host"))
+        return 200, good
+
+    assert tuples(fetch_hour(sites, landing, half_down, at(1)).missing, "nx") == [(2,)]
+    rerun = fetch_hour(sites, landing, lambda *_: (200, good), at(1, 0, 30))
+    assert rerun.missing.isEmpty()
+    attempts = tuples(rerun.attempts, "fetch_id", "nx", "http_status", "body")
+    assert attempts == [(1, 1, 200, good), (2, 2, None, "gaierror"), (3, 2, 200, good)]
 
 
 def test_the_http_transport_sends_the_key_and_returns_refusals(monkeypatch):
