@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from raincheck.functions.json import STRICT, is_json
+from raincheck.functions.json import STRICT, is_json, quote_numbers
 
 # An item as the provider normally writes it: these six fields in this order, with no escapes.
 _USUAL_LAYOUT = (
@@ -17,7 +17,7 @@ _CLOSING_QUOTE = {"baseDate": 4, "baseTime": 8, "category": 12, "obsrValue": 20}
 
 
 def item_fields(text: Column, *names: str) -> Column:
-    """A struct of the item's named text fields. They are null unless it is a strict JSON object.
+    """A struct of the item's named fields as sent; null unless it is a strict JSON object.
 
     Parsing items is most of the work of ingesting and loading. Text in the usual layout is valid
     by that fact, and its values are cut out directly; only other text meets the JSON parser.
@@ -27,5 +27,6 @@ def item_fields(text: Column, *names: str) -> Column:
         through_value = F.substring_index(text, '"', _CLOSING_QUOTE[name])
         return F.substring_index(through_value, '"', -1).alias(name)
 
-    parsed = F.from_json(text, ", ".join(f"{name} STRING" for name in names), STRICT)
+    fields = ", ".join(f"{name} STRING" for name in names)
+    parsed = F.from_json(quote_numbers(text), fields, STRICT)
     return F.when(text.rlike(_USUAL_LAYOUT), F.struct(*map(cut, names))).when(is_json(text), parsed)

@@ -3,6 +3,9 @@
 Left alone, `from_json` accepts single quotes and NaN, ignores whatever follows the first value,
 and may return parts of a document that has a syntax error. The text is therefore parsed inside
 an envelope with an end mark, which is only reached if the text is exactly one JSON value.
+
+The parser also respells numbers that it reads as text: 1.50 becomes 1.5. To keep a number as it
+was sent, it is made a string beforehand.
 """
 
 from __future__ import annotations
@@ -15,6 +18,29 @@ from raincheck.functions.evaluation import once
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END = "__end_of_document"
+_AS_SENT = "__number_as_sent:"
+
+# In valid JSON, a quotation mark after a word character closes a string, and with a colon after
+# it, a name. Only whole number tokens are replaced, so no text becomes more or less valid.
+_AFTER_NAME = r'("(?<=\w")\s*+:\s*+)'
+_NUMBER = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+)"
+_NO_PLAIN_INTEGER = r"(?=-0|-?+\d++[.eE])"
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text in which the numbers that are members of objects have become strings."""
+    return F.regexp_replace(text, _AFTER_NAME + _NUMBER, '$1"$2"')
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON text whose members pass through the parser unchanged, until `restore_numbers`."""
+    return F.regexp_replace(text, _AFTER_NAME + _NO_PLAIN_INTEGER + _NUMBER, f'$1"{_AS_SENT}$2"')
+
+
+def restore_numbers(part: Column) -> Column:
+    """A value, or a nested JSON text, that was read from shielded text, as it was sent."""
+    restored = F.regexp_replace(part, f'"?{_AS_SENT}([^"]*+)"?', "$1")
+    return F.when(part.contains(_AS_SENT), restored).otherwise(part)
 
 
 def is_json(text: Column) -> Column:

@@ -10,6 +10,7 @@ from raincheck.jobs.load import load_pending
 from raincheck.plans.features import FeatureOptions
 from raincheck.plans.fetching import requested_hours
 from raincheck.schemas import RESPONSES
+from raincheck.sources.table import read_committed
 from raincheck.sources.warehouse import Warehouse
 
 
@@ -26,5 +27,5 @@ def catch_up(
     """
     ingest(landing, warehouse)
     load_pending(warehouse, sites, holidays)
-    hours = requested_hours(warehouse.spark.read.schema(RESPONSES.schema).parquet(landing))
+    hours = requested_hours(read_committed(warehouse.spark, landing, RESPONSES))
     return run_hours(warehouse, hours.first, hours.last, options, allow_empty=True)

@@ -6,18 +6,19 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyInputError
 from raincheck.functions.clock import utc_now, wall_clock
-from raincheck.operators.keys import with_serial_ids
+from raincheck.operators.keys import new_rows, rows_before
 from raincheck.plans.responses import check_responses, faulty_responses, response_items
 from raincheck.runtime.scratch import cached
-from raincheck.runtime.session import run_together
+from raincheck.runtime.session import run_together, shuffle_partitions
 from raincheck.schemas import RESPONSES, TableSpec
-from raincheck.sources.dataset import spread
-from raincheck.sources.table import Span
+from raincheck.sources.dataset import empty_table
+from raincheck.sources.staging import STAGED_ITEMS
+from raincheck.sources.table import Span, Table, read_committed
 from raincheck.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,14 @@ ITEM_QUARANTINE = TableSpec(
        reason STRING NOT NULL, raw_json STRING""",
     key=("response_id", "item_pos"),
 )
-
-# Computed staging ids leave gaps. Beyond this many ids per item, items are counted off instead.
-MAX_IDS_PER_ITEM = 10_000
+# Written last, so a response that is listed here needs no second look.
+INGESTED_RESPONSES = TableSpec(
+    "ingested_responses", "response_id BIGINT NOT NULL, items INT NOT NULL", key=("response_id",)
+)
 
 
 class Ingested(NamedTuple):
-    """The rows that a run added to staging, and what its input held."""
+    """The rows that a run staged, the items of all its input, and the responses it quarantined."""
 
     staged: DataFrame
     items: int
@@ -48,8 +50,8 @@ class Ingested(NamedTuple):
 
 
 def ingest(landing: str, warehouse: Warehouse, loaded_at: datetime | None = None) -> Ingested:
-    """Stage the responses in the Parquet folder `landing`. Input without any item is an error."""
-    responses = warehouse.spark.read.schema(RESPONSES.schema).parquet(landing)
+    """Stage the responses in `landing`, a table or Parquet folder. No item at all is an error."""
+    responses = read_committed(warehouse.spark, landing, RESPONSES)
     outcome = stage_responses(responses, warehouse, loaded_at)
     if not outcome.items:
         raise EmptyInputError(f"no response in {landing} holds an item")
@@ -61,47 +63,66 @@ def stage_responses(
 ) -> Ingested:
     """Append one pending row per item, and quarantine the responses and items that give none.
 
-    Each of the three writes skips what its table holds, so any of them can be repeated.
+    Responses that an earlier run finished are not parsed again. Each write skips what its table
+    holds, so a run that stopped halfway can be repeated.
     """
-    with cached(check_responses(spread(responses, "response_id"))) as checked:
+    spark, ledger = warehouse.spark, warehouse.table(INGESTED_RESPONSES)
+    unfinished, earlier_items = _unfinished(responses, ledger)
+    ranges = unfinished.repartitionByRange(shuffle_partitions(spark), "response_id")
+    ordered = ranges.sortWithinPartitions("response_id")
+    placed = check_responses(ordered).withColumn("place", F.monotonically_increasing_id())
+    with cached(placed) as checked:
         size = F.array_size("items")
+        stageable = F.zeroifnull(size - F.col("bad_items"))
         extent = checked.agg(
             F.min("response_id").alias("first_id"),
             F.max("response_id").alias("last_id"),
             F.zeroifnull(F.max(size)).alias("widest"),
-            F.zeroifnull(F.sum(size - F.col("bad_items"))).alias("items"),
+            F.zeroifnull(F.sum(stageable)).alias("items"),
             F.count("reason").alias("faulty"),
         ).first()
+        if extent.first_id is None:
+            return Ingested(empty_table(spark, STAGED_ITEMS), earlier_items, 0)
         these = Span("response_id", extent.first_id, extent.last_id)
-
-        items, dated = response_items(checked), F.col("base_date").isNotNull()
-        undated = items.where(~dated).withColumn("reason", F.lit("bad_date"))
         staging = warehouse.staging.rows
-        numbered = _with_staging_ids(items.where(dated), extent, staging.last_id("staging_id"))
-        rows = numbered.withColumns(
-            {"load_timestamp": wall_clock(loaded_at or utc_now()), "processed": F.lit(False)}
+
+        # Reserving equally many ids for every response makes ids that ascend by response and
+        # position mere arithmetic, so the items reach staging without a shuffle.
+        reserved = rows_before(checked, "place") * extent.widest
+        staging_id = reserved + F.col("item_pos") + staging.last_id("staging_id") + 1
+        items, dated = response_items(checked, "place"), F.col("base_date").isNotNull()
+        rows = items.where(dated).withColumns(
+            {
+                "staging_id": staging_id,
+                "load_timestamp": wall_clock(loaded_at or utc_now()),
+                "processed": F.lit(False),
+            }
         )
+        undated = items.where(~dated).withColumn("reason", F.lit("bad_date"))
         faulty = faulty_responses(checked)
         staged, *_ = run_together(
-            warehouse.spark,
+            spark,
             [
                 lambda: staging.insert_missing(rows, these),
                 lambda: warehouse.table(RESPONSE_QUARANTINE).insert_missing(faulty, these),
                 lambda: warehouse.table(ITEM_QUARANTINE).insert_missing(undated, these),
             ],
         )
+        ledger.append(checked.select("response_id", stageable.alias("items")))
     log.info("read %d items; %d responses are quarantined", extent["items"], extent.faulty)
-    return Ingested(staged, extent["items"], extent.faulty)
+    return Ingested(staged, earlier_items + extent["items"], extent.faulty)
 
 
-def _with_staging_ids(items: DataFrame, extent: Row, after: int) -> DataFrame:
-    """Ids above `after` that ascend by response and position.
+def _unfinished(responses: DataFrame, ledger: Table) -> tuple[DataFrame, int]:
+    """The responses that the ledger lacks, and how many items the others had.
 
-    Reserving the same number of ids for every response id makes this arithmetic, so the items
-    reach staging without a shuffle.
+    Only ids are compared. Bodies are read within the span of the new ids, which skips old files.
     """
-    first_id, last_id = extent.first_id or 0, extent.last_id or 0
-    if (last_id - first_id + 1) * extent.widest > extent["items"] * MAX_IDS_PER_ITEM:
-        return with_serial_ids(items, "staging_id", ["response_id", "item_pos"], after)
-    offset = (F.col("response_id") - first_id) * extent.widest + F.col("item_pos")
-    return items.withColumn("staging_id", offset + after + 1)
+    if not ledger.version():
+        return responses, 0
+    listed = ledger.read(Span.of(responses, "response_id"))
+    new_id = F.when(F.col("items").isNull(), F.col("response_id"))
+    known = responses.select("response_id").join(listed, "response_id", "left")
+    low, high, items = known.agg(F.min(new_id), F.max(new_id), F.zeroifnull(F.sum("items"))).first()
+    new = Span("response_id", low, high)
+    return new_rows(new.select(responses), ledger.read(new), ["response_id"]), items

@@ -50,15 +50,18 @@ def highest_id(rows: DataFrame, column: str) -> int:
 def with_serial_ids(
     rows: DataFrame, column: str, order: Sequence[str], after: int = 0
 ) -> DataFrame:
-    """Number the rows `after` + 1, `after` + 2, ... in `order`, with no task seeing them all.
+    """Number the rows `after` + 1, `after` + 2, ... in `order`, with no task seeing them all."""
+    placed = materialize(rows.orderBy(*order).withColumn(column, F.monotonically_increasing_id()))
+    return placed.withColumn(column, rows_before(placed, column) + after + 1)
+
 
-    The rows are range-sorted and stored with their place in their partition. Only the sizes of
-    the partitions are collected, to turn those places into ids.
+def rows_before(placed: DataFrame, column: str) -> Column:
+    """How many rows precede each one by its stored or cached `monotonically_increasing_id`.
+
+    Only the sizes of the partitions are collected.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(column, F.monotonically_increasing_id()))
     partition = F.shiftright(column, _POSITION_BITS).cast("int")
-    position = F.col(column) % (1 << _POSITION_BITS)
     sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=after + 1)
-    first_ids = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
-    return placed.withColumn(column, first_ids[partition] + position)
+    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
+    listed = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    return listed[partition] + F.col(column) % (1 << _POSITION_BITS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from raincheck.functions.clock import compact_date, compact_hour, parse_compact_date, to_local
 from raincheck.functions.evaluation import once
 from raincheck.functions.items import item_fields
-from raincheck.functions.json import STRICT, with_json
+from raincheck.functions.json import STRICT, restore_numbers, shield_numbers, with_json
 from raincheck.functions.numeric import parse_number
 
 # Items are read as text first, so that fields we do not know survive in `raw_json`.
@@ -28,17 +28,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     status, response = F.col("http_status"), F.col("document.response")
     items = response["body"]["items"]["item"]
-    total = parse_number(response["body"]["totalCount"])
+    total = parse_number(restore_numbers(response["body"]["totalCount"]))
     reason = (
         F.when(status.isNull(), "timeout")
         .when(status != HTTP_OK, "http_error")
         .when(~F.col("is_json"), "not_json")
         .when(items.isNull() | (F.size(items) == 0), "no_items")
     )
-    return with_json(responses, F.when(status == HTTP_OK, F.col("body")), BODY_FIELDS).select(
+    body = F.when(status == HTTP_OK, shield_numbers(F.col("body")))
+    return with_json(responses, body, BODY_FIELDS).select(
         *responses.columns,
-        items.alias("items"),
-        response["header"]["resultCode"].alias("result_code"),
+        F.transform(items, restore_numbers).alias("items"),
+        restore_numbers(response["header"]["resultCode"]).alias("result_code"),
         F.when(total == F.rint(total), total.try_cast("int")).alias("total_count"),
         reason.alias("reason"),
     )
@@ -75,10 +76,10 @@ def check_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_items(checked: DataFrame) -> DataFrame:
+def response_items(checked: DataFrame, *keep: str) -> DataFrame:
     """One row per item. Date and time are the item's; the cell is the one that was asked for."""
-    listed = checked.select("response_id", "nx", "ny", F.posexplode("items").alias("item_pos", "i"))
-    return listed.select("response_id", "item_pos", "i.*", "nx", "ny")
+    listed = checked.select("*", F.posexplode("items").alias("item_pos", "i"))
+    return listed.select("response_id", "item_pos", "i.*", "nx", "ny", *keep)
 
 
 def faulty_responses(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """SQL definitions of the ingestion queries."""
 
-from raincheck.jobs.ingest import MAX_IDS_PER_ITEM
 from raincheck.queries.inputs_sql import strict_json
 
 ITEMS = f"""
@@ -23,21 +22,15 @@ ITEMS = f"""
 
 
 def staged_items(after: str) -> str:
-    """The staged items with ids above `after`.
-
-    Every response id has a block of ids, unless response ids are so sparse that items are counted.
-    """
+    """The staged items with ids above `after`. Every response has an equally long block of ids."""
     return f"""
         SELECT response_id, item_pos,
-               {after} + if((high - low + 1) * widest > count(*) OVER () * {MAX_IDS_PER_ITEM},
-                            row_number() OVER (ORDER BY response_id, item_pos),
-                            (response_id - low) * widest + item_pos + 1) AS staging_id,
+               {after} + before * (SELECT max(n) FROM good) + item_pos + 1 AS staging_id,
                item::TEXT AS raw_json, base_date, base_time, nx, ny,
                item ->> '$.category' AS category, item ->> '$.obsrValue' AS obsr_value
-        FROM (SELECT *, (SELECT min(response_id) FROM api_responses) AS low,
-                     (SELECT max(response_id) FROM api_responses) AS high,
-                     (SELECT max(n) FROM good) AS widest
-              FROM items)
+        FROM items
+        JOIN (SELECT response_id, row_number() OVER (ORDER BY response_id) - 1 AS before
+              FROM api_responses) USING (response_id)
         WHERE base_date IS NOT NULL"""
 
 

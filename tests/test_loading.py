@@ -15,6 +15,7 @@ from raincheck.jobs.catch_up import catch_up
 from raincheck.jobs.features import HOURLY_OMISSIONS
 from raincheck.plans import star
 from raincheck.plans.quality import constraint_audit
+from raincheck.plans.staging import with_item_fields
 from raincheck.sources.staging import LOAD_MARK
 from raincheck.sources.warehouse import Warehouse, read_star
 from tests.builders import (
@@ -69,6 +70,40 @@ def test_ingest_stages_each_item_once_and_quarantines_the_rest(spark, warehouse,
     assert tuples(undated, "response_id", "item_pos", "reason") == [(5, 1, "bad_date")]
 
 
+def test_a_second_ingest_parses_only_new_responses(spark, warehouse, tmp_path, monkeypatch):
+    landing = land(spark, tmp_path / "landing", [response(n, body([item()])) for n in (2, 2**62)])
+    assert tuples(ingest.ingest(landing, warehouse).staged, "staging_id") == [(1,), (2,)]
+    parsed, check = [], ingest.check_responses
+
+    def watched(responses):
+        parsed.append(tuples(responses, "response_id"))
+        return check(responses)
+
+    monkeypatch.setattr(ingest, "check_responses", watched)
+    land(spark, landing, [response(n, body([item()])) for n in (1, 3)])
+    assert [ingest.ingest(landing, warehouse).items for _ in range(2)] == [4, 4]
+    assert parsed == [[(1,), (3,)], []]
+
+
+def test_unquoted_numbers_are_staged_and_loaded_as_sent(spark, warehouse):
+    numbers = ["1.50", "1e2", "12345678.9", "1.00499999999999999999", "-0", "7"]
+    note = 'looks like a number": 1.50, but is text'
+    text = body([item(value=f"<{n}>", time=f"090{n}", note=note) for n in range(len(numbers))])
+    for n, number in enumerate(numbers):
+        text = text.replace(f'"<{n}>"', number)
+    no_numbers = enumerate(("01.5", "1.", "1e"), start=2)
+    broken = [response(n, text.replace("1e2", bad)) for n, bad in no_numbers]
+    landed = frame(spark, schemas.RESPONSES, [response(1, text), *broken])
+    outcome = ingest.stage_responses(landed, warehouse)
+
+    rows = with_item_fields(outcome.staged).orderBy("staging_id").collect()
+    assert [row.obsr_value for row in rows] == numbers and outcome.faulty_responses == 3
+    assert json.loads(rows[0].raw_json) == item(value=1.5, note=note)
+    load.load_pending(warehouse, *lookups(spark))
+    values = tuples(warehouse.star().readings(), "observed_at", "measurement_value")
+    assert [str(v) for _, v in values] == ["1.50", "100.00", "12345678.90", "1.00", "0.00", "7.00"]
+
+
 @pytest.mark.parametrize("responses", [[], [response(1, body([]))]], ids=["none", "empty"])
 def test_ingest_without_any_item_is_an_error(spark, warehouse, tmp_path, responses):
     with pytest.raises(EmptyInputError):
