@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raincheck.jobs.ingest import INGESTED_RESPONSES
 from raincheck.operators.keys import new_rows, with_serial_ids
 from raincheck.plans import dimensions
 from raincheck.plans.staging import USABLE, check_rows, first_writes, usable
@@ -36,6 +39,9 @@ COMPACTED_FACTS = FACTS.with_columns("merged BIGINT")
 MAX_BROADCAST_KEYS = 2_000_000
 _MINUTES_PER_DAY = 24 * 60
 
+# Every load reads the dimensions whole, so they are merged after this many small writes.
+MAX_DIMENSION_APPENDS = 24
+
 
 class Loaded(NamedTuple):
     """The facts that a run inserted, and the staging rows that it read."""
@@ -74,25 +80,18 @@ def load_rows(
     if not batch["read"]:
         return Loaded(empty_table(warehouse.spark, FACTS), 0, 0, None)
 
-    before = warehouse.star()
-    additions = (
-        dimensions.new_dates(checked, before.dates, holidays),
-        dimensions.new_times(checked, before.times),
-        dimensions.new_locations(checked, before.locations, sites),
-        dimensions.new_categories(checked, before.categories),
-    )
     these = Span("staging_id", batch["first_id"], batch["last_id"])
-    stored, *_ = run_together(
+    stored, ids, _ = run_together(
         warehouse.spark,
         [
-            partial(_stored_nearby, before, checked, batch["read"], batch["days"]),
+            partial(_stored_nearby, warehouse.star(), checked, batch["read"], batch["days"]),
+            partial(extend_dimensions, warehouse.dimensions, checked, sites, holidays),
             partial(store_rejects, checked, warehouse, these),
-            *(partial(extend_dimension, *pair) for pair in zip(warehouse.dimensions, additions)),
         ],
     )
 
     fresh = new_rows(first_writes(usable(checked)), stored, OBSERVATION)
-    facts = warehouse.facts.append(warehouse.star().with_ids(fresh))
+    facts = warehouse.facts.append(dimensions.with_ids(fresh, ids))
     log.info("loaded %d staging rows, of which %d were rejected", batch["read"], batch["rejected"])
     return Loaded(facts, batch["read"], batch["rejected"], batch["last_id"])
 
@@ -113,12 +112,41 @@ def _stored_nearby(star: Star, checked: DataFrame, rows: int, days: list[int]) -
     return readings.join(F.broadcast(checked.select(*key).distinct()), key, "left_semi")
 
 
-def extend_dimension(table: Table, rows: DataFrame) -> None:
-    """Append `rows`, if there are any, under the next free ids in the order of their key."""
-    id_column, *attributes = table.spec.columns
-    numbered = with_serial_ids(rows, id_column, attributes, table.last_id(id_column))
-    if not numbered.isEmpty():
-        table.append(numbered)
+def extend_dimensions(
+    tables: Sequence[Table], batch: DataFrame, sites: DataFrame, holidays: DataFrame
+) -> DataFrame:
+    """Append a row for each of the batch's new keys, under the next free ids in key order.
+
+    Returns every key with its id. A dimension without a new key is not written at all.
+    """
+    totals = {}
+    for name in (table.spec.name for table in tables):
+        own = F.col("dimension") == name
+        totals[f"last_{name}"] = F.zeroifnull(F.max(F.when(own, F.col("stored_id"))))
+        totals[f"new_{name}"] = F.count_if(own & F.col("is_new"))
+    stored = {table.spec: table.read() for table in tables}
+    keys, totals = materialize_with(dimensions.match_keys(batch, stored), **totals)
+    growing = {table.spec.name: table for table in tables if totals[f"new_{table.spec.name}"]}
+    if not growing:
+        return keys
+
+    # New keys are counted off together, by dimension, and then shifted to each one's next free id.
+    order = ["dimension", *chain(*map(dimensions.NATURAL_KEYS.get, stored))]
+    shifts, counted = [], 0
+    for name in sorted(growing):
+        shifts.append(F.when(F.col("dimension") == name, totals[f"last_{name}"] - counted))
+        counted += totals[f"new_{name}"]
+    added = with_serial_ids(keys.where("is_new"), "id", order)
+    added = added.withColumn("id", F.col("id") + F.coalesce(*shifts))
+
+    def append(table: Table) -> None:
+        own = added.where(F.col("dimension") == table.spec.name)
+        rows = dimensions.describe(table.spec, own, sites, holidays)
+        table.append(rows.withColumnRenamed("id", *table.spec.key))
+        table.compact(min_appends=MAX_DIMENSION_APPENDS)
+
+    run_together(batch.sparkSession, (partial(append, table) for table in growing.values()))
+    return keys.where("NOT is_new").unionByName(added)
 
 
 def store_rejects(checked: DataFrame, warehouse: Warehouse, within: Span | None = None) -> None:
@@ -137,6 +165,13 @@ def update_locations(warehouse: Warehouse, sites: DataFrame, on: date) -> DataFr
     return warehouse.table(table.spec.with_columns("change STRING")).replace(merged)
 
 
+def compact_warehouse(warehouse: Warehouse) -> None:
+    """Repair the star, and merge the hourly writes of the other tables that jobs keep reading."""
+    compact_star(warehouse)
+    hourly = (warehouse.staging.rows, warehouse.features, warehouse.table(INGESTED_RESPONSES))
+    run_together(warehouse.spark, (partial(table.compact, min_appends=2) for table in hourly))
+
+
 def compact_star(warehouse: Warehouse) -> DataFrame:
     """Collapse repeated dimension rows and the facts under them; return the facts as stored.
 

@@ -1,23 +1,33 @@
 """The rows that a batch of staging rows adds to each dimension, and location versioning.
 
 A dimension gains one row per natural key that has no current row, so a replay adds nothing.
-Each function first reduces the batch to its distinct keys, which tasks do before any shuffle.
+One pass reduces the batch to the keys of all dimensions, which tasks do before any shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial, reduce
+from itertools import chain, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.calendar import flag_text, weekday_name
 from raincheck.functions.clock import valid_time
-from raincheck.functions.evaluation import once
 from raincheck.operators.keys import first_per_key, highest_id, new_rows, with_serial_ids
-from raincheck.plans.star import current
+from raincheck.plans.star import Star, current
+from raincheck.schemas import DIM_CATEGORY, DIM_DATE, DIM_LOCATION, DIM_TIME, FACTS, TableSpec
 from raincheck.weather import CELL, MEASURES, PLACE_ATTRIBUTES, UNKNOWN
 
+NATURAL_KEYS = {
+    DIM_DATE: ("base_date",),
+    DIM_TIME: ("base_time",),
+    DIM_LOCATION: CELL,
+    DIM_CATEGORY: ("category_code",),
+}
+
 
 def site_per_cell(sites: DataFrame) -> DataFrame:
     """Each listed cell with the attributes of its first entry, as the struct `site`."""
@@ -37,54 +47,96 @@ def with_holiday_flag(rows: DataFrame, holidays: DataFrame, day: str = "base_dat
     )
 
 
-def new_dates(batch: DataFrame, stored: DataFrame, holidays: DataFrame) -> DataFrame:
-    days = new_rows(batch.select("base_date").dropna().distinct(), stored, ["base_date"])
-    return with_holiday_flag(days, holidays).withColumns(
-        {
-            "year": F.year("base_date"),
-            "month": F.month("base_date"),
-            "day": F.dayofmonth("base_date"),
-            "day_of_week": weekday_name(F.col("base_date")),
-        }
-    )
+def stored_keys(dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Every row of the given dimensions as `dimension`, natural key, `stored_id` and `id`.
 
+    `id` is null for a row that is not current. Times are padded, so 900 and 0900 are one time.
+    """
 
-def new_times(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Times are compared and stored padded, so 900 and 0900 are one time."""
-    padded = valid_time(F.col("base_time")).alias("base_time")
-    seen = once(batch.select("base_time").distinct(), base_time=padded).dropna().distinct()
-    times = new_rows(seen, stored.select(padded), ["base_time"])
-    return times.withColumn("hour", F.col("base_time").substr(1, 2).cast("smallint"))
+    def keys(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        in_force = F.col("is_current") if "is_current" in spec.columns else F.lit(True)
+        return rows.select(
+            F.lit(spec.name).alias("dimension"),
+            *map(_key_part, NATURAL_KEYS[spec]),
+            F.col(spec.key[0]).alias("stored_id"),
+            F.when(in_force, F.col(spec.key[0])).alias("id"),
+        )
 
+    return reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True), starmap(keys, dimensions.items())
+    )
 
-def new_locations(batch: DataFrame, stored: DataFrame, sites: DataFrame) -> DataFrame:
-    """A cell that the site list lacks is UNKNOWN in all three attributes."""
-    site = F.col("site")
-    attributes = {a: F.when(site.isNull(), UNKNOWN).otherwise(site[a]) for a in PLACE_ATTRIBUTES}
-    cells = _new_versions(batch, stored, list(CELL))
-    return cells.join(site_per_cell(sites), list(CELL), "left").withColumns(attributes).drop("site")
 
+def match_keys(batch: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """One row per natural key, stored or in the batch, of all the given dimensions at once.
 
-def new_categories(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """`batch` has the item's `category`. Only the provider's known codes are added."""
-    codes = batch.where(F.col("category").isin(*MEASURES)).select(
-        F.col("category").alias("category_code"), "base_date"
+    A key `is_new` if the batch has it and no current row does; it then has the `effective_date` of
+    its first row. Only the provider's known codes count, which the batch has as `category`.
+    """
+    sets = [NATURAL_KEYS[spec] for spec in dimensions]
+    parts, since = list(chain(*sets)), F.min("effective_date").alias("effective_date")
+    rows = batch.withColumnRenamed("category", "category_code")
+    rows = rows.select(*parts, F.col("base_date").alias("effective_date"))
+    found = rows.groupingSets(sets, *parts).agg(since)
+    found = found.select(*map(_key_part, parts), "effective_date")
+
+    def names(spec: TableSpec) -> Column:
+        needed = [*NATURAL_KEYS[spec], *{"effective_date"}.intersection(spec.columns)]
+        whole = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+        known = F.col("category_code").isin(*MEASURES) if spec == DIM_CATEGORY else F.lit(True)
+        return F.when(whole & known, spec.name)
+
+    seen = found.withColumns({"dimension": F.coalesce(*map(names, dimensions)), "seen": F.lit(1)})
+    return (
+        seen.where(F.col("dimension").isNotNull())
+        .unionByName(stored_keys(dimensions), allowMissingColumns=True)
+        .groupBy("dimension", *parts)
+        .agg(since, *(F.max(name).alias(name) for name in ("stored_id", "id", "seen")))
+        .withColumn("is_new", F.col("seen").isNotNull() & F.col("id").isNull())
     )
+
+
+def _key_part(name: str) -> Column:
+    return (valid_time(F.col(name)) if name == "base_time" else F.col(name)).alias(name)
+
+
+def describe(spec: TableSpec, keys: DataFrame, sites: DataFrame, holidays: DataFrame) -> DataFrame:
+    """New keys of a dimension with their attributes; an unlisted cell's are all UNKNOWN."""
+    if spec == DIM_DATE:
+        return with_holiday_flag(keys, holidays).withColumns(
+            {
+                "year": F.year("base_date"),
+                "month": F.month("base_date"),
+                "day": F.dayofmonth("base_date"),
+                "day_of_week": weekday_name(F.col("base_date")),
+            }
+        )
+    if spec == DIM_TIME:
+        return keys.withColumn("hour", F.col("base_time").substr(1, 2).cast("smallint"))
+    if spec == DIM_LOCATION:
+        site, cells = F.col("site"), keys.join(site_per_cell(sites), list(CELL), "left")
+        place = {a: F.when(site.isNull(), UNKNOWN).otherwise(site[a]) for a in PLACE_ATTRIBUTES}
+        return _opened(cells.withColumns(place))
     legend = F.map_from_arrays(F.lit(list(MEASURES)), F.lit([list(m) for m in MEASURES.values()]))
     entry = legend[F.col("category_code")]
-    return _new_versions(codes, stored, ["category_code"]).withColumns(
-        {"category_description": entry[0], "unit": entry[1]}
-    )
+    return _opened(keys.withColumns({"category_description": entry[0], "unit": entry[1]}))
 
 
-def _new_versions(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Per key without a current row, an open version that starts on its first date in the batch."""
-    seen = (
-        batch.dropna(subset=[*key, "base_date"])
-        .groupBy(*key)
-        .agg(F.min("base_date").alias("effective_date"))
-    )
-    return _opened(new_rows(seen, current(stored), key))
+def current_ids(star: Star) -> DataFrame:
+    """Each natural key of a star with the greatest `id` among its current rows."""
+    keys = stored_keys(dict(zip(NATURAL_KEYS, star[1:])))
+    return keys.groupBy("dimension", *chain(*NATURAL_KEYS.values())).agg(F.max("id").alias("id"))
+
+
+def with_ids(observations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add the four surrogate ids, or nulls, from rows like those of `current_ids`."""
+    moment = F.col("observed_at")
+    time = F.lpad((F.hour(moment) * 100 + F.minute(moment)).cast("string"), 4, "0")
+    rows = observations.withColumns({"base_date": moment.cast("date"), "base_time": time})
+    for spec, key in NATURAL_KEYS.items():
+        own = ids.where(F.col("dimension") == spec.name).select(*key, F.col("id").alias(*spec.key))
+        rows = rows.join(own, list(key), "left")
+    return rows.select(*observations.columns, *FACTS.key)
 
 
 def _opened(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from raincheck import schemas
 from raincheck.functions.clock import hour_start, hours_between, plus_hours
 from raincheck.operators.grid import HourlyGrid
 from raincheck.operators.pivot import code_bit
+from raincheck.plans.dimensions import NATURAL_KEYS
 from raincheck.plans.measures import faults
 from raincheck.plans.staging import check_rows, first_writes, usable
 from raincheck.plans.star import Star
@@ -105,15 +106,9 @@ def reconcile(staging: DataFrame, star: Star) -> DataFrame:
 def constraint_audit(staging: DataFrame, star: Star, features: DataFrame) -> DataFrame:
     """The number of violations of each table's required columns, keys and foreign keys."""
     tables = dict(zip(schemas.WAREHOUSE_TABLES, (staging, *star, features)))
-    natural_keys = {
-        schemas.DIM_DATE: ("base_date",),
-        schemas.DIM_TIME: ("base_time",),
-        schemas.DIM_LOCATION: CELL,
-        schemas.DIM_CATEGORY: ("category_code",),
-    }
     checks = [
         *(_key_violations(spec, rows) for spec, rows in tables.items()),
-        *(_natural_key_violations(spec, tables[spec], key) for spec, key in natural_keys.items()),
+        *(_natural_key_violations(spec, tables[spec], key) for spec, key in NATURAL_KEYS.items()),
         _fact_violations(star),
     ]
     return reduce(DataFrame.union, checks)

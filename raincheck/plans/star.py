@@ -91,29 +91,6 @@ class Star(NamedTuple):
         span = F.col("observed_at").between(clock.wall_clock(first), clock.wall_clock(last))
         return days.readings().where(span)
 
-    def with_ids(self, observations: DataFrame) -> DataFrame:
-        """Add the four surrogate ids: the greatest among the current rows that match, or null."""
-
-        def lookup(dimension: DataFrame, id_column: str, *key: Column | str) -> DataFrame:
-            return dimension.groupBy(*key).agg(F.max(id_column).alias(id_column))
-
-        moment = F.col("observed_at")
-        minute = clock.minute_of_day(F.col("base_time"))
-        dates = lookup(self.dates, "date_id", F.col("base_date").alias("_date"))
-        times = lookup(self.times, "time_id", minute.alias("_minute"))
-        categories = lookup(current(self.categories), "category_id", "category_code")
-        locations = lookup(current(self.locations), "location_id", *CELL)
-        return (
-            observations.withColumns(
-                {"_date": moment.cast("date"), "_minute": F.hour(moment) * 60 + F.minute(moment)}
-            )
-            .join(dates, "_date", "left")
-            .join(times, "_minute", "left")
-            .join(categories, "category_code", "left")
-            .join(locations, list(CELL), "left")
-            .select(*observations.columns, *FACTS.key)
-        )
-
     def compacted(self) -> Star:
         """The star with repeated dimension rows collapsed into the one with the smallest id.
 

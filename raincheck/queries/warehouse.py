@@ -14,7 +14,7 @@ from raincheck.plans import dimensions, quality, reports
 from raincheck.plans.staging import check_rows, usable, with_item_fields
 from raincheck.queries.inputs import lookups, new_warehouse, readings, stored_features, to_parse
 from raincheck.runtime.scratch import scratch_folder
-from raincheck.schemas import FACTS, HOLIDAYS, SITES, STAGING
+from raincheck.schemas import FACTS, SITES, STAGING
 from raincheck.sources.dataset import read_table
 from raincheck.sources.table import Table
 from raincheck.sources.warehouse import read_star
@@ -45,9 +45,9 @@ def _with_stored_id(dimension: DataFrame, before: DataFrame) -> DataFrame:
     return dimension.select(id_column, stored_id, *attributes)
 
 
-def _extended(table: Table, additions: DataFrame) -> DataFrame:
+def _extended(table: Table, batch: DataFrame, folder: str) -> DataFrame:
     before = table.read()
-    load.extend_dimension(table, additions)
+    load.extend_dimensions([table], batch, *lookups(table.spark, folder))
     return _with_stored_id(table.read(), before)
 
 
@@ -57,32 +57,29 @@ def _pending(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension after adding the pending rows' new dates."""
-    table, holidays = new_warehouse(spark, folder).dates, read_table(spark, folder, HOLIDAYS)
-    return _extended(table, dimensions.new_dates(_pending(spark, folder), table.read(), holidays))
+    return _extended(new_warehouse(spark, folder).dates, _pending(spark, folder), folder)
 
 
 def load_dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """The time dimension after adding the pending rows' new times of day."""
-    table = new_warehouse(spark, folder).times
-    return _extended(table, dimensions.new_times(_pending(spark, folder), table.read()))
+    return _extended(new_warehouse(spark, folder).times, _pending(spark, folder), folder)
 
 
 def load_dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """The location dimension after adding the pending rows' cells that have no current row."""
-    table, sites = new_warehouse(spark, folder).locations, read_table(spark, folder, SITES)
-    return _extended(table, dimensions.new_locations(_pending(spark, folder), table.read(), sites))
+    return _extended(new_warehouse(spark, folder).locations, _pending(spark, folder), folder)
 
 
 def load_dim_category(spark: SparkSession, folder: str) -> DataFrame:
     """The category dimension after adding the pending rows' codes that have no current row."""
     warehouse = new_warehouse(spark, folder)
-    table, items = warehouse.categories, with_item_fields(warehouse.staging.pending())
-    return _extended(table, dimensions.new_categories(items, table.read()))
+    return _extended(warehouse.categories, with_item_fields(warehouse.staging.pending()), folder)
 
 
 def resolve_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable staging row's four ids in the dimensions as they are, and whether all exist."""
-    rows = read_star(spark, folder).with_ids(usable(check_rows(to_parse(spark, folder, STAGING))))
+    observations = usable(check_rows(to_parse(spark, folder, STAGING)))
+    rows = dimensions.with_ids(observations, dimensions.current_ids(read_star(spark, folder)))
     resolved = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACTS.key))
     return rows.select("staging_id", *FACTS.key, "measurement_value", resolved.alias("resolved"))
 
