@@ -1,7 +1,8 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
 Every job can be run again after a failure; `report` and `predict` need a new output folder. Exit
-status 1 means that the job refused its input or that a model failed the error gate.
+status 1 means that the job refused its input, that a fetch left cells without a good response, or
+that a model failed the error gate.
 """
 
 from __future__ import annotations
@@ -17,16 +18,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck import schemas
-from raincheck.errors import ModelError, RaincheckError
+from raincheck.errors import FetchError, ModelError, RaincheckError
 from raincheck.functions.clock import local_run_hour, utc_now
 from raincheck.jobs import features, load, promotion, scoring, training
 from raincheck.jobs.catch_up import catch_up
-from raincheck.jobs.city_training import train_per_city
+from raincheck.jobs.city_training import retrain_due_cities, train_per_city
 from raincheck.jobs.fetch import fetch_hour
 from raincheck.jobs.ingest import ingest
 from raincheck.jobs.reports import REPORTS
 from raincheck.jobs.retraining import retrain_weekly
 from raincheck.jobs.setup import create_warehouse
+from raincheck.jobs.verification import audit_runs
 from raincheck.models.city_forests import PER_CITY
 from raincheck.models.forest import POOLED, ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry, rows_for
@@ -57,6 +59,7 @@ OPTIONS = {
     "--progress": dict(required=True, help="folder in which the stream saves its progress"),
     "--every": dict(help='keep running at this interval, such as "1 hour"; else stop when done'),
     "--copy-from": dict(help="dataset folder whose tables to take over"),
+    "--history": dict(required=True, help="dataset folder with tracking_log and saved_models"),
     "--jdbc-file": dict(required=True, type=Path, help="file that holds the database's JDBC URL"),
     "--url": dict(required=True, help="the provider's endpoint"),
     "--key-file": dict(required=True, type=Path, help="file that holds the provider's service key"),
@@ -146,11 +149,13 @@ def _migrate(job: Context) -> None:
 
 @command("fetch", "--sites", "--output", "--url", "--key-file", "--at")
 def _fetch(job: Context) -> None:
-    """Ask the provider for every listed cell's hour, and land the answers."""
+    """Ask the provider for the hour of every listed cell that lacks it, and land the answers."""
     transport = HttpTransport(job.args.url, job.args.key_file.read_text().strip())
     landing = Table(job.spark, job.args.output, schemas.RESPONSES)
-    fetch_hour(job.sites, landing, transport, job.run_time)
+    missing = fetch_hour(job.sites, landing, transport, job.run_time).missing.count()
     log.info("the responses are in %s", landing.path)
+    if missing:
+        raise FetchError(f"{missing} cells have no good response; a rerun asks for those again")
 
 
 @command("ingest", "--landing", "--warehouse")
@@ -191,8 +196,8 @@ def _update_locations(job: Context) -> None:
 
 @command("compact", "--warehouse")
 def _compact(job: Context) -> None:
-    """Collapse repeated dimension rows and rewrite the star."""
-    load.compact_star(job.warehouse)
+    """Collapse repeated dimension rows, and merge the small writes of all main tables."""
+    load.compact_warehouse(job.warehouse)
 
 
 @command("report", "--warehouse", "--name", "--output")
@@ -226,6 +231,21 @@ def _retrain(job: Context) -> None:
     retrain_weekly(job.warehouse.features.read(), job.registry, job.forest(POOLED), until)
 
 
+@command("retrain-cities", "--warehouse", "--registry", "--trees", "--depth")
+def _retrain_cities(job: Context) -> None:
+    """Retrain and deploy every city whose production model is missing or outdated."""
+    rows, params = job.warehouse.features.read(), job.forest(ForestParams())
+    outcomes = retrain_due_cities(rows, job.registry, params).groupBy("outcome").count()
+    log.info("cities by outcome: %s", dict(outcomes.collect()))
+
+
+@command("verify-models", "--history", "--registry")
+def _verify_models(job: Context) -> None:
+    """Check the saved models of past runs, and store each run's audit fields."""
+    read = partial(read_table, job.spark, job.args.history)
+    audit_runs(read(schemas.TRACKING_LOG), read(schemas.SAVED_MODELS), job.registry)
+
+
 @command("promote", "--registry", "--model")
 def _promote(job: Context) -> None:
     """Move a model's staging version to production and write the deployment record."""
@@ -257,18 +277,17 @@ def _predict(job: Context) -> None:
 @command("stream-ingest", "--landing", "--warehouse", "--progress", "--every")
 def _stream_ingest(job: Context) -> None:
     """Stage the response files that have landed since the last run."""
-    responses = file_stream(job.spark, job.args.landing, schemas.RESPONSES)
+    landing = job.spark, job.args.landing, schemas.RESPONSES
+    responses = Table.at(*landing) or file_stream(*landing)
     stream_ingest(responses, job.progress, job.warehouse).awaitTermination()
 
 
 @command("stream-load", "--warehouse", "--sites", "--holidays", "--progress", "--every")
 def _stream_load(job: Context) -> None:
     """Load the rows that have been staged since the last run."""
-    warehouse = job.warehouse
-    staged = file_stream(job.spark, warehouse.staging.rows.path, schemas.STAGING)
-    pending, lookups = staged.where("NOT processed"), (job.sites, job.holidays)
-    query = stream_star_load(pending, job.progress, warehouse, *lookups, acknowledge=True)
-    query.awaitTermination()
+    warehouse, lookups = job.warehouse, (job.sites, job.holidays)
+    staged = warehouse.staging.rows
+    stream_star_load(staged, job.progress, warehouse, *lookups, acknowledge=True).awaitTermination()
 
 
 @command("stream-score", "--requests", "--registry", "--model", "--output", "--progress", "--every")

@@ -1,17 +1,23 @@
-"""Training a separate model for every city."""
+"""Training a separate model for every city, or for those whose model is missing or outdated."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.numeric import rmse
-from raincheck.jobs.training import TrainingData, derive_run_id
-from raincheck.models.city_forests import PER_CITY, CityForests, grow_trees
+from raincheck.jobs.promotion import DEPLOYMENTS, MODEL_STAGES, publish
+from raincheck.jobs.training import TrainingData, content_hash, derive_run_id
+from raincheck.models.city_forests import PER_CITY, apply_trees, importances_by
 from raincheck.models.forest import ForestParams
+from raincheck.models.growth import grow_trees
 from raincheck.models.registry import Registry, params_column
-from raincheck.plans.lifecycle import MODEL_FOLDER, passes_gate
-from raincheck.plans.training_set import city_summaries
+from raincheck.operators.keys import rows_matching
+from raincheck.plans.lifecycle import PROD, passes_gate, retraining_due
+from raincheck.plans.saved_models import CORRUPT, VERIFIED, is_sound_tree
+from raincheck.plans.training_set import TEST, TRAIN, city_summaries, in_split, split_by_time
+from raincheck.runtime.scratch import materialize
+from raincheck.schemas import FEATURES
 from raincheck.weather import LABEL, PREDICTORS
 
 
@@ -20,34 +26,81 @@ def train_per_city(
 ) -> DataFrame:
     """Train, gate and record a model for every city that has training rows; return the runs.
 
-    All forests are saved as one artifact, in which each is found by city, and are tested as read
-    back from it. A city that fails gets a run with its `error` and does not stop the others.
+    Each forest is saved under its own artifact name, and is verified and tested as read back. A
+    city that fails either check is recorded as such and does not stop the others.
     """
     batch_id = derive_run_id("cities", params, data.fingerprint)
-    run_id = F.md5(F.concat(F.lit(batch_id), "city"))
     if not registry.has_recorded(batch_id):
-        uri = registry.new_artifact_uri(batch_id)
-        forests = CityForests(params, grow_trees(data.train, params))
-        forests.save(registry.spark, f"{uri}/{MODEL_FOLDER}")
-        runs = _tested(data, registry.load_artifact(uri)).withColumns(
-            {
-                "run_id": run_id,
-                "params": params_column(params),
-                "artifact_uri": F.when(passes_gate(), uri),
-            }
-        )
+        cities = data.train.select("city").distinct()
+        runs = _train(cities, data.split, params, registry, batch_id)
         registry.record_runs(runs, batch_id, promote)
-    return registry.log.read().where(F.col("run_id") == run_id).withColumn("passed", passes_gate())
+    publish(registry)
+    return _recorded_runs(registry, batch_id).withColumn("passed", passes_gate())
 
 
-def _tested(data: TrainingData, forests: CityForests) -> DataFrame:
-    """Per city with a forest: the summary of its rows, and either its `rmse` or an `error`."""
-    outcomes = forests.trees.groupBy("city").agg(F.min("error").alias("error"))
-    scored = forests.predict(data.holdout.select("city", "timestamp", *PREDICTORS, LABEL))
-    errors = scored.groupBy("city").agg(rmse(F.col("y_pred"), F.col(LABEL)).alias("rmse"))
+def retrain_due_cities(
+    features: DataFrame, registry: Registry, params: ForestParams = ForestParams()
+) -> DataFrame:
+    """Retrain the cities that the registry's log shows to be due, and deploy those that pass.
+
+    Returns each such city's run with its `outcome`, and the versions that it deployed, archived
+    and left in production. One write records and promotes all runs, under a label that the
+    features decide, so a restart does each once and gives the same report.
+    """
+    features = FEATURES.conform(features)
+    batch_id = derive_run_id("due cities", params, *features.agg(content_hash()).first())
+    if not registry.has_recorded(batch_id):
+        due = materialize(retraining_due(registry.log.read(), features).where("due").select("city"))
+        split = materialize(split_by_time(rows_matching(features, due, ["city"])))
+        registry.record_runs(_train(due, split, params, registry, batch_id), batch_id, promote=True)
+    publish(registry)
+
+    deployed = registry.table(DEPLOYMENTS).read().select("run_id", "version", "archived_version")
+    serving = registry.table(MODEL_STAGES).read().where(F.col("alias") == PROD)
+    outcome = (
+        F.when(F.col("train_rows") == 0, "no_data")
+        .when(F.col("version").isNotNull(), "deployed")
+        .otherwise("failed_gate")
+    )
     return (
-        city_summaries(data.split)
-        .join(outcomes, "city")
-        .join(errors, "city")
-        .withColumn("rmse", F.when(F.col("error").isNull(), F.col("rmse")))
+        _recorded_runs(registry, batch_id)
+        .join(deployed, "run_id", "left")
+        .join(serving.select("city", F.col("version").alias("prod_version")), "city", "left")
+        .withColumn("outcome", outcome)
+    )
+
+
+def _run_id(batch_id: str) -> Column:
+    return F.md5(F.concat(F.lit(batch_id), "city"))
+
+
+def _recorded_runs(registry: Registry, batch_id: str) -> DataFrame:
+    return registry.log.read().where(F.col("run_id") == _run_id(batch_id))
+
+
+def _train(
+    cities: DataFrame, split: DataFrame, params: ForestParams, registry: Registry, batch_id: str
+) -> DataFrame:
+    """Grow and save the forests, and describe a run for each of `cities`, trained or not."""
+    uri = F.concat(F.lit(f"{registry.new_artifact_uri(batch_id)}/"), _run_id(batch_id))
+    grown = grow_trees(split.where(in_split(TRAIN)), params)
+    saved = registry.city_trees.append(grown.withColumn("artifact_uri", uri))
+
+    whole = F.count_if(is_sound_tree(F.col("nodes"))) == params.n_estimators
+    checks = saved.groupBy("city").agg(F.when(whole, VERIFIED).otherwise(CORRUPT).alias("found"))
+    verified = F.col("found") == VERIFIED
+    tests = split.where(in_split(TEST)).select("city", "timestamp", *PREDICTORS, LABEL)
+    scored = apply_trees(tests, saved.join(checks.where(verified), "city", "left_semi"))
+    errors = scored.groupBy("city").agg(rmse(F.col("y_pred"), F.col(LABEL)).alias("rmse"))
+
+    runs = cities
+    for details in (city_summaries(split), checks, errors, importances_by(saved, "city")):
+        runs = runs.join(details, "city", "left")
+    return runs.fillna({"train_rows": 0, "test_rows": 0}).withColumns(
+        {
+            "run_id": _run_id(batch_id),
+            "params": params_column(params),
+            "artifact_status": F.col("found"),
+            "artifact_uri": F.when(passes_gate() & verified, uri),
+        }
     )

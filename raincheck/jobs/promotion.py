@@ -43,24 +43,34 @@ def publish_versions(log: DataFrame, registry: Registry) -> DataFrame:
 def promote(registry: Registry, name: str) -> Row:
     """Promote the staging version of the model `name`, if any; return what is in production."""
     registry.request_promotions(registry.spark.sql("SELECT ? AS city", [name]))
-    log = registry.log.read()
-    publish_versions(log, registry)
-    apply_promotions(log, registry)
+    publish(registry)
     return registry.resolve(name)
 
 
-def apply_promotions(log: DataFrame, registry: Registry) -> DataFrame:
+def publish(registry: Registry) -> None:
+    """Bring the versions, stages and deployments up to date with the registry's own log.
+
+    Jobs call this whether or not they recorded anything, which completes a stopped predecessor.
+    """
+    label = f"log{registry.log.version()}"
+    if not registry.table(DEPLOYMENTS).has_batch(label):
+        apply_promotions(registry.log.read(), registry, label)
+
+
+def apply_promotions(log: DataFrame, registry: Registry, label: str | None = None) -> DataFrame:
     """Carry out the log's promotion requests and return the outcome of each.
 
     All aliases and stages change in one write. Only then are deployment records handed over,
     once per promotion, so a deployment never names a version that the registry does not show.
     """
-    outcomes, _ = run_together(
+    outcomes, *_ = run_together(
         registry.spark,
         [
             lambda: materialize(lifecycle.promotions(log)),
+            lambda: publish_versions(log, registry),
             lambda: registry.table(MODEL_STAGES).replace(lifecycle.model_stages(log)),
         ],
     )
-    registry.table(DEPLOYMENTS).insert_missing(outcomes.where(F.col("version").isNotNull()))
+    promoted = outcomes.where(F.col("version").isNotNull())
+    registry.table(DEPLOYMENTS).insert_missing(promoted, label=label)
     return outcomes

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.functions.clock import wall_clock
+from raincheck.jobs.promotion import publish
 from raincheck.jobs.training import Run, derive_run_id, prepare, record_run, train_and_save
 from raincheck.models.forest import POOLED, ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry
@@ -37,7 +38,7 @@ def retrain_weekly(
     It goes on after the latest recorded cutoff, so history that is filled in later never puts an
     older model in production. Cutoffs after the local time `until` wait, as their week is still
     filling. A run that fails the gate leaves production as it was. No fit depends on another, so
-    `at_once` of them run side by side; they are recorded in date order.
+    `at_once` of them run side by side; they are recorded in date order, and then published.
     """
 
     def run_id(cutoff: datetime) -> str:
@@ -56,6 +57,7 @@ def retrain_weekly(
         for cutoff, run in zip(cutoffs, runs):
             if run is not None:
                 record_run(run, ALL_CITIES, registry, promote=True, cutoff=cutoff)
+    publish(registry)
     return version_trail(registry)
 
 

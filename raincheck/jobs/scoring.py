@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from raincheck.models.registry import ALL_CITIES, Registry, rows_for
 from raincheck.operators.keys import rows_matching
 from raincheck.plans import lifecycle, requests
 from raincheck.plans.lifecycle import PROD
-from raincheck.runtime.scratch import cached, materialize, materialize_with
+from raincheck.runtime.scratch import cached, materialize
 from raincheck.runtime.session import run_together
 from raincheck.schemas import TableSpec
 from raincheck.sources.table import Span, Table
@@ -48,11 +47,11 @@ def handle_requests(
     """Parse requests once, pass the scorable rows to `answer`, and quarantine the rest."""
     spark = captures.sparkSession
     with (
-        cached(requests.parse_requests(captures)) as parsed,
-        cached(requests.request_rows(parsed)) as rows,
+        cached(requests.judge_requests(requests.parse_requests(captures))) as judged,
+        cached(requests.request_rows(judged)) as rows,
     ):
-        these = Span.of(parsed, "request_id")
-        refused, unscorable = requests.refused_requests(parsed), requests.unscorable(rows)
+        these = Span.of(judged, "request_id")
+        refused, unscorable = requests.refused_requests(judged), requests.unscorable(rows)
         answers, *_ = run_together(
             spark,
             [
@@ -89,12 +88,10 @@ def answer_requests_by_city(captures: DataFrame, registry: Registry, output: str
 
 
 def write_responses(scored: DataFrame, output: str) -> DataFrame:
-    """Return one response per request, and write those not answered before as JSON lines."""
-    answers, ids = materialize_with(
-        requests.responses(scored), low=F.min("request_id"), high=F.max("request_id")
-    )
-    Table(scored.sparkSession, output, RESPONSES).insert_missing(answers, Span("request_id", **ids))
-    return answers
+    """Write a JSON line for each request that was not answered before, and return those."""
+    table = Table(scored.sparkSession, output, RESPONSES)
+    these = Span.of(scored, "request_id") if table.version() else None
+    return table.insert_missing(requests.responses(scored), these)
 
 
 def score_with_alias(
@@ -109,20 +106,13 @@ def score_with_alias(
 def score_by_city(features: DataFrame, registry: Registry, alias: str = PROD) -> DataFrame:
     """Add `y_pred` and `version` from each row's own city's model; nulls for a city without one.
 
-    Cities that were trained together share an artifact, so there is one artifact per training
-    job, not per city. The trees in service are gathered from them and applied in one pass.
+    The trees in service are picked by one join, however many training jobs they came from.
     """
     stages = lifecycle.model_stages(registry.log.read().where(F.col("city") != ALL_CITIES))
     holders = materialize(
         stages.where(F.col("alias") == alias).select("city", "version", "artifact_uri")
     )
-    uris = [uri for (uri,) in holders.select("artifact_uri").distinct().collect()]
-    if not uris:
+    if holders.isEmpty():
         raise ModelError(f"no city has a model with the alias {alias!r}")
-
-    def in_service(uri: str) -> DataFrame:
-        cities = holders.where(F.col("artifact_uri") == uri)
-        return rows_matching(registry.load_artifact(uri).trees, cities, ["city"])
-
-    scored = apply_trees(features, reduce(DataFrame.union, map(in_service, uris)))
-    return scored.join(holders.drop("artifact_uri"), "city", "left")
+    in_service = rows_matching(registry.city_trees.read(), holders, ["artifact_uri"])
+    return apply_trees(features, in_service).join(holders.drop("artifact_uri"), "city", "left")

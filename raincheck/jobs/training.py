@@ -9,17 +9,19 @@ from datetime import datetime
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyInputError, ModelError
 from raincheck.functions.clock import wall_clock
 from raincheck.functions.numeric import rmse
+from raincheck.jobs.promotion import publish
 from raincheck.models.city_forests import CityForests
 from raincheck.models.forest import Forest, ForestParams
 from raincheck.models.registry import ALL_CITIES, Model, Registry, params_column
 from raincheck.plans import training_set
-from raincheck.plans.lifecycle import MAX_RMSE, MODEL_FOLDER
+from raincheck.plans.lifecycle import MAX_RMSE
+from raincheck.plans.saved_models import VERIFIED
 from raincheck.plans.training_set import TEST, TEST_SHARE, TRAIN, in_split, is_complete
 from raincheck.runtime import files
 from raincheck.runtime.scratch import materialize_with
@@ -55,7 +57,7 @@ class Summary(NamedTuple):
 
 
 class TrainingData(NamedTuple):
-    """Split rows stored for repeated passes, their summary and a hash of their content."""
+    """Split rows that are cheap to read again, their summary and a hash of their content."""
 
     split: DataFrame
     summary: Summary
@@ -67,7 +69,7 @@ class TrainingData(NamedTuple):
 
     @property
     def holdout(self) -> DataFrame:
-        """The rows to measure a model on: the test rows or, if none were set aside, all."""
+        """The test rows or, if none were set aside, all; the run's error is then in-sample."""
         return self.split.where(in_split(TEST)) if self.summary.test_rows else self.split
 
 
@@ -76,6 +78,7 @@ class Run(NamedTuple):
 
     run_id: str
     summary: Summary
+    params: ForestParams
     forest: Model
     artifact_uri: str
     predictions: DataFrame
@@ -100,22 +103,26 @@ def _report_incomplete(incomplete: int, total: int) -> None:
     log.info("%d of %d feature rows are incomplete", incomplete, total)
 
 
+def content_hash(*more: str) -> Column:
+    """Aggregate: a hash of feature rows, and of `more` of their columns, in any order."""
+    return F.bit_xor(F.xxhash64(*more, *FEATURES.columns))
+
+
 def prepare(features: DataFrame, test_share: Fraction = TEST_SHARE) -> TrainingData:
     """Check the feature rows, split each city's by time, and store the result.
 
-    With a `test_share` of zero all complete rows are for training, and nothing is sorted.
+    With a `test_share` of zero all complete rows are for training; nothing is sorted or copied.
     """
     rows = FEATURES.conform(features)
+    summary = {"fingerprint": content_hash("split"), **training_set.split_summary()}
 
-    def store_split() -> tuple[DataFrame, dict]:
+    def split_and_summarize() -> tuple[DataFrame, dict]:
         if test_share:
-            split = training_set.split_by_time(rows, test_share)
-        else:
-            split = rows.where(is_complete()).withColumn("split", F.lit(TRAIN))
-        content = F.bit_xor(F.xxhash64("split", *FEATURES.columns))
-        return materialize_with(split, fingerprint=content, **training_set.split_summary())
+            return materialize_with(training_set.split_by_time(rows, test_share), **summary)
+        whole = rows.where(is_complete()).withColumn("split", F.lit(TRAIN))
+        return whole, whole.agg(*(c.alias(name) for name, c in summary.items())).first().asDict()
 
-    total, (split, totals) = run_together(features.sparkSession, [rows.count, store_split])
+    total, (split, totals) = run_together(features.sparkSession, [rows.count, split_and_summarize])
     dropped = total - totals["train_rows"] - totals["test_rows"]
     _report_incomplete(dropped, total)
     fingerprint = totals.pop("fingerprint")
@@ -126,7 +133,11 @@ def fit(data: TrainingData, params: ForestParams, name: str = ALL_CITIES) -> Mod
     """Fit the model of all cities, or the own model of the city `name`, to the training rows."""
     if not data.summary.train_rows:
         raise EmptyInputError("there are no complete rows to train on")
-    return (Forest if name == ALL_CITIES else CityForests).fit(data.train, params)
+    return learner_of(name).fit(data.train, params)
+
+
+def learner_of(name: str) -> type[Model]:
+    return Forest if name == ALL_CITIES else CityForests
 
 
 def train_and_register(
@@ -140,15 +151,17 @@ def train_and_register(
 
     A run that passes the error gate thereby becomes the staging version, or with `promote` the
     production one. A run is identified by its model, settings and data, so one that has been
-    recorded is neither trained nor registered again.
+    recorded is neither trained nor registered again. Either way the registry is then published.
     """
     run_id = derive_run_id(name, params, data.fingerprint)
     if registry.has_recorded(run_id):
         log.info("run %s has been recorded before; the registry stays as it is", run_id)
         uri = registry.artifact_of(run_id)
-        return _verified_run(run_id, data, registry.load_artifact(uri), uri, registry)
-    run = train_and_save(run_id, data, params, registry, name)
-    record_run(run, name, registry, promote)
+        run = _verified_run(run_id, data, params, registry.load_artifact(uri), uri, registry)
+    else:
+        run = train_and_save(run_id, data, params, registry, name)
+        record_run(run, name, registry, promote)
+    publish(registry)
     return run
 
 
@@ -156,27 +169,32 @@ def train_and_save(
     run_id: str, data: TrainingData, params: ForestParams, registry: Registry, name: str
 ) -> Run:
     """Fit a model and save it with its importances. The log does not know of it yet."""
-    spark, uri = registry.spark, registry.new_artifact_uri(run_id)
     forest = fit(data, params, name)
-    forest.save(spark, f"{uri}/{MODEL_FOLDER}")
-    files.write_text(spark, f"{uri}/{IMPORTANCES_FILE}", json.dumps(forest.importances))
-    return _verified_run(run_id, data, forest, uri, registry)
+    uri = registry.save_artifact(forest, run_id)
+    files.write_text(registry.spark, f"{uri}/{IMPORTANCES_FILE}", json.dumps(forest.importances))
+    return _verified_run(run_id, data, params, forest, uri, registry)
 
 
 def _verified_run(
-    run_id: str, data: TrainingData, forest: Model, uri: str, registry: Registry
+    run_id: str,
+    data: TrainingData,
+    params: ForestParams,
+    forest: Model,
+    uri: str,
+    registry: Registry,
 ) -> Run:
-    """Measure `forest` on the holdout rows, on which the model saved in `uri` must agree."""
-    scored = registry.load_artifact(uri).predict(forest.predict(data.holdout), "reloaded")
-    predicted = F.col("y_pred")
-    predictions, errors = materialize_with(
-        scored.select(*FEATURES.key, F.col(LABEL).alias("y_true"), predicted, "reloaded"),
-        rmse=rmse(predicted, F.col("y_true")),
-        disagreement=F.max(F.abs(predicted - F.col("reloaded"))),
+    """Measure `forest` on the holdout rows, on which the model saved as `uri` must agree."""
+    scored, predicted = forest.predict(data.holdout), F.col("y_pred")
+    error, disagreement = (
+        registry.load_artifact(uri)
+        .predict(scored, "reloaded")
+        .agg(rmse(predicted, F.col(LABEL)), F.max(F.abs(predicted - F.col("reloaded"))))
+        .first()
     )
-    if errors["disagreement"] > RELOAD_TOLERANCE:
-        raise ModelError(f"the model saved in {uri} does not predict like the trained one")
-    return Run(run_id, data.summary, forest, uri, predictions.drop("reloaded"), errors["rmse"])
+    if disagreement is None or disagreement > RELOAD_TOLERANCE:
+        raise ModelError(f"the model saved as {uri} does not predict like the trained one")
+    predictions = scored.select(*FEATURES.key, F.col(LABEL).alias("y_true"), predicted)
+    return Run(run_id, data.summary, forest.applied(params), forest, uri, predictions, error)
 
 
 def record_run(
@@ -188,9 +206,10 @@ def record_run(
         registry.spark,
         city=name,
         run_id=run.run_id,
-        params=params_column(run.forest.params),
+        params=params_column(run.params),
         rmse=run.rmse,
         artifact_uri=run.artifact_uri,
+        artifact_status=VERIFIED,
         importances=F.map_from_arrays(F.lit(list(names)), F.lit(list(shares))),
         cutoff=cutoff,
         **run.summary._asdict(),

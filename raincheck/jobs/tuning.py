@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.numeric import rmse
 from raincheck.jobs.training import TrainingData, derive_run_id, fit, one_row, prepare
-from raincheck.models.forest import POOLED, ForestParams
+from raincheck.models.forest import POOLED, Forest, ForestParams
 from raincheck.models.registry import ALL_CITIES, Registry, params_column
 from raincheck.runtime.session import run_together
 from raincheck.weather import LABEL
@@ -50,7 +50,7 @@ def tune(
             spark,
             city=ALL_CITIES,
             run_id=derive_run_id("tuning", params, inner.fingerprint),
-            params=params_column(params),
+            params=params_column(Forest.applied(params)),
             rmse=error,
             best=params == best,
             **inner.summary._asdict(),

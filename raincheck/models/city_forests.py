@@ -1,144 +1,40 @@
 """Cities' own forests, kept as a table of trees that is never collected.
 
 MLlib spends several Spark jobs on each model and keeps it in one process. That suits neither
-thousands of small forests nor one of hundreds of deep trees, which has millions of nodes after a
-few years of history. Trees are independent, so Spark deals them out instead: a task grows some of
-one city's trees. Only a city with too many rows for a task is left to MLlib, a few trees at a time.
+thousands of small forests nor one of hundreds of deep trees, so these are grown by `growth`.
 """
 
 from __future__ import annotations
 
-import logging
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property, reduce
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from raincheck.errors import ModelError
 from raincheck.functions.numeric import all_finite
-from raincheck.models.forest import Forest, ForestParams, saved_params, write_manifest
-from raincheck.models.trees import Trees, grow, leaf_sums
-from raincheck.operators.series import heavy_keys, max_rows_per_key, split_by_keys
-from raincheck.runtime.scratch import materialize, scratch_folder
-from raincheck.runtime.session import shuffle_partitions
-from raincheck.schemas import TableSpec
-from raincheck.weather import LABEL, PREDICTORS
-
-log = logging.getLogger(__name__)
-
-PER_CITY = ForestParams(n_estimators=30, max_depth=12)
-
-# A row holds some of a city's trees, starting with number `first_tree`, or else why they failed.
-TREES = TableSpec(
-    "trees",
-    """city STRING, first_tree INT, roots ARRAY<INT>, predictor ARRAY<TINYINT>,
-       threshold ARRAY<DOUBLE>, left ARRAY<INT>, right ARRAY<INT>, value ARRAY<DOUBLE>,
-       gain ARRAY<FLOAT>, error STRING""",
-    key=("city", "first_tree"),
+from raincheck.models.forest import ForestParams
+from raincheck.models.growth import grow_trees
+from raincheck.operators.series import max_rows_per_key
+from raincheck.runtime.scratch import materialize
+from raincheck.schemas import TREE_NODE, TableSpec
+from raincheck.weather import PREDICTORS
+
+PER_CITY = ForestParams(n_estimators=16, max_depth=7)
+
+CITY_TREES = TableSpec(
+    "city_trees",
+    f"""artifact_uri STRING NOT NULL, city STRING NOT NULL, tree INT NOT NULL,
+        nodes ARRAY<STRUCT<{TREE_NODE}, gain: DOUBLE>>""",
+    key=("artifact_uri", "tree"),
 )
 
-# A city's rows are copied to one task for every this many of its trees.
-TREES_PER_TASK = 43
-
-# A task grows as many trees together as have this many samples, which bounds its memory.
-SAMPLES_AT_ONCE = 100_000
-
-# MLlib is given as many trees together as can have this many nodes.
-NODES_AT_ONCE = 1 << 21
-
-
-def grow_trees(rows: DataFrame, params: ForestParams) -> DataFrame:
-    """The `TREES` of a forest for each city in `rows`, which are complete and read from files."""
-    heavy = heavy_keys(rows, ["city"])
-    if heavy is None:
-        return _grown_in_tasks(rows, params)
-    light, _ = split_by_keys(rows, heavy)
-    large = (_grown_by_mllib(rows, key.city, params) for key in heavy.toLocalIterator())
-    return reduce(DataFrame.union, large, _grown_in_tasks(light, params))
-
-
-def _grown_in_tasks(rows: DataFrame, params: ForestParams) -> DataFrame:
-    layout, settings, total = to_arrow_schema(TREES.schema), asdict(params), params.n_estimators
-
-    def grow_share(share: pa.Table) -> pa.Table:
-        share = share.sort_by("timestamp")
-        city, start = share["city"][0].as_py(), share["start"][0].as_py()
-        x = np.column_stack([share[name].to_numpy() for name in PREDICTORS])
-        y = np.log1p(share[LABEL].to_numpy())
-        stop, step = min(start + TREES_PER_TASK, total), max(SAMPLES_AT_ONCE // len(x), 1)
-        grown = []
-        for first in range(start, stop, step):
-            count, seed = min(step, stop - first), (settings["random_state"], first)
-            try:
-                trees = grow(x, y, **{**settings, "n_estimators": count, "random_state": seed})
-                outcome = trees._asdict()
-            except Exception as error:
-                outcome = {"error": f"{type(error).__name__}: {error}"}
-            grown.append({"city": city, "first_tree": first, **outcome})
-        return pa.table({c: [row.get(c) for row in grown] for c in layout.names}).cast(layout)
-
-    # Tasks are assigned outright: growing is slow for its bytes, which adaptive merging goes by,
-    # and a city's few shares must not hash to the same task.
-    tasks, starts = shuffle_partitions(rows.sparkSession), list(range(0, total, TREES_PER_TASK))
-    shares = rows.select(
-        "city", "timestamp", *PREDICTORS, LABEL, F.posexplode(F.lit(starts)).alias("share", "start")
-    )
-    return (
-        shares.withColumn("task", (F.pmod(F.hash("city"), tasks) + F.col("share")) % tasks)
-        .repartitionById(tasks, "task")
-        .groupBy("task", "city", "start")
-        .applyInArrow(grow_share, TREES.schema)
-    )
-
-
-def _grown_by_mllib(rows: DataFrame, city: str, params: ForestParams) -> DataFrame:
-    """One large city's trees, each fitted across the cluster and read back from MLlib's files."""
-    spark, own = rows.sparkSession, rows.where(F.col("city") == city)
-    step = max(NODES_AT_ONCE >> (params.max_depth + 1), 1)
-
-    def nodes_from(first: int) -> DataFrame:
-        count, seed = min(step, params.n_estimators - first), params.random_state + (first << 32)
-        folder = scratch_folder(spark, "trees")
-        Forest.fit(own, replace(params, n_estimators=count, random_state=seed)).model.save(folder)
-        saved = spark.read.parquet(f"{folder}/data")
-        return saved.select((F.col("treeID") + first).alias("first_tree"), "nodeData.*")
-
-    try:
-        nodes = reduce(DataFrame.union, map(nodes_from, range(0, params.n_estimators, step)))
-    except Exception as error:
-        log.exception("training failed for %r", city)
-        failure = {"city": city, "error": f"{type(error).__name__}: {error}"}
-        return spark.createDataFrame([failure], TREES.schema)
-    return _as_trees(nodes, city)
-
-
-def _as_trees(nodes: DataFrame, city: str) -> DataFrame:
-    """MLlib's saved nodes as one row per tree. A tree's depth bounds the size of its group."""
-    samples = F.col("impurityStats")[0]
-    gain = F.when(F.col("leftChild") >= 0, F.col("gain") * samples).otherwise(0)
-    node = F.struct(
-        "id",
-        F.col("split.featureIndex").alias("predictor"),
-        F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.col("leftChild").alias("left"),
-        F.col("rightChild").alias("right"),
-        F.col("prediction").alias("value"),
-        gain.alias("gain"),
-    )
-    trees = nodes.groupBy("first_tree").agg(
-        F.sort_array(F.collect_list(node)).alias("nodes"), F.sum(gain).alias("tree_gain")
-    )
-    columns = {name: F.col("nodes")[name] for name in Trees._fields if name != "roots"}
-    columns["gain"] = F.transform(
-        "nodes.gain", lambda own: F.zeroifnull(F.try_divide(own, "tree_gain"))
-    )
-    columns.update(city=F.lit(city), roots=F.lit([0]), error=F.lit(None))
-    return TREES.conform(trees.withColumns(columns))
+# A task walks this many (row, tree) pairs at a time, which bounds its memory.
+WALKS_AT_ONCE = 1 << 20
 
 
 def apply_trees(rows: DataFrame, trees: DataFrame, output: str = "y_pred") -> DataFrame:
@@ -151,22 +47,33 @@ def apply_trees(rows: DataFrame, trees: DataFrame, output: str = "y_pred") -> Da
     shares = rows.join(sizes.where("_shares > 1"), "city", "left").withColumn(
         "_share", F.zeroifnull(F.pmod(F.xxhash64(*columns), "_shares"))
     )
-    needed = trees.where(F.col("error").isNull()).join(sizes, "city")
-    copies = needed.select(
+    copies = trees.join(sizes, "city").select(
         F.col("city").alias("_city"),
         F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_copy"),
-        "first_tree",
-        *Trees._fields,
+        "tree",
+        "nodes",
     )
 
+    def mean_leaves(x: np.ndarray, forest: pa.ListArray) -> np.ndarray:
+        nodes, roots = forest.values, forest.offsets.to_numpy()[:-1]
+        feature = pc.index_in(nodes.field("feature"), pa.array(PREDICTORS)).fill_null(-1).to_numpy()
+        fields = ("threshold", "left_child", "right_child", "value")
+        threshold, left, right, value = (nodes.field(f).fill_null(0).to_numpy() for f in fields)
+        means = []
+        for some in np.array_split(x, len(x) * len(roots) // WALKS_AT_ONCE + 1):
+            node = np.tile(roots, (len(some), 1))
+            while (inner := feature[node] >= 0).any():
+                above = np.take_along_axis(some, feature[node], axis=1) > threshold[node]
+                node = np.where(inner, roots + np.where(above, right[node], left[node]), node)
+            means.append(value[node].mean(axis=1))
+        return np.concatenate(means)
+
     def apply(share: pa.Table, forest: pa.Table) -> pa.Table:
         hours = pa.nulls(len(share), pa.float64())
         if len(share) and len(forest):
             x = np.column_stack([share[name].to_numpy() for name in PREDICTORS])
-            stored = zip(*forest.sort_by("first_tree").select(Trees._fields).columns)
-            parts = [Trees(*(array.values.to_numpy() for array in part)) for part in stored]
-            count = sum(len(part.roots) for part in parts)
-            hours = pa.array(np.expm1(sum(leaf_sums(part, x) for part in parts) / count))
+            nodes = forest.sort_by("tree")["nodes"].combine_chunks()
+            hours = pa.array(np.expm1(mean_leaves(x, nodes)))
         return share.select(columns).append_column(output, hours)
 
     scored = (
@@ -177,23 +84,29 @@ def apply_trees(rows: DataFrame, trees: DataFrame, output: str = "y_pred") -> Da
     return scored.withColumn(output, F.when(all_finite(PREDICTORS), F.col(output)))
 
 
+def importances_by(trees: DataFrame, *key: str) -> DataFrame:
+    """Per `key`, the map `importances`: each predictor's share of the drop in squared error."""
+    gains = (F.zeroifnull(F.sum(F.when(F.col("feature") == p, F.col("gain")))) for p in PREDICTORS)
+    shares = (F.zeroifnull(F.try_divide(gain, F.sum("gain"))) for gain in gains)
+    importances = F.map_from_arrays(F.lit(list(PREDICTORS)), F.array(*shares))
+    return trees.select(*key, F.inline("nodes")).groupBy(*key).agg(importances.alias("importances"))
+
+
 @dataclass(frozen=True)
 class CityForests:
-    """The forests of one or more cities."""
+    """The forests of one or more cities, as rows of `city`, `tree` and `nodes`."""
 
-    KIND = "city_forests"
-
-    params: ForestParams
     trees: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame, params: ForestParams) -> CityForests:
-        """Train a forest for each city in `rows`. It is an error if any of them fails."""
-        trees = materialize(grow_trees(rows, params))
-        failure = trees.select("city", "error").dropna().first()
-        if failure:
-            raise ModelError(f"training failed for {failure.city!r}: {failure.error}")
-        return cls(params, trees)
+        """Train a forest for each city in `rows`."""
+        return cls(materialize(grow_trees(rows, params)))
+
+    @staticmethod
+    def applied(params: ForestParams) -> ForestParams:
+        """The settings as this learner applies them: all of them."""
+        return params
 
     def predict(self, rows: DataFrame, output: str = "y_pred") -> DataFrame:
         return apply_trees(rows, self.trees, output)
@@ -201,16 +114,4 @@ class CityForests:
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the reduction in squared error, averaged over all trees."""
-        splits = self.trees.select(F.inline(F.arrays_zip("predictor", "gain"))).where("gain > 0")
-        gains = dict(splits.groupBy("predictor").agg(F.sum("gain")).collect())
-        total = sum(gains.values()) or 1
-        return {name: gains.get(place, 0) / total for place, name in enumerate(PREDICTORS)}
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.trees.write.parquet(f"{folder}/{TREES.name}")
-        write_manifest(spark, folder, self.KIND, self.params)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> CityForests:
-        params = saved_params(spark, folder, cls.KIND)
-        return cls(params, spark.read.schema(TREES.schema).parquet(f"{folder}/{TREES.name}"))
+        return importances_by(self.trees).first().importances

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+import math
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
@@ -14,22 +15,19 @@ from pyspark.sql import functions as F
 from raincheck.errors import ModelError
 from raincheck.functions.numeric import all_finite
 from raincheck.runtime import files
-from raincheck.sources.dataset import spread
 from raincheck.weather import LABEL, LOG_LABEL, PREDICTORS
 
+MANIFEST = "manifest.json"
 _VECTOR, _PREDICTION = "_predictors", "_log_delay"
 
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Forest settings. The defaults are the tuned ones for a single city's model.
-
-    MLlib has no `min_samples_split`; only trees that are grown within tasks apply it.
-    """
+    """Forest settings. The defaults are the tuned ones for a single city's model."""
 
     n_estimators: int = 339
     max_depth: int = 17
-    min_samples_split: int = 9
+    min_samples_split: int | None = 9
     min_samples_leaf: int = 1
     random_state: int = 42
     max_features: int = 3
@@ -38,28 +36,8 @@ class ForestParams:
 # A model of many cities has enough rows to get close to the label's noise with far fewer nodes.
 POOLED = ForestParams(n_estimators=20, max_depth=8)
 
-
-def read_manifest(spark: SparkSession, folder: str) -> dict:
-    """What kind of model `folder` holds. The manifest is written last, so the model is whole."""
-    if not files.exists(spark, f"{folder}/manifest.json"):
-        raise ModelError(f"there is no saved model in {folder}")
-    manifest = json.loads(files.read_text(spark, f"{folder}/manifest.json"))
-    if manifest["predictors"] != list(PREDICTORS):
-        raise ModelError(f"the model in {folder} was trained on other predictors")
-    return manifest
-
-
-def saved_params(spark: SparkSession, folder: str, kind: str) -> ForestParams:
-    """The settings of the model in `folder`, which must be of the given `kind`."""
-    manifest = read_manifest(spark, folder)
-    if manifest["kind"] != kind:
-        raise ModelError(f"the model in {folder} is of the kind {manifest['kind']}, not {kind}")
-    return ForestParams(**manifest["params"])
-
-
-def write_manifest(spark: SparkSession, folder: str, kind: str, params: ForestParams) -> None:
-    manifest = {"kind": kind, "predictors": PREDICTORS, "params": asdict(params)}
-    files.write_text(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=2))
+# MLlib draws its samples by partition and position, so the rows alone must decide both.
+ROWS_PER_PARTITION, MIN_PARTITIONS = 500_000, 8
 
 
 @dataclass(frozen=True)
@@ -69,13 +47,15 @@ class Forest:
     KIND = "random_forest"
 
     params: ForestParams
+    partitions: int
     model: RandomForestRegressionModel
 
     @classmethod
     def fit(cls, rows: DataFrame, params: ForestParams) -> Forest:
         """Train on any number of complete feature rows, which should be read from files."""
-        # Bootstrap samples go by position, so a recomputed partition must come in the same order.
-        ordered = spread(rows, "timestamp").sortWithinPartitions("city", "timestamp")
+        partitions = max(math.ceil(rows.count() / ROWS_PER_PARTITION), MIN_PARTITIONS)
+        key = ("city", "timestamp")
+        ordered = rows.repartition(partitions, *key).sortWithinPartitions(*key)
         examples = _assemble(ordered).select(_VECTOR, F.log1p(LABEL).alias(LOG_LABEL))
         regressor = RandomForestRegressor(
             featuresCol=_VECTOR,
@@ -88,7 +68,12 @@ class Forest:
             seed=params.random_state,
             cacheNodeIds=True,
         )
-        return cls(params, regressor.fit(examples))
+        return cls(cls.applied(params), partitions, regressor.fit(examples))
+
+    @staticmethod
+    def applied(params: ForestParams) -> ForestParams:
+        """The settings as this learner applies them: MLlib has no minimum split size."""
+        return replace(params, min_samples_split=None)
 
     def predict(self, rows: DataFrame, output: str = "y_pred") -> DataFrame:
         """Add the predicted delay in hours; null where a predictor is not finite."""
@@ -102,13 +87,21 @@ class Forest:
         return dict(zip(PREDICTORS, self.model.featureImportances.toArray().tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """The manifest is written last, so a model that has one is whole."""
         self.model.save(f"{folder}/forest")
-        write_manifest(spark, folder, self.KIND, self.params)
+        manifest = {"kind": self.KIND, "predictors": PREDICTORS, "params": asdict(self.params)}
+        text = json.dumps({**manifest, "partitions": self.partitions}, indent=2)
+        files.write_text(spark, f"{folder}/{MANIFEST}", text)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
-        params = saved_params(spark, folder, cls.KIND)
-        return cls(params, RandomForestRegressionModel.load(f"{folder}/forest"))
+        if not files.exists(spark, f"{folder}/{MANIFEST}"):
+            raise ModelError(f"there is no saved model in {folder}")
+        manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
+        if (manifest.get("kind"), manifest.get("predictors")) != (cls.KIND, list(PREDICTORS)):
+            raise ModelError(f"the model in {folder} is of another kind or has other predictors")
+        model = RandomForestRegressionModel.load(f"{folder}/forest")
+        return cls(ForestParams(**manifest["params"]), manifest["partitions"], model)
 
 
 def _assemble(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Models are named by city. Versions and aliases follow from the log alone, so one append records a
 run, registers it if it is ready, and can promote it too, wholly or not at all.
+
+A model of all cities is a folder. Cities' own models are rows of one table, `city_trees`, in which
+their `artifact_uri` finds them, so any number of them can be joined to the rows that they score.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ from pyspark.sql import functions as F
 
 from raincheck.errors import ModelError
 from raincheck.functions.clock import utc_now, wall_clock
-from raincheck.models.city_forests import CityForests
-from raincheck.models.forest import Forest, ForestParams, read_manifest
+from raincheck.models.city_forests import CITY_TREES, CityForests
+from raincheck.models.forest import MANIFEST, Forest, ForestParams
 from raincheck.plans import lifecycle
 from raincheck.plans.lifecycle import MODEL_FOLDER, PROD, PROMOTE, RUN
+from raincheck.plans.saved_models import VERIFIED, artifact_status
+from raincheck.runtime import files
 from raincheck.schemas import TRACKING_LOG, TableSpec
 from raincheck.sources.dataset import empty_table
 from raincheck.sources.table import Table
@@ -30,7 +35,9 @@ Model = Forest | CityForests
 
 RUN_LOG = TRACKING_LOG.with_columns(
     """train_rows BIGINT, test_rows BIGINT, dropped_rows BIGINT, baseline_rmse DOUBLE,
-       cutoff TIMESTAMP_NTZ, importances MAP<STRING, DOUBLE>, error STRING"""
+       cutoff TIMESTAMP_NTZ, importances MAP<STRING, DOUBLE>, rmse_in_sample BOOLEAN,
+       validation_passed INT, artifact_status STRING, model_uri STRING,
+       export_timestamp TIMESTAMP_NTZ"""
 )
 
 
@@ -44,6 +51,20 @@ def params_column(params: ForestParams) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in asdict(params).items()))
 
 
+def _with_audit_fields(runs: DataFrame) -> DataFrame:
+    status = artifact_status(F.col("artifact_status"))
+    verified = status == VERIFIED
+    return runs.withColumns(
+        {
+            "artifact_status": status,
+            "rmse_in_sample": F.when(F.col("rmse").isNotNull(), F.col("test_rows") == 0),
+            "validation_passed": lifecycle.validation_passed().cast("int"),
+            "model_uri": F.when(verified, F.concat("artifact_uri", F.lit(f"/{MODEL_FOLDER}"))),
+            "export_timestamp": F.when(verified, wall_clock(utc_now())),
+        }
+    )
+
+
 class Registry:
     """The registry under `root`. With `base`, the log continues that dataset's tracking log."""
 
@@ -51,6 +72,7 @@ class Registry:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = Table(spark, root, RUN_LOG, base)
+        self.city_trees = Table(spark, root, CITY_TREES)
         # Saved models never change, so the one loaded last can serve again.
         self.load_artifact = lru_cache(maxsize=1)(self._load_artifact)
 
@@ -61,17 +83,27 @@ class Registry:
         """A fresh folder for a run's files, so that a second attempt overwrites nothing."""
         return f"{self.root}/artifacts/{run_id}-{uuid.uuid4().hex[:8]}"
 
+    def save_artifact(self, model: Model, run_id: str) -> str:
+        """Save a run's model and return the name under which it can be loaded."""
+        uri = self.new_artifact_uri(run_id)
+        if isinstance(model, CityForests):
+            self.city_trees.append(model.trees.withColumn("artifact_uri", F.lit(uri)))
+        else:
+            model.save(self.spark, f"{uri}/{MODEL_FOLDER}")
+        return uri
+
     def has_recorded(self, label: str) -> bool:
         return self.log.has_batch(label)
 
     def record_runs(self, runs: DataFrame, label: str, promote: bool = False) -> None:
         """Log runs, given by any of the log's columns, unless `label` has been recorded.
 
-        With `promote`, each run that is ready is followed by a promotion request.
+        A run's `artifact_status` says what the check of its saved model found; the other audit
+        fields follow. With `promote`, each run that is ready is followed by a promotion request.
         """
         ready = lifecycle.gate_verdict() == "ready"
         types = F.when(F.lit(promote) & ready, F.lit([RUN, PROMOTE])).otherwise(F.lit([RUN]))
-        events = self._padded(runs).withColumn("event_type", F.explode(types))
+        events = _with_audit_fields(self._padded(runs)).withColumn("event_type", F.explode(types))
         details = [name for name in events.columns if name not in ("city", "event_type")]
         is_run = F.col("event_type") == RUN
         self._append(events.withColumns({c: F.when(is_run, F.col(c)) for c in details}), label)
@@ -110,8 +142,12 @@ class Registry:
 
     def _load_artifact(self, artifact_uri: str) -> Model:
         folder = f"{artifact_uri}/{MODEL_FOLDER}"
-        per_city = read_manifest(self.spark, folder)["kind"] == CityForests.KIND
-        return (CityForests if per_city else Forest).load(self.spark, folder)
+        if files.exists(self.spark, f"{folder}/{MANIFEST}"):
+            return Forest.load(self.spark, folder)
+        trees = self.city_trees.read().where(F.col("artifact_uri") == artifact_uri)
+        if trees.isEmpty():
+            raise ModelError(f"there is no saved model named {artifact_uri}")
+        return CityForests(trees)
 
     def _padded(self, events: DataFrame) -> DataFrame:
         absent = empty_table(self.spark, RUN_LOG).drop(*events.columns)

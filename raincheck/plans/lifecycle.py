@@ -44,16 +44,25 @@ def gate_verdict(max_rmse: float = MAX_RMSE) -> Column:
     )
 
 
+def validation_passed(max_rmse: float = MAX_RMSE) -> Column:
+    """True for a run within the limit. Validation comes before export, so it needs no artifact."""
+    return gate_verdict(max_rmse).isin("no_artifact", "ready")
+
+
+def run_model_uri() -> Column:
+    """The name of a run's model, wherever its files are."""
+    return F.concat(F.lit("runs:/"), "run_id", F.lit(f"/{MODEL_FOLDER}"))
+
+
 def validate_runs(log: DataFrame, max_rmse: float = MAX_RMSE) -> DataFrame:
-    """Every run with its verdict. Validation comes before export, so it needs no artifact."""
-    verdict = gate_verdict(max_rmse)
+    """Every run with its verdict."""
     return log.where(_is(RUN)).select(
         "event_id",
         "city",
         "run_id",
         F.nanvl("rmse", F.lit(None)).alias("rmse"),
-        verdict.alias("verdict"),
-        verdict.isin("no_artifact", "ready").cast("int").alias("validation_passed"),
+        gate_verdict(max_rmse).alias("verdict"),
+        validation_passed(max_rmse).cast("int").alias("validation_passed"),
     )
 
 
@@ -92,7 +101,7 @@ def model_versions(log: DataFrame) -> DataFrame:
         "event_id",
         "run_id",
         F.col("event_time").alias("registered_at"),
-        F.concat(F.lit("runs:/"), "run_id", F.lit(f"/{MODEL_FOLDER}")).alias("model_uri"),
+        run_model_uri().alias("model_uri"),
         "rmse",
         "params.n_estimators",
         "params.max_depth",

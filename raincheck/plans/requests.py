@@ -99,18 +99,23 @@ def unscorable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNotNull()).select("request_id", "row_pos", "reason", "sent")
 
 
-def refused_requests(parsed: DataFrame) -> DataFrame:
-    """The requests that get no answer: those not accepted, and those with no scorable row.
+def judge_requests(parsed: DataFrame) -> DataFrame:
+    """Also give a `reason` to requests with no scorable row; only refused ones keep their `body`.
 
     The search for such a row ends at the first, so this reads little of most requests.
     """
     answerable = F.exists("data", lambda sent: _row_fault(**_typed(sent)).isNull())
     judged = once(parsed, reason=F.coalesce("reason", F.when(~answerable, "no_rows")))
+    return judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+
+
+def refused_requests(judged: DataFrame) -> DataFrame:
+    """The judged requests that get no answer."""
     return judged.where(F.col("reason").isNotNull()).drop("places", "data")
 
 
 def responses(scored: DataFrame) -> DataFrame:
-    """One answer per request from its rows with `y_pred`, both as columns and as JSON.
+    """One answer per request from its rows with `y_pred`.
 
     Predictions and true delays are both in hours and in the order of the request's rows. A group
     here is no larger than the single request body that it came from.
@@ -120,9 +125,12 @@ def responses(scored: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(row)).alias("rows")
     )
     time = timestamp_text(F.col("rows")[0]["timestamp"])
-    return grouped.select(
-        "request_id", "city", time.alias("time"), "rows.y_pred", "rows.y_true"
-    ).withColumn("response", F.to_json(F.struct("y_pred", "y_true", "time")))
+    return grouped.select("request_id", "city", time.alias("time"), "rows.y_pred", "rows.y_true")
+
+
+def response_json() -> Column:
+    """An answer as the JSON text that the caller receives."""
+    return F.to_json(F.struct("y_pred", "y_true", "time"))
 
 
 def serving_errors(scored: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from raincheck.jobs import promotion
+from raincheck.jobs.verification import audit_runs
 from raincheck.plans import lifecycle
 from raincheck.queries.inputs import new_registry, stored_features, tracking_log
-from raincheck.schemas import SCORING_REQUESTS
+from raincheck.schemas import SAVED_MODELS, SCORING_REQUESTS
 from raincheck.sources.dataset import read_table
 
 
@@ -16,6 +17,13 @@ def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.validate_runs(tracking_log(spark, folder))
 
 
+def verify_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that each passing run saved a regression forest that loads; store the audit fields."""
+    saved = read_table(spark, folder, SAVED_MODELS)
+    audits = audit_runs(tracking_log(spark, folder), saved, new_registry(spark))
+    return audits.drop("export_timestamp")
+
+
 def register_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the versions of every city's model and return them as stored."""
     return promotion.publish_versions(tracking_log(spark, folder), new_registry(spark))

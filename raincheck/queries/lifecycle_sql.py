@@ -1,5 +1,7 @@
 """SQL definitions of the registry queries."""
 
+from raincheck.weather import PREDICTORS
+
 _READY = """event_type = 'run' AND run_id IS NOT NULL AND artifact_uri IS NOT NULL
             AND rmse <= 0.5"""
 
@@ -35,6 +37,37 @@ VALIDATION_GATE = """
            (verdict IN ('no_artifact', 'ready'))::INT AS validation_passed
     FROM tracking_log l WHERE event_type = 'run'"""
 
+VERIFY_SAVED_MODELS = f"""
+    WITH newest AS (
+        FROM saved_models QUALIFY model_id = max(model_id) OVER (PARTITION BY artifact_uri)
+    ),
+    trees AS (SELECT model_id, unnest(trees) AS tree FROM newest),
+    nodes AS (
+        SELECT model_id, len(tree) AS size, generate_subscripts(tree, 1) AS next, unnest(tree) AS n
+        FROM trees
+    ),
+    corrupt AS (
+        SELECT model_id FROM newest WHERE coalesce(len(trees), 0) = 0
+        UNION SELECT model_id FROM trees WHERE coalesce(len(tree), 0) = 0
+        UNION SELECT model_id FROM nodes
+        WHERE if(n.feature IS NULL, isfinite(n.value),
+                 n.feature IN {PREDICTORS} AND isfinite(n.threshold)
+                 AND n.left_child BETWEEN next AND size - 1
+                 AND n.right_child BETWEEN next AND size - 1) IS NOT TRUE
+    )
+    SELECT event_id, city, run_id,
+           ((run_id IS NOT NULL AND rmse <= 0.5) IS TRUE)::INT AS validation_passed,
+           CASE WHEN validation_passed = 0 THEN 'skipped' WHEN model_id IS NULL THEN 'missing'
+                WHEN model_type IS DISTINCT FROM 'random_forest_regressor' THEN 'wrong_type'
+                WHEN is_corrupt THEN 'corrupt' ELSE 'verified' END AS artifact_status,
+           if(artifact_status = 'verified', len(m.trees), NULL)::INT AS tree_count,
+           if(artifact_status = 'verified', len(flatten(m.trees)), NULL) AS node_count,
+           if(artifact_status = 'verified', 'runs:/' || run_id || '/random_forest_model', NULL)
+               AS model_uri
+    FROM tracking_log LEFT JOIN newest m USING (artifact_uri)
+    LEFT JOIN (SELECT model_id, true AS is_corrupt FROM corrupt) USING (model_id)
+    WHERE event_type = 'run'"""
+
 REGISTER_MODEL_VERSIONS = f"""
     WITH {REGISTRY}
     SELECT city, version, event_id, run_id, event_time AS registered_at,

@@ -50,14 +50,16 @@ def parse_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
 def scoring_request_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the requests that get no answer, and return each with its reason."""
     quarantine = Table(spark, scratch_folder(spark, "scoring"), scoring.REFUSED_REQUESTS)
-    refused = requests.refused_requests(_parsed(spark, folder))
+    refused = requests.refused_requests(requests.judge_requests(_parsed(spark, folder)))
     return quarantine.insert_missing(refused).drop("content_type", "body")
 
 
 def format_scoring_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return responses that predict the previous hour's delay, which needs no model."""
     scored = parse_scoring_requests(spark, folder).withColumn("y_pred", F.col(f"{LABEL}_lag1"))
-    return scoring.write_responses(scored, scratch_folder(spark, "responses")).drop("city")
+    answers = scoring.write_responses(scored, scratch_folder(spark, "responses"))
+    response = requests.response_json().alias("response")
+    return answers.select("request_id", "time", "y_pred", "y_true", response)
 
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.clock import wall_clock
 from raincheck.jobs import training
-from raincheck.jobs.city_training import train_per_city
+from raincheck.jobs.city_training import retrain_due_cities, train_per_city
 from raincheck.jobs.retraining import retrain_weekly
 from raincheck.jobs.tuning import tune
 from raincheck.models.forecast import recursive_forecast
 from raincheck.models.forest import POOLED
 from raincheck.models.registry import ALL_CITIES, rows_for
 from raincheck.plans import training_set
+from raincheck.plans.saved_models import VERIFIED
 from raincheck.queries.inputs import new_registry, stored_features
 from raincheck.runtime.scratch import scratch_folder
 from raincheck.schemas import FEATURES
@@ -101,6 +102,19 @@ def train_city_models(spark: SparkSession, folder: str) -> DataFrame:
     return runs.select("city", *_SIZES, *_SPAN, *_ERRORS, "passed")
 
 
+def retrain_and_deploy(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every city whose production model is missing or outdated a full-size new one.
+
+    Returns what became of each: `deployed`, `failed_gate`, or `no_data` without training rows.
+    """
+    runs = retrain_due_cities(stored_features(spark, folder), new_registry(spark, folder))
+    status = F.when(F.col("artifact_status") == VERIFIED, VERIFIED).alias("artifact_status")
+    return runs.select(
+        *("city", *_SIZES, "data_timestamp_max", *_ERRORS, "outcome", "validation_passed", status),
+        *("version", "archived_version", "prod_version", "model_uri"),
+    )
+
+
 def continuous_training(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain at the end of every week of history, and return the trail of versions."""
     trail = retrain_weekly(stored_features(spark, folder), new_registry(spark))

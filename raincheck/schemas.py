@@ -151,5 +151,15 @@ TRACKING_LOG = TableSpec(
     key=("event_id",),
 )
 
+# A row goes to the left child if its feature is at most the threshold. A leaf has no feature.
+TREE_NODE = "feature: STRING, threshold: DOUBLE, left_child: INT, right_child: INT, value: DOUBLE"
+
+SAVED_MODELS = TableSpec(
+    "saved_models",
+    f"""model_id BIGINT NOT NULL, artifact_uri STRING NOT NULL, model_type STRING,
+        trees ARRAY<ARRAY<STRUCT<{TREE_NODE}>>>""",
+    key=("model_id",),
+)
+
 STAR_TABLES = (FACTS, DIM_DATE, DIM_TIME, DIM_LOCATION, DIM_CATEGORY)
 WAREHOUSE_TABLES = (STAGING, *STAR_TABLES, FEATURES)

@@ -145,3 +145,17 @@ def event(event_id: int, kind: str = "run", city: str = "Aster", **more) -> dict
     entry = {"event_id": event_id, "event_time": at(1) + event_id * HOUR, "city": city}
     run = {"run_id": f"run{event_id}", "rmse": 0.2, "artifact_uri": f"models/{event_id}"}
     return {**entry, "event_type": kind, **(run if kind == "run" else {}), **more}
+
+
+def leaf(value: float | None = 0.5) -> dict:
+    return {"value": value}
+
+
+def split(left: int | None = 1, right: int | None = 2, **more) -> dict:
+    return {"feature": "t1h", "threshold": 0.0, "left_child": left, "right_child": right, **more}
+
+
+def upload(model_id: int, event_id: int, trees: list | None, **more) -> dict:
+    """What the run of `event` with that id saved."""
+    usual = {"artifact_uri": f"models/{event_id}", "model_type": "random_forest_regressor"}
+    return {"model_id": model_id, **usual, "trees": trees, **more}

@@ -149,6 +149,12 @@ def _events() -> list[dict]:
     return [{**entry, "city": "Dawn"} for entry in entries] + [event(20, "promote", city="dawn")]
 
 
+def _uploads() -> list[dict]:
+    stump = [make.split(), make.leaf(), make.leaf()]
+    forests = ((2, [[]]), (2, [stump]), (7, [stump]), (12, [stump, None]), (13, [[*stump, None]]))
+    return [make.upload(n, *forest) for n, forest in enumerate(forests, -9)]
+
+
 def write_odd_dataset(source: Path, target: Path) -> None:
     """Copy the dataset `source`, making each table a folder with a second file of odd rows."""
     additions = {
@@ -159,6 +165,7 @@ def write_odd_dataset(source: Path, target: Path) -> None:
         schemas.FEATURES: _features(),
         schemas.SCORING_REQUESTS: _requests(),
         schemas.TRACKING_LOG: _events(),
+        schemas.SAVED_MODELS: _uploads(),
         **_star(),
     }
     for spec, rows in additions.items():

@@ -40,12 +40,24 @@ def test_from_the_provider_to_feature_rows(spark, warehouse, tmp_path, run, monk
     def provider(parameters, timeout):
         return 200, answers[parameters["base_time"]]
 
-    monkeypatch.setattr(cli, "HttpTransport", lambda url, key: provider)
     (tmp_path / "key-file").write_text("a key made up for the test")
     landing = tmp_path / "output" / schemas.RESPONSES.name
 
     assert run("setup") == 0
     assert run("hourly") == 1
+    monkeypatch.setattr(cli, "HttpTransport", lambda url, key: lambda *_: (401, "refused"))
+    assert run("fetch", at=at(13, 0, 10)) == 1
+    monkeypatch.setattr(cli, "HttpTransport", lambda url, key: provider)
+
+    # Writes that never finished, whose rows must not show up anywhere.
+    leftovers = {
+        landing: frame(spark, schemas.RESPONSES, [make.response(900, answers["0900"], nx=8)]),
+        warehouse.staging.rows.path: frame(spark, schemas.STAGING, [make.staged(900, nx=9)]),
+    }
+    for (path, rows), number in zip(leftovers.items(), (2, 1)):
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(f"{path}/batch={number:08d}-append-0badf00d-")
+
     for hour, ingest, load in ((0, "ingest", "load"), (1, "stream-ingest", "stream-load")):
         assert run("fetch", at=at(13, hour, 10)) == run(ingest, landing=landing) == run(load) == 0
     assert run("hourly", at=at(13, 1, 10)) == run("backfill") == 0
@@ -55,8 +67,12 @@ def test_from_the_provider_to_feature_rows(spark, warehouse, tmp_path, run, monk
     assert run("report", name="reconciliation", output=tmp_path / "report") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "report")), "status") == [("equal",)] * 32
 
+    assert run("compact") == run("stream-load") == 0
+    assert len(warehouse.staging.rows.read().inputFiles()) == 1
+    assert tuples(warehouse.star().readings(), "nx") == [(1,)] * 16 + [(2,)] * 16
+
 
-def test_from_feature_rows_to_answers(spark, warehouse, tmp_path, run):
+def test_from_feature_rows_to_answers(spark, dataset, warehouse, tmp_path, run):
     rows = make.feature_rows("Aster", 120)
     stored = rows + make.feature_rows("Wild", 5, noise=40)
     warehouse.features.append(frame(spark, schemas.FEATURES, stored))
@@ -79,6 +95,7 @@ def test_from_feature_rows_to_answers(spark, warehouse, tmp_path, run):
     predicted = spark.read.parquet(str(tmp_path / "predicted"))
     assert tuples(predicted, "city", "version") == [("Aster", 1)] * 120 + [("Wild", None)] * 5
 
+    assert run("retrain-cities", trees=2, depth=2) == run("verify-models", history=dataset) == 0
     assert run("retrain", at=at(9, 14, 59)) == 0
     assert Registry(spark, str(tmp_path / "registry")).stages(ALL_CITIES).isEmpty()
 

@@ -9,10 +9,11 @@ import pytest
 
 from raincheck.errors import ModelError
 from raincheck.jobs import promotion
+from raincheck.jobs.verification import audit_runs
 from raincheck.models.registry import RUN_LOG, Registry
 from raincheck.plans import lifecycle
-from raincheck.schemas import TRACKING_LOG
-from tests.builders import HOUR, at, event, frame, tuples
+from raincheck.schemas import SAVED_MODELS, TRACKING_LOG
+from tests.builders import HOUR, at, event, frame, leaf, split, tuples, upload
 
 
 def replay(events: list[dict]) -> tuple[list[tuple], list[tuple]]:
@@ -83,3 +84,27 @@ def test_a_promotion_is_deployed_once_after_a_stop(spark, tmp_path, stopped_befo
     assert tuples(registry.table(promotion.MODEL_VERSIONS).read(), "event_id") == [(1,), (3,)]
     with pytest.raises(ModelError):
         registry.resolve("Aster", lifecycle.STAGING)
+
+
+def test_each_run_is_audited_by_its_newest_upload(spark, tmp_path):
+    stump, nan = [split(), leaf(), leaf()], float("nan")
+    unsound = [split(0, 2), split(1, 3), split(None), split(feature="T1H"), split(threshold=nan)]
+    corrupt = [[[node, *stump[1:]]] for node in unsound]
+    corrupt += [None, [], [stump, []], [stump, None]]
+    corrupt += [[[leaf(), leaf(nan)]], [[leaf(None)]], [[None]]]
+    uploads = [upload(n, n, trees) for n, trees in enumerate(corrupt, start=10)]
+    uploads += [upload(1, 1, []), upload(2, 1, [stump, [leaf()]]), upload(3, 2, [stump])]
+    uploads += [upload(4, 4, None, model_type=None)]
+    log = [event(1, rmse=0.5), event(2, rmse=nan), event(3), event(4), event(5, artifact_uri=None)]
+    log += [event(6, "promote"), *(event(10 + n) for n in range(len(corrupt)))]
+
+    inputs = frame(spark, TRACKING_LOG, log), frame(spark, SAVED_MODELS, uploads)
+    audits = audit_runs(*inputs, Registry(spark, str(tmp_path)), checked_at=at(20))
+    assert tuples(audits.drop("city", "run_id")) == [
+        (1, 1, "verified", 2, 4, "runs:/run1/random_forest_model", at(20)),
+        (2, 0, "skipped", *[None] * 4),
+        (3, 1, "missing", *[None] * 4),
+        (4, 1, "wrong_type", *[None] * 4),
+        (5, 1, "missing", *[None] * 4),
+        *((10 + n, 1, "corrupt", *[None] * 4) for n in range(len(corrupt))),
+    ]

@@ -7,22 +7,25 @@ from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from raincheck.errors import EmptyInputError, ModelError, SchemaError
-from raincheck.jobs import training
-from raincheck.jobs.city_training import train_per_city
+from raincheck.jobs import city_training, training
+from raincheck.jobs.city_training import retrain_due_cities, train_per_city
+from raincheck.jobs.promotion import DEPLOYMENTS, MODEL_STAGES, MODEL_VERSIONS
 from raincheck.jobs.retraining import retrain_weekly
 from raincheck.jobs.scoring import score_by_city
-from raincheck.models import city_forests, trees
+from raincheck.models import growth
+from raincheck.models.city_forests import CITY_TREES, CityForests
 from raincheck.models.forecast import recursive_forecast
-from raincheck.models.forest import Forest, ForestParams, write_manifest
-from raincheck.models.registry import ALL_CITIES, Registry
-from raincheck.plans.lifecycle import STAGING
+from raincheck.models.forest import MANIFEST, Forest, ForestParams
+from raincheck.models.registry import ALL_CITIES, RUN_LOG, Registry
+from raincheck.plans.lifecycle import MODEL_FOLDER, STAGING
 from raincheck.plans.training_set import split_by_time
 from raincheck.runtime import files
 from raincheck.schemas import FEATURES, TRACKING_LOG
 from raincheck.weather import PREDICTORS
-from tests.builders import at, feature_rows, frame, tuples
+from tests.builders import at, event, feature_rows, frame, leaf, tuples
 from tests.comparison import assert_same_rows
 
 SMALL = ForestParams(n_estimators=6, max_depth=4, max_features=8)
@@ -37,6 +40,10 @@ def prepared(spark, rows) -> training.TrainingData:
     return training.prepare(frame(spark, FEATURES, rows))
 
 
+def published(registry: Registry, spec, *columns: str) -> list[tuple]:
+    return tuples(registry.table(spec).read(), *columns)
+
+
 def test_the_latest_fifth_rounded_up_is_for_testing(spark):
     rows = [row for n in (1, 5, 6, 11, 15) for row in feature_rows(f"{n:02d}", n)]
     split = split_by_time(frame(spark, FEATURES, rows[::-1]))
@@ -72,6 +79,9 @@ def test_a_run_is_recorded_and_registered_once(spark, registry, stopped_before):
     assert record.rmse == run.rmse < record.baseline_rmse / 2
     saved = files.read_text(spark, f"{run.artifact_uri}/{training.IMPORTANCES_FILE}")
     assert json.loads(saved) == record.importances
+    audit = record.validation_passed, record.artifact_status, record.rmse_in_sample
+    assert audit == (1, "verified", False) and record.export_timestamp
+    assert record.model_uri == f"{run.artifact_uri}/{MODEL_FOLDER}"
     assert registry.resolve("Aster", STAGING).version == 1
     assert registry.version_of("Aster", run.run_id) == 1
 
@@ -80,7 +90,15 @@ def test_a_run_above_the_error_limit_is_recorded_but_not_registered(spark, regis
     data = prepared(spark, feature_rows("Aster", 60, noise=9))
     run = training.train_and_register(data, "Aster", registry, SMALL, promote=True)
     assert not run.passed and registry.version_of("Aster", run.run_id) is None
-    assert tuples(registry.log.read(), "event_type") == [("run",)]
+    logged = tuples(registry.log.read(), "event_type", "validation_passed", "artifact_status")
+    assert logged == [("run", 0, "skipped")]
+
+
+def test_a_run_records_only_the_settings_that_applied_and_an_in_sample_error(spark, registry):
+    data = training.prepare(frame(spark, FEATURES, feature_rows("Aster", 40)), test_share=0)
+    training.train_and_register(data, ALL_CITIES, registry, SMALL)
+    (record,) = registry.log.read().collect()
+    assert record.params.min_samples_split is None and record.rmse_in_sample
 
 
 def test_test_rows_do_not_influence_the_model(spark):
@@ -90,42 +108,44 @@ def test_test_rows_do_not_influence_the_model(spark):
     assert one.importances == pytest.approx(other.importances)
 
 
-def test_a_city_gets_all_its_trees_however_they_are_dealt_out(spark, monkeypatch):
-    monkeypatch.setattr(city_forests, "TREES_PER_TASK", 5)
-    monkeypatch.setattr(city_forests, "SAMPLES_AT_ONCE", 80)
-    data = prepared(spark, feature_rows("Aster", 50))
-    model = training.fit(data, replace(SMALL, n_estimators=11), "Aster")
-    parts = tuples(model.trees, "first_tree", "roots", "value")
-    sizes = {first: len(roots) for first, roots, _ in parts}
-    assert sizes == {0: 2, 2: 2, 4: 1, 5: 2, 7: 2, 9: 1, 10: 1}
-    assert len({values[root] for _, roots, values in parts for root in roots}) == 11
+def test_every_city_gets_all_its_trees_even_from_one_row(spark):
+    data = prepared(spark, feature_rows("Aster", 50) + feature_rows("Pair", 2))
+    model = CityForests.fit(data.train, replace(SMALL, n_estimators=11))
+    trees = tuples(model.trees, "city", "tree", F.col("nodes")[0]["value"])
+    assert [row[:2] for row in trees] == [(c, n) for c in ("Aster", "Pair") for n in range(11)]
+    assert len({root for _, _, root in trees}) == 11 + 1
     shares = model.importances
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["pty"] + shares["rn1"] + shares["t1h"] > 0.7
 
 
-def test_a_large_citys_trees_predict_as_mllib_does(spark, rows_per_key):
-    data = prepared(spark, feature_rows("Hub", 200))
+@pytest.mark.parametrize("learner", [Forest, CityForests])
+def test_a_model_depends_on_neither_the_layout_nor_the_key_limit(spark, rows_per_key, learner):
+    rows = feature_rows("Hub", 200) + feature_rows("Aster", 30)
+    features = frame(spark, FEATURES, rows)
+    usual = learner.fit(features.coalesce(1), SMALL).predict(features).checkpoint()
     rows_per_key(15)
-    as_table, as_object = (training.fit(data, SMALL, name) for name in ("Hub", ALL_CITIES))
-    assert_same_rows(as_table.predict(data.holdout), as_object.predict(data.holdout))
-    assert as_table.importances == pytest.approx(as_object.importances, abs=1e-6)
+    other = learner.fit(frame(spark, FEATURES, rows[::-1]).repartition(11), SMALL)
+    assert_same_rows(other.predict(features), usual)
 
 
 def test_a_missing_model_or_one_of_another_kind_is_refused(spark, tmp_path):
-    write_manifest(spark, str(tmp_path / "cities"), city_forests.CityForests.KIND, SMALL)
-    for folder in ("cities", "nothing"):
+    files.write_text(spark, str(tmp_path / "other" / MANIFEST), '{"kind": "linear"}')
+    for folder in ("other", "nothing"):
         with pytest.raises(ModelError):
             Forest.load(spark, str(tmp_path / folder))
 
 
-def test_weekly_retraining_resumes_and_keeps_production_when_a_run_fails(spark, registry):
+def test_weekly_retraining_resumes_and_keeps_production_when_a_run_fails(
+    spark, registry, stopped_before
+):
     weeks = [feature_rows("Aster", 60, at(3)), feature_rows("Birch", 60, at(10))]
     weeks += [feature_rows("Cedar", 90, at(17), noise=9), feature_rows("Lone", 1, at(1))]
     features = frame(spark, FEATURES, [row for week in weeks for row in week])
     (early,) = retrain_weekly(features, registry, SMALL, until=at(16)).collect()
     filled_in_later = frame(spark, FEATURES, feature_rows("Elder", 24, at(1)))
-    retrain_weekly(features, registry, SMALL)
+    with stopped_before(DEPLOYMENTS.name):
+        retrain_weekly(features, registry, SMALL)
     trail = retrain_weekly(features.union(filled_in_later), registry, SMALL)
     assert tuples(trail, "cutoff", "train_rows", "passed", "version", "alias") == [
         (at(10), 48, True, 1, "archived"),
@@ -133,19 +153,20 @@ def test_weekly_retraining_resumes_and_keeps_production_when_a_run_fails(spark,
         (at(24), 168, False, None, None),
     ]
     assert registry.resolve(ALL_CITIES, "archived").artifact_uri == early.artifact_uri
+    assert published(registry, MODEL_VERSIONS, "version") == [(1,), (2,)]
+    assert published(registry, MODEL_STAGES, "version", "alias") == [(1, "archived"), (2, "prod")]
+    assert published(registry, DEPLOYMENTS, "version", "archived_version") == [(1, None), (2, 1)]
 
 
-def test_each_city_is_scored_by_its_own_model_however_large(
-    spark, registry, rows_per_key, monkeypatch
-):
+def test_each_city_is_scored_by_its_own_model_however_large(spark, registry, rows_per_key):
     rows_per_key(100)
-    monkeypatch.setattr(city_forests, "NODES_AT_ONCE", 128)
     delays = {"Calm": 0.0, "Slow": 2.0}
     rows = [{**r, "delay_hours": delay} for c, delay in delays.items() for r in feature_rows(c, 30)]
     rows += feature_rows("Hub", 200) + feature_rows("Wild", 40, noise=9) + feature_rows("Lone", 1)
     runs = train_per_city(prepared(spark, rows), registry, SMALL, promote=True)
     passed = {"Calm": True, "Hub": True, "Slow": True, "Wild": False}
     assert dict(tuples(runs, "city", "passed")) == passed
+    assert published(registry, DEPLOYMENTS, "city") == [("Calm",), ("Hub",), ("Slow",)]
 
     rows += [{**row, "delay_hours": 2.0} for row in feature_rows("Slow", 250, at(10))]
     rows[0] = {**rows[0], "reh": None}
@@ -157,11 +178,54 @@ def test_each_city_is_scored_by_its_own_model_however_large(
     assert misses["Calm"] < 1e-9 and misses["Slow"] < 1e-9 and misses["Hub"] < 0.15
 
 
-def test_a_city_whose_fit_fails_is_recorded_with_its_error(spark, registry):
-    unusable_seed = replace(SMALL, random_state=-1)
-    data = prepared(spark, feature_rows("Aster", 9))
-    (run,) = train_per_city(data, registry, unusable_seed).collect()
-    assert run.error.startswith("ValueError") and not run.passed and run.artifact_uri is None
+def test_a_city_whose_saved_model_is_damaged_does_not_stop_the_others(spark, registry, monkeypatch):
+    def damaged(rows, params):
+        return growth.grow_trees(rows, params).where("city != 'Birch' OR tree > 0")
+
+    monkeypatch.setattr(city_training, "grow_trees", damaged)
+    data = prepared(spark, feature_rows("Aster", 40) + feature_rows("Birch", 40))
+    good, bad = train_per_city(data, registry, SMALL).orderBy("city").collect()
+    assert good.passed and not bad.passed and bad.artifact_uri is None
+
+
+def test_the_scoring_plan_does_not_grow_with_the_artifacts(spark, tmp_path):
+    def plan_lines(artifacts: int) -> int:
+        registry, log = Registry(spark, str(tmp_path / str(artifacts))), []
+        for n in range(artifacts):
+            log += [event(2 * n, city=str(n)), event(2 * n + 1, "promote", str(n))]
+        trees = [(f"models/{2 * n}", str(n), 0, [leaf(0.0)]) for n in range(artifacts)]
+        registry.log.append(frame(spark, RUN_LOG, log))
+        registry.city_trees.append(frame(spark, CITY_TREES, trees))
+        scored = score_by_city(frame(spark, FEATURES, feature_rows("1", 2)), registry)
+        assert tuples(scored, "y_pred") == [(0.0,)] * 2
+        return scored._jdf.queryExecution().optimizedPlan().toString().count("\n")
+
+    assert plan_lines(2) == plan_lines(200)
+
+
+def test_due_cities_are_retrained_and_deployed_once(spark, registry, stopped_before):
+    sizes = {"Fresh": 40, "New": 40, "Stale": 40, "Lone": 1}
+    rows = [row for city, size in sizes.items() for row in feature_rows(city, size, at(20))]
+    features = frame(spark, FEATURES, rows + feature_rows("Wild", 40, at(20), noise=9))
+    log = [event(9, city="Stale")]
+    for n, (city, day) in enumerate({"Fresh": 20, "Stale": 1, "Wild": 1}.items()):
+        log += [event(2 * n, "run", city, data_timestamp_max=at(day))]
+        log += [event(2 * n + 1, "promote", city)]
+    registry.log.append(frame(spark, RUN_LOG, log))
+
+    with stopped_before(DEPLOYMENTS.name):
+        retrain_due_cities(features, registry, SMALL)
+    runs = retrain_due_cities(features, registry, SMALL)
+    columns = ("city", "train_rows", "outcome", "version", "archived_version", "prod_version")
+    assert tuples(runs, *columns) == [
+        ("Lone", 0, "no_data", None, None, None),
+        ("New", 32, "deployed", 1, None, 1),
+        ("Stale", 32, "deployed", 3, 1, 3),
+        ("Wild", 32, "failed_gate", None, None, 1),
+    ]
+    deployed = [("Fresh", 1), ("New", 1), ("Stale", 1), ("Stale", 3), ("Wild", 1)]
+    assert published(registry, DEPLOYMENTS, "city", "version") == deployed
+    assert tuples(registry.load("Stale").trees, "city") == [("Stale",)] * SMALL.n_estimators
 
 
 def test_a_forecast_equals_predicting_one_hour_at_a_time(spark):
@@ -191,11 +255,17 @@ def _best_tree(x: np.ndarray, y: np.ndarray, depth: int, min_split: int) -> np.n
     return fitted
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_a_tree_grown_in_a_task_equals_an_exhaustive_search(seed):
-    chance = np.random.default_rng(seed + 100)
-    x, y = chance.integers(6, size=(60, len(PREDICTORS))).astype(float), chance.random(60)
-    params = ForestParams(n_estimators=1, max_depth=4, max_features=x.shape[1], random_state=seed)
-    drawn = np.random.default_rng(seed).integers(60, size=60)
-    expected = _best_tree(x[drawn], y[drawn], params.max_depth, params.min_samples_split)
-    assert trees.leaf_sums(trees.grow(x, y, **asdict(params)), x[drawn]) == pytest.approx(expected)
+def test_each_citys_tree_equals_an_exhaustive_search(spark):
+    chance, rows = np.random.default_rng(0), [r for city in "abcd" for r in feature_rows(city, 60)]
+    for row in rows:
+        row.update(zip(PREDICTORS, chance.integers(6, size=len(PREDICTORS)).tolist()))
+    features = frame(spark, FEATURES, rows)
+    params = ForestParams(n_estimators=1, max_depth=4, max_features=len(PREDICTORS))
+    draws = growth.bootstrap_samples(features, growth.bin_edges(features, params), params)
+    fitted = CityForests.fit(features, params).predict(features).join(draws, ["city", "timestamp"])
+    for _, city in fitted.toPandas().groupby("city"):
+        drawn = city.loc[city.index.repeat(city["weight"])]
+        x, y = drawn[list(PREDICTORS)].to_numpy(), np.log1p(drawn["delay_hours"].to_numpy())
+        expected = _best_tree(x, y, params.max_depth, params.min_samples_split)
+        assert 25 < len(city) < 50
+        assert np.log1p(drawn["y_pred"].to_numpy()) == pytest.approx(expected)
