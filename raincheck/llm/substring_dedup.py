@@ -195,7 +195,7 @@ def _match_shards(
 
 
 def _sources_in_demand(stretches: DataFrame, shard_bytes: int, broadcast_bytes: int) -> DataFrame:
-    """For the most repeated sources, whether they fit the broadcast or how many copies they need."""
+    """The most repeated sources: whether each fits the broadcast, or how many copies it needs."""
     busiest = (
         stretches.groupBy("source")
         .agg(

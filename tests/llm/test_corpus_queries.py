@@ -25,7 +25,8 @@ def texts(spark, folder) -> dict[int, str]:
 
 @pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.repeated_word_runs])
 def test_a_query_matches_its_sql(spark, folder, query):
-    assert assert_matches_sql(query(spark, folder), getattr(queries_sql, query.__name__.upper()), folder)
+    sql = getattr(queries_sql, query.__name__.upper())
+    assert assert_matches_sql(query(spark, folder), sql, folder) > 0
 
 
 def test_repeated_byte_runs_match_brute_force(spark, folder, texts):
@@ -38,7 +39,8 @@ def test_repeated_byte_runs_match_brute_force(spark, folder, texts):
 def test_fingerprints_are_written_as_sixteen_hex_digits(spark, folder, texts):
     rows = queries.near_duplicate_groups(spark, folder).collect()
     assert len({row.component_id for row in rows}) < len(set(texts.values())) < len(rows)
-    assert all(row.fingerprint == f"{simhash(texts[row.doc_id]) % 2**64:016x}" for row in rows[:100])
+    for row in rows[:100]:
+        assert row.fingerprint == f"{simhash(texts[row.doc_id]) % 2**64:016x}"
 
 
 def test_every_document_survives_encoding(spark, folder, texts):

@@ -22,7 +22,8 @@ def expected(rows, pick):
     for doc_id, text in rows:
         groups[text or ""].append(doc_id)
     for text, ids in groups.items():
-        keep, digest = pick((n for n in ids if n is not None), default=None), hashlib.sha256(text.encode())
+        keep = pick((n for n in ids if n is not None), default=None)
+        digest = hashlib.sha256(text.encode())
         for place, doc_id in enumerate(ids):
             yield doc_id, keep, len(ids), place == ids.index(keep), digest.hexdigest()
 

@@ -20,7 +20,8 @@ def embeddings(spark, rows):
 
 def clustered(count: int) -> np.ndarray:
     draw = np.random.default_rng(0)
-    return draw.normal(size=(25, 12))[draw.integers(0, 25, count)] + draw.normal(0, 0.4, (count, 12))
+    centres = draw.normal(size=(25, 12))
+    return centres[draw.integers(0, 25, count)] + draw.normal(0, 0.4, (count, 12))
 
 
 def test_a_small_part_of_the_tree_gives_the_target_recall(spark):

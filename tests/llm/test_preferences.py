@@ -10,7 +10,7 @@ LONG = "é😀" * 200_000
 
 # Each pair's chosen and rejected turns, as role and text.
 PAIRS = {
-    1: (["s rules", "u hi", "a yes", "u more", "a 😀"], ["s rules", "u hi", "a no", "u more", "a 😀"]),
+    1: [["s rules", "u hi", answer, "u more", "a 😀"] for answer in ("a yes", "a no")],
     2: (["u hi", "a same"], ["u hi", "a same"]),
     3: (["u hi", "a alone"], []),
     4: (["u hi", "a one", "u and", "a two"], ["u hi", "a one"]),
@@ -20,7 +20,8 @@ PAIRS = {
 
 
 def turns(spark, rows):
-    return with_clashes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(spark.createDataFrame(rows, schema))
 
 
 def formatted(spark, **options):
@@ -46,7 +47,8 @@ def test_the_common_turns_are_the_prompt_and_only_answers_are_trained_on(spark):
         5: ("ok", 0, ""),
         6: ("ok", 1, "<u:hi>|"),
     }
-    assert (rows[1].chosen, rows[1].rejected) == ("<a:yes>|<u:more>|<a:😀>|", "<a:no>|<u:more>|<a:😀>|")
+    assert rows[1].chosen == "<a:yes>|<u:more>|<a:😀>|"
+    assert rows[1].rejected == "<a:no>|<u:more>|<a:😀>|"
     assert trained(rows[1], "chosen") == ["yes>", "😀>"]
     assert trained(rows[1], "rejected") == ["no>", "😀>"]
     assert (trained(rows[4], "chosen"), rows[4].rejected) == (["two>"], "")
@@ -61,7 +63,7 @@ def test_the_pages_of_a_conversation_continue_each_other(spark):
         assert {page.status for page in own} == {whole.status}
         for part in ("prompt", "chosen", "rejected"):
             assert "".join(page[part] for page in own) == whole[part]
-        assert [text for page in own for text in trained(page, "chosen")] == trained(whole, "chosen")
+        assert sum((trained(page, "chosen") for page in own), []) == trained(whole, "chosen")
 
 
 def test_nulls_ties_and_repeated_rows(spark):

@@ -29,7 +29,8 @@ def model(spark):
     rows = [(n, text_of(n)) for n in range(300)]
     odd = [(None, 0), (1, None), (2, 7), (4, 0), (5, 1), (9999, 0)]
     labels = spark.createDataFrame([*((n, int(n % 3 > 0)) for n in range(300)), *odd], LABELS)
-    return fit_quality_model(documents(spark, [*rows, *rows[:9], (None, None)]), labels, max_rows=200)
+    docs = documents(spark, [*rows, *rows[:9], (None, None)])
+    return fit_quality_model(docs, labels, max_rows=200)
 
 
 def test_unseen_junk_goes_and_unseen_prose_stays(spark, model):

@@ -51,7 +51,8 @@ def test_groups_are_those_of_all_pairs(spark):
     expected = []
     for doc_id, value in prints:
         ids = [other_id for other_id, other in prints if root[other] == root[value]]
-        expected.append((doc_id, value, min((n for n in ids if n is not None), default=None), len(ids)))
+        first = min((n for n in ids if n is not None), default=None)
+        expected.append((doc_id, value, first, len(ids)))
     assert len(set(root.values())) < len(root) - 20
 
     docs = documents(spark, corpus())

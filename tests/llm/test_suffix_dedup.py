@@ -45,7 +45,7 @@ def test_long_texts_are_searched_to_their_end(spark):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.lists(st.text("\x00ab", max_size=5), min_size=1, max_size=6), min_size=1, max_size=9))
+@given(st.lists(st.lists(st.text("\x00ab", max_size=5), min_size=1), min_size=1))
 def test_the_loser_tree_sorts_and_reports_common_prefixes(runs):
     def shared_with_previous(strings):
         return [len(commonprefix(pair)) for pair in zip([b"", *strings], strings)]

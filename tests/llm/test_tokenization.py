@@ -37,7 +37,7 @@ def assert_like_the_library(spark, model: PieceModel, rows, **sizes) -> list:
     encoded = encode(documents(spark, rows), model, **sizes)
     assert encoded.columns == ["doc_id", *CLASHING, "token_ids"]
     found = encoded.select("doc_id", "token_ids", decode("token_ids", model)).collect()
-    wanted = [(doc_id, ids := library.encode(text or ""), library.decode(ids)) for doc_id, text in rows]
+    wanted = [(n, ids := library.encode(text or ""), library.decode(ids)) for n, text in rows]
     assert in_any_order(found) == in_any_order(wanted)
     return found
 
