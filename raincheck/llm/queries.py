@@ -15,20 +15,19 @@ from raincheck.llm.simhash import near_duplicates
 from raincheck.llm.substring_dedup import remove_repeated_words
 from raincheck.llm.suffix_dedup import remove_repeated_bytes
 from raincheck.llm.tables import default_piece_model, held_out, read_corpus_table, training_labels
-from raincheck.llm.tokenization import decode, encode
+from raincheck.llm.tokenization import encode
 from raincheck.runtime.scratch import materialize
 
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = default_piece_model()
     docs = read_corpus_table(spark, folder, "documents")
-    encoded = encode(docs.select("doc_id", "text", F.xxhash64(utf8("text")).alias("hash")), model)
-    return encoded.select(
+    docs = docs.select("doc_id", "text", F.xxhash64(utf8("text")).alias("hash"))
+    return encode(docs, default_piece_model(), decode_again=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(decode("token_ids", model)) == F.col("hash")).alias("round_trip"),
+        (F.xxhash64("text") == F.col("hash")).alias("round_trip"),
     )
 
 

@@ -8,7 +8,8 @@ that hold it. So no text is shuffled, and no frequent word becomes a hot key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,15 @@ from raincheck.runtime.session import shuffle_partitions
 
 # A word is a candidate for the broadcast if it is repeated in at least this share of the blocks.
 WIDESPREAD = 1 / 64
+# Splitting and decoding take many times the memory of their input, so they go in small steps.
+TEXTS_AT_ONCE = 128
 _BLOCKS = "block long, rows binary, sequence binary, words array<string>, repeated long"
 
 
 def encode(
     docs: DataFrame,
     model: PieceModel,
+    decode_again: bool = False,
     broadcast_words: int = 1 << 18,
     block_bytes: int = 8 << 20,
     text: str = "text",
@@ -40,6 +44,7 @@ def encode(
 
     No begin or end ids are added. Characters that the model lacks become their bytes' ids, or the
     unknown id if it has none. The rare word above `MAX_WORD_CHARACTERS` is left to the library.
+    With `decode_again`, the same task also turns the ids back into the text column, for checking.
     The two sizes bound memory and do not affect the result.
 
     Null and empty texts have no ids, and long texts are encoded whole. Of equally good merges the
@@ -54,8 +59,11 @@ def encode(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in numbered_blocks(batches, source, block_bytes):
-            texts = [value.decode(errors="replace") for value in rows[source].to_pylist()]
-            yield _word_block(number, rows.select(carried), *splitter.split(model.normalize(texts)))
+            texts = (value.as_py().decode(errors="replace") for value in rows[source])
+            steps = (model.normalize(list(some)) for some in batched(texts, TEXTS_AT_ONCE))
+            words, counts = zip(*map(splitter.split, steps))
+            words, counts = pa.concat_arrays(words), np.concatenate(counts)
+            yield _word_block(number, rows.select(carried), words, counts)
 
     blocks = store_blocks(numbered.select(source, *carried).mapInArrow(pack, _BLOCKS))
     pieces = piece_table(spark, model)
@@ -70,12 +78,17 @@ def encode(
     answers = rare.join(segment_words(rare.select("word").distinct(), pieces, model), "word")
     answers = answers.select(F.col("block").alias("receiver"), "number", "ids")
 
+    schema = numbered.select(carried).schema.toNullable().add("token_ids", ArrayType(IntegerType()))
+    decoder = _decoder(model) if decode_again else None
+    if decoder:
+        schema.add(source, "string")
+
     def expand(block: pa.Table, mail: pa.Table) -> pa.Table:
-        return _token_rows(model, block, shared.value, mail)
+        rows = _token_rows(model, block, shared.value, mail)
+        return rows.append_column(source, decoder(rows["token_ids"].chunk(0))) if decoder else rows
 
-    schema = numbered.select(carried).schema.toNullable().add("token_ids", ArrayType(IntegerType()))
     together = blocks.groupBy("block").cogroup(answers.groupBy("receiver"))
-    return together.applyInArrow(expand, schema).toDF(*map(names.get, carried), "token_ids")
+    return together.applyInArrow(expand, schema).toDF(*(names.get(c, c) for c in schema.names))
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -85,6 +98,17 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     Control ids give nothing, null and out-of-range ids count as unknown, and bytes that are not
     UTF-8 give U+FFFD.
     """
+    decoder = _decoder(model)
+
+    @F.arrow_udf("string")
+    def decode_pieces(lists: pa.Array) -> pa.Array:
+        return decoder(lists)
+
+    column = F.col(token_ids) if isinstance(token_ids, str) else token_ids
+    return decode_pieces(column.cast("array<int>"))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces, kinds = model.surfaces(), model.kinds
     strips = model.adds_prefix or model.squeezes_spaces
     # The second half of the table is for a text's first piece, which loses the added space.
@@ -95,8 +119,7 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     silent = np.array([not surface for surface in (opening if model.squeezes_spaces else surfaces)])
     table, unknown = pa.array(surfaces + opening, pa.large_binary()), model.kinds.index(UNKNOWN)
 
-    @F.arrow_udf("string")
-    def decode_pieces(lists: pa.Array) -> pa.Array:
+    def decode_some(lists: pa.Array) -> pa.Array:
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(kinds)), ids, unknown)
@@ -114,8 +137,11 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
             texts = pa.array([value.decode(errors="replace") for value in texts.to_pylist()])
         return pc.if_else(lists.is_valid(), texts, None)
 
-    column = F.col(token_ids) if isinstance(token_ids, str) else token_ids
-    return decode_pieces(column.cast("array<int>"))
+    def decode_all(lists: pa.Array) -> pa.Array:
+        starts = range(0, len(lists) or 1, TEXTS_AT_ONCE)
+        return pa.concat_arrays([decode_some(lists.slice(at, TEXTS_AT_ONCE)) for at in starts])
+
+    return decode_all
 
 
 def _word_block(
