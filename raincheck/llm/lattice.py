@@ -50,14 +50,16 @@ def piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
 
 
 def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
-    """The `ids` of each distinct `word` of known characters, up to `MAX_WORD_CHARACTERS` long.
+    """Add the `ids` of each `word` of known characters, up to `MAX_WORD_CHARACTERS` long.
 
-    If the words are already partitioned by word, no edge is shuffled. The broadcast piece table
-    has the model's fixed size.
+    Rows are distinct in word and `copy`, and if they are partitioned by those, no edge is shuffled.
+    Their other columns ride on the first edge. The broadcast piece table has the model's size.
     """
     longest = max(map(len, model.vocabulary))
+    riders = [name for name in words.columns if name not in ("word", "copy")]
     edges = (
-        words.select("word", F.expr("explode(sequence(1, length(word))) AS end"))
+        words.withColumn("end", F.expr("explode(sequence(1, length(word)))"))
+        .withColumns({name: F.when(F.col("end") == 1, F.col(name)) for name in riders})
         .withColumn("start", F.expr(f"explode(sequence(greatest(end - {longest}, 0), end - 1))"))
         .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
         .join(F.broadcast(pieces), "piece")
@@ -75,7 +77,10 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
 
     lattice = F.sort_array(F.collect_list(F.struct("end", "start", "steps")))
     origin = F.array(F.lit(empty)).cast("array<array<long>>")
-    return edges.groupBy("word").agg(F.aggregate(lattice, origin, relax, ids).alias("ids"))
+    return edges.groupBy("word", "copy").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in riders),
+        F.aggregate(lattice, origin, relax, ids).alias("ids"),
+    )
 
 
 def _extend_merges(path: Column, edge: Column) -> Column:

@@ -2,13 +2,14 @@
 
 Encoding segments each distinct word of the corpus once (see `lattice`). Documents are stored in
 blocks, each as a list of its distinct words and a sequence of numbers into that list. The ids of
-the most widespread words, a bounded number, are broadcast; every other word is joined to the blocks
-that hold it. So no text is shuffled, and no frequent word becomes a hot key.
+the most widespread words, a bounded number, are broadcast; every other word's are sent to the
+blocks that hold it. So no text is shuffled, and no frequent word becomes a hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -22,6 +23,7 @@ from raincheck.llm.arrays import binary_array, bounds_of, flat_bytes, list_array
 from raincheck.llm.blocks import freeze, numbered_blocks, store_blocks, thaw
 from raincheck.llm.frames import utf8
 from raincheck.llm.lattice import MAX_WORD_CHARACTERS, piece_table, segment_words
+from raincheck.llm.packets import PACKETS, Inbox, send
 from raincheck.llm.piece_model import NORMAL, UNKNOWN, PieceModel, WordSplitter
 from raincheck.runtime.session import shuffle_partitions
 
@@ -29,6 +31,10 @@ from raincheck.runtime.session import shuffle_partitions
 WIDESPREAD = 1 / 64
 # Splitting and decoding take many times the memory of their input, so they go in small steps.
 TEXTS_AT_ONCE = 128
+# A word that is not broadcast is segmented once for every 4,096 input partitions that use it,
+# which bounds the list of blocks that ask for it.
+_BLOCK_RANGE_BITS = 44
+_ANSWER = np.dtype([("number", "u4"), ("ids", "u1")])
 _BLOCKS = "block long, rows binary, sequence binary, words array<string>, repeated long"
 
 
@@ -67,16 +73,21 @@ def encode(
 
     blocks = store_blocks(numbered.select(source, *carried).mapInArrow(pack, _BLOCKS))
     pieces = piece_table(spark, model)
-    common = segment_words(_widespread_words(blocks, broadcast_words), pieces, model).toArrow()
+    common = segment_words(_widespread_words(blocks, broadcast_words), pieces, model)
+    common = common.select("word", "ids").toArrow()
     shared = spark.sparkContext.broadcast(common.combine_chunks())
     rare = (
         blocks.select("block", F.posexplode("words").alias("number", "word"))
         .where(F.length("word") <= MAX_WORD_CHARACTERS)
         .join(F.broadcast(spark.createDataFrame(common.select(["word"]))), "word", "left_anti")
-        .repartition(shuffle_partitions(spark), "word")
+        .withColumn("copy", F.shiftright("block", _BLOCK_RANGE_BITS))
+        .repartition(shuffle_partitions(spark), "word", "copy")
+        .groupBy("word", "copy")
+        .agg(F.collect_list(F.struct("block", "number")).alias("askers"))
     )
-    answers = rare.join(segment_words(rare.select("word").distinct(), pieces, model), "word")
-    answers = answers.select(F.col("block").alias("receiver"), "number", "ids")
+    answers = segment_words(rare, pieces, model).select(F.inline("askers"), "ids")
+    id_type = np.min_scalar_type(len(model.pieces))
+    answers = answers.mapInArrow(partial(_answer_packets, id_type), f"{PACKETS}, ids binary")
 
     schema = numbered.select(carried).schema.toNullable().add("token_ids", ArrayType(IntegerType()))
     decoder = _decoder(model) if decode_again else None
@@ -175,20 +186,36 @@ def _widespread_words(blocks: DataFrame, limit: int) -> DataFrame:
         .orderBy(F.desc("count"), "word")
         .limit(limit)
         .repartition(shuffle_partitions(blocks.sparkSession), "word")
+        .select("word", F.lit(0).alias("copy"))
     )
 
 
+def _answer_packets(
+    id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.sort_by("block")
+        receivers, answers = batch["block"].to_numpy(), np.empty(len(batch), _ANSWER)
+        answers["number"], answers["ids"] = batch["number"], pc.list_value_length(batch["ids"])
+        ends = bounds_of(answers["ids"])[np.append(run_starts(receivers), len(batch))]
+        ids = binary_array(batch["ids"].flatten().to_numpy().astype(id_type), ends)
+        yield from send(answers, receivers, sender=0).append_column("ids", ids).to_batches()
+
+
 def _token_rows(model: PieceModel, block: pa.Table, common: pa.Table, mail: pa.Table) -> pa.Table:
     """A block's rows with their ids, from the broadcast words and the block's own answers."""
     words = block["words"][0].values
     entry = pc.index_in(words, common["word"].combine_chunks()).fill_null(-1).to_numpy().copy()
-    entry[mail["number"].to_numpy()] = len(common) + np.arange(len(mail))
+    mail, answers, _ = Inbox.of(mail, _ANSWER)
+    entry[answers["number"]] = len(common) + np.arange(len(answers))
+    answered = flat_bytes(mail["ids"])[0].view(np.min_scalar_type(len(model.pieces)))
+    answered = list_array(answered.astype(np.int32), bounds_of(answers["ids"]))
     others = np.flatnonzero(entry < 0)
-    entry[others] = len(common) + len(mail) + np.arange(len(others))
+    entry[others] = len(common) + len(answers) + np.arange(len(others))
     outside = _outside_lattice(model, words.take(others).to_pylist())
     kind = pa.list_(pa.int32())
-    known = [*common["ids"].cast(kind).chunks, *mail["ids"].cast(kind).chunks]
-    spelled = pa.concat_arrays([*known, pa.array(outside, kind)]).take(entry)
+    known = [*common["ids"].cast(kind).chunks, answered, pa.array(outside, kind)]
+    spelled = pa.concat_arrays(known).take(entry)
 
     planes = [plane.to_numpy() for plane in thaw(block["sequence"][0]).columns]
     spelled = spelled.take(np.column_stack(planes).view("<u4").ravel())
