@@ -108,7 +108,8 @@ class Context:
 
     @property
     def progress(self) -> Progress:
-        return Progress(self.args.progress, self.args.every)
+        """Each command has a subfolder, so that streams can share one progress folder."""
+        return Progress(f"{self.args.progress}/{self.args.command}", self.args.every)
 
     def read(self, path: str, spec: TableSpec) -> DataFrame:
         reader = self.spark.read.schema(spec.schema)
@@ -303,7 +304,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (function, options) in COMMANDS.items():
         one = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        one.set_defaults(run=function)
+        one.set_defaults(run=function, command=name)
         for option in options:
             one.add_argument(option, **OPTIONS[option])
     return parser
