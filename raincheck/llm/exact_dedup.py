@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import binary_array, flat_bytes, run_starts
-from raincheck.llm.frames import LAST_RANK, attach, keep_rows, rank_of, utf8
+from raincheck.llm.frames import LAST_RANK, attach, keep_rows, likely_among, rank_of, utf8
 from raincheck.runtime.scratch import materialize_with
 
 COLLISION = "different texts have the same digest"
@@ -45,7 +45,7 @@ def exact_duplicates(
     """One row per input row: its id, `keep_id`, `group_size`, `kept` and `text_sha256`.
 
     Of identical texts the row with the smallest id stays, or the largest with `keep_largest`.
-    `compare_texts=False` trusts the digests, and then no text is ever shuffled.
+    Comparing shuffles the texts that have copies; `compare_texts=False` trusts the digests.
 
     A null text equals the empty one, and texts of any length are hashed whole. A row without an id
     stays only if no copy has one. Repeated rows each count, and exactly one of them is kept.
@@ -110,8 +110,9 @@ def _winners(rows: DataFrame, keep_largest: bool, fan_in: int, compare_texts: bo
         copied=F.count_if(has_copies),
     )
     if compare_texts and totals["copied"]:
-        copies = attach(rows, winners.where(has_copies), "digest", "group_size", F.col("id"))
-        if copies.where(has_copies).select("text").distinct().count() != totals["copied"]:
+        copies = likely_among(rows, winners.where(has_copies), "digest", totals["copied"])
+        texts = copies.select("digest", "text").distinct().groupBy("digest").count()
+        if texts.where(F.col("count") > 1).count():
             raise ValueError(COLLISION)
     return winners
 

@@ -11,6 +11,7 @@ from raincheck.runtime.session import shuffle_partitions
 
 HOT_KEYS = 4096
 LAST_RANK = 2**63 - 1
+MAX_FILTER_WORDS = 1 << 22
 
 
 def utf8(text: str) -> Column:
@@ -59,6 +60,21 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, size: str, spread: Colu
     )
 
 
+def likely_among(rows: DataFrame, listed: DataFrame, key: str, count: int) -> DataFrame:
+    """All rows whose `key` is one of the `count` listed, and a few others, without a shuffle.
+
+    This broadcasts a Bloom filter of at most `MAX_FILTER_WORDS` longs. More keys than suit that
+    size only let more of the other rows through.
+    """
+    words = min(count // 4 + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 24), F.lit(words))
+    places = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in range(0, 24, 6))
+    mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bits = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(bits), is_set, "left_semi")
+
+
 def with_offset(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Column, name: str
 ) -> DataFrame:

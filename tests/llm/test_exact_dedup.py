@@ -52,5 +52,15 @@ def test_a_digest_collision_stops_the_job(spark, monkeypatch):
         exact_duplicates(documents(spark, [(1, "left"), (2, "west")]), compare_texts=False)
 
 
+def test_comparing_texts_finds_a_collision_of_all_hashes(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "text_digest", lambda text: F.lit(bytes(32)))
+    whole = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda c: F.lit(0) if str(c) == "text" else whole(c))
+    docs = documents(spark, [(1, "left"), (2, "west")])
+    assert drop_exact_duplicates(docs, compare_texts=False).count() == 1
+    with pytest.raises(ValueError, match=COLLISION):
+        drop_exact_duplicates(docs)
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
