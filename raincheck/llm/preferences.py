@@ -79,7 +79,7 @@ def format_preferences(
         raise ValueError("page_turns must be at least 1")
     turns = _turns(chosen, "chosen", pair, template)
     turns = turns.union(_turns(rejected, "rejected", pair, template))
-    page = F.expr(f"greatest(turn.number, 0) div {page_turns}").alias("page")
+    page = F.expr(f"greatest(turn.number div {page_turns}, 0)").alias("page")
     pages = turns.groupBy("pair", page).agg(*map(_in_order, SIDES))
     pages = pages.withColumn("common", _common_prefix())
     # Both uses of the pages read one exchange, and only a summary of each is regrouped by pair.

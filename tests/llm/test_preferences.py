@@ -66,6 +66,15 @@ def test_the_pages_of_a_conversation_continue_each_other(spark):
         assert sum((trained(page, "chosen") for page in own), []) == trained(whole, "chosen")
 
 
+def test_texts_are_shuffled_once_and_never_reach_python(spark, tmp_path):
+    turns(spark, [(1, 0, "u", "hi")]).write.parquet(str(tmp_path / "turns"))
+    stored = spark.read.parquet(str(tmp_path / "turns"))
+    result = format_preferences(stored, stored)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan and "Python" not in plan and "Arrow" not in plan
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     shared = [(1, None, None, "first"), (1, 0, "u", "b"), (1, 0, "u", "a"), (None, 0, "u", "lost")]
     chosen = turns(spark, [*shared, *shared, (1, 1, "a", None)])
