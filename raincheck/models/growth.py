@@ -12,6 +12,7 @@ on nothing but the rows and the settings: not on their number, their layout or t
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from itertools import accumulate, chain, combinations
 
@@ -28,6 +29,8 @@ from raincheck.weather import LABEL, PREDICTORS
 _BIN_BITS, _BINS_PER_WORD = 6, 10
 BINS = 1 << _BIN_BITS
 _WORDS = [f"bins{n}" for n in range(math.ceil(len(PREDICTORS) / _BINS_PER_WORD))]
+_BIN = f"""int(shiftright(array({", ".join(_WORDS)})[predictor div {_BINS_PER_WORD}],
+                          predictor % {_BINS_PER_WORD} * {_BIN_BITS}) & {BINS - 1})"""
 
 _LABEL_UNITS = 2**32
 # A smaller drop in squared error than this is rounding noise.
@@ -45,13 +48,11 @@ def grow_trees(rows: DataFrame, params: ForestParams) -> DataFrame:
     """
     edges = materialize(bin_edges(rows, params))
     samples, levels = bootstrap_samples(rows, edges, params), []
+    best_splits, still_open = _split_search(params), F.expr("count_if(left_open OR right_open)")
     while True:
-        last = len(levels) + 1 >= params.max_depth
-        level, totals = materialize_with(
-            _best_splits(samples, params), open=F.count_if(F.expr("left_open OR right_open"))
-        )
+        level, totals = materialize_with(best_splits(samples), open=still_open)
         levels.append(level)
-        if last or not totals["open"]:
+        if len(levels) >= params.max_depth or not totals["open"]:
             return _assemble(reduce(DataFrame.union, levels), edges)
         samples = materialize(_descend(samples, level))
 
@@ -116,32 +117,16 @@ def _draw(params: ForestParams, *columns: str) -> Column:
     return F.xxhash64(F.lit(params.random_state), *columns)
 
 
-def _bin(predictor: Column) -> Column:
-    word = F.coalesce(
-        *(F.when(predictor < (n + 1) * _BINS_PER_WORD, F.col(w)) for n, w in enumerate(_WORDS))
-    )
-    shifted = F.call_function("shiftright", word, predictor % _BINS_PER_WORD * _BIN_BITS)
-    return shifted.bitwiseAND(BINS - 1).cast("int")
-
-
-def _best_splits(samples: DataFrame, params: ForestParams) -> DataFrame:
-    """Each node's value, and its best split if it has one. Node n has the children 2n, 2n + 1."""
+def _split_search(params: ForestParams) -> Callable[[DataFrame], DataFrame]:
+    """From a level's samples to each node's value, and its best split if it has one."""
     tried = min(params.max_features, len(PREDICTORS))
     subsets = list(combinations(range(len(PREDICTORS)), tried))
     listed = F.split(F.lit(" ".join(map(str, chain(*subsets)))), " ").cast("array<int>")
     subset = F.pmod(_draw(params, "tree", "node"), F.lit(len(subsets))).cast("int")
-    histograms = (
-        samples.withColumn("predictor", F.explode(F.slice(listed, subset * tried + 1, tried)))
-        .groupBy(*_NODE, "predictor", _bin(F.col("predictor")).alias("bin"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum("weight").alias("weight"),
-            F.sum(F.col("weight") * F.col("label")).alias("total"),
-        )
-    )
+    predictor = F.explode(F.slice(listed, subset * tried + 1, tried))
+    counts = ("count(*) AS rows", "sum(weight) AS weight", "sum(weight * label) AS total")
 
     # Sorting by a number first is much faster than by a city's name, which most rows share.
-    histograms = histograms.repartition(*_NODE).withColumn("hash", F.xxhash64(*_NODE))
     by_bin = Window.partitionBy("hash", *_NODE, "predictor").orderBy("bin")
     so_far = by_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {"next_bin": F.lead("bin").over(by_bin)}
@@ -171,8 +156,13 @@ def _best_splits(samples: DataFrame, params: ForestParams) -> DataFrame:
         (F.col("right_rows") >= min_split).alias("right_open"),
     )
     value = mean("left_total + right_total", "left_weight + right_weight")
-    return (
-        histograms.withColumns(sums)
+    return lambda samples: (
+        samples.withColumn("predictor", predictor)
+        .groupBy(*_NODE, "predictor", F.expr(_BIN).alias("bin"))
+        .agg(*map(F.expr, counts))
+        .repartition(*_NODE)
+        .withColumn("hash", F.xxhash64(*_NODE))
+        .withColumns(sums)
         .groupBy("hash", *_NODE)
         .agg(F.max(value).alias("value"), F.max(F.when(allowed, split)).alias("split"))
         .select(*_NODE, "value", "split.*")
@@ -180,9 +170,9 @@ def _best_splits(samples: DataFrame, params: ForestParams) -> DataFrame:
 
 
 def _descend(samples: DataFrame, level: DataFrame) -> DataFrame:
-    """The samples in the children that are large enough to be split again."""
+    """The samples in the children, 2n and 2n + 1, that are large enough to be split again."""
     splits = level.where("left_open OR right_open")
-    goes_right = _bin(F.col("predictor")) > F.col("last_left_bin")
+    goes_right = F.expr(f"{_BIN} > last_left_bin")
     return (
         samples.join(splits, _NODE)
         .where(F.when(goes_right, F.col("right_open")).otherwise(F.col("left_open")))
