@@ -13,6 +13,7 @@ from raincheck.models.registry import ALL_CITIES, Registry, rows_for
 from raincheck.operators.keys import rows_matching
 from raincheck.plans import lifecycle, requests
 from raincheck.plans.lifecycle import PROD
+from raincheck.plans.saved_models import loadable_trees
 from raincheck.runtime.scratch import cached, materialize
 from raincheck.runtime.session import run_together
 from raincheck.schemas import TableSpec
@@ -108,11 +109,26 @@ def score_by_city(features: DataFrame, registry: Registry, alias: str = PROD) ->
 
     The trees in service are picked by one join, however many training jobs they came from.
     """
-    stages = lifecycle.model_stages(registry.log.read().where(F.col("city") != ALL_CITIES))
-    holders = materialize(
-        stages.where(F.col("alias") == alias).select("city", "version", "artifact_uri")
-    )
+    holders = _holders(registry.log.read(), alias)
     if holders.isEmpty():
         raise ModelError(f"no city has a model with the alias {alias!r}")
     in_service = rows_matching(registry.city_trees.read(), holders, ["artifact_uri"])
     return apply_trees(features, in_service).join(holders.drop("artifact_uri"), "city", "left")
+
+
+def score_with_uploads(
+    features: DataFrame, log: DataFrame, saved_models: DataFrame, alias: str = PROD
+) -> DataFrame:
+    """`score_by_city` with the forests that past runs uploaded, so nothing needs retraining.
+
+    A city whose upload is missing or fails verification has its `version` but no `y_pred`.
+    """
+    holders = _holders(log, alias)
+    scored = apply_trees(features, loadable_trees(holders, saved_models))
+    return scored.join(holders.drop("artifact_uri"), "city", "left")
+
+
+def _holders(log: DataFrame, alias: str) -> DataFrame:
+    stages = lifecycle.model_stages(log.where(F.col("city") != ALL_CITIES))
+    holders = stages.where(F.col("alias") == alias)
+    return materialize(holders.select("city", "version", "artifact_uri"))

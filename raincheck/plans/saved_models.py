@@ -29,6 +29,15 @@ def is_sound_tree(nodes: Column) -> Column:
     return ((F.size(nodes) > 0) & F.forall(verdicts, lambda sound: sound)).eqNullSafe(True)
 
 
+def _upload_status() -> Column:
+    sound = (F.size("trees") > 0) & F.forall("trees", is_sound_tree)
+    return (
+        F.when(~F.col("model_type").eqNullSafe(MODEL_TYPE), "wrong_type")
+        .when(sound, VERIFIED)
+        .otherwise(CORRUPT)
+    )
+
+
 def artifact_status(found: Column) -> Column:
     """A run's status, from what a check `found` of its model; null stands for no model."""
     unchecked = ~lifecycle.validation_passed()
@@ -40,16 +49,10 @@ def verify_runs(log: DataFrame, saved_models: DataFrame) -> DataFrame:
 
     Uploads are judged where they are read, so no tree is ever shuffled.
     """
-    sound = (F.size("trees") > 0) & F.forall("trees", is_sound_tree)
-    found = (
-        F.when(~F.col("model_type").eqNullSafe(MODEL_TYPE), "wrong_type")
-        .when(sound, VERIFIED)
-        .otherwise(CORRUPT)
-    )
     uploads = saved_models.select(
         "artifact_uri",
         "model_id",
-        found.alias("found"),
+        _upload_status().alias("found"),
         F.size("trees").alias("tree_count"),
         F.expr("aggregate(trees, 0L, (count, tree) -> count + size(tree))").alias("node_count"),
     )
@@ -69,3 +72,11 @@ def verify_runs(log: DataFrame, saved_models: DataFrame) -> DataFrame:
         "artifact_status",
         *(F.when(verified, F.col(c)).alias(c) for c in ("tree_count", "node_count", "model_uri")),
     )
+
+
+def loadable_trees(holders: DataFrame, saved_models: DataFrame) -> DataFrame:
+    """Each holder's `city` with every `tree` of the newest upload of its artifact, if verified."""
+    newest = saved_models.groupBy("artifact_uri").agg(F.max("model_id").alias("model_id"))
+    wanted = holders.join(newest, "artifact_uri").select("city", "model_id")
+    uploads = saved_models.where(_upload_status() == VERIFIED).join(wanted, "model_id")
+    return uploads.select("city", F.posexplode("trees").alias("tree", "nodes"))

@@ -13,9 +13,9 @@ from raincheck.jobs.city_training import train_per_city
 from raincheck.models.forest import POOLED
 from raincheck.models.registry import ALL_CITIES, Registry
 from raincheck.plans import requests
-from raincheck.queries.inputs import new_registry, stored_features
+from raincheck.queries.inputs import new_registry, stored_features, tracking_log
 from raincheck.runtime.scratch import scratch_folder
-from raincheck.schemas import SCORING_REQUESTS, TableSpec
+from raincheck.schemas import SAVED_MODELS, SCORING_REQUESTS, TableSpec
 from raincheck.sources.dataset import read_table
 from raincheck.sources.table import Table
 from raincheck.weather import LABEL
@@ -108,6 +108,13 @@ def score_city_models(spark: SparkSession, folder: str) -> DataFrame:
     return registry.table(PREDICTIONS).append(scored)
 
 
+def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every feature row with the saved forest that the log has in production for its city."""
+    features, saved = stored_features(spark, folder), read_table(spark, folder, SAVED_MODELS)
+    scored = scoring.score_with_uploads(_with_truth(features), tracking_log(spark, folder), saved)
+    return new_registry(spark).table(PREDICTIONS).append(scored)
+
+
 def score_requests_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every request with the model of the city that it calls, if that city has one."""
     captures, output = read_table(spark, folder, SCORING_REQUESTS), scratch_folder(spark, "scoring")

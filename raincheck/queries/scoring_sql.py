@@ -1,7 +1,8 @@
-"""SQL definitions of the scoring queries that need no model."""
+"""SQL definitions of the scoring queries that train no model."""
 
 from raincheck.queries.inputs_sql import NUMBER, each, strict_json
-from raincheck.weather import FEATURE_VALUES
+from raincheck.queries.lifecycle_sql import REGISTRY, VERIFY_SAVED_MODELS
+from raincheck.weather import FEATURE_VALUES, PREDICTORS
 
 _NAMED_ONCE = "len(list_filter(names, lambda name: name = '{0}')) = 1"
 _SENT = "sent[list_position(names, '{0}')]"
@@ -63,3 +64,32 @@ PERSISTENCE_ERRORS = f"""
     SELECT city, timestamp::DATE AS base_date, count(*) AS row_count,
            sqrt(avg(pow(delay_hours_lag1 - delay_hours, 2))) AS persistence_rmse
     FROM scorable GROUP BY city, base_date"""
+
+SCORE_SAVED_MODELS = f"""
+    WITH RECURSIVE {REGISTRY},
+    scored AS (
+        SELECT timestamp, city, delay_hours, version, event_id, artifact_uri,
+               [{", ".join(PREDICTORS)}]::DOUBLE[] AS x
+        FROM feature_delays LEFT JOIN (FROM versions WHERE alias = 'prod') USING (city)
+    ),
+    forests AS (
+        SELECT artifact_uri, unnest(trees) AS tree
+        FROM (FROM saved_models QUALIFY model_id = max(model_id) OVER (PARTITION BY artifact_uri))
+    ),
+    walks AS (
+        SELECT timestamp, city, x, tree, tree[1] AS n
+        FROM scored JOIN forests USING (artifact_uri)
+        WHERE len(list_filter(x, lambda v: isfinite(v))) = len(x) AND event_id IN (
+            SELECT event_id FROM ({VERIFY_SAVED_MODELS}) WHERE artifact_status = 'verified')
+        UNION ALL
+        SELECT timestamp, city, x, tree,
+               tree[1 + if(x[list_position({list(PREDICTORS)}, n.feature)] <= n.threshold,
+                           n.left_child, n.right_child)]
+        FROM walks WHERE n.feature IS NOT NULL
+    ),
+    leaves AS (
+        SELECT timestamp, city, exp(avg(n.value)) - 1 AS y_pred
+        FROM walks WHERE n.feature IS NULL GROUP BY ALL
+    )
+    SELECT timestamp, city, if(isfinite(delay_hours), delay_hours, NULL) AS y_true, y_pred, version
+    FROM scored LEFT JOIN leaves USING (timestamp, city)"""

@@ -15,6 +15,7 @@ import pytest
 from raincheck.functions.calendar import WEEKDAYS
 from raincheck.queries import features, scoring, series, staging, streams, training, warehouse
 from raincheck.queries.features_sql import BACKFILL_FEATURES
+from raincheck.queries.lifecycle_sql import REGISTER_MODEL_VERSIONS, RETRAINING_DUE
 from raincheck.queries.scoring_sql import (
     PARSE_SCORING_REQUESTS,
     PERSISTENCE_ERRORS,
@@ -149,6 +150,28 @@ def test_city_models_beat_their_means_on_average(result_of, dataset):
     assert (errors["passed"] == (errors["rmse"] <= 0.5)).all()
 
 
+@pytest.mark.runs([training.retrain_and_deploy])
+def test_exactly_the_due_cities_get_their_next_version(result_of, dataset):
+    runs = result_of(training.retrain_and_deploy)
+    expected = f"""
+        SELECT city, coalesce(train_rows, 0) AS train_rows, due.prod_version AS former,
+               (SELECT count(*) + 1 FROM ({REGISTER_MODEL_VERSIONS}) WHERE city = due.city) AS next
+        FROM ({RETRAINING_DUE}) due LEFT JOIN ({BASELINE_RUN_SUMMARY}) USING (city) WHERE due.due"""
+    cities = {row["city"]: row for row in run_sql(expected, dataset).to_pylist()}
+    assert sorted(run.city for run in runs.collect()) == sorted(cities)
+    for run in runs.collect():
+        _, train_rows, former, following = cities[run.city].values()
+        versions = run.version, run.archived_version, run.prod_version
+        assert run.train_rows == train_rows and (run.outcome == "no_data") == (not train_rows)
+        if train_rows and run.rmse <= 0.5:
+            assert (run.outcome, *versions) == ("deployed", following, former, following)
+        else:
+            assert (run.model_uri, run.artifact_status, *versions) == (*[None] * 4, former)
+    errors = runs.toPandas()
+    assert errors["rmse"].mean() < errors["baseline_rmse"].mean()
+    assert errors["model_uri"].dropna().is_unique
+
+
 @pytest.mark.runs([training.continuous_training])
 def test_weekly_runs_see_only_their_past(result_of, dataset, split):
     trail = result_of(training.continuous_training).toPandas().sort_values("cutoff")
