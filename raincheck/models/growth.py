@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import reduce
 from itertools import accumulate, chain, combinations
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from raincheck.models.forest import ForestParams
 from raincheck.operators.series import whole
-from raincheck.runtime.scratch import materialize, materialize_with
+from raincheck.runtime.scratch import materialize, materialize_with, materialized
 from raincheck.runtime.session import shuffle_partitions
 from raincheck.weather import LABEL, PREDICTORS
 
@@ -49,12 +50,15 @@ def grow_trees(rows: DataFrame, params: ForestParams) -> DataFrame:
     edges = materialize(bin_edges(rows, params))
     samples, levels = bootstrap_samples(rows, edges, params), []
     best_splits, still_open = _split_search(params), F.expr("count_if(left_open OR right_open)")
-    while True:
-        level, totals = materialize_with(best_splits(samples), open=still_open)
-        levels.append(level)
-        if len(levels) >= params.max_depth or not totals["open"]:
-            return _assemble(reduce(DataFrame.union, levels), edges)
-        samples = materialize(_descend(samples, level))
+    with ExitStack() as stored_samples:
+        while True:
+            level, totals = materialize_with(best_splits(samples), open=still_open)
+            levels.append(level)
+            if len(levels) >= params.max_depth or not totals["open"]:
+                return _assemble(reduce(DataFrame.union, levels), edges)
+            # A level's samples are removed as soon as the next level's are stored.
+            with stored_samples.pop_all():
+                samples = stored_samples.enter_context(materialized(_descend(samples, level)))
 
 
 def bin_edges(rows: DataFrame, params: ForestParams) -> DataFrame:

@@ -47,23 +47,40 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Frames that were materialized in the block cannot be used after it.
     """
-    folder = scratch_folder(spark, "run")
+    with _own_folder(spark, "run") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    folder = scratch_folder(spark, purpose)
     system, path = hadoop_path(spark, folder)
     system.mkdirs(path)
-    token = _scope_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
-        _scope_folder.reset(token)
         system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from those files."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "intermediate")
+    return _through_files(rows, scratch_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the files are removed."""
+    with _own_folder(rows.sparkSession, "brief") as folder:
+        yield _through_files(rows, f"{folder}/rows")
+
+
+def _through_files(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
