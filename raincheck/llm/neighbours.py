@@ -24,6 +24,7 @@ from raincheck.llm.arrays import matrix_of
 from raincheck.llm.frames import bounded_sample
 from raincheck.llm.kmeans_tree import KMeansTree, fit_tree
 from raincheck.runtime.scratch import materialize, materialize_with
+from raincheck.runtime.session import shuffle_partitions
 
 # Matrix products round differently from place to place, so near-ties are scored again singly.
 ROUNDING_MARGIN = 1e-9
@@ -196,7 +197,9 @@ def _visit_leaves(
         return pa.Table.from_batches([_as_batch(_top(found, k))])
 
     schema = "id long, vector array<double>, block long, leaves array<long>"
-    probes = materialize((queries if sizes else queries.limit(0)).mapInArrow(route, schema))
+    # The count is explicit because traversal is slow for its bytes, which file splits go by.
+    dealt = queries.repartition(shuffle_partitions(queries.sparkSession), "id")
+    probes = materialize((dealt if sizes else dealt.limit(0)).mapInArrow(route, schema))
     batches = probes.groupBy("block").agg(F.ceil(F.count("*") / block_rows).alias("batches"))
     homes = queries.sparkSession.createDataFrame(
         [(leaf, span.start, len(span)) for leaf, span in blocks.items()],
