@@ -86,10 +86,17 @@ def apply_trees(rows: DataFrame, trees: DataFrame, output: str = "y_pred") -> Da
 
 def importances_by(trees: DataFrame, *key: str) -> DataFrame:
     """Per `key`, the map `importances`: each predictor's share of the drop in squared error."""
-    gains = (F.zeroifnull(F.sum(F.when(F.col("feature") == p, F.col("gain")))) for p in PREDICTORS)
-    shares = (F.zeroifnull(F.try_divide(gain, F.sum("gain"))) for gain in gains)
-    importances = F.map_from_arrays(F.lit(list(PREDICTORS)), F.array(*shares))
-    return trees.select(*key, F.inline("nodes")).groupBy(*key).agg(importances.alias("importances"))
+    names, gains = F.lit(list(PREDICTORS)), F.map_from_entries(F.collect_list("entry"))
+    shares = F.transform(names, lambda name: F.zeroifnull(F.col("gains")[name] / F.col("total")))
+    return (
+        trees.select(*key, F.inline("nodes"))
+        .groupBy(*key, "feature")
+        .agg(F.sum("gain").alias("gain"))
+        .withColumn("entry", F.when(F.col("feature").isNotNull(), F.struct("feature", "gain")))
+        .groupBy(*key)
+        .agg(gains.alias("gains"), F.sum("gain").alias("total"))
+        .select(*key, F.map_from_arrays(names, shares).alias("importances"))
+    )
 
 
 @dataclass(frozen=True)
