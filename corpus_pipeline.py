@@ -55,7 +55,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`; null and empty texts have none.
 
-    Sorting by `sequence` gives the order in which the documents were stored, the mixture's.
+    Sorting by `sequence` gives the order in which the documents were stored, the mixture's. These
+    three columns replace any namesakes.
     """
     encoded = encode(docs.withColumn("sequence", _stored_order(docs)), default_piece_model())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
