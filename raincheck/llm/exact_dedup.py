@@ -28,7 +28,14 @@ from raincheck.runtime.scratch import materialize_with
 COLLISION = "different texts have the same digest"
 
 _ENTRY = np.dtype(
-    [("digest", "S32"), ("length", "i4"), ("witness", "i8"), ("rank", "i8"), ("rows", "i8")]
+    [
+        ("digest", "S32"),
+        ("length", "i4"),
+        ("witness", "i8"),
+        ("rank", "i8"),
+        ("has_id", "?"),
+        ("rows", "i8"),
+    ]
 )
 _RUNS = "holder long, part long, run binary"
 _WINNERS = "digest binary, rank long, group_size long"
@@ -102,8 +109,9 @@ def _winners(rows: DataFrame, keep_largest: bool, fan_in: int, compare_texts: bo
         F.length("text").alias("length"),
         F.xxhash64("text").alias("witness"),
         F.coalesce(ordered(F.col("id")), F.lit(LAST_RANK)).alias("rank"),
+        F.col("id").isNotNull().alias("has_id"),
     )
-    keep_id = ordered(F.nullif("rank", F.lit(LAST_RANK))).alias("keep_id")
+    keep_id = ordered(F.col("rank")).alias("keep_id")
     has_copies = F.col("group_size") > 1
     winners, totals = materialize_with(
         _tree_merge(entries, fan_in).select("digest", keep_id, "group_size"),
@@ -144,8 +152,8 @@ def _tree_merge(entries: DataFrame, fan_in: int) -> DataFrame:
 def _as_entries(batch: pa.RecordBatch) -> np.ndarray:
     entries = np.ones(len(batch), _ENTRY)
     entries["digest"] = flat_bytes(batch["digest"])[0].view(_ENTRY["digest"])
-    for name in ("length", "witness", "rank"):
-        entries[name] = batch[name].to_numpy()
+    for name in ("length", "witness", "rank", "has_id"):
+        entries[name] = batch[name].to_numpy(zero_copy_only=False)
     return entries
 
 
@@ -161,6 +169,7 @@ def _merged(entries: np.ndarray) -> np.ndarray:
         raise ValueError(COLLISION)
     merged = entries[starts]
     merged["rank"] = np.minimum.reduceat(entries["rank"], starts)
+    merged["has_id"] = np.logical_or.reduceat(entries["has_id"], starts)
     merged["rows"] = np.add.reduceat(entries["rows"], starts)
     return merged
 
@@ -177,5 +186,5 @@ def _pass_on(run: np.ndarray, holder: int, parts: int) -> pa.Table:
 def _merge_root(runs: pa.Table) -> pa.Table:
     run = _merged(_received(runs))
     digests = binary_array(run["digest"], np.arange(len(run) + 1))
-    ranks, sizes = run["rank"].copy(), run["rows"].copy()
+    ranks, sizes = pa.array(run["rank"].copy(), mask=~run["has_id"]), run["rows"].copy()
     return pa.table({"digest": digests, "rank": ranks, "group_size": sizes})

@@ -20,8 +20,9 @@ def utf8(text: str) -> Column:
 
 
 def rank_of(identifier: str) -> Column:
-    """An integer id as a sort key that is never null: a missing id comes after all others."""
-    return F.coalesce(F.col(identifier).cast("long"), F.lit(LAST_RANK))
+    """An integer `id` in a sort and join key that is never null: a missing id comes last."""
+    number = F.col(identifier).cast("long")
+    return F.struct(number.isNull().alias("missing"), number.alias("id"))
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:

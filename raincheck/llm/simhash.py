@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from raincheck.llm import golay
 from raincheck.llm.components import LINKS, connected_components, spanning_stars
-from raincheck.llm.frames import LAST_RANK, attach, keep_rows, rank_of, utf8
+from raincheck.llm.frames import attach, keep_rows, rank_of, utf8
 from raincheck.runtime.scratch import materialize, materialize_with
 from raincheck.runtime.session import shuffle_partitions
 
@@ -51,8 +51,7 @@ def near_duplicates(
     prints = _fingerprinted(docs, shingle_words, identifier, text)
     members = _members(prints, max_distance, slice_size)
     components = members.groupBy("root").agg(
-        F.nullif(F.min("first.rank"), F.lit(LAST_RANK)).alias("component_id"),
-        F.sum("rows").alias("component_size"),
+        F.min("first.rank.id").alias("component_id"), F.sum("rows").alias("component_size")
     )
     rooted = attach(prints, members.drop("first"), "fingerprint", "rows", F.col("id"))
     named = attach(rooted, materialize(components), "root", "component_size", F.col("id"))

@@ -16,6 +16,16 @@ CLASHING = (
 
 ODD_TEXTS = [None, "", " \t\n", "one", "\x00\x00 nul\x00", "Ünï 梦 😀 wide gaps"]
 
+# The two ends of the id range, each alone with a text and beside a copy that has no id.
+EXTREME_IDS = [
+    (-(2**63), "lowest alone"),
+    (2**63 - 1, "highest alone"),
+    (None, "beside the lowest"),
+    (-(2**63), "beside the lowest"),
+    (None, "beside the highest"),
+    (2**63 - 1, "beside the highest"),
+]
+
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     draw = random.Random(seed)

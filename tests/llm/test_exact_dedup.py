@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from raincheck.llm import exact_dedup
 from raincheck.llm.exact_dedup import COLLISION, drop_exact_duplicates, exact_duplicates
-from tests.llm.corpus import CLASHING, documents, in_any_order, patchwork, prose
+from tests.llm.corpus import CLASHING, EXTREME_IDS, documents, in_any_order, patchwork, prose
 
 LONG = prose(1, 200_000)
 HOT = [(20_000 + n, "the same everywhere") for n in range(150)]
@@ -46,6 +46,15 @@ def test_dropping_keeps_one_unchanged_row_per_text(spark):
     assert len({row.text or "" for row in rows}) == len(rows)
 
 
+@pytest.mark.parametrize("pick", [min, max])
+def test_the_ends_of_the_id_range_are_not_taken_for_missing_ids(spark, pick):
+    docs = documents(spark, EXTREME_IDS)
+    marked = exact_duplicates(docs, keep_largest=pick is max)
+    assert in_any_order(marked.collect()) == in_any_order(expected(EXTREME_IDS, pick))
+    kept = drop_exact_duplicates(docs, keep_largest=pick is max).select("doc_id", "text")
+    assert in_any_order(kept.collect()) == in_any_order(row for row in EXTREME_IDS if row[0])
+
+
 def test_a_digest_collision_stops_the_job(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "text_digest", lambda text: F.lit(bytes(32)))
     with pytest.raises(Exception, match=COLLISION):

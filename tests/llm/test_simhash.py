@@ -18,7 +18,7 @@ from raincheck.llm.simhash import (
     exact_blocks_for,
     near_duplicates,
 )
-from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, prose
+from tests.llm.corpus import EXTREME_IDS, ODD_TEXTS, documents, in_any_order, prose
 
 
 def simhash(text: str | None) -> int:
@@ -100,5 +100,13 @@ def test_long_chains_are_resolved_across_partitions(spark):
     assert dict(found.collect()) == {node: min(chain) for chain in chains for node in chain}
 
 
+def test_the_ends_of_the_id_range_are_not_taken_for_missing_ids(spark):
+    docs, named = documents(spark, EXTREME_IDS), [row for row in EXTREME_IDS if row[0]]
+    groups = near_duplicates(docs).select("fingerprint", "component_id")
+    assert dict(groups.collect()) == {simhash(text): doc_id for doc_id, text in named}
+    kept = drop_near_duplicates(docs).select("doc_id", "text")
+    assert in_any_order(kept.collect()) == in_any_order(named)
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
