@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,19 @@ class KMeansTree(NamedTuple):
                     heapq.heappush(passed, branch)
             yield node
 
+    def grafted(self, subtrees: Mapping[int, KMeansTree]) -> KMeansTree:
+        """The tree in which each given leaf has its subtree's branches. Nodes are renumbered."""
+        centres, children, pending = [self.centres[0]], [1], deque([(self, 0)])
+        while pending:
+            tree, node = pending.popleft()
+            if tree is self and node in subtrees:
+                tree, node = subtrees[node], 0
+            for child in range(*tree.children[node : node + 2]):
+                centres.append(tree.centres[child])
+                pending.append((tree, child))
+            children.append(len(centres))
+        return KMeansTree(np.array(centres), np.array(children))
+
 
 def fit_tree(sample: np.ndarray, branching: int, leaf_size: int, seed: int) -> KMeansTree:
     """Split the sample until each leaf has at most `leaf_size` of it, or only equal vectors."""

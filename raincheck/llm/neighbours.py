@@ -1,17 +1,21 @@
 """Approximate nearest neighbours by cosine, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample, and every vector is filed under its leaf. A search first
-calibrates itself: it finds the true neighbours of a bounded sample of the queries, and widens the
-number of leaves to visit until best-bin-first traversal reaches enough of them. Each query is then
-sent to the blocks that hold its leaves. Blocks and the batches of queries that meet them have a
-bounded size, so a crowded or popular leaf is spread over many tasks.
+The top of the tree is fitted on a bounded sample, and tasks grow a subtree under each leaf that
+turns out crowded, so the tree deepens with the corpus. Every vector is filed under its leaf.
+
+A search first calibrates itself: it finds the true neighbours of a bounded sample of the queries,
+and widens the number of leaves to visit until best-bin-first traversal reaches enough of them. Each
+query is then sent to the blocks that hold its leaves. Blocks and the batches of queries that meet
+them have a bounded size, so a crowded or popular leaf is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -58,11 +62,17 @@ def build_index(
     branching: int = 8,
     leaf_size: int = 64,
     sample_rows: int = 32_768,
+    leaf_rows: int = 1024,
+    subtree_rows: int = 1 << 21,
     seed: int = 0,
     identifier: str = "vec_id",
     vector: str = "embedding",
 ) -> VectorIndex:
-    """Index every usable row under a tree fitted on at most `sample_rows` of them.
+    """Index every usable row under a tree whose top is fitted on at most `sample_rows` of them.
+
+    Leaves that get more than `leaf_rows` rows are split further. Their subtrees are fitted on a
+    second sample, of up to about `subtree_rows` in all and `sample_rows` in one task. A node is
+    split while it has over `leaf_size` sampled rows, so the two samples bound the tree's size.
 
     Rows take no part if their id is null or their vector is null, zero, not finite throughout,
     or not of the commonest length. Of rows that share an id, the vector that sorts first counts.
@@ -73,15 +83,14 @@ def build_index(
     width, total = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
     usable = usable.where(F.size("vector") == width)
     sample = bounded_sample(usable, "id", sample_rows, total).toArrow()
-    tree = fit_tree(_Vectors.of(sample, width).units, branching, leaf_size, seed)
+    fit = partial(fit_tree, branching=branching, leaf_size=leaf_size, seed=seed)
+    index = _filed(usable, fit(_Vectors.of(sample, width).units))
 
-    def with_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = tree.leaves_of(_Vectors.of(batch, width).units)
-            yield batch.append_column("leaf", pa.array(leaves))
-
-    rows = materialize(usable.mapInArrow(with_leaves, "id long, vector array<double>, leaf long"))
-    return VectorIndex(rows, tree, dict(rows.groupBy("leaf").count().collect()))
+    share = min(leaf_size / leaf_rows, subtree_rows / max(total, 1))
+    draws = {leaf: min(size * share, sample_rows) for leaf, size in index.leaf_sizes.items()}
+    crowded = {leaf: math.ceil(rows) for leaf, rows in draws.items() if rows > leaf_size}
+    subtrees = _subtrees(index, crowded, fit) if crowded else {}
+    return _filed(usable, index.tree.grafted(subtrees)) if subtrees else index
 
 
 def search(
@@ -143,9 +152,49 @@ def _usable(rows: DataFrame, identifier: str, vector: str) -> DataFrame:
     return rows.where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _filed(usable: DataFrame, tree: KMeansTree) -> VectorIndex:
+    def with_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = tree.leaves_of(_Vectors.of(batch, tree.centres.shape[1]).units)
+            yield batch.append_column("leaf", pa.array(leaves))
+
+    rows = materialize(usable.mapInArrow(with_leaves, "id long, vector array<double>, leaf long"))
+    return VectorIndex(rows, tree, dict(rows.groupBy("leaf").count().collect()))
+
+
+def _subtrees(
+    index: VectorIndex, draws: dict[int, int], fit: Callable[[np.ndarray], KMeansTree]
+) -> dict[int, KMeansTree]:
+    """A tree over about that many rows of each leaf in `draws`, unless they do not split."""
+    width = index.width
+
+    def grow(sample: pa.Table) -> pa.Table:
+        tree = fit(_Vectors.of(sample.sort_by("id"), width).units)
+        arrays = {name: [values.ravel()] for name, values in tree._asdict().items()}
+        return pa.table({"leaf": sample["leaf"][:1], **arrays})
+
+    quotas = index.rows.sparkSession.createDataFrame(
+        [(leaf, rows, index.leaf_sizes[leaf]) for leaf, rows in draws.items()],
+        "leaf long, draws long, size long",
+    )
+    grown = (
+        index.rows.join(F.broadcast(quotas), "leaf")
+        .where("pmod(xxhash64(leaf, id), size) < draws")
+        .groupBy("leaf")
+        .applyInArrow(grow, "leaf long, centres array<double>, children array<long>")
+        .where(F.size("centres") > width)
+        .toArrow()
+    )
+    return {
+        leaf: KMeansTree(centres.reshape(-1, width), children)
+        for leaf, centres, children in zip(*(column.to_numpy() for column in grown.columns))
+    }
+
+
 def _calibrate(index: VectorIndex, sample: _Vectors, k: int, target: float) -> tuple[int, float]:
     """The fewest leaf visits that reach `target` of the sample's true neighbours, and the share."""
-    width = index.width
+    tree, width = index.tree, index.width
+    unit_of = dict(zip(sample.ids.tolist(), sample.units))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = np.empty(0, _MATCH)
@@ -153,13 +202,21 @@ def _calibrate(index: VectorIndex, sample: _Vectors, k: int, target: float) -> t
             best = _top([best, *_matches(sample, _Vectors.of(batch, width), k)], k)
         yield _as_batch(best)
 
-    truth = _best(index.rows.mapInArrow(scan, _MATCHES), k)
-    filed = index.rows.join(F.broadcast(truth), "id").groupBy("query_id")
-    true_leaves = dict(filed.agg(F.collect_list("leaf")).collect())
-    reached = []
-    for query, unit in zip(sample.ids.tolist(), sample.units):
-        turn = {leaf: n for n, leaf in enumerate(index.tree.best_bins_first(unit), start=1)}
-        reached += [turn[leaf] for leaf in true_leaves.get(query, [])]
+    def visits_until(truth: pa.Table) -> pa.Table:
+        leaves = truth["leaf"].to_pylist()
+        order = enumerate(tree.best_bins_first(unit_of[truth["query_id"][0].as_py()]), start=1)
+        turn = dict(islice(((leaf, n) for n, leaf in order if leaf in leaves), len(set(leaves))))
+        return pa.table({"visits": [turn[leaf] for leaf in leaves]})
+
+    reached = (
+        index.rows.join(F.broadcast(_best(index.rows.mapInArrow(scan, _MATCHES), k)), "id")
+        .select("query_id", "leaf")
+        .repartition(shuffle_partitions(index.rows.sparkSession), "query_id")
+        .groupBy("query_id")
+        .applyInArrow(visits_until, "visits long")
+        .toArrow()["visits"]
+        .to_pylist()
+    )
     if not reached:
         return 1, 1.0
     recall_by_visits = np.cumsum(np.bincount(reached)) / len(reached)

@@ -45,6 +45,23 @@ def test_a_small_part_of_the_tree_gives_the_target_recall(spark):
     assert [row.vec_id for row in neighbours if row.query_id == 2000] == [0, 2001, 2002, 2003, 2004]
 
 
+def test_crowded_leaves_get_subtrees_whatever_the_layout(spark):
+    vectors = clustered(3000)
+    vectors[2000:] = vectors[0]
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    settings = {"branching": 4, "leaf_size": 16, "sample_rows": 100, "leaf_rows": 32}
+    shallow = build_index(rows, **settings, subtree_rows=0)
+    deep, again = (build_index(layout, **settings) for layout in (rows, rows.repartition(5)))
+    assert deep.leaf_sizes == again.leaf_sizes and sum(deep.leaf_sizes.values()) == 3000
+    # The largest leaf holds the equal vectors, which nothing can split.
+    assert sorted(deep.leaf_sizes.values())[-2] < sorted(shallow.leaf_sizes.values())[-2] / 3
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = search(deep, rows.where("vec_id % 10 = 0")).neighbours.collect()
+    fifth = {query: np.sort(units @ units[query])[-6] for query in range(0, 3000, 10)}
+    assert sum(row.score >= fifth[row.query_id] - 1e-12 for row in found) >= 0.9 * 5 * len(fifth)
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
     huge, tiny = [2.0**1000, 0.0], [-(2.0**-1000), 0.0]
@@ -71,6 +88,17 @@ def test_traversal_starts_at_a_vectors_own_leaf_and_reaches_all():
         assert order[0] == own and sorted(order) == leaves
 
 
+def test_grafting_divides_one_leaf_and_leaves_the_others_whole():
+    units = clustered(500)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    top = fit_tree(units, branching=3, leaf_size=100, seed=0)
+    before = top.leaves_of(units)
+    subtree = fit_tree(units[before == before[0]], branching=3, leaf_size=5, seed=0)
+    after = top.grafted({before[0]: subtree}).leaves_of(units)
+    wanted = np.where(before == before[0], -subtree.leaves_of(units), before)
+    assert len(set(zip(wanted, after))) == len(set(wanted)) == len(set(after)) > len(set(before))
+
+
 def test_no_rows_give_no_rows(spark):
     rows = embeddings(spark, [])
     assert search(build_index(rows), rows).neighbours.collect() == []
