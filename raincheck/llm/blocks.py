@@ -9,14 +9,15 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import count, pairwise
+from contextlib import contextmanager
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raincheck.llm.arrays import bounds_of, flat_bytes
@@ -25,6 +26,9 @@ from raincheck.runtime.scratch import scratch_folder
 from raincheck.runtime.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+# An Arrow batch on its way to Python is held several times, all outside the executor's heap.
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class TextBlock(NamedTuple):
@@ -85,13 +89,34 @@ class TextBlocks(NamedTuple):
 def numbered_blocks(
     batches: Iterator[pa.RecordBatch], text: str, block_bytes: int
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut a task's rows into blocks of about `block_bytes` of text, each with its own number."""
+    """A task's `sized_blocks`, each with a number that no other task uses."""
     numbers = count(TaskContext.get().partitionId() << 32)
-    for batch in batches:
-        bounds = bounds_of(pc.binary_length(batch[text]).to_numpy() + 1)
-        even = np.linspace(0, bounds[-1], math.ceil(bounds[-1] / block_bytes) + 1)
-        for start, end in pairwise(np.unique(np.searchsorted(bounds, even))):
-            yield next(numbers), batch.slice(start, end - start)
+    return zip(numbers, sized_blocks(batches, text, block_bytes))
+
+
+def sized_blocks(
+    batches: Iterator[pa.RecordBatch], text: str, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into blocks that end with the row that fills `block_bytes`.
+
+    Blocks run across batches, so neither short texts nor small batches make them smaller.
+    """
+    if block_bytes < 1:
+        raise ValueError("block_bytes must be at least 1")
+    held, room = [], block_bytes
+    for batch in filter(len, batches):
+        lengths = pc.binary_length(batch[text]).to_numpy()
+        other_bytes = (batch.nbytes - lengths.sum()) // len(batch)
+        bounds, start = bounds_of(lengths + other_bytes), 0
+        while (end := np.searchsorted(bounds, bounds[start] + room)) <= len(batch):
+            block = pa.concat_batches([*held, batch[start:end]])
+            held, room, start = [], block_bytes, end
+            yield block
+        if start < len(batch):
+            held.append(batch[start:])
+            room -= bounds[-1] - bounds[start]
+    if held:
+        yield pa.concat_batches(held)
 
 
 def store_blocks(blocks: DataFrame) -> DataFrame:
@@ -101,9 +126,10 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
     """
     spark, name = blocks.sparkSession, f"raincheck_blocks_{uuid.uuid4().hex}"
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    blocks.write.bucketBy(min(shuffle_partitions(spark), most), "block").saveAsTable(
-        name, format="parquet", path=scratch_folder(spark, "blocks"), compression="zstd"
-    )
+    with _small_batches(spark):
+        blocks.write.bucketBy(min(shuffle_partitions(spark), most), "block").saveAsTable(
+            name, format="parquet", path=scratch_folder(spark, "blocks"), compression="zstd"
+        )
     try:
         return spark.table(name)
     finally:
@@ -124,6 +150,20 @@ def thaw(value: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(value.as_py(), options=options).read_all()
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Limit the session's Arrow batches for a while. Overlapping uses leave it as it was."""
+    before, small = spark.conf.get(_BATCH_SETTING), str(BATCH_BYTES)
+    if before == small:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, small)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def _text_block(stored: pa.Table | pa.RecordBatch, row: int) -> TextBlock:
     rows = thaw(stored["rows"][row])
     return TextBlock(stored["block"][row].as_py(), rows["id"], *flat_bytes(rows["text"]))

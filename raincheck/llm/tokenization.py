@@ -67,9 +67,8 @@ def encode(
         for number, rows in numbered_blocks(batches, source, block_bytes):
             texts = (value.as_py().decode(errors="replace") for value in rows[source])
             steps = (model.normalize(list(some)) for some in batched(texts, TEXTS_AT_ONCE))
-            words, counts = zip(*map(splitter.split, steps))
-            words, counts = pa.concat_arrays(words), np.concatenate(counts)
-            yield _word_block(number, rows.select(carried), words, counts)
+            yield _word_block(number, rows.select(carried), map(splitter.split, steps))
+        pa.default_memory_pool().release_unused()
 
     blocks = store_blocks(numbered.select(source, *carried).mapInArrow(pack, _BLOCKS))
     pieces = piece_table(spark, model)
@@ -95,8 +94,10 @@ def encode(
         schema.add(source, "string")
 
     def expand(block: pa.Table, mail: pa.Table) -> pa.Table:
-        rows = _token_rows(model, block, shared.value, mail)
-        return rows.append_column(source, decoder(rows["token_ids"].chunk(0))) if decoder else rows
+        steps = _token_rows(model, block, _ids_of_words(model, block, shared.value, mail))
+        if decoder:
+            steps = (rows.append_column(source, decoder(rows["token_ids"])) for rows in steps)
+        return pa.Table.from_batches(list(steps))
 
     together = blocks.groupBy("block").cogroup(answers.groupBy("receiver"))
     return together.applyInArrow(expand, schema).toDF(*(names.get(c, c) for c in schema.names))
@@ -156,20 +157,22 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
 
 
 def _word_block(
-    number: int, carried: pa.RecordBatch, words: pa.Array, counts: np.ndarray
+    number: int, carried: pa.RecordBatch, splits: Iterator[tuple[pa.Array, np.ndarray]]
 ) -> pa.RecordBatch:
     """Numbering words by frequency and storing each byte of the numbers apart compresses best."""
-    coded = words.dictionary_encode()
-    frequency = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+    words, counts = zip(*splits)
+    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    frequency = np.zeros(len(words.dictionary), np.int64)
+    np.add.at(frequency, words.indices.to_numpy(), 1)
     order = np.argsort(-frequency, kind="stable")
-    sequence = np.argsort(order).astype("<u4")[coded.indices.to_numpy()]
+    sequence = np.argsort(order).astype("<u4")[words.indices.to_numpy()]
     planes = np.ascontiguousarray(sequence.view(np.uint8).reshape(-1, 4).T)
     return pa.record_batch(
         {
             "block": [number],
-            "rows": [freeze(carried.append_column("words", pa.array(counts)))],
+            "rows": [freeze(carried.append_column("words", pa.array(np.concatenate(counts))))],
             "sequence": [freeze(pa.record_batch(list(planes), names=list("0123")))],
-            "words": list_array(coded.dictionary.take(order), np.array([0, len(order)])),
+            "words": list_array(words.dictionary.take(order), np.array([0, len(order)])),
             "repeated": [int(np.count_nonzero(frequency > 1))],
         }
     )
@@ -202,8 +205,8 @@ def _answer_packets(
         yield from send(answers, receivers, sender=0).append_column("ids", ids).to_batches()
 
 
-def _token_rows(model: PieceModel, block: pa.Table, common: pa.Table, mail: pa.Table) -> pa.Table:
-    """A block's rows with their ids, from the broadcast words and the block's own answers."""
+def _ids_of_words(model: PieceModel, block: pa.Table, common: pa.Table, mail: pa.Table) -> pa.Array:
+    """The ids of a block's distinct words, from the broadcast ones and the block's own answers."""
     words = block["words"][0].values
     entry = pc.index_in(words, common["word"].combine_chunks()).fill_null(-1).to_numpy().copy()
     mail, answers, _ = Inbox.of(mail, _ANSWER)
@@ -215,16 +218,21 @@ def _token_rows(model: PieceModel, block: pa.Table, common: pa.Table, mail: pa.T
     outside = _outside_lattice(model, words.take(others).to_pylist())
     kind = pa.list_(pa.int32())
     known = [*common["ids"].cast(kind).chunks, answered, pa.array(outside, kind)]
-    spelled = pa.concat_arrays(known).take(entry)
+    return pa.concat_arrays(known).take(entry)
 
+
+def _token_rows(model: PieceModel, block: pa.Table, word_ids: pa.Array) -> Iterator[pa.RecordBatch]:
+    """A block's rows with their ids, a few at a time."""
     planes = [plane.to_numpy() for plane in thaw(block["sequence"][0]).columns]
-    spelled = spelled.take(np.column_stack(planes).view("<u4").ravel())
-    rows = thaw(block["rows"][0])
-    ids = spelled.values.to_numpy()
-    bounds = spelled.offsets.to_numpy()[bounds_of(rows["words"].to_numpy())]
-    if not model.byte_ids:
-        ids, bounds = _merge_unknowns(ids, bounds, model.kinds.index(UNKNOWN))
-    return rows.drop_columns("words").append_column("token_ids", list_array(ids, bounds))
+    unknown, start = None if model.byte_ids else model.kinds.index(UNKNOWN), 0
+    for rows in thaw(block["rows"][0]).to_batches(TEXTS_AT_ONCE):
+        words = bounds_of(rows["words"].to_numpy())
+        sequence = np.column_stack([plane[start : start + words[-1]] for plane in planes])
+        spelled, start = word_ids.take(sequence.view("<u4").ravel()), start + words[-1]
+        ids, bounds = spelled.values.to_numpy(), spelled.offsets.to_numpy()[words]
+        if unknown is not None:
+            ids, bounds = _merge_unknowns(ids, bounds, unknown)
+        yield rows.drop_columns("words").append_column("token_ids", list_array(ids, bounds))
 
 
 def _outside_lattice(model: PieceModel, words: list[str]) -> list[list[int]]:
