@@ -60,22 +60,30 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
     edges = (
         words.withColumn("end", F.expr("explode(sequence(1, length(word)))"))
         .withColumns({name: F.when(F.col("end") == 1, F.col(name)) for name in riders})
-        .withColumn("start", F.expr(f"explode(sequence(greatest(end - {longest}, 0), end - 1))"))
-        .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
+        .withColumn("length", F.expr(f"explode(sequence(1, least(end, {longest})))"))
+        .withColumn("start", F.expr("end - length"))
+        .withColumn("piece", F.expr("substring(word, start + 1, length)"))
         .join(F.broadcast(pieces), "piece")
     )
-    extend, empty = (_extend_merges, []) if model.model_type == BPE else (_extend_costs, [0, 0])
+    if model.model_type == BPE:
+        by_character, by_piece, empty = _add_mark, _extend_merges, []
+    else:
+        by_character, by_piece, empty = _extend_costs, _extend_costs, [0, 0]
 
     def relax(paths: Column, edge: Column) -> Column:
-        best = F.least(F.get(paths, edge["end"]), extend(F.get(paths, edge["start"]), edge))
-        return F.array_append(F.slice(paths, 1, edge["end"]), best)
+        """A character opens the path to its end, and longer pieces then compete with that."""
+        before = F.get(paths, edge["start"])
+        opened = F.array_append(paths, by_character(before, edge))
+        best = F.least(F.get(paths, edge["end"]), by_piece(before, edge))
+        improved = F.array_append(F.slice(paths, 1, edge["end"]), best)
+        return F.call_function("if", edge["length"] == 1, opened, improved)
 
     def ids(paths: Column) -> Column:
         marks = F.filter(F.element_at(paths, -1), lambda step: step >= _MARK)
         numbers = F.transform(marks, lambda mark: F.shiftright(mark, _PLACE_BITS) % 2**_RANK_BITS)
         return numbers.cast("array<int>")
 
-    lattice = F.sort_array(F.collect_list(F.struct("end", "start", "steps")))
+    lattice = F.sort_array(F.collect_list(F.struct("end", "length", "start", "steps")))
     origin = F.array(F.lit(empty)).cast("array<array<long>>")
     return edges.groupBy("word", "copy").agg(
         *(F.first(name, ignorenulls=True).alias(name) for name in riders),
@@ -83,9 +91,16 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
     )
 
 
+def _add_mark(path: Column, edge: Column) -> Column:
+    """A single character takes no merge, and its mark sorts after all earlier ones."""
+    return F.array_append(path, edge["steps"][0] + edge["start"] * _ONE_PLACE)
+
+
 def _extend_merges(path: Column, edge: Column) -> Column:
-    placed = F.transform(edge["steps"], lambda step: step + edge["start"] * _ONE_PLACE)
-    return F.sort_array(F.concat(path, placed))
+    def add(steps: Column, step: Column) -> Column:
+        return F.array_append(steps, step + edge["start"] * _ONE_PLACE)
+
+    return F.sort_array(F.aggregate(edge["steps"], path, add))
 
 
 def _extend_costs(path: Column, edge: Column) -> Column:
