@@ -75,12 +75,28 @@ def format_preferences(
     numbers go by role and text. Repeated rows count once. Rows with a null `pair` belong to no
     conversation and are left out. Other columns are ignored, and no rows give no rows.
     """
+    chosen, rejected = (
+        turns.select(pair, "turn", "role", "text", F.lit(side).alias("side"))
+        for turns, side in zip((chosen, rejected), SIDES)
+    )
+    return format_sides(chosen.union(rejected), template, page_turns, pair)
+
+
+def format_sides(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    page_turns: int = 1024,
+    pair: str = "conv_id",
+) -> DataFrame:
+    """`format_preferences` for one table, whose `side` says `chosen` or `rejected`.
+
+    Sides that lie together are shuffled as one row, in which their common turns compress away.
+    Rows with any other side, or none, belong to no conversation and are left out.
+    """
     if page_turns < 1:
         raise ValueError("page_turns must be at least 1")
-    turns = _turns(chosen, "chosen", pair, template)
-    turns = turns.union(_turns(rejected, "rejected", pair, template))
     page = F.expr(f"greatest(turn.number div {page_turns}, 0)").alias("page")
-    pages = turns.groupBy("pair", page).agg(*map(_in_order, SIDES))
+    pages = _turns(turns, pair, template).groupBy("pair", page).agg(*map(_in_order, SIDES))
     pages = pages.withColumn("common", _common_prefix())
     # Both uses of the pages read one exchange, and only a summary of each is regrouped by pair.
     pages = pages.join(_verdicts(pages, template), ["pair", "page"])
@@ -98,14 +114,14 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: str, pair: str, template: ChatTemplate) -> DataFrame:
+def _turns(rows: DataFrame, pair: str, template: ChatTemplate) -> DataFrame:
     turn = F.struct(
         F.col("turn").cast("long").alias("number"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return rows.where(F.col(pair).isNotNull()).select(
-        F.col(pair).alias("pair"), F.lit(side).alias("side"), turn.alias("turn")
+    return rows.where(F.col(pair).isNotNull() & F.col("side").isin(*SIDES)).select(
+        F.col(pair).alias("pair"), "side", turn.alias("turn")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from raincheck.llm.preferences import ChatTemplate, format_preferences
+from raincheck.llm.preferences import ChatTemplate, format_preferences, format_sides
 from tests.llm.corpus import with_clashes
 
 SHORT = ChatTemplate("<", ":", ">", "|", trained_roles=("a",), missing_role="?")
@@ -83,5 +83,15 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert trained(row, "chosen") == [">"]
 
 
+def test_one_table_can_hold_both_sides(spark):
+    question = [(1, 0, "u", "hi", side) for side in ("chosen", "rejected")]
+    answers = [(1, 1, "a", "yes", "chosen"), (1, 1, "a", "no", "rejected")]
+    strays = [(1, 2, "a", "lost", None), (2, 0, "a", "lost", "tied")]
+    schema = "conv_id long, turn long, role string, text string, side string"
+    rows = with_clashes(spark.createDataFrame(question + answers + strays, schema))
+    (row,) = format_sides(rows, SHORT).collect()
+    assert (row.prompt, row.chosen, row.rejected) == ("<u:hi>|", "<a:yes>|", "<a:no>|")
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []
