@@ -10,6 +10,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -29,52 +30,54 @@ BLOCK_BYTES = 4 << 20
 # An Arrow batch on its way to Python is held several times, all outside the executor's heap.
 BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BLOCKS = "block long, bytes long, rows binary, top_id long"
 
 
 class TextBlock(NamedTuple):
-    """Whole documents: their ids, their concatenated bytes, and the bounds between them."""
+    """Whole documents: their ids, their concatenated bytes, and the bounds between them.
+
+    The `ranks` sort as the ids do, with a missing id after all others.
+    """
 
     number: int
     ids: pa.ChunkedArray
+    ranks: np.ndarray
     data: np.ndarray
     bounds: np.ndarray
 
-    @property
-    def ranks(self) -> np.ndarray:
-        """The ids as sort keys, in which a missing id comes last."""
-        return self.ids.fill_null(LAST_RANK).to_numpy()
-
 
 class TextBlocks(NamedTuple):
     """Stored text blocks, and into how many `lanes` to deal what they exchange.
 
     There is a lane per block's worth of text, so a lane receives about what one block sends.
+    Ids above the `unused_id` rank one lower, which frees the last rank for rows without an id.
     """
 
     stored: DataFrame
     lanes: int
+    unused_id: int
 
     @classmethod
     def of(cls, docs: DataFrame, identifier: str, text: str, block_bytes: int) -> TextBlocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, rows in numbered_blocks(batches, "text", block_bytes):
-                yield pa.record_batch(
-                    {"block": [number], "bytes": [rows.nbytes], "rows": [freeze(rows)]}
-                )
+                block = {"block": [number], "bytes": [rows.nbytes], "rows": [freeze(rows)]}
+                yield pa.record_batch({**block, "top_id": pa.repeat(pc.max(rows["id"]), 1)})
 
         rows = docs.select(F.col(identifier).cast("long").alias("id"), utf8(text).alias("text"))
-        stored = store_blocks(rows.mapInArrow(pack, "block long, bytes long, rows binary"))
-        total = stored.agg(F.sum("bytes")).first()[0] or 0
-        lanes = max(math.ceil(total / block_bytes), shuffle_partitions(docs.sparkSession))
-        return cls(stored, lanes)
+        stored = store_blocks(rows.mapInArrow(pack, _BLOCKS))
+        total, top_id = stored.agg(F.sum("bytes"), F.max("top_id")).first()
+        lanes = max(math.ceil((total or 0) / block_bytes), shuffle_partitions(docs.sparkSession))
+        return cls(stored, lanes, _unused_id(rows) if top_id == LAST_RANK else LAST_RANK)
 
     def map(self, function: Callable[[TextBlock], pa.Table], schema: str) -> DataFrame:
         """What `function` makes of each block."""
+        opened = partial(_text_block, self.unused_id)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    yield from function(_text_block(batch, row)).to_batches()
+                    yield from function(opened(batch, row)).to_batches()
 
         return self.stored.mapInArrow(apply, schema)
 
@@ -82,8 +85,9 @@ class TextBlocks(NamedTuple):
         self, mail: DataFrame, function: Callable[[TextBlock, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """What `function` makes of each block and the rows of `mail` whose `receiver` it is."""
+        opened = partial(_text_block, self.unused_id)
         together = self.stored.groupBy("block").cogroup(mail.groupBy("receiver"))
-        return together.applyInArrow(lambda own, rows: function(_text_block(own, 0), rows), schema)
+        return together.applyInArrow(lambda own, rows: function(opened(own, 0), rows), schema)
 
 
 def numbered_blocks(
@@ -164,6 +168,14 @@ def _small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_BATCH_SETTING, before)
 
 
-def _text_block(stored: pa.Table | pa.RecordBatch, row: int) -> TextBlock:
+def _unused_id(rows: DataFrame) -> int:
+    """A number that no row has as its id."""
+    below = rows.select(F.try_subtract("id", F.lit(1)).alias("id"))
+    return below.distinct().subtract(rows.select("id").distinct()).agg(F.max("id")).first()[0]
+
+
+def _text_block(unused_id: int, stored: pa.Table | pa.RecordBatch, row: int) -> TextBlock:
     rows = thaw(stored["rows"][row])
-    return TextBlock(stored["block"][row].as_py(), rows["id"], *flat_bytes(rows["text"]))
+    ids = rows["id"].fill_null(0).to_numpy()
+    ranks = np.where(rows["id"].is_valid(), ids - (ids > unused_id), LAST_RANK)
+    return TextBlock(stored["block"][row].as_py(), rows["id"], ranks, *flat_bytes(rows["text"]))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from raincheck.llm import substring_dedup
 from raincheck.llm.automaton import SuffixAutomaton
 from raincheck.llm.substring_dedup import remove_repeated_words
-from tests.llm.corpus import documents, in_any_order, patchwork, prose, rank, runs_of
+from tests.llm.corpus import EXTREME_IDS, documents, in_any_order, patchwork, prose, rank, runs_of
 
 
 def expected(rows, window: int):
@@ -69,5 +69,10 @@ def test_matching_statistics_are_the_longest_matches(passages, text):
     assert list(SuffixAutomaton.of(passages).matching_statistics(text)) == longest
 
 
+def test_a_missing_id_comes_after_even_the_highest(spark):
+    next_highest = [(2**63 - n, f"highest alone {n} times over") for n in (2, 3, 5)]
+    assert_as_expected(spark, [*EXTREME_IDS, *next_highest], 2, block_bytes=40)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_words(documents(spark, [])).collect() == []

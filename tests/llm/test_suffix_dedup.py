@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from raincheck.llm.suffix_dedup import remove_repeated_bytes
 from raincheck.llm.suffix_runs import merge_runs
-from tests.llm.corpus import documents, in_any_order, patchwork, prose, rank, runs_of
+from tests.llm.corpus import EXTREME_IDS, documents, in_any_order, patchwork, prose, rank, runs_of
 
 
 def expected(rows, window: int):
@@ -67,5 +67,10 @@ def test_the_stored_text_is_not_shuffled(spark):
     assert "hashpartitioning(receiver" in plan and "hashpartitioning(block" not in plan
 
 
+def test_a_missing_id_comes_after_even_the_highest(spark):
+    next_highest = [(2**63 - n, f"highest alone {n} times over") for n in (2, 3, 5)]
+    assert_as_expected(spark, [*EXTREME_IDS, *next_highest], 9, block_bytes=40)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
