@@ -82,7 +82,8 @@ def drop_exact_duplicates(
     """The rows that `exact_duplicates` keeps, with all their columns unchanged."""
     winners = _winners(_digests(docs, identifier, text), keep_largest, fan_in, compare_texts)
     keepers = winners.select(rank_of("keep_id").alias("rank"), "digest")
-    return keep_rows(docs, keepers, rank=rank_of(identifier), digest=text_digest(text))
+    surplus = winners.where(F.col("group_size") > 1).select("digest")
+    return keep_rows(docs, keepers, surplus, rank=rank_of(identifier), digest=text_digest(text))
 
 
 def text_digest(text: str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from raincheck.runtime.scratch import materialize_with
 from raincheck.runtime.session import shuffle_partitions
 
 HOT_KEYS = 4096
@@ -36,10 +37,19 @@ def unwrapped(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row").getField(name).alias(name) for name in own), *added)
 
 
-def keep_rows(rows: DataFrame, keepers: DataFrame, **keys: Column) -> DataFrame:
-    """One row for each combination of `keys` that `keepers` lists under the same names."""
-    names = list(keys)
-    return unwrapped(wrapped(rows, **keys).join(keepers, names, "left_semi").dropDuplicates(names))
+def keep_rows(rows: DataFrame, keepers: DataFrame, surplus: DataFrame, **keys: Column) -> DataFrame:
+    """One row for each combination of `keys` that `keepers` lists under the same names.
+
+    `surplus` has one of the keys, with every value under which some row has to go. Only rows that
+    may have such a value are shuffled, once, after each task has collapsed its repeats.
+    """
+    names, (key,) = list(keys), surplus.columns
+    surplus, totals = materialize_with(surplus, count=F.count("*"))
+    # In a semi join, Spark would compute the key anew for each use that the filter makes of it.
+    marked = wrapped(rows, **keys).join(*_bloom_filter(surplus, key, totals["count"]), "left")
+    contested = marked.where(F.col("_bits").isNotNull()).dropDuplicates(names)
+    settled = contested.join(keepers, names, "left_semi")
+    return unwrapped(marked.where(F.col("_bits").isNull()).unionByName(settled))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, size: str, spread: Column) -> DataFrame:
@@ -67,13 +77,18 @@ def likely_among(rows: DataFrame, listed: DataFrame, key: str, count: int) -> Da
     This broadcasts a Bloom filter of at most `MAX_FILTER_WORDS` longs. More keys than suit that
     size only let more of the other rows through.
     """
+    return rows.join(*_bloom_filter(listed, key, count), "left_semi")
+
+
+def _bloom_filter(listed: DataFrame, key: str, count: int) -> tuple[DataFrame, Column]:
+    """The filter's broadcast words, and the join condition that every listed key meets."""
     words = min(count // 4 + 1, MAX_FILTER_WORDS)
     word = F.pmod(F.shiftright(F.xxhash64(key), 24), F.lit(words))
     places = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in range(0, 24, 6))
     mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     bits = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(bits), is_set, "left_semi")
+    return F.broadcast(bits), is_set
 
 
 def with_offset(

@@ -72,7 +72,16 @@ def drop_near_duplicates(
     prints = _fingerprinted(docs, shingle_words, identifier, text)
     members = _members(prints, max_distance, slice_size)
     keepers = members.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    return keep_rows(docs, keepers, rank=rank_of(identifier), content=F.xxhash64(utf8(text)))
+    surplus = (
+        prints.select("content", F.lit(1).alias("rows"))
+        .union(keepers.select("content", F.lit(-1)))
+        .groupBy("content")
+        .agg(F.sum("rows").alias("rows"))
+        .where(F.col("rows") > 0)
+        .select("content")
+    )
+    content = F.xxhash64(utf8(text))
+    return keep_rows(docs, keepers, surplus, content=content, rank=rank_of(identifier))
 
 
 def fingerprint(text: str, shingle_words: int = 4) -> Column:

@@ -51,6 +51,21 @@ def test_the_bloom_filter_passes_every_listed_key_even_when_too_small(rows, monk
     assert listed.exceptAll(frames.likely_among(rows, listed, "id", 900)).isEmpty()
 
 
+@pytest.mark.parametrize("filter_words, fewest_unmoved", [(1 << 22, 4700), (1, 0)])
+def test_keeping_rows_moves_few_and_is_exact_with_a_full_filter(
+    rows, monkeypatch, filter_words, fewest_unmoved
+):
+    monkeypatch.setattr(frames, "MAX_FILTER_WORDS", filter_words)
+    value = F.expr("IF(id % 3 = 0, -1, id)").alias("value")
+    keepers = rows.select(value).where("value % 5 != 0").distinct()
+    surplus = rows.select(value).where("value % 5 = 0 OR value = -1").distinct()
+    placed = rows.select(value, F.spark_partition_id().alias("home"))
+    kept = frames.keep_rows(placed, keepers, surplus, value=F.col("value"))
+    found = kept.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.value for row in found) == [-1, *(n for n in range(9000) if n % 3 and n % 5)]
+    assert sum(row.task == row.home for row in found) >= fewest_unmoved
+
+
 def test_a_sample_has_its_bound_and_ignores_the_layout(rows):
     one, other = (frames.bounded_sample(r, "id", 100, 9000) for r in (rows, rows.repartition(3)))
     assert one.count() == 100 and one.collect() == other.collect()
