@@ -1,12 +1,9 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
-A source with the share w may place its block number j, counted from 0, no earlier than slot
-floor(j / w), and must place it before slot ceil((j + 1) / w). Giving each slot to the released
-block with the earliest deadline meets all deadlines, so after any number of slots every source
-is less than one block from its target.
-
-The schedule repeats with the sum of the integer weights. It is folded once for that period and
-joined to the documents' block numbers. All work on rows uses Spark's built-in functions.
+After any number of slots every source is less than one block from its target. The schedule repeats
+with the sum of the integer weights. It is computed for that period, or for the whole mixture if that
+is shorter, and joined to the documents' block numbers. All work on rows uses Spark's built-in
+functions.
 """
 
 from __future__ import annotations
@@ -15,13 +12,15 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raincheck.llm.frames import unwrapped, with_offset, wrapped
+from raincheck.llm.pfair import per_stream, pfair_schedule
 from raincheck.runtime.scratch import materialize, materialize_with
 
-# Bounds the number of weighted sources, and the rows of every table that is broadcast here.
+# Bounds the sum of the weights that `capped_weights` derives.
 MAX_PERIOD = 4096
 
 Weights = Mapping[str | None, float]
@@ -52,8 +51,6 @@ def mix_sources(
     """
     if block_size < 1 or any(not 0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size must be positive, and weights finite and not negative")
-    if len(weights) > MAX_PERIOD:
-        raise ValueError(f"at most {MAX_PERIOD} sources can have a weight of their own")
     spark = docs.sparkSession
     names = [*sorted(name for name in weights if name is not None), None]
     rows = wrapped(
@@ -63,29 +60,38 @@ def mix_sources(
         id=F.col(identifier),
         size=_size(size),
     )
-    listed = F.posexplode(F.lit(names).cast("array<string>")).alias("stream", "name")
-    rows = rows.join(F.broadcast(_one_row(spark).select(listed)), "name", "left")
+    listed = pa.table({"name": pa.array(names, pa.string()), "stream": range(len(names))})
+    rows = rows.join(F.broadcast(spark.createDataFrame(listed)), "name", "left")
     rows = rows.fillna({"stream": len(names) - 1})
 
     totals = dict(rows.groupBy("stream").agg(F.sum("size")).collect())
     shares = integer_weights({s: weights.get(names[s], 0) for s in sorted(totals)})
     blocks = {stream: -(-totals[stream] // block_size) for stream in shares}
-    period, timetable = sum(shares.values()), materialize(pfair_period(spark, shares))
-    share, supply = _per_stream(shares), _per_stream(blocks)
+    total = sum(shares.values())
+    # A mixture without repeats ends before the deadline of any source's first missing block.
+    deadlines = (-(-(blocks[s] + 1) * total // weight) for s, weight in shares.items())
+    period = min(total, min(deadlines, default=0) if slots is None else max(slots, 1))
+    timetable = materialize(pfair_schedule(spark, shares, period))
+
+    def released(length: int) -> dict[int, int]:
+        return {s: -(-length * weight // total) for s, weight in shares.items()}
+
+    streams = per_stream(spark, share=released(period), supply=blocks)
+    share, supply, quota = F.col("share"), F.col("supply"), F.col("quota")
     if slots is None:
-        first_missing = timetable.where(F.col("turn") == supply % share)
+        first_missing = timetable.join(streams, "stream").where(F.col("turn") == supply % share)
         slots = first_missing.agg(F.min(_slot(supply, share, period))).first()[0] or 0
 
-    # A source's quota is at most its share of the slots rounded up; the last filter is exact.
-    quota = _per_stream({s: -(-slots * weight // period) for s, weight in shares.items()})
-    rows = rows.where(F.col("stream").isin(list(shares)))
+    rows = rows.join(streams, "stream")
     rows = with_offset(rows, ["stream"], ["draw", "id", "size"], F.col("size"), "before")
+    # A source's quota is at most its share of the slots rounded up; the last filter is exact.
+    rows = rows.join(per_stream(spark, quota=released(slots)), "stream")
     first_block = _quotient(F.col("before"), F.lit(block_size))
     placed = (
         rows.where(first_block < quota)
         .withColumn("block", F.explode(F.sequence(first_block, quota - 1, supply)))
         .withColumn("turn", F.col("block") % share)
-        .join(F.broadcast(timetable), ["stream", "turn"])
+        .join(timetable, ["stream", "turn"])
         .withColumn("slot", _slot(F.col("block"), share, period))
         .withColumn("offset", F.col("before") % block_size)
         .withColumn("epoch", _quotient(F.col("block"), supply))
@@ -114,60 +120,17 @@ def capped_weights(
 
 
 def integer_weights(weights: Mapping[int, float]) -> dict[int, int]:
-    """The positive weights as coprime integers, rounded if they would sum above `MAX_PERIOD`."""
+    """The positive weights as coprime integers in exactly the same proportions."""
     exact = {key: Fraction(str(weight)) for key, weight in weights.items() if weight > 0}
     total = sum(exact.values())
     period = math.lcm(*((weight / total).denominator for weight in exact.values()))
-    scale = min(period, MAX_PERIOD)
-    return {key: max(1, round(weight / total * scale)) for key, weight in exact.items()}
-
-
-def pfair_period(spark: SparkSession, shares: Mapping[int, int]) -> DataFrame:
-    """For each `phase` of the period, the `stream` that gets it and that stream's `turn`."""
-    period = sum(shares.values())
-    weights = F.lit(list(shares.values())).cast("array<long>")
-
-    def give(state: Column, phase: Column) -> Column:
-        def deadline_if_released(placed: Column, weight: Column) -> Column:
-            released = _quotient(placed * period, weight) <= phase
-            return F.when(released, _quotient((placed + 1) * period + weight - 1, weight))
-
-        def after(winner: Column) -> Column:
-            placed = F.transform(state["placed"], lambda n, at: n + (at == winner).cast("long"))
-            order = F.array_append(state["order"], winner)
-            return F.struct(placed.alias("placed"), order.alias("order"))
-
-        deadlines = F.zip_with(state["placed"], weights, deadline_if_released)
-        earliest = F.array_position(deadlines, F.array_min(deadlines)) - 1
-        return F.transform(F.array(earliest), after)[0]
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(shares)).alias("placed"), F.array().alias("order")
-    ).cast("struct<placed: array<long>, order: array<long>>")
-    phases = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.aggregate(phases, start, give)["order"]
-    streams = F.lit(list(shares)).cast("array<int>")
-    turn = F.row_number().over(Window.partitionBy("winner").orderBy("phase")) - 1
-    return (
-        _one_row(spark)
-        .select(F.posexplode(order).alias("phase", "winner"))
-        .select("phase", streams[F.col("winner")].alias("stream"), turn.cast("long").alias("turn"))
-    )
-
-
-def _one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(1, numPartitions=1)
+    return {key: int(weight / total * period) for key, weight in exact.items()}
 
 
 def _size(size: str | None) -> Column:
     return F.greatest(F.col(size).cast("long"), F.lit(1)) if size else F.lit(1)
 
 
-def _per_stream(values: Mapping[int, int]) -> Column:
-    listed = [values.get(stream, 1) for stream in range(max(values, default=0) + 1)]
-    return F.get(F.lit(listed).cast("array<long>"), "stream")
-
-
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from raincheck.llm import mixing
+from raincheck.llm import mixing, pfair
 from raincheck.llm.mixing import capped_weights, integer_weights, mix_sources
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
@@ -43,6 +43,42 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark):
     assert mix_sources(docs.repartition(5), weights).orderBy("slot").collect() == mixture
 
 
+def test_a_rare_weight_is_met_in_every_prefix_of_a_long_mixture(spark):
+    docs = corpus(spark, {"rare": 1, "web": 19_999})
+    mixture = mix_sources(docs, {"rare": 0.00005, "web": 0.99995})
+    placed = sorted(mixture.select("slot", "source").collect())
+    assert [row.slot for row in placed] == list(range(20_000))
+    rare = 0
+    for slots, row in enumerate(placed, start=1):
+        rare += row.source == "rare"
+        assert abs(rare - Fraction(slots, 20_000)) < 1
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [
+        [3001, 1, 977, 2, 40, 40, 613, 7, 1500],
+        [n * n % 211 + 1 for n in range(60)],
+        [3**70, 2**110, 1, 7**38, 5**44],
+        [1],
+    ],
+)
+def test_ranges_of_slots_give_the_slot_by_slot_schedule(spark, monkeypatch, weights):
+    monkeypatch.setattr(pfair, "RANGE_SLOTS", 16)
+    weights = dict(enumerate(weights))
+    expected, turns = [], Counter()
+    for slot, stream in enumerate(earliest_deadline_first(weights, 7001)):
+        expected.append((slot, stream, turns[stream]))
+        turns[stream] += 1
+    assert sorted(map(tuple, pfair.pfair_schedule(spark, weights, 7001).collect())) == expected
+
+
+def test_thousands_of_sources_can_each_have_a_weight(spark):
+    weights = {f"site{n:04d}": 1 for n in range(5000)}
+    mixture = mix_sources(corpus(spark, weights), weights).select("slot", "source")
+    assert sorted(map(tuple, mixture.collect())) == list(enumerate(weights))
+
+
 def test_a_longer_mixture_repeats_short_sources_in_whole_epochs(spark):
     docs = corpus(spark, {"rare": 4, "web": 200})
     mixture = mix_sources(docs, {"rare": 0.1, "web": 0.9}, slots=100).collect()
@@ -79,9 +115,9 @@ def test_derived_weights_cap_a_hot_source_and_pool_tiny_ones(spark, monkeypatch)
     assert capped_weights(corpus(spark, counts)) == {"hot": 40, "a": 10, "b": 9, "c": 8, None: 2}
 
 
-def test_weights_become_small_integers():
+def test_weights_become_integers_in_the_same_proportions():
     assert integer_weights({0: 0.7, 1: 0.2, 2: 0.1, 3: 0}) == {0: 7, 1: 2, 2: 1}
-    assert integer_weights({0: 2**0.5, 1: 1e-9}) == {0: 4096, 1: 1}
+    assert integer_weights({0: 2**0.5, 1: 1e-9}) == {0: 14142135623730951, 1: 10**7}
 
 
 def test_negative_weights_are_refused(spark):
