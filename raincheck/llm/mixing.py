@@ -20,7 +20,7 @@ from raincheck.llm.frames import unwrapped, with_offset, wrapped
 from raincheck.llm.pfair import per_stream, pfair_schedule
 from raincheck.runtime.scratch import materialize, materialize_with
 
-# Bounds the sum of the weights that `capped_weights` derives.
+# Bounds the number of weights that `capped_weights` derives.
 MAX_PERIOD = 4096
 
 Weights = Mapping[str | None, float]
@@ -104,8 +104,8 @@ def capped_weights(
 ) -> dict[str | None, int]:
     """Weights by the sources' own sizes, but at most `cap` times the average source.
 
-    Sizes are rounded down to parts of 1/`MAX_PERIOD` of the corpus, so that no source runs out
-    early. Sources smaller than one part are pooled with the null source, under the key None.
+    The weights are exact sizes, so a source below the cap is mixed in whole. Sources smaller than
+    1/`MAX_PERIOD` of the corpus are pooled with the null source, under the key None.
     """
     sizes, totals = materialize_with(
         docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.sum(_size(size)).alias("n")),
@@ -116,7 +116,7 @@ def capped_weights(
     part = -(-totals["corpus"] // MAX_PERIOD)
     pooled = sizes.groupBy(F.when(F.col("n") >= part, F.col("name"))).agg(F.sum("n")).collect()
     most = math.ceil(cap * totals["corpus"] / len(pooled))
-    return {name: min(amount, most) // part for name, amount in pooled}
+    return {name: min(amount, most) for name, amount in pooled}
 
 
 def integer_weights(weights: Mapping[int, float]) -> dict[int, int]:

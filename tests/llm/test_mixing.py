@@ -112,7 +112,16 @@ def test_odd_rows_are_all_placed_unchanged(spark):
 def test_derived_weights_cap_a_hot_source_and_pool_tiny_ones(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
     counts = {"hot": 700, "a": 100, "b": 95, "c": 80, **{f"tiny{n}": 5 for n in range(5)}}
-    assert capped_weights(corpus(spark, counts)) == {"hot": 40, "a": 10, "b": 9, "c": 8, None: 2}
+    expected = {"hot": 400, "a": 100, "b": 95, "c": 80, None: 25}
+    assert capped_weights(corpus(spark, counts)) == expected
+
+
+def test_a_large_corpus_keeps_every_document_of_sources_below_the_cap(spark):
+    counts = {"a": 3001, "b": 2999, "c": 3005, "rare": 5, None: 2}
+    docs = corpus(spark, counts)
+    mixture = mix_sources(docs, capped_weights(docs)).select("doc_id", "slot").collect()
+    assert sorted(row.doc_id for row in mixture) == list(range(9012))
+    assert sorted(row.slot for row in mixture) == list(range(9012))
 
 
 def test_weights_become_integers_in_the_same_proportions():
