@@ -20,9 +20,6 @@ from raincheck.llm.frames import unwrapped, with_offset, wrapped
 from raincheck.llm.pfair import per_stream, pfair_schedule
 from raincheck.runtime.scratch import materialize, materialize_with
 
-# Bounds the number of weights that `capped_weights` derives.
-MAX_PERIOD = 4096
-
 Weights = Mapping[str | None, float]
 
 
@@ -104,19 +101,18 @@ def capped_weights(
 ) -> dict[str | None, int]:
     """Weights by the sources' own sizes, but at most `cap` times the average source.
 
-    The weights are exact sizes, so a source below the cap is mixed in whole. Sources smaller than
-    1/`MAX_PERIOD` of the corpus are pooled with the null source, under the key None.
+    The weights are exact sizes, so a source below the cap is mixed in whole. Every source, however
+    small, counts toward the average and has its own weight; the null source's key is None.
     """
     sizes, totals = materialize_with(
         docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.sum(_size(size)).alias("n")),
         corpus=F.sum("n"),
+        sources=F.count("*"),
     )
     if not totals["corpus"]:
         return {}
-    part = -(-totals["corpus"] // MAX_PERIOD)
-    pooled = sizes.groupBy(F.when(F.col("n") >= part, F.col("name"))).agg(F.sum("n")).collect()
-    most = math.ceil(cap * totals["corpus"] / len(pooled))
-    return {name: min(amount, most) for name, amount in pooled}
+    most = math.ceil(min(cap * totals["corpus"] / totals["sources"], totals["corpus"]))
+    return dict(sizes.select("name", F.least("n", F.lit(most))).collect())
 
 
 def integer_weights(weights: Mapping[int, float]) -> dict[int, int]:

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from raincheck.llm import mixing, pfair
+from raincheck.llm import pfair
 from raincheck.llm.mixing import capped_weights, integer_weights, mix_sources
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
@@ -109,11 +109,20 @@ def test_odd_rows_are_all_placed_unchanged(spark):
     assert mixture.drop("slot", "offset", "epoch").exceptAll(docs.drop("slot", "offset")).isEmpty()
 
 
-def test_derived_weights_cap_a_hot_source_and_pool_tiny_ones(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 100)
+def test_derived_weights_cap_a_hot_source_at_twice_the_average_of_all(spark):
     counts = {"hot": 700, "a": 100, "b": 95, "c": 80, **{f"tiny{n}": 5 for n in range(5)}}
-    expected = {"hot": 400, "a": 100, "b": 95, "c": 80, None: 25}
-    assert capped_weights(corpus(spark, counts)) == expected
+    # Twice the average of 1,000 documents in nine sources is 222.2.
+    assert capped_weights(corpus(spark, counts)) == {**counts, "hot": 223}
+
+
+@pytest.mark.parametrize("hot", ["web", None])
+def test_a_long_tail_stays_whole_while_the_hot_source_is_thinned(spark, hot):
+    tail = {f"site{n}": 2 for n in range(3000)}
+    docs = corpus(spark, {hot: 3000, **tail})
+    weights = capped_weights(docs)
+    assert weights == {hot: 6, **tail}
+    # The next period opens with one more of the hot source before the first site runs out.
+    assert dict(mix_sources(docs, weights).groupBy("source").count().collect()) == {hot: 7, **tail}
 
 
 def test_a_large_corpus_keeps_every_document_of_sources_below_the_cap(spark):
