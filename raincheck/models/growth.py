@@ -29,6 +29,7 @@ from raincheck.weather import LABEL, PREDICTORS
 # A sample carries its predictors as 6-bit bin numbers, ten to a long.
 _BIN_BITS, _BINS_PER_WORD = 6, 10
 BINS = 1 << _BIN_BITS
+_QUANTILES = BINS * 3 // 4
 _WORDS = [f"bins{n}" for n in range(math.ceil(len(PREDICTORS) / _BINS_PER_WORD))]
 _BIN = f"""int(shiftright(array({", ".join(_WORDS)})[predictor div {_BINS_PER_WORD}],
                           predictor % {_BINS_PER_WORD} * {_BIN_BITS}) & {BINS - 1})"""
@@ -62,25 +63,42 @@ def grow_trees(rows: DataFrame, params: ForestParams) -> DataFrame:
 
 
 def bin_edges(rows: DataFrame, params: ForestParams) -> DataFrame:
-    """Per city, some `drawn` timestamps, and each predictor's `edges` between those rows' values.
+    """Per city, each predictor's `edges` from all rows, and some `drawn` timestamps to seed trees.
 
-    Tasks cut their share of a city down to the drawn rows before the shuffle.
+    Up to `BINS` distinct values each get a bin. More are cut at their quantiles and, with the edges
+    left over, at their widest gaps, which sets rare outlying ranges apart. Tasks reduce their share
+    of a city to counts of values, and to the drawn rows, before the shuffle.
     """
     by_chance = Window.partitionBy("city").orderBy(_draw(params, "timestamp"), "timestamp")
-
-    def midpoints(name: str) -> Column:
-        values = F.sort_array(F.collect_set(F.col(name).cast("double")))
-        above = F.slice(values, 2, BINS)
-        return F.zip_with(values, above, lambda low, high: F.coalesce(low / 2 + high / 2, low))
-
-    return (
+    drawn = (
         rows.withColumn("place", F.row_number().over(by_chance))
         .where(F.col("place") < BINS)
         .groupBy("city")
-        .agg(
-            F.sort_array(F.collect_list("timestamp")).alias("drawn"),
-            F.array(*map(midpoints, PREDICTORS)).alias("edges"),
-        )
+        .agg(F.sort_array(F.collect_list("timestamp")).alias("drawn"))
+    )
+
+    values = F.array(*(F.col(name).cast("double") for name in PREDICTORS))
+    by_value = Window.partitionBy("city", "predictor").orderBy("value")
+    surroundings = {
+        "above": F.lead("value").over(by_value),
+        "so_far": F.sum("count").over(by_value),
+        "total": F.sum("count").over(whole(by_value)),
+    }
+    # The highest value ends the last quantile and has no edge, so a constant predictor has none.
+    ends_quantile = F.expr(f"so_far * {_QUANTILES} % total < count * {_QUANTILES}")
+    by_need = by_value.orderBy(ends_quantile.desc(), F.expr("above - value").desc(), "value")
+    return (
+        rows.select("city", F.posexplode(values).alias("predictor", "value"))
+        .groupBy("city", "predictor", "value")
+        .count()
+        .withColumns(surroundings)
+        .withColumn("place", F.row_number().over(by_need))
+        .where(F.col("place") <= BINS)
+        .groupBy("city", "predictor")
+        .agg(F.sort_array(F.collect_list(F.expr("value / 2 + above / 2"))).alias("edges"))
+        .groupBy("city")
+        .agg(F.sort_array(F.collect_list(F.struct("predictor", "edges")))["edges"].alias("edges"))
+        .join(drawn, "city")
     )
 
 

@@ -269,3 +269,18 @@ def test_each_citys_tree_equals_an_exhaustive_search(spark):
         expected = _best_tree(x, y, params.max_depth, params.min_samples_split)
         assert 25 < len(city) < 50
         assert np.log1p(drawn["y_pred"].to_numpy()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("mild_values", [20, 2000])
+def test_a_few_freezing_hours_among_thousands_are_told_apart(spark, mild_values):
+    rows = feature_rows("Aster", 2000)
+    for n, row in enumerate(rows):
+        row.update(dict.fromkeys(PREDICTORS, 0), t1h=1 + n % mild_values / 100, delay_hours=1.0)
+    for n, row in enumerate(rows[700:704]):
+        row.update(t1h=-1 - n / 10, delay_hours=5.0)
+    features = frame(spark, FEATURES, rows)
+    params = ForestParams(n_estimators=3, max_depth=1, max_features=len(PREDICTORS))
+    fitted = tuples(CityForests.fit(features, params).predict(features), "delay_hours", "y_pred")
+    # A tree's bootstrap can miss a freezing hour, so those need only be nearer to 5 than to 1.
+    assert min(y_pred for delay, y_pred in fitted if delay == 5) > 3
+    assert [y_pred for delay, y_pred in fitted if delay == 1] == pytest.approx([1.0] * 1996)
