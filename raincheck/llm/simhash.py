@@ -120,7 +120,8 @@ def close_fingerprints(
     tasks = shuffle_partitions(fingerprints.sparkSession)
     keyed = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
     keyed = keyed.mapInArrow(with_keys, "key long, fingerprint long")
-    shared = keyed.groupBy("key").count().where(F.col("count") > 1)
+    # Spark also takes the keys to be as small as the fingerprints, and would broadcast them all.
+    shared = keyed.groupBy("key").count().where(F.col("count") > 1).hint("merge")
     slices = F.ceil(F.col("count") / slice_size)
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     tiles = (

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from raincheck.llm import golay
 from raincheck.llm.components import connected_components
@@ -18,6 +19,7 @@ from raincheck.llm.simhash import (
     exact_blocks_for,
     near_duplicates,
 )
+from raincheck.runtime.scratch import materialize
 from tests.llm.corpus import EXTREME_IDS, ODD_TEXTS, documents, in_any_order, prose
 
 
@@ -89,6 +91,14 @@ def test_a_crowded_bucket_loses_no_link_when_it_is_sliced(spark):
     assert {value: found.get(value, value) for value in values} == roots_by_all_pairs(values, 4)
 
 
+def test_keys_are_not_broadcast_however_small_the_fingerprint_files_are(spark, capsys):
+    stored = materialize(spark.range(50).select(F.xxhash64("id").alias("fingerprint")))
+    links = close_fingerprints(stored, 4, 1, slice_size=8)
+    assert links.collect() == []
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_long_chains_are_resolved_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
