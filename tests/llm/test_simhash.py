@@ -99,6 +99,18 @@ def test_keys_are_not_broadcast_however_small_the_fingerprint_files_are(spark, c
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_grouping_documents_joins_their_keys_by_a_shuffle(spark, capsys, monkeypatch):
+    def watched(links):
+        links.explain()
+        return connected_components(links)
+
+    monkeypatch.setattr("raincheck.llm.simhash.connected_components", watched)
+    groups = near_duplicates(documents(spark, [(1, "a b"), (2, "A  b"), (3, "c")]))
+    assert dict(groups.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3}
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chains_are_resolved_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
