@@ -1,9 +1,10 @@
-"""Growing a random regression forest for every city, all together and in Spark SQL alone.
+"""Growing a random regression forest for every city, all together.
 
-The trees grow one level at a time. A level is one aggregate of the bootstrap samples over
-(city, tree, node, predictor, bin), a running sum over each node's few bins to find its best split,
-and a join that moves the samples to the children. A city's rows never meet in one task, and the
-number of Spark jobs depends only on the depth.
+A city of up to `max_rows_per_key` rows is shuffled once, to tasks that each grow a share of its
+trees. The rows of a larger city never meet in one task: its trees grow one level at a time in Spark
+SQL. A level is one aggregate of the bootstrap samples over (city, tree, node, predictor, bin), a
+running sum over each node's few bins to find its best split, and a join that moves the samples to
+the children. Both ways give the same trees.
 
 Every random choice is a hash of the seed, and labels are summed as integers, so the forests depend
 on nothing but the rows and the settings: not on their number, their layout or the cluster.
@@ -15,31 +16,45 @@ import math
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import reduce
-from itertools import accumulate, chain, combinations
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from raincheck.models.forest import ForestParams
-from raincheck.operators.series import whole
+from raincheck.models.tree_arrays import (
+    BIN_BITS,
+    BINS,
+    DRAWS_AT_MOST,
+    LABEL_UNITS,
+    MIN_GAIN,
+    QUANTILES,
+    grow_share,
+    min_split_rows,
+    predictor_subsets,
+)
+from raincheck.operators.series import max_rows_per_key, whole
 from raincheck.runtime.scratch import materialize, materialize_with, materialized
 from raincheck.runtime.session import shuffle_partitions
+from raincheck.schemas import TREE_NODE
 from raincheck.weather import LABEL, PREDICTORS
 
+# A share of a city's trees has about this many (row, tree) pairs at most, which bounds its nodes.
+SAMPLES_PER_SHARE = 1 << 21
+SAMPLES_PER_TASK = 1 << 22
+
 # A sample carries its predictors as 6-bit bin numbers, ten to a long.
-_BIN_BITS, _BINS_PER_WORD = 6, 10
-BINS = 1 << _BIN_BITS
-_QUANTILES = BINS * 3 // 4
+_BINS_PER_WORD = 10
 _WORDS = [f"bins{n}" for n in range(math.ceil(len(PREDICTORS) / _BINS_PER_WORD))]
 _BIN = f"""int(shiftright(array({", ".join(_WORDS)})[predictor div {_BINS_PER_WORD}],
-                          predictor % {_BINS_PER_WORD} * {_BIN_BITS}) & {BINS - 1})"""
+                          predictor % {_BINS_PER_WORD} * {BIN_BITS}) & {BINS - 1})"""
 
-_LABEL_UNITS = 2**32
-# A smaller drop in squared error than this is rounding noise.
-_MIN_GAIN = 1e-12
-# The distribution function of how often a bootstrap draws one row: Poisson with mean 1.
-_DRAWS_AT_MOST = list(accumulate(1 / (math.e * math.factorial(n)) for n in range(8)))
 _NODE = ["city", "tree", "node"]
+_TREES = f"city STRING, tree INT, nodes ARRAY<STRUCT<{TREE_NODE}, gain: DOUBLE>>"
 
 
 def grow_trees(rows: DataFrame, params: ForestParams) -> DataFrame:
@@ -48,6 +63,42 @@ def grow_trees(rows: DataFrame, params: ForestParams) -> DataFrame:
     A node has a `feature`, `threshold`, `left_child`, `right_child` and `value`, and as `gain` its
     share of the drop in squared error that the tree brings. Only a leaf has no feature.
     """
+    rows = rows.where(F.col("city").isNotNull()).select("city", "timestamp", *PREDICTORS, LABEL)
+    size, limit = F.count("*"), max_rows_per_key(rows.sparkSession)
+    shares = F.ceil(size * params.n_estimators / SAMPLES_PER_SHARE)
+    cities = rows.groupBy("city").agg(shares.alias("shares"), (size > limit).alias("heavy"))
+    large, totals = materialize_with(cities.where("heavy OR shares > 1"), heavy=F.count_if("heavy"))
+    sized = rows.join(large, "city", "left")
+    tasks = math.ceil(rows.count() * params.n_estimators / SAMPLES_PER_TASK)
+    trees = _grow_in_tasks(sized.where("heavy IS NOT TRUE"), params, tasks)
+    return trees.union(_grow_by_level(sized.where("heavy"), params)) if totals["heavy"] else trees
+
+
+def _grow_in_tasks(rows: DataFrame, params: ForestParams, tasks: int) -> DataFrame:
+    """Each of a city's `shares`, one if that is null, grows its trees from a copy of the rows."""
+    schema, subsets = StructType.fromDDL(_TREES), np.array(predictor_subsets(params))
+    arrow_schema = to_arrow_schema(schema)
+
+    def grow(key: tuple, own: pa.Table) -> pa.Table:
+        city, share, shares = (part.as_py() for part in key)
+        numbers = np.arange(share, params.n_estimators, shares, dtype=np.int32)
+        batches = [
+            pa.record_batch([pa.repeat(city, len(trees)), trees, nodes], schema=arrow_schema)
+            for trees, nodes in grow_share(own, numbers, subsets, params)
+        ]
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    shares = F.least(F.coalesce("shares", F.lit(1)), F.lit(params.n_estimators))
+    return (
+        rows.select("city", "timestamp", *PREDICTORS, _label(), shares.alias("shares"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "city", "share")
+        .groupBy("city", "share", "shares")
+        .applyInArrow(grow, schema)
+    )
+
+
+def _grow_by_level(rows: DataFrame, params: ForestParams) -> DataFrame:
     edges = materialize(bin_edges(rows, params))
     samples, levels = bootstrap_samples(rows, edges, params), []
     best_splits, still_open = _split_search(params), F.expr("count_if(left_open OR right_open)")
@@ -85,7 +136,7 @@ def bin_edges(rows: DataFrame, params: ForestParams) -> DataFrame:
         "total": F.sum("count").over(whole(by_value)),
     }
     # The highest value ends the last quantile and has no edge, so a constant predictor has none.
-    ends_quantile = F.expr(f"so_far * {_QUANTILES} % total < count * {_QUANTILES}")
+    ends_quantile = F.expr(f"so_far * {QUANTILES} % total < count * {QUANTILES}")
     by_need = by_value.orderBy(ends_quantile.desc(), F.expr("above - value").desc(), "value")
     return (
         rows.select("city", F.posexplode(values).alias("predictor", "value"))
@@ -107,7 +158,7 @@ def bootstrap_samples(rows: DataFrame, edges: DataFrame, params: ForestParams) -
 
     def bin_of(place: int) -> Column:
         below = F.filter(F.col("edges")[place], lambda edge: edge < F.col(PREDICTORS[place]))
-        return F.shiftleft(F.size(below).cast("long"), place % _BINS_PER_WORD * _BIN_BITS)
+        return F.shiftleft(F.size(below).cast("long"), place % _BINS_PER_WORD * BIN_BITS)
 
     places = range(len(PREDICTORS))
     words = (
@@ -117,13 +168,13 @@ def bootstrap_samples(rows: DataFrame, edges: DataFrame, params: ForestParams) -
     binned = rows.join(edges, "city").select(
         "city",
         "timestamp",
-        F.round(F.log1p(LABEL) * _LABEL_UNITS).cast("long").alias("label"),
+        _label(),
         *words,
         F.array_position("drawn", F.col("timestamp")).alias("turn"),
         F.size("drawn").alias("turns"),
     )
     chance = _draw(params, "tree", "timestamp") / 2.0**64 + 0.5
-    draws = sum((chance > share).cast("int") for share in _DRAWS_AT_MOST)
+    draws = sum((chance > share).cast("int") for share in DRAWS_AT_MOST)
     # The drawn rows take turns at being in a tree for certain, so that no tree is left empty.
     certain = F.expr("int(tree % turns + 1 = turn)")
     return (
@@ -135,14 +186,18 @@ def bootstrap_samples(rows: DataFrame, edges: DataFrame, params: ForestParams) -
     )
 
 
+def _label() -> Column:
+    return F.round(F.log1p(LABEL) * LABEL_UNITS).cast("long").alias("label")
+
+
 def _draw(params: ForestParams, *columns: str) -> Column:
     return F.xxhash64(F.lit(params.random_state), *columns)
 
 
 def _split_search(params: ForestParams) -> Callable[[DataFrame], DataFrame]:
     """From a level's samples to each node's value, and its best split if it has one."""
-    tried = min(params.max_features, len(PREDICTORS))
-    subsets = list(combinations(range(len(PREDICTORS)), tried))
+    subsets = predictor_subsets(params)
+    tried = len(subsets[0])
     listed = F.split(F.lit(" ".join(map(str, chain(*subsets)))), " ").cast("array<int>")
     subset = F.pmod(_draw(params, "tree", "node"), F.lit(len(subsets))).cast("int")
     predictor = F.explode(F.slice(listed, subset * tried + 1, tried))
@@ -157,16 +212,16 @@ def _split_search(params: ForestParams) -> Callable[[DataFrame], DataFrame]:
         sums[f"right_{name}"] = F.sum(name).over(whole(by_bin)) - F.sum(name).over(so_far)
 
     def mean(total: str, weight: str) -> Column:
-        return F.expr(f"try_divide({total}, {weight}) / {_LABEL_UNITS}")
+        return F.expr(f"try_divide({total}, {weight}) / {LABEL_UNITS}")
 
     left, right = mean("left_total", "left_weight"), mean("right_total", "right_weight")
     gain = F.expr("left_weight / (left_weight + right_weight) * right_weight") * (left - right) ** 2
-    min_split = max(params.min_samples_split or 2, 2 * params.min_samples_leaf)
+    min_split = min_split_rows(params)
     allowed = (
         F.lit(params.max_depth > 0)
         & (F.expr("left_rows + right_rows") >= min_split)
         & (F.least("left_rows", "right_rows") >= params.min_samples_leaf)
-        & (gain > _MIN_GAIN)
+        & (gain > MIN_GAIN)
     )
     split = F.struct(
         gain.alias("gain"),

@@ -284,3 +284,38 @@ def test_a_few_freezing_hours_among_thousands_are_told_apart(spark, mild_values)
     # A tree's bootstrap can miss a freezing hour, so those need only be nearer to 5 than to 1.
     assert min(y_pred for delay, y_pred in fitted if delay == 5) > 3
     assert [y_pred for delay, y_pred in fitted if delay == 1] == pytest.approx([1.0] * 1996)
+
+
+@pytest.mark.parametrize(
+    "params",
+    [
+        ForestParams(n_estimators=7, max_depth=5),
+        ForestParams(3, 2, None, min_samples_leaf=4, random_state=-(2**40), max_features=99),
+    ],
+)
+def test_trees_are_the_same_in_one_task_in_shares_and_level_by_level(
+    spark, rows_per_key, monkeypatch, params
+):
+    rows = feature_rows("Hub", 300) + feature_rows("Twice", 20) * 2 + feature_rows("Pair", 1) * 2
+    rows += [{**row, "city": None} for row in rows[:3]] + [{**rows[0], "timestamp": None}]
+    features = frame(spark, FEATURES, rows)
+    usual = tuples(growth.grow_trees(features, params))
+    assert {city for city, _, _ in usual} == {"Hub", "Pair", "Twice"}
+    monkeypatch.setattr(growth, "SAMPLES_PER_SHARE", 100)
+    assert tuples(growth.grow_trees(features, params)) == usual
+    rows_per_key(1)
+    assert tuples(growth.grow_trees(features, params)) == usual
+
+
+def test_deeper_trees_of_small_cities_take_no_more_spark_jobs(spark):
+    features, context = frame(spark, FEATURES, feature_rows("Aster", 200)), spark.sparkContext
+
+    def jobs(depth: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"depth {depth}")
+        try:
+            CityForests.fit(features, replace(SMALL, max_depth=depth))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs(8) == jobs(1)
