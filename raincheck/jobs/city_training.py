@@ -12,7 +12,7 @@ from raincheck.models.city_forests import PER_CITY, apply_trees, importances_by
 from raincheck.models.forest import ForestParams
 from raincheck.models.growth import grow_trees
 from raincheck.models.registry import Registry, params_column
-from raincheck.operators.keys import rows_matching
+from raincheck.operators.keys import broadcast_if_few, rows_matching
 from raincheck.plans.lifecycle import PROD, passes_gate, retraining_due
 from raincheck.plans.saved_models import CORRUPT, VERIFIED, is_sound_tree
 from raincheck.plans.training_set import TEST, TRAIN, city_summaries, in_split, split_by_time
@@ -88,7 +88,7 @@ def _train(
 
     whole = F.count_if(is_sound_tree(F.col("nodes"))) == params.n_estimators
     checks = saved.groupBy("city").agg(F.when(whole, VERIFIED).otherwise(CORRUPT).alias("found"))
-    verified = F.col("found") == VERIFIED
+    checks, verified = broadcast_if_few(checks), F.col("found") == VERIFIED
     tests = split.where(in_split(TEST)).select("city", "timestamp", *PREDICTORS, LABEL)
     scored = apply_trees(tests, saved.join(checks.where(verified), "city", "left_semi"))
     errors = scored.groupBy("city").agg(rmse(F.col("y_pred"), F.col(LABEL)).alias("rmse"))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from raincheck.functions.numeric import all_finite
 from raincheck.models.forest import ForestParams
 from raincheck.models.growth import grow_trees
+from raincheck.operators.keys import broadcast_if_few
 from raincheck.operators.series import max_rows_per_key
 from raincheck.runtime.scratch import materialize
 from raincheck.schemas import TREE_NODE, TableSpec
@@ -44,6 +45,7 @@ def apply_trees(rows: DataFrame, trees: DataFrame, output: str = "y_pred") -> Da
     """
     limit, columns = max_rows_per_key(rows.sparkSession), rows.columns
     sizes = rows.groupBy("city").agg(F.ceil(F.count("*") / limit).alias("_shares"))
+    sizes = broadcast_if_few(sizes)
     shares = rows.join(sizes.where("_shares > 1"), "city", "left").withColumn(
         "_share", F.zeroifnull(F.pmod(F.xxhash64(*columns), "_shares"))
     )

@@ -8,7 +8,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raincheck.runtime.scratch import materialize
+from raincheck.runtime.scratch import materialize, materialize_with
+
+MAX_BROADCAST_ROWS = 500_000
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
@@ -42,6 +44,12 @@ def rows_matching(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return rows.join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Store and count narrow rows. If they are few, what is joined to them needs no shuffle."""
+    stored, totals = materialize_with(keys, count=F.count("*"))
+    return F.broadcast(stored) if totals["count"] <= MAX_BROADCAST_ROWS else stored
+
+
 def highest_id(rows: DataFrame, column: str) -> int:
     """The greatest value of an id column, 0 if there are no rows."""
     return rows.agg(F.max(column)).first()[0] or 0
