@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from raincheck.errors import ModelError
 from raincheck.models.city_forests import apply_trees
 from raincheck.models.registry import ALL_CITIES, Registry, rows_for
-from raincheck.operators.keys import rows_matching
+from raincheck.operators.keys import broadcast_if_few
 from raincheck.plans import lifecycle, requests
 from raincheck.plans.lifecycle import PROD
 from raincheck.plans.saved_models import loadable_trees
@@ -112,7 +112,10 @@ def score_by_city(features: DataFrame, registry: Registry, alias: str = PROD) ->
     holders = _holders(registry.log.read(), alias)
     if holders.isEmpty():
         raise ModelError(f"no city has a model with the alias {alias!r}")
-    in_service = rows_matching(registry.city_trees.read(), holders, ["artifact_uri"])
+    # A digest keeps the list narrow however long the locations are.
+    artifact = F.unhex(F.sha2("artifact_uri", 256)).alias("artifact")
+    wanted = broadcast_if_few(holders.select(artifact))
+    in_service = registry.city_trees.read().select("*", artifact).join(wanted, "artifact", "semi")
     return apply_trees(features, in_service).join(holders.drop("artifact_uri"), "city", "left")
 
 

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from raincheck.jobs.scoring import score_by_city
 from raincheck.models.city_forests import CITY_TREES, apply_trees
+from raincheck.models.registry import RUN_LOG, Registry
 from raincheck.schemas import FEATURES
-from tests.builders import feature_rows, frame, leaf, tuples
+from tests.builders import event, feature_rows, frame, leaf, tuples
 
 
 @pytest.fixture
@@ -35,3 +37,19 @@ def test_applying_trees_shuffles_them_once(session, shuffles_of):
     scored = apply_trees(frame(session, FEATURES, feature_rows("Aster", 2)), trees)
     assert sum("nodes" in columns for columns, _ in shuffles_of(scored)) == 1
     assert tuples(scored, "y_pred") == [(0.0,)] * 2
+
+
+@pytest.fixture
+def registry(session, tmp_path) -> Registry:
+    """Aster has a production model that predicts no delay, and another that is not in service."""
+    registry = Registry(session, str(tmp_path / "registry"))
+    registry.log.append(frame(session, RUN_LOG, [event(0), event(1, "promote"), event(2)]))
+    trees = [(f"models/{n}", "Aster", 0, [leaf(float(n))]) for n in (0, 2)]
+    registry.city_trees.append(frame(session, CITY_TREES, trees))
+    return registry
+
+
+def test_picking_the_trees_in_service_takes_no_shuffle_of_them(session, registry, shuffles_of):
+    scored = score_by_city(frame(session, FEATURES, feature_rows("Aster", 2)), registry)
+    assert sum("nodes" in columns for columns, _ in shuffles_of(scored)) == 1
+    assert tuples(scored, "y_pred", "version") == [(0.0, 1)] * 2
