@@ -6,11 +6,13 @@ import re
 
 import pytest
 
-from raincheck.jobs.scoring import score_by_city
+from raincheck.jobs import scoring
+from raincheck.jobs.scoring import answer_requests_by_city, score_by_city
 from raincheck.models.city_forests import CITY_TREES, apply_trees
 from raincheck.models.registry import RUN_LOG, Registry
-from raincheck.schemas import FEATURES
-from tests.builders import event, feature_rows, frame, leaf, tuples
+from raincheck.runtime.scratch import materialize
+from raincheck.schemas import FEATURES, SCORING_REQUESTS
+from tests.builders import event, feature_rows, frame, leaf, request, request_body, tuples
 
 
 @pytest.fixture
@@ -53,3 +55,19 @@ def test_picking_the_trees_in_service_takes_no_shuffle_of_them(session, registry
     scored = score_by_city(frame(session, FEATURES, feature_rows("Aster", 2)), registry)
     assert sum("nodes" in columns for columns, _ in shuffles_of(scored)) == 1
     assert tuples(scored, "y_pred", "version") == [(0.0, 1)] * 2
+
+
+def test_answering_requests_by_city_shuffles_the_trees_once(
+    session, registry, shuffles_of, monkeypatch, tmp_path
+):
+    shuffles = []
+
+    def watched(rows):
+        shuffles.extend(shuffles_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(scoring, "materialize", watched)
+    sent = frame(session, SCORING_REQUESTS, [request(1, request_body(feature_rows("Aster", 2)))])
+    answers = answer_requests_by_city(sent, registry, str(tmp_path / "answers"))
+    assert sum("nodes" in columns for columns, _ in shuffles) == 1
+    assert tuples(answers, "request_id", "y_pred") == [(1, [0.0, 0.0])]
