@@ -50,6 +50,11 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if totals["count"] <= MAX_BROADCAST_ROWS else stored
 
 
+def dealt(rows: DataFrame, key: Sequence[str], tasks: int | None) -> DataFrame:
+    """The rows dealt by `key` to so many tasks; without a number, Spark is left to choose."""
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
 def highest_id(rows: DataFrame, column: str) -> int:
     """The greatest value of an id column, 0 if there are no rows."""
     return rows.agg(F.max(column)).first()[0] or 0

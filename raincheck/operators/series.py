@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from raincheck.operators.keys import dealt
 from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import shuffle_partitions
 
@@ -125,6 +126,7 @@ class Series:
     light: DataFrame
     blocks: DataFrame | None = None
     gathered: bool = False
+    tasks: int | None = None
 
     @classmethod
     def of(
@@ -133,21 +135,25 @@ class Series:
         key: Sequence[str],
         order: Sequence[str],
         census: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> Series:
         """Count the rows per key and cut the heavy keys into blocks.
 
         If `rows` is costly to compute, pass as `census` a cheaper frame to count instead. Its
         columns are some of the key's, and it has at least as many rows for each of their values.
+        `tasks` is how many tasks share the rows, in place of the session's shuffle width.
         """
         census = rows.select(*key) if census is None else census
         heavy = heavy_keys(census, census.columns)
         if heavy is None:
-            return cls(tuple(key), tuple(order), rows)
+            return cls(tuple(key), tuple(order), dealt(rows, census.columns, tasks))
         light, rest = split_by_keys(rows, heavy)
-        ranges = rest.repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+        light = dealt(light, census.columns, tasks)
+        tasks = max(tasks or 0, shuffle_partitions(rows.sparkSession))
+        ranges = rest.repartitionByRange(tasks, *key, *order)
         # Range boundaries are sampled, so the blocks are stored before anything relies on them.
         blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(tuple(key), tuple(order), light, blocks)
+        return cls(tuple(key), tuple(order), light, blocks, tasks=tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -181,7 +187,7 @@ class Series:
         )
         carried = (s.across(F.col(name), over_blocks).alias(name) for name, s in scans.items())
         carries = summaries.select(F.struct(*block).alias("_into"), F.struct(*carried).alias("_in"))
-        tasks = shuffle_partitions(self.blocks.sparkSession)
+        tasks = self.tasks or shuffle_partitions(self.blocks.sparkSession)
         rows = self.blocks if self.gathered else self.blocks.repartitionById(tasks, _BLOCK)
         scanned = rows.withColumns({name: s.within(in_block) for name, s in scans.items()})
         merged = {name: s.merge(F.col(name), F.col("_in")[name]) for name, s in scans.items()}

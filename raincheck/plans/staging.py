@@ -11,6 +11,7 @@ from raincheck.functions.items import item_fields
 from raincheck.functions.numeric import parse_measurement
 from raincheck.operators.keys import first_per_key
 from raincheck.operators.series import Series, previous, whole
+from raincheck.runtime.session import tasks_for
 from raincheck.weather import CELL, KNOWN_CODES, LOOKBACK_HOURS, OBSERVATION
 
 USABLE = "usable"
@@ -96,6 +97,7 @@ def conflicting_replays(staging: DataFrame) -> DataFrame:
         OBSERVATION,
         ["staging_id"],
         census=staging.select(observation_time().alias("observed_at"), *CELL).dropna(),
+        tasks=tasks_for(staging.sparkSession, staging.count()),
     )
     per_value = (
         copies.scan(before=previous(value))

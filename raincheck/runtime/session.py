@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -14,6 +15,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+ROWS_PER_TASK_SETTING = "spark.raincheck.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 # Results do not depend on these settings, so the library also works in a session made elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,6 +47,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks should share so many rows, or None if they are few enough for any one.
+
+    A task that sorts or aggregates holds its rows in memory, so at a fixed shuffle width its memory
+    grows with the table. With this many tasks it does not.
+    """
+    limit = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(rows / limit / cores) * cores if rows > limit else None
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions as concurrent Spark jobs and return their results in order.
 

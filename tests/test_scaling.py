@@ -10,9 +10,11 @@ from raincheck.jobs import scoring
 from raincheck.jobs.scoring import answer_requests_by_city, score_by_city
 from raincheck.models.city_forests import CITY_TREES, apply_trees
 from raincheck.models.registry import RUN_LOG, Registry
+from raincheck.plans.staging import conflicting_replays
 from raincheck.runtime.scratch import materialize
-from raincheck.schemas import FEATURES, SCORING_REQUESTS
-from tests.builders import event, feature_rows, frame, leaf, request, request_body, tuples
+from raincheck.runtime.session import ROWS_PER_TASK_SETTING
+from raincheck.schemas import FEATURES, SCORING_REQUESTS, STAGING
+from tests.builders import event, feature_rows, frame, leaf, request, request_body, staged, tuples
 
 
 @pytest.fixture
@@ -71,3 +73,19 @@ def test_answering_requests_by_city_shuffles_the_trees_once(
     answers = answer_requests_by_city(sent, registry, str(tmp_path / "answers"))
     assert sum("nodes" in columns for columns, _ in shuffles) == 1
     assert tuples(answers, "request_id", "y_pred") == [(1, [0.0, 0.0])]
+
+
+def widths(shuffles: list[tuple[str, str]], column: str) -> list[int]:
+    """The number of tasks of each shuffle whose key starts with `column`."""
+    found = (re.match(rf"hashpartitioning\({column}#.*, (\d+)\)", by) for _, by in shuffles)
+    return [int(match[1]) for match in found if match]
+
+
+def test_replays_are_compared_in_as_many_tasks_as_their_rows_need(session, shuffles_of):
+    rows = frame(session, STAGING, [staged(n, value=str(n // 20), nx=n % 20) for n in range(40)])
+    session.conf.set(ROWS_PER_TASK_SETTING, "2")
+    conflicts = conflicting_replays(rows)
+    (tasks,) = widths(shuffles_of(conflicts), "observed_at")
+    assert tasks >= 20
+    found = tuples(conflicts, "nx", "copies", "kept_value", "newest_value", "changes")
+    assert found == [(nx, 2, 0, 1, 1) for nx in range(20)]
