@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from raincheck.functions.numeric import all_finite, rmse
 from raincheck.operators.series import Series, overall, running_sum
+from raincheck.runtime.session import tasks_for
 from raincheck.weather import LABEL, LOG_LABEL, PREDICTORS
 
 TRAIN, TEST = "train", "test"
@@ -31,7 +32,9 @@ def design_matrix(features: DataFrame) -> DataFrame:
     )
 
 
-def split_by_time(features: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
+def split_by_time(
+    features: DataFrame, test_share: Fraction = TEST_SHARE, tasks: int | None = None
+) -> DataFrame:
     """The complete rows with `split`: each city's latest share, rounded up, is `test`.
 
     Shuffling would leak, as neighbouring rows hold each other's labels as lags. Also adds the
@@ -42,7 +45,7 @@ def split_by_time(features: DataFrame, test_share: Fraction = TEST_SHARE) -> Dat
     tests = later_rows * test_share.denominator < F.col("city_rows") * test_share.numerator
     complete = features.where(is_complete())
     return (
-        Series.of(complete, ["city"], ["timestamp"], census=features.select("city"))
+        Series.of(complete, ["city"], ["timestamp"], census=features.select("city"), tasks=tasks)
         .scan(row_no=running_sum(one), city_rows=overall(F.sum, one))
         .with_columns(split=F.when(tests, TEST).otherwise(TRAIN))
         .scan(train_until=overall(F.max, F.when(in_split(TRAIN), F.col("timestamp"))))
@@ -88,18 +91,19 @@ def drift(features: DataFrame) -> DataFrame:
     scaled to whole numbers, so their running sum has no rounding error.
     """
     names = [*PREDICTORS, LABEL]
+    tasks = tasks_for(features.sparkSession, features.count() * len(names))
     tests = F.ceil(F.col("city_rows") * TEST_SHARE.numerator / TEST_SHARE.denominator)
     step = F.when(in_split(TRAIN), F.col("test_rows")).otherwise(-F.col("train_rows"))
     sizes = ("train_rows", "test_rows")
     steps = (
-        split_by_time(features)
+        split_by_time(features, tasks=tasks)
         .withColumns({"train_rows": F.col("city_rows") - tests, "test_rows": tests})
         .where(F.col("train_rows") > 0)
         .select("city", "split", *sizes, F.posexplode(F.array(*names)).alias("place", "value"))
         .groupBy("city", "place", "value", *sizes)
         .agg(F.sum(step.cast("double")).alias("step"))
     )
-    series = Series.of(steps, ["city", "place"], ["value"], census=features.select("city"))
+    series = Series.of(steps, ["city", "place"], ["value"], features.select("city"), tasks)
     widest = (
         series.scan(gap=running_sum(F.col("step")))
         .rows.groupBy("city", "place", *sizes)

@@ -10,7 +10,9 @@ from raincheck.jobs import scoring
 from raincheck.jobs.scoring import answer_requests_by_city, score_by_city
 from raincheck.models.city_forests import CITY_TREES, apply_trees
 from raincheck.models.registry import RUN_LOG, Registry
+from raincheck.operators.series import MAX_ROWS_SETTING
 from raincheck.plans.staging import conflicting_replays
+from raincheck.plans.training_set import drift
 from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import ROWS_PER_TASK_SETTING
 from raincheck.schemas import FEATURES, SCORING_REQUESTS, STAGING
@@ -89,3 +91,13 @@ def test_replays_are_compared_in_as_many_tasks_as_their_rows_need(session, shuff
     assert tasks >= 20
     found = tuples(conflicts, "nx", "copies", "kept_value", "newest_value", "changes")
     assert found == [(nx, 2, 0, 1, 1) for nx in range(20)]
+
+
+def test_drift_takes_one_shuffle_that_is_sized_by_the_values(session, shuffles_of):
+    rows = frame(session, FEATURES, feature_rows("Aster", 15) + feature_rows("Birch", 5))
+    usual = tuples(drift(rows))
+    session.conf.set(ROWS_PER_TASK_SETTING, "16")
+    (tasks,) = widths(shuffles_of(drift(rows)), "city")
+    assert tasks >= 20 and tuples(drift(rows)) == usual
+    session.conf.set(MAX_ROWS_SETTING, "10")
+    assert tuples(drift(rows)) == usual
