@@ -18,9 +18,16 @@ _FORMAT = {
 }
 
 
-def write_delimited(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
-    """Write to a new folder. Quoted line breaks make a file unsplittable, so files stay small."""
-    rows.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(folder)
+def write_delimited(
+    rows: DataFrame, folder: str, rows_per_file: int = 1_000_000, compression: str = "gzip"
+) -> None:
+    """Write to a new folder. Quoted line breaks make a file unsplittable, so files stay small.
+
+    Text is many times the size of the same rows in Parquet, so it is compressed, which for such
+    files costs no parallelism. Pass "none" for a loader that reads only plain text.
+    """
+    writer = rows.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file)
+    writer.csv(folder, compression=compression)
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

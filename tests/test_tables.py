@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -152,6 +153,15 @@ def test_delimited_text_keeps_every_character(spark, tmp_path):
     assert tuples(read_delimited(spark, str(tmp_path / "text"), NOTES.ddl)) == rows
 
 
+def test_delimited_text_is_compressed_unless_plain_text_is_asked_for(spark, tmp_path):
+    rows = frame(spark, schemas.STAGING, [staged(n) for n in range(500)]).coalesce(1)
+    write_delimited(rows, str(tmp_path / "packed"))
+    write_delimited(rows, str(tmp_path / "plain"), compression="none")
+    (packed,), (plain,) = tmp_path.glob("packed/*.csv.gz"), tmp_path.glob("plain/*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert packed.stat().st_size < plain.stat().st_size / 10
+
+
 def test_a_database_gives_every_row_back_once_however_it_is_read(spark):
     rows = list(enumerate(AWKWARD))
     with embedded_database(spark) as database:
