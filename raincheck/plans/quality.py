@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from raincheck import schemas
 from raincheck.functions.clock import hour_start, hours_between, plus_hours
 from raincheck.operators.grid import HourlyGrid
+from raincheck.operators.keys import dealt
 from raincheck.operators.pivot import code_bit
 from raincheck.plans.dimensions import NATURAL_KEYS
 from raincheck.plans.measures import faults
 from raincheck.plans.staging import check_rows, first_writes, usable
 from raincheck.plans.star import Star
+from raincheck.runtime.session import tasks_for
 from raincheck.schemas import TableSpec
 from raincheck.weather import CELL, KNOWN_CODES, OBSERVATION
 
@@ -104,7 +106,11 @@ def reconcile(staging: DataFrame, star: Star) -> DataFrame:
 
 
 def constraint_audit(staging: DataFrame, star: Star, features: DataFrame) -> DataFrame:
-    """The number of violations of each table's required columns, keys and foreign keys."""
+    """The number of violations of each table's required columns, keys and foreign keys.
+
+    Keys are nearly all distinct, so counting them before the shuffle would only fill the memory of
+    the tasks that scan. Those of a large table are dealt out first, to tasks of bounded size.
+    """
     tables = dict(zip(schemas.WAREHOUSE_TABLES, (staging, *star, features)))
     checks = [
         *(_key_violations(spec, rows) for spec, rows in tables.items()),
@@ -123,7 +129,12 @@ def _violations(spec: TableSpec, groups: DataFrame, **rules: Column) -> DataFram
 
 def _key_violations(spec: TableSpec, rows: DataFrame) -> DataFrame:
     unfilled = F.expr(" OR ".join(f"`{name}` IS NULL" for name in spec.required))
-    keys = rows.groupBy(*spec.key).agg(F.count("*").alias("n"), F.count_if(unfilled).alias("bad"))
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    keys = (
+        dealt(rows.select(*spec.key, unfilled.alias("unfilled")), spec.key, tasks)
+        .groupBy(*spec.key)
+        .agg(F.count("*").alias("n"), F.count_if("unfilled").alias("bad"))
+    )
     return _violations(spec, keys, null_required=F.col("bad"), repeated_key=F.col("n") - 1)
 
 
@@ -141,9 +152,12 @@ def _fact_violations(star: Star) -> DataFrame:
     # Natural keys are required columns, so a null one means that the dimension row is missing.
     key = ("base_date", "base_time", *CELL, "category_code")
     orphan = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
+    tasks = tasks_for(star.facts.sparkSession, star.facts.count())
+    # Orphans can all share one key of nulls, so those that different tasks read are kept apart.
+    flat = star.flatten().select(*key, F.when(orphan, F.spark_partition_id()).alias("read_by"))
     return _violations(
         schemas.FACTS,
-        star.flatten().groupBy(*key).count(),
+        dealt(flat, flat.columns, tasks).groupBy(*flat.columns).count(),
         orphan=F.when(orphan, F.col("count")),
         repeated_observation=F.when(~orphan, F.col("count") - 1),
     )

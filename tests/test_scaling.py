@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -11,11 +12,13 @@ from raincheck.jobs.scoring import answer_requests_by_city, score_by_city
 from raincheck.models.city_forests import CITY_TREES, apply_trees
 from raincheck.models.registry import RUN_LOG, Registry
 from raincheck.operators.series import MAX_ROWS_SETTING
+from raincheck.plans.quality import constraint_audit
 from raincheck.plans.staging import conflicting_replays
+from raincheck.plans.star import Star
 from raincheck.plans.training_set import drift
 from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import ROWS_PER_TASK_SETTING
-from raincheck.schemas import FEATURES, SCORING_REQUESTS, STAGING
+from raincheck.schemas import FEATURES, SCORING_REQUESTS, STAGING, WAREHOUSE_TABLES
 from tests.builders import event, feature_rows, frame, leaf, request, request_body, staged, tuples
 
 
@@ -101,3 +104,25 @@ def test_drift_takes_one_shuffle_that_is_sized_by_the_values(session, shuffles_o
     assert tasks >= 20 and tuples(drift(rows)) == usual
     session.conf.set(MAX_ROWS_SETTING, "10")
     assert tuples(drift(rows)) == usual
+
+
+def test_keys_are_audited_in_as_many_tasks_as_their_rows_need(session, shuffles_of):
+    contents = (
+        [staged(n % 39) for n in range(40)],
+        [{"date_id": 1, "time_id": 1, "category_id": 1, "location_id": n} for n in range(40)],
+        [{"date_id": 1, "base_date": date(2025, 3, 13)}],
+        [{"time_id": 1, "base_time": "0900"}],
+        [{"location_id": n, "nx": n % 30, "ny": 1} for n in range(35)],
+        [{"category_id": 1, "category_code": "T1H"}],
+        feature_rows("Aster", 40),
+    )
+    staging, *star, features = (frame(session, *table) for table in zip(WAREHOUSE_TABLES, contents))
+    usual = tuples(constraint_audit(staging, Star(*star), features))
+    session.conf.set(ROWS_PER_TASK_SETTING, "2")
+    audit = constraint_audit(staging, Star(*star), features)
+    shuffles = shuffles_of(audit)
+    for column in ("staging_id", "date_id", "base_date", "timestamp"):
+        assert max(widths(shuffles, column)) >= 20
+    assert tuples(audit) == usual
+    found = {(rule, count) for _, rule, count in usual}
+    assert found >= {("repeated_key", 1), ("orphan", 5), ("repeated_observation", 5)}
