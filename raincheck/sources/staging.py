@@ -7,7 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raincheck.operators.keys import new_rows
+from raincheck.operators.keys import dealt, new_rows
+from raincheck.runtime.scratch import materialize
+from raincheck.runtime.session import tasks_for
 from raincheck.schemas import STAGING, TableSpec
 from raincheck.sources.dataset import spread
 from raincheck.sources.table import Span, Table
@@ -19,6 +21,10 @@ STAGED_ITEMS = replace(
 LOADED_IDS = TableSpec("staging_loaded_ids", "staging_id BIGINT NOT NULL", key=("staging_id",))
 LOAD_MARK = TableSpec("staging_load_mark", "through_id BIGINT NOT NULL", key=("through_id",))
 
+# The acknowledged ids are summed up in about this many ranges at most, which are broadcast.
+ID_RANGES = 1 << 19
+_RANGE_BITS = (6, 10, 13, 16, 20, 26, 34, 45)
+
 
 class StagingTable:
     """Staged rows never change on disk. `processed` is derived from two small side tables.
@@ -38,12 +44,10 @@ class StagingTable:
 
         `acknowledged` marks the rows that were pending and have been marked since.
         """
-        listed = self._ids.read().withColumn("_listed", F.lit(True))
         covered = F.col("_listed") | (F.col("staging_id") <= F.lit(self._through_id()))
         acknowledged = (covered & ~F.col("processed")).eqNullSafe(True)
         flags = {"processed": F.col("processed") | acknowledged, "acknowledged": acknowledged}
-        rows = self.rows.read().join(listed, "staging_id", "left")
-        return rows.withColumns(flags).drop("_listed")
+        return self._with_listed(self.rows.read()).withColumns(flags).drop("_listed")
 
     def pending(self) -> DataFrame:
         """The rows that wait for a load, spread over the cores for parsing."""
@@ -63,6 +67,37 @@ class StagingTable:
         if through is None or staging_id > through:
             self._mark.replace(self._mark.spark.sql("SELECT ? AS through_id", [staging_id]))
 
+    def _with_listed(self, rows: DataFrame) -> DataFrame:
+        """Add `_listed`, which tells of a row staged as pending whether it was acknowledged by id.
+
+        The rows are wide, so their ids are looked up alone first. That settles each range of ids
+        in which all or none are listed, and only the rows of the other ranges are shuffled.
+        """
+        if not self._ids.version():
+            return rows.withColumn("_listed", F.lit(False))
+        listed, key = self._ids.read().withColumn("_listed", F.lit(True)), "staging_id"
+        widths = [F.shiftright(key, bits) for bits in _RANGE_BITS]
+        count, *in_use = listed.agg(F.count("*"), *map(F.approx_count_distinct, widths)).first()
+        id_range = next((width for width, n in zip(widths, in_use) if n <= ID_RANGES), widths[-1])
+        tasks = tasks_for(rows.sparkSession, count)
+
+        def looked_up(some: DataFrame) -> DataFrame:
+            ids = dealt(listed, [key], tasks).hint("shuffle_hash") if tasks else listed
+            return dealt(some, [key], tasks).join(ids, key, "left")
+
+        waited = F.col("processed").eqNullSafe(False)
+        touched = (
+            looked_up(rows.where(waited).select(key))
+            .groupBy(id_range.alias("_range"))
+            .agg(F.count("_listed").alias("listed"), F.count("*").alias("rows"))
+            .where("listed > 0")
+            .select("_range", F.expr("listed = rows").alias("_whole"))
+        )
+        judged = rows.join(F.broadcast(materialize(touched)), id_range == F.col("_range"), "left")
+        mixed = waited & F.col("_whole").eqNullSafe(False)
+        settled = judged.where(~mixed).select(*rows.columns, F.col("_whole").alias("_listed"))
+        return settled.unionByName(looked_up(judged.where(mixed).select(*rows.columns)))
+
     def _through_id(self) -> int | None:
         mark = self._mark.read().first()
         return mark and mark.through_id

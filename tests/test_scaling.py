@@ -19,6 +19,7 @@ from raincheck.plans.training_set import drift
 from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import ROWS_PER_TASK_SETTING
 from raincheck.schemas import FEATURES, SCORING_REQUESTS, STAGING, WAREHOUSE_TABLES
+from raincheck.sources.staging import StagingTable
 from tests.builders import event, feature_rows, frame, leaf, request, request_body, staged, tuples
 
 
@@ -106,6 +107,26 @@ def test_drift_takes_one_shuffle_that_is_sized_by_the_values(session, shuffles_o
     assert tuples(drift(rows)) == usual
 
 
+@pytest.mark.parametrize("ranges", [1, 4, 64])
+def test_acknowledged_rows_are_flagged_without_being_sorted(
+    session, tmp_path, capsys, monkeypatch, ranges
+):
+    monkeypatch.setattr("raincheck.sources.staging.ID_RANGES", ranges)
+    session.conf.set(ROWS_PER_TASK_SETTING, "2")
+    table, listed = StagingTable(session, str(tmp_path)), [*range(-800, 300, 100), 1700]
+    flags = dict(zip(range(-800, 2800, 100), [False, False, True, None] * 9))
+    rows = [staged(n, processed=flag) for n, flag in flags.items()]
+    table.rows.append(frame(session, table.rows.spec, rows))
+    table.acknowledge(frame(session, "staging_id BIGINT", [(n,) for n in listed]))
+    flagged = table.read()
+    flagged.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert tuples(flagged, "staging_id", "processed", "acknowledged") == [
+        (n, True, True) if flag is False and n in listed else (n, flag, False)
+        for n, flag in flags.items()
+    ]
+
+
 def test_keys_are_audited_in_as_many_tasks_as_their_rows_need(session, shuffles_of):
     contents = (
         [staged(n % 39) for n in range(40)],
