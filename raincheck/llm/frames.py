@@ -57,6 +57,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, size: str, spread: Colu
 
     The `HOT_KEYS` largest keys are answered from a broadcast, and their rows are dealt out by
     `spread` instead of by key. Any key that is joined in one task is smaller than all of those.
+    The whole lookup is never broadcast: in the driver it takes many times the size of its files.
     """
     values = [name for name in lookup.columns if name != key]
     hot = lookup.where(F.col(size) > 1).orderBy(F.desc(size), key).limit(HOT_KEYS)
@@ -66,7 +67,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, size: str, spread: Colu
     return (
         rows.join(F.broadcast(hot), key, "left")
         .withColumn("_route", route)
-        .join(cold, ["_route", key], "left")
+        .join(cold.hint("merge"), ["_route", key], "left")
         .select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))
     )
 

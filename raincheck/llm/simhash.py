@@ -160,7 +160,7 @@ def _members(prints: DataFrame, max_distance: int, slice_size: int) -> DataFrame
     exact_blocks = exact_blocks_for(totals["total"], max_distance)
     links = close_fingerprints(distinct, max_distance, exact_blocks, slice_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(roots, "fingerprint", "left")
+    members = distinct.join(roots.hint("merge"), "fingerprint", "left")
     return materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -111,6 +112,18 @@ def test_grouping_documents_joins_their_keys_by_a_shuffle(spark, capsys, monkeyp
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_grouping_documents_broadcasts_only_the_largest_groups(spark, capsys, monkeypatch):
+    def watched(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr("raincheck.llm.simhash.materialize", watched)
+    groups = watched(near_duplicates(documents(spark, [(1, "a b"), (2, "A  b"), (3, "c")])))
+    assert dict(groups.select("doc_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3}
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput (.*)", capsys.readouterr().out)
+    assert ["_hot" in columns for columns in broadcasts] == [True, True]
+
+
 def test_long_chains_are_resolved_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
