@@ -11,7 +11,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +36,16 @@ CITY_TREES = TableSpec(
 # A task walks this many (row, tree) pairs at a time, which bounds its memory.
 WALKS_AT_ONCE = 1 << 20
 
+# What a walk needs of each node: its predictor's place (-1 for a leaf), its threshold or else its
+# value, and its children. Trees are shuffled and sorted as these arrays, at 17 bytes a node.
+_PLACES = " ".join(f"WHEN '{name}' THEN {place}Y" for place, name in enumerate(PREDICTORS))
+_WALK_FIELDS = {
+    "feature": f"transform(nodes.feature, f -> if(f IS NULL, -1Y, CASE f {_PLACES} ELSE -1Y END))",
+    "number": f"transform(nodes, n -> if(n.feature IN {tuple(PREDICTORS)}, n.threshold, n.value))",
+    "left_child": "nodes.left_child",
+    "right_child": "nodes.right_child",
+}
+
 
 def apply_trees(rows: DataFrame, trees: DataFrame, output: str = "y_pred") -> DataFrame:
     """Add the delay that each row's own city predicts; null without a model or a predictor.
@@ -53,21 +62,20 @@ def apply_trees(rows: DataFrame, trees: DataFrame, output: str = "y_pred") -> Da
         F.col("city").alias("_city"),
         F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)).alias("_copy"),
         "tree",
-        "nodes",
+        F.struct(*(F.expr(sql).alias(name) for name, sql in _WALK_FIELDS.items())).alias("nodes"),
     )
 
-    def mean_leaves(x: np.ndarray, forest: pa.ListArray) -> np.ndarray:
-        nodes, roots = forest.values, forest.offsets.to_numpy()[:-1]
-        feature = pc.index_in(nodes.field("feature"), pa.array(PREDICTORS)).fill_null(-1).to_numpy()
-        fields = ("threshold", "left_child", "right_child", "value")
-        threshold, left, right, value = (nodes.field(f).fill_null(0).to_numpy() for f in fields)
+    def mean_leaves(x: np.ndarray, forest: pa.StructArray) -> np.ndarray:
+        fields = forest.flatten()
+        feature, number, left, right = (field.values.fill_null(0).to_numpy() for field in fields)
+        roots = fields[0].offsets.to_numpy()[:-1]
         means = []
         for some in np.array_split(x, len(x) * len(roots) // WALKS_AT_ONCE + 1):
             node = np.tile(roots, (len(some), 1))
             while (inner := feature[node] >= 0).any():
-                above = np.take_along_axis(some, feature[node], axis=1) > threshold[node]
+                above = np.take_along_axis(some, feature[node], axis=1) > number[node]
                 node = np.where(inner, roots + np.where(above, right[node], left[node]), node)
-            means.append(value[node].mean(axis=1))
+            means.append(number[node].mean(axis=1))
         return np.concatenate(means)
 
     def apply(share: pa.Table, forest: pa.Table) -> pa.Table:

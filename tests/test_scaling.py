@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from datetime import date
 
@@ -20,7 +21,17 @@ from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import ROWS_PER_TASK_SETTING
 from raincheck.schemas import FEATURES, SCORING_REQUESTS, STAGING, WAREHOUSE_TABLES
 from raincheck.sources.staging import StagingTable
-from tests.builders import event, feature_rows, frame, leaf, request, request_body, staged, tuples
+from tests.builders import (
+    event,
+    feature_rows,
+    frame,
+    leaf,
+    request,
+    request_body,
+    split,
+    staged,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -49,6 +60,23 @@ def test_applying_trees_shuffles_them_once(session, shuffles_of):
     assert tuples(scored, "y_pred") == [(0.0,)] * 2
 
 
+def shuffled_bytes(rows, capsys) -> float:
+    """The size of the largest shuffle of a frame that has been collected, before compression."""
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan)
+    return max(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+
+def test_trees_are_shuffled_at_few_bytes_a_node(session, capsys):
+    splits = [split(2 * n + 1, 2 * n + 2, threshold=-1e9, value=9.0, gain=0.1) for n in range(511)]
+    nodes = [*splits, *(leaf(n / 511) for n in range(512))]
+    trees = frame(session, CITY_TREES, [("models/0", "Aster", n, nodes) for n in range(2)])
+    scored = apply_trees(frame(session, FEATURES, feature_rows("Aster", 2)), trees)
+    assert [row.y_pred for row in scored.collect()] == pytest.approx([math.e - 1] * 2)
+    assert shuffled_bytes(scored, capsys) < 20 * 2 * len(nodes)
+
+
 @pytest.fixture
 def registry(session, tmp_path) -> Registry:
     """Aster has a production model that predicts no delay, and another that is not in service."""
