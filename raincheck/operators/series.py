@@ -174,6 +174,17 @@ class Series:
         blocks = None if self.blocks is None else self._scan_blocks(scans)
         return replace(self, light=light, blocks=blocks, gathered=True)
 
+    def summarize(self, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `summary`, which must treat each key on its own, makes of `rows`.
+
+        Small keys are summarized in the tasks that hold them. Grouping `rows` instead would, as
+        soon as one key is heavy, shuffle all keys again at the session's shuffle width.
+        """
+        light = summary(self.light)
+        if self.blocks is None:
+            return light
+        return light.unionByName(summary(self.blocks.drop(_BLOCK)))
+
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         blocks = None if self.blocks is None else change(self.blocks)
         return replace(self, light=change(self.light), blocks=blocks)

@@ -91,7 +91,6 @@ def backlog(staging: DataFrame) -> DataFrame:
 
 def conflicting_replays(staging: DataFrame) -> DataFrame:
     """The observations staged with several values, of which a load keeps only the first."""
-    value = F.col("measurement_value")
     copies = Series.of(
         usable(check_rows(staging)),
         OBSERVATION,
@@ -99,15 +98,17 @@ def conflicting_replays(staging: DataFrame) -> DataFrame:
         census=staging.select(observation_time().alias("observed_at"), *CELL).dropna(),
         tasks=tasks_for(staging.sparkSession, staging.count()),
     )
-    per_value = (
-        copies.scan(before=previous(value))
-        .rows.groupBy(*OBSERVATION, value)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("staging_id").alias("first_id"),
-            F.max("staging_id").alias("last_id"),
-            F.count_if(value != F.col("before")).alias("changes"),
-        )
+    return copies.scan(before=previous(F.col("measurement_value"))).summarize(_conflicts)
+
+
+def _conflicts(copies: DataFrame) -> DataFrame:
+    """The observations with several values, from copies that each know the value `before`."""
+    value = F.col("measurement_value")
+    per_value = copies.groupBy(*OBSERVATION, value).agg(
+        F.count("*").alias("copies"),
+        F.min("staging_id").alias("first_id"),
+        F.max("staging_id").alias("last_id"),
+        F.count_if(value != F.col("before")).alias("changes"),
     )
     return (
         per_value.groupBy(*OBSERVATION)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from raincheck.jobs import scoring
 from raincheck.jobs.scoring import answer_requests_by_city, score_by_city
@@ -125,6 +127,19 @@ def test_replays_are_compared_in_as_many_tasks_as_their_rows_need(session, shuff
     assert found == [(nx, 2, 0, 1, 1) for nx in range(20)]
 
 
+def test_a_much_replayed_observation_leaves_the_others_spread_over_their_tasks(session):
+    others = [staged(n, value=str(n // 20), nx=n % 20) for n in range(40)]
+    replayed = [staged(40 + n, value=str(n % 3), nx=20) for n in range(12)]
+    session.conf.set(ROWS_PER_TASK_SETTING, "2")
+    session.conf.set(MAX_ROWS_SETTING, "10")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    conflicts = conflicting_replays(frame(session, STAGING, others + replayed))
+    per_task = Counter(tuples(conflicts.select(F.spark_partition_id())))
+    assert max(per_task.values()) <= 5
+    found = tuples(conflicts, "nx", "copies", "kept_value", "newest_value", "changes")
+    assert found == [*((nx, 2, 0, 1, 1) for nx in range(20)), (20, 12, 0, 2, 11)]
+
+
 def test_drift_takes_one_shuffle_that_is_sized_by_the_values(session, shuffles_of):
     rows = frame(session, FEATURES, feature_rows("Aster", 15) + feature_rows("Birch", 5))
     usual = tuples(drift(rows))
