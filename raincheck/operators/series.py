@@ -14,14 +14,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from raincheck.operators.keys import dealt
+from raincheck.operators.keys import broadcast_if_few, dealt
 from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import shuffle_partitions
 
 MAX_ROWS_SETTING = "spark.raincheck.maxRowsPerKey"
 DEFAULT_MAX_ROWS = 100_000
 
+# Enough that a bucket of small keys stays far below the size of one heavy key.
+BUCKETS_PER_TASK = 100
+
 _BLOCK = "_block"
+_BUCKET = "_bucket"
 
 
 def max_rows_per_key(spark: SparkSession) -> int:
@@ -29,11 +33,21 @@ def max_rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
 
 
-def heavy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than `max_rows_per_key`, or None if there are none."""
+def heavy_keys(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame | None:
+    """The keys with more rows than `max_rows_per_key`, or None if there are none.
+
+    Rows that need several `tasks` may have too many keys to keep a count for each. They are first
+    counted in buckets of keys. A heavy key makes its bucket heavy, so only those are looked into.
+    """
+    if tasks:
+        bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), tasks * BUCKETS_PER_TASK))
+        crowded = heavy_keys(bucketed, [_BUCKET])
+        if crowded is None:
+            return None
+        rows = bucketed.join(crowded, _BUCKET, "left_semi")
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     heavy = sizes.where(F.col("_rows") > max_rows_per_key(rows.sparkSession)).drop("_rows")
-    return None if heavy.isEmpty() else materialize(heavy)
+    return None if heavy.isEmpty() else broadcast_if_few(heavy)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +158,7 @@ class Series:
         `tasks` is how many tasks share the rows, in place of the session's shuffle width.
         """
         census = rows.select(*key) if census is None else census
-        heavy = heavy_keys(census, census.columns)
+        heavy = heavy_keys(census, census.columns, tasks)
         if heavy is None:
             return cls(tuple(key), tuple(order), dealt(rows, census.columns, tasks))
         light, rest = split_by_keys(rows, heavy)
@@ -203,7 +217,7 @@ class Series:
         scanned = rows.withColumns({name: s.within(in_block) for name, s in scans.items()})
         merged = {name: s.merge(F.col(name), F.col("_in")[name]) for name, s in scans.items()}
         return (
-            scanned.join(materialize(carries), F.struct(*block) == F.col("_into"))
+            scanned.join(broadcast_if_few(carries), F.struct(*block) == F.col("_into"))
             .withColumns(merged)
             .drop("_into", "_in")
         )

@@ -10,12 +10,17 @@ from raincheck.functions.evaluation import once
 from raincheck.functions.items import item_fields
 from raincheck.functions.numeric import parse_measurement
 from raincheck.operators.keys import first_per_key
-from raincheck.operators.series import Series, previous, whole
+from raincheck.operators.series import Series, overall, previous, whole
+from raincheck.runtime.scratch import materialize
 from raincheck.runtime.session import tasks_for
 from raincheck.weather import CELL, KNOWN_CODES, LOOKBACK_HOURS, OBSERVATION
 
 USABLE = "usable"
 
+# A task may hold all the rows that it reads for a shuffle, and parsed rows compress so well that
+# a split of large files has tens of millions. By default, a split takes 32 small files at most.
+PARSED_ROWS_PER_FILE = 125_000
+
 
 def observation_time() -> Column:
     """`base_date` plus `base_time`, null unless that is a real time of day."""
@@ -90,15 +95,20 @@ def backlog(staging: DataFrame) -> DataFrame:
 
 
 def conflicting_replays(staging: DataFrame) -> DataFrame:
-    """The observations staged with several values, of which a load keeps only the first."""
-    copies = Series.of(
-        usable(check_rows(staging)),
-        OBSERVATION,
-        ["staging_id"],
-        census=staging.select(observation_time().alias("observed_at"), *CELL).dropna(),
-        tasks=tasks_for(staging.sparkSession, staging.count()),
+    """The observations staged with several values, of which a load keeps only the first.
+
+    The items are parsed once, into narrow stored rows. Observations whose copies all agree are
+    dropped as they pass in order, so only the others take up memory in the aggregates.
+    """
+    value = F.col("measurement_value")
+    rows = materialize(usable(check_rows(staging)), maxRecordsPerFile=PARSED_ROWS_PER_FILE)
+    tasks = tasks_for(staging.sparkSession, staging.count())
+    return (
+        Series.of(rows, OBSERVATION, ["staging_id"], tasks=tasks)
+        .scan(before=previous(value), lowest=overall(F.min, value), highest=overall(F.max, value))
+        .where(F.col("lowest") < F.col("highest"))
+        .summarize(_conflicts)
     )
-    return copies.scan(before=previous(F.col("measurement_value"))).summarize(_conflicts)
 
 
 def _conflicts(copies: DataFrame) -> DataFrame:

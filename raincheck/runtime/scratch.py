@@ -66,9 +66,12 @@ def _own_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and continue from those files."""
-    return _through_files(rows, scratch_folder(rows.sparkSession, "intermediate"))
+def materialize(rows: DataFrame, **options: int | str) -> DataFrame:
+    """Compute `rows` once into the shared folder and continue from those files.
+
+    `options` go to the Parquet writer.
+    """
+    return _through_files(rows, scratch_folder(rows.sparkSession, "intermediate"), **options)
 
 
 @contextmanager
@@ -78,8 +81,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _through_files(rows, f"{folder}/rows")
 
 
-def _through_files(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _through_files(rows: DataFrame, folder: str, **options: int | str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

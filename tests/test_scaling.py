@@ -14,7 +14,8 @@ from raincheck.jobs import scoring
 from raincheck.jobs.scoring import answer_requests_by_city, score_by_city
 from raincheck.models.city_forests import CITY_TREES, apply_trees
 from raincheck.models.registry import RUN_LOG, Registry
-from raincheck.operators.series import MAX_ROWS_SETTING
+from raincheck.operators.keys import dealt
+from raincheck.operators.series import MAX_ROWS_SETTING, heavy_keys
 from raincheck.plans.quality import constraint_audit
 from raincheck.plans.staging import conflicting_replays
 from raincheck.plans.star import Star
@@ -140,6 +141,59 @@ def test_a_much_replayed_observation_leaves_the_others_spread_over_their_tasks(s
     assert found == [*((nx, 2, 0, 1, 1) for nx in range(20)), (20, 12, 0, 2, 11)]
 
 
+def test_replays_are_found_without_a_group_for_every_observation(session, monkeypatch):
+    cells = 500 * session.sparkContext.defaultParallelism
+    once = [staged(n, nx=n) for n in range(cells)]
+    rows = frame(session, STAGING, [*once, staged(cells, value="9", nx=7)])
+    groups, group_by = [], type(rows).groupBy
+
+    def counted(grouped, *key):
+        groups.append(grouped.select(*key).distinct().count())
+        return group_by(grouped, *key)
+
+    monkeypatch.setattr(type(rows), "groupBy", counted)
+    session.conf.set(ROWS_PER_TASK_SETTING, str(cells - 1))
+    assert tuples(conflicting_replays(rows), "nx", "copies", "newest_value") == [(7, 2, 9)]
+    assert max(groups) < cells / 2
+
+
+def test_setting_a_much_replayed_observation_apart_takes_no_second_parse_or_shuffled_join(
+    session, capsys
+):
+    others = [staged(n, value=str(n // 20), nx=n % 20) for n in range(40)]
+    replayed = [staged(40 + n, value=str(n // 11), nx=20) for n in range(12)]
+    unchanged = [staged(60 + n, nx=21) for n in range(12)]
+    session.conf.set(ROWS_PER_TASK_SETTING, "4")
+    session.conf.set(MAX_ROWS_SETTING, "10")
+    conflicts = conflicting_replays(frame(session, STAGING, others + replayed + unchanged))
+    conflicts.explain("formatted")
+    assert not re.search("SortMergeJoin|ShuffledHashJoin|raw_json", capsys.readouterr().out)
+    found = tuples(conflicts, "nx", "copies", "kept_value", "newest_value", "changes")
+    assert found == [*((nx, 2, 0, 1, 1) for nx in range(20)), (20, 12, 0, 1, 1)]
+
+
+def test_few_parsed_replays_are_read_by_one_task_however_well_they_compress(session, monkeypatch):
+    per_task = Counter()
+
+    def watched(rows, key, tasks):
+        per_task.update(tuples(rows.select(F.spark_partition_id())))
+        return dealt(rows, key, tasks)
+
+    monkeypatch.setattr("raincheck.operators.series.dealt", watched)
+    monkeypatch.setattr("raincheck.plans.staging.PARSED_ROWS_PER_FILE", 2)
+    rows = frame(session, STAGING, [staged(n, value=str(n // 99)) for n in range(100)]).coalesce(1)
+    assert tuples(conflicting_replays(rows), "copies", "changes") == [(100, 1)]
+    assert per_task.total() == 100 and max(per_task.values()) <= 2 * 32
+
+
+def test_small_keys_that_share_a_crowded_bucket_are_not_heavy(session):
+    session.conf.set(MAX_ROWS_SETTING, "3")
+    small = [(n,) for n in range(500)] * 3
+    assert heavy_keys(frame(session, "key INT", small), ["key"], tasks=1) is None
+    rows = frame(session, "key INT", [*small, (7,), *[(None,)] * 4])
+    assert tuples(heavy_keys(rows, ["key"], tasks=1)) == [(None,), (7,)]
+
+
 def test_drift_takes_one_shuffle_that_is_sized_by_the_values(session, shuffles_of):
     rows = frame(session, FEATURES, feature_rows("Aster", 15) + feature_rows("Birch", 5))
     usual = tuples(drift(rows))
